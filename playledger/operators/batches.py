@@ -1,0 +1,18 @@
+"""Cutting a history into calendar months for jobs that work one batch at a time."""
+
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from playledger.functions.clock import month_label
+from playledger.runtime import materialize
+
+_MONTH = "batch_label"
+
+
+def monthly_batches(rows: DataFrame, time: Column) -> Iterator[tuple[str, DataFrame]]:
+    """Each month's ``yyyy-MM`` and rows, oldest first. The input is read once; a batch reads only its own files."""
+    stored = materialize(rows.withColumn(_MONTH, month_label(time)), _MONTH)
+    for month in sorted(row[_MONTH] for row in stored.select(_MONTH).distinct().collect()):
+        yield month, stored.where(F.col(_MONTH) == month).drop(_MONTH)
