@@ -61,7 +61,7 @@ class KeyedTable:
             return literal_table(self._store.spark, [], self._schema)
         rows = stack(layers, _LAYER)
         if matching is not None:
-            rows = rows.join(matching.select(*self._keys), self._keys, "left_semi")
+            rows = rows.join(matching.select(*self._keys).distinct(), self._keys, "left_semi")
         if len(layers) > 1:
             values = F.struct(_DELETED, *(name for name in self._schema.names if name not in self._keys))
             rows = rows.groupBy(*self._keys).agg(F.max_by(values, _LAYER).alias("row")).select(*self._keys, "row.*")
