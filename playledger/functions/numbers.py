@@ -1,5 +1,7 @@
 """Exact integer arithmetic and null-proof sums."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,3 +34,8 @@ def finite(value: Column) -> Column:
 def level_band(level: Column) -> Column:
     """The greatest multiple of ten that doesn't exceed the level."""
     return floor_quotient(level, 10) * 10
+
+
+def weighted_sum(values: Iterable[Column], weights: Iterable[float]) -> Column:
+    """The dot product of columns with fixed weights, such as a fitted model's coefficients."""
+    return sum((value * float(weight) for value, weight in zip(values, weights, strict=True)), F.lit(0.0))

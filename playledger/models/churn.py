@@ -3,11 +3,11 @@
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playledger.functions.numbers import total
+from playledger.functions.numbers import total, weighted_sum
 from playledger.runtime import checkpoint
 
 RECENT_DAYS = 28
@@ -21,15 +21,17 @@ def churn_prediction(sessions: DataFrame, cut: date) -> DataFrame:
     """Score each character that played shortly before the cut, next to whether it then really stayed away."""
     snapshots = checkpoint(_snapshots(sessions, cut))
     current = snapshots.where(F.col("days_back") == 0)
-    training = snapshots.where(F.col("days_back") > 0).withColumn("label", F.col("churned").cast("double"))
-
-    examples, churners = training.agg(F.count("*"), F.count_if("churned")).first()
+    training = snapshots.where(F.col("days_back") > 0).select(
+        array_to_vector(F.col("signals")).alias("features"), F.col("churned").cast("double").alias("label")
+    )
+    examples, churners = training.agg(F.count("*"), total("label")).first()
     if 0 < churners < examples:
         model = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(training)
-        scored = model.transform(current).withColumn("churn_score", vector_to_array(F.col("probability"))[1])
+        signals = [F.col("signals")[index] for index in range(model.numFeatures)]
+        score = 1 / (1 + F.exp(-weighted_sum(signals, model.coefficients) - model.intercept))
     else:
-        scored = current.withColumn("churn_score", F.lit((churners + 1) / (examples + 2)))
-    return scored.select("character_name", "recent_sessions", "churned", "churn_score")
+        score = F.lit((churners + 1) / (examples + 2))
+    return current.select("character_name", "recent_sessions", "churned", score.alias("churn_score"))
 
 
 def _snapshots(sessions: DataFrame, cut: date) -> DataFrame:
@@ -51,8 +53,7 @@ def _snapshots(sessions: DataFrame, cut: date) -> DataFrame:
         .agg(
             sessions_within(RECENT_DAYS).alias("recent_sessions"),
             (~F.bool_or(age.between(1 - SILENT_DAYS, 0))).alias("churned"),
-            F.array(*map(F.log1p, signals)).alias("features"),
+            F.array(*map(F.log1p, signals)).alias("signals"),
         )
         .where(F.col("recent_sessions") > 0)
-        .withColumn("features", array_to_vector(F.col("features")))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.clock import moment
-from playledger.functions.numbers import finite
+from playledger.functions.numbers import finite, weighted_sum
 from playledger.rules import DEFAULT_RULES, Rules
 
 PREDICTORS = (
@@ -60,8 +60,7 @@ def _learn_estimate(training: DataFrame) -> Column:
     ]
     examples = training.select(array_to_vector(F.array(*features)).alias("features"), label.alias("label"))
     model = LinearRegression(regParam=1e-3, solver="normal").fit(examples)
-    terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients, strict=True))
-    return F.exp(_clamped(sum(terms, F.lit(model.intercept)), least, greatest))
+    return F.exp(_clamped(weighted_sum(features, model.coefficients) + model.intercept, least, greatest))
 
 
 def _clamped(value: Column, least: float, greatest: float) -> Column:

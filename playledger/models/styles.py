@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from playledger.functions.clock import per_hour
+from playledger.functions.numbers import weighted_sum
 from playledger.runtime import checkpoint
 
 RATES = {
@@ -35,6 +36,9 @@ def play_style_clusters(sessions: DataFrame, styles: int = 6, seed: int = 7) ->
     spreads = rates.agg(*map(spread, logs)).first()
     if not any(among_all.sd for among_all in spreads):
         return rates.withColumn("style_id", F.lit(0))
-    points = rates.withColumn("features", array_to_vector(F.array(*map(standardised, logs, spreads))))
-    model = KMeans(k=styles, seed=seed, tol=1e-2, predictionCol="style_id").fit(points)
-    return model.transform(points).drop("features")
+    point = list(map(standardised, logs, spreads))
+    model = KMeans(k=styles, seed=seed, tol=1e-2).fit(rates.select(array_to_vector(F.array(*point)).alias("features")))
+
+    # Squared distances to the centres, less the point's own squared length, which they all share.
+    distances = F.array(*(weighted_sum(point, -2 * centre) + float(centre @ centre) for centre in model.clusterCenters()))
+    return rates.withColumn("style_id", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))

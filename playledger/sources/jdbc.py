@@ -5,7 +5,9 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
+from playledger.functions.numbers import finite
 from playledger.runtime import is_single_process
 
 URL_SETTING = "spark.playledger.jdbc.url"
@@ -33,8 +35,9 @@ class Database:
         return cls(f"jdbc:derby:memory:playledger_{uuid.uuid4().hex};create=true")
 
     def replace_table(self, table: str, rows: DataFrame) -> None:
-        """Recreate a table from ``rows``, sent in batches."""
-        writer = rows.write.options(**self.options, batchsize=BATCH_ROWS, numPartitions=self.max_connections)
+        """Recreate a table from ``rows``, sent in batches. SQL has no NaN or infinity, so those become null."""
+        storable = rows.withColumns({name: finite(F.col(name)) for name, kind in rows.dtypes if kind == "double"})
+        writer = storable.write.options(**self.options, batchsize=BATCH_ROWS, numPartitions=self.max_connections)
         writer.jdbc(self.url, table, mode="overwrite")
 
     def read_table(self, spark: SparkSession, table: str, split_by: str) -> DataFrame:

@@ -91,7 +91,8 @@ FROM (
                arg_max(TRY_CAST(entry.value AS BIGINT), entry.id) AS amount,
                bool_and(entry.type IN ('BIGINT', 'UBIGINT') AND TRY_CAST(entry.value AS BIGINT) IS NOT NULL) AS is_whole
         FROM (
-            SELECT *, row_number() OVER () AS record, TRY_CAST('{{' || {text} || '}}' AS JSON) AS object FROM stg_sessions
+            SELECT *, row_number() OVER () AS record, TRY_CAST('{{' || {text} || '}}' AS JSON) AS object
+            FROM stg_sessions WHERE NOT ends_with(rtrim({text}), ',')
         ), json_each(object) entry
         GROUP BY record, character_name, start_text, entry.key QUALIFY bool_and(is_whole) OVER (PARTITION BY record)
     ) WHERE {condition} GROUP BY ALL
