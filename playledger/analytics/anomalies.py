@@ -37,10 +37,10 @@ def field_drift_profile(staged_sessions: DataFrame) -> DataFrame:
 
 
 def session_outliers(sessions: DataFrame, deviations: int = 6) -> DataFrame:
-    """Sessions whose kills per hour lie more than so many median absolute deviations above their level band's median."""
+    """Sessions whose kills per hour lie over so many median absolute deviations above their level band's median."""
 
     def with_median(rows: DataFrame, value: Column, name: str) -> DataFrame:
-        medians = exact_quantiles(rows.select("level_band", value.alias("value")), ["level_band"], "value", {name: MEDIAN})
+        medians = exact_quantiles(rows.withColumn("value", value), ["level_band"], "value", {name: MEDIAN})
         return lookup(rows, materialize(medians.select("level_band", name)), ["level_band"])
 
     rate = floor_quotient(F.col("kills").cast("decimal(19,0)") * HOUR, F.col("session_duration"))

@@ -123,7 +123,9 @@ def character_overview(staging: Tables, rules: Rules = DEFAULT_RULES) -> DataFra
     is_explored = (F.col("zone_name") != "") & (F.col("duration_seconds") > rules.min_zone_seconds)
     entries = {
         "dungeon": visits.select("character_name", "zone_name", F.lit(1)),
-        "zone": staging["stg_zones"].select("character_name", F.when(is_explored, F.col("zone_name")), "duration_seconds"),
+        "zone": staging["stg_zones"].select(
+            "character_name", F.when(is_explored, F.col("zone_name")), "duration_seconds"
+        ),
         "spell": staging["stg_combat_spells"].select("character_name", "spell_name", "spell_count"),
     }
     is_a = {kind: (F.col("kind") == kind) & F.col("name").isNotNull() for kind in entries}

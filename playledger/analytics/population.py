@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playledger.functions.clock import DAY, HOUR, epoch_seconds, from_epoch, week_start
 from playledger.functions.numbers import floor_quotient, one_if, quotient, total
 from playledger.operators.joins import lookup
-from playledger.operators.timeline import scan, sum_before
+from playledger.operators.timeline import scan, scan_by_range, sum_before
 from playledger.runtime import checkpoint
 
 ACTIVE_SPANS = (1, 7, 28)
@@ -111,7 +111,10 @@ def playtime_by_hour(sessions: DataFrame) -> DataFrame:
         .withColumn("hour", F.explode(hours))
         .withColumn("hour_of_week", (F.col("hour") % _HOURS_PER_WEEK).cast("int"))
         .groupBy((quotient(hour, 24) + 1).cast("int").alias("weekday_no"), (hour % 24).alias("hour_of_day"))
-        .agg(F.sum(by_end - by_start).alias("total_seconds"), F.count_distinct("character_name").alias("character_count"))
+        .agg(
+            F.sum(by_end - by_start).alias("total_seconds"),
+            F.count_distinct("character_name").alias("character_count"),
+        )
     )
 
 
@@ -122,20 +125,19 @@ def dungeon_companions(sessions: DataFrame, staged_dungeons: DataFrame) -> DataF
     One sweep counts that among everyone's visits and among the character's own, and the two are subtracted.
     """
     key = ["character_name", "start_text"]
-    spans = sessions.groupBy(*key).agg(F.max("started_at").alias("started_at"), F.max("session_duration").alias("length"))
-    visits = checkpoint(
-        lookup(staged_dungeons.select(*key, F.col("zone_name").alias("dungeon_name")).distinct(), spans, key, "inner")
-    )
+    spans = sessions.groupBy(*key, "started_at").agg(F.max("session_duration").alias("length"))
+    visited = staged_dungeons.select(*key, F.col("zone_name").alias("dungeon_name")).distinct()
     is_start = F.col("is_start")
     edges = (
-        visits.withColumn("among", F.explode(F.array(F.lit(None), "character_name")))
+        lookup(visited, spans, key, "inner")
+        .withColumn("among", F.explode(F.array(F.lit(None), "character_name")))
         .withColumn("is_start", F.explode(F.lit([True, False])))
         .withColumn("second", epoch_seconds(F.col("started_at")) + F.when(is_start, 0).otherwise(F.col("length")))
     )
     looks = {"begun": sum_before(one_if(is_start)), "ended": sum_before(one_if(~is_start))}
     overlap = F.when(is_start, -F.col("ended")).otherwise(F.col("begun"))
     return (
-        scan(edges, ["dungeon_name", "among"], ["second", "is_start"], looks)
+        scan_by_range(edges, ["dungeon_name", "among"], ["second", "is_start"], looks)
         .groupBy("character_name", "started_at", "dungeon_name")
         .agg(F.sum(F.when(F.isnull("among"), overlap).otherwise(-overlap)).alias("overlapping_visits"))
     )

@@ -77,7 +77,8 @@ QUALIFY logout_gap_copper <> 0 OR offline_gap_copper <> 0
 
 ECONOMY_ROLLUP = f"""
 SELECT month_label, level_band, count(*) AS session_count, count(DISTINCT character_name) AS character_count,
-       sum(earned) AS gold_earned, sum(spent) AS gold_spent, sum(earned) * 3600 / sum(session_duration) AS earned_per_hour
+       sum(earned) AS gold_earned, sum(spent) AS gold_spent,
+       sum(earned) * 3600 / sum(session_duration) AS earned_per_hour
 FROM (
     SELECT *, if(isfinite(gold_earned), gold_earned, 0) AS earned, if(isfinite(gold_spent), gold_spent, 0) AS spent
     FROM {PLAYED} WHERE started_at > TIMESTAMP '2025-11-05'
@@ -100,7 +101,8 @@ LEVELING_PACE = f"""{with_sessions()}, climbs AS (
     FROM played WHERE event_name = 'PLAYER_LEVEL_UP'
     WINDOW w AS (PARTITION BY character_name ORDER BY place) QUALIFY player_level = lag(player_level) OVER w + 1
 ), timed AS (
-    SELECT seq, player_level, sum(greatest(least(ended, last_clock) - greatest(began, first_clock), 0))::BIGINT AS seconds
+    SELECT seq, player_level,
+           sum(greatest(least(ended, last_clock) - greatest(began, first_clock), 0))::BIGINT AS seconds
     FROM climbs JOIN sessions USING (character_name) GROUP BY ALL
 )
 SELECT player_level, count(*) AS climb_count, avg(seconds) AS mean_seconds,
@@ -160,7 +162,9 @@ WITH marked AS (
     FROM {_SPANS}
 ), blocks AS (
     SELECT character_name, count(*) AS sessions, sum(session_duration) AS recorded, max(ended) - min(began) AS seconds
-    FROM (SELECT *, count(*) FILTER (follows_pause) OVER (PARTITION BY character_name ORDER BY began) AS block FROM marked)
+    FROM (
+        SELECT *, count(*) FILTER (follows_pause) OVER (PARTITION BY character_name ORDER BY began) AS block FROM marked
+    )
     GROUP BY character_name, block
 )
 SELECT character_name, sum(sessions)::BIGINT AS session_count, count(*) AS block_count,
@@ -225,7 +229,8 @@ SELECT *, rank() OVER (ORDER BY total_kills DESC) AS kills_rank,
        cume_dist() OVER (ORDER BY total_kills) AS kills_percentile,
        cume_dist() OVER (ORDER BY total_quests) AS quests_percentile
 FROM (
-    SELECT character_name, sum(session_duration)::BIGINT AS total_seconds, sum(coalesce(kills, 0))::BIGINT AS total_kills,
+    SELECT character_name, sum(session_duration)::BIGINT AS total_seconds,
+           sum(coalesce(kills, 0))::BIGINT AS total_kills,
            sum(coalesce(quests_turned_in, 0))::BIGINT AS total_quests
     FROM {PLAYED} GROUP BY ALL
 )
@@ -258,7 +263,8 @@ FROM weeks JOIN cohorts USING (character_name) GROUP BY cohort_week, monday, coh
 
 PEAK_CONCURRENCY = f"""
 WITH spans AS {_SPANS}, instants AS (SELECT started_at AS instant FROM spans UNION SELECT started_at::DATE FROM spans)
-SELECT instant::DATE AS play_date, max(sessions) AS peak_sessions, first(instant ORDER BY sessions DESC, instant) AS peak_at
+SELECT instant::DATE AS play_date, max(sessions) AS peak_sessions,
+       first(instant ORDER BY sessions DESC, instant) AS peak_at
 FROM (
     SELECT instant, count(began) AS sessions
     FROM instants LEFT JOIN spans ON began <= epoch(instant)::BIGINT AND epoch(instant)::BIGINT < ended GROUP BY ALL
@@ -281,7 +287,8 @@ WITH visits AS (
 )
 SELECT v.character_name, v.started_at, v.dungeon_name, count(o.began) AS overlapping_visits
 FROM visits v LEFT JOIN visits o
-  ON o.dungeon_name = v.dungeon_name AND o.character_name <> v.character_name AND o.began < v.ended AND v.began < o.ended
+  ON o.dungeon_name = v.dungeon_name AND o.character_name <> v.character_name
+ AND o.began < v.ended AND v.began < o.ended
 GROUP BY ALL
 """
 
@@ -290,7 +297,7 @@ _NUMBERS = """kills, elite_kills, start_level, levels_gained, quests_turned_in,
 
 FIELD_DRIFT_PROFILE = f"""
 SELECT coalesce(strftime(date_trunc('week', {START}), '%Y-%m-%d'), 'unknown') AS week_label, field_name,
-       count(*) AS row_count, count(*) FILTER (number IS NULL) AS null_count, count(*) FILTER (number = 0) AS zero_count,
+       count(*) AS row_count, count(*) - count(number) AS null_count, count(*) FILTER (number = 0) AS zero_count,
        count(*) FILTER (number < 0) AS negative_count,
        min(number) FILTER (isfinite(number)) AS min_value, max(number) FILTER (isfinite(number)) AS max_value
 FROM stg_sessions UNPIVOT INCLUDE NULLS (number FOR field_name IN ({_NUMBERS})) GROUP BY ALL
@@ -310,7 +317,7 @@ QUALIFY kill_rate > band_median + 6 * band_deviation
 PARTY_LINKS = """
 WITH RECURSIVE characters AS (SELECT DISTINCT character_name FROM game_events), sightings AS (
     SELECT character_name, source_name AS mate FROM game_events
-    WHERE event_name = 'COMBAT_LOG_EVENT_UNFILTERED' AND source_name <> character_name AND source_name IN (FROM characters)
+    WHERE event_name = 'COMBAT_LOG_EVENT_UNFILTERED' AND mate <> character_name AND mate IN (FROM characters)
 ), links AS (FROM sightings UNION SELECT mate, character_name FROM sightings)"""
 
 PARTY_CIRCLES = f"""{PARTY_LINKS}, reach AS (

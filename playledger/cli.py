@@ -12,6 +12,7 @@ from playledger.runtime import create_session
 _OPTIONS = {
     "output": {"help": "where to keep tables, logs and exports; by default they last only for this run"},
     "run_id": {"help": "a name for this run; starting it again skips the stages it has finished"},
+    "feed": {"help": "take what has arrived in this folder instead of replaying the stored table"},
     "strict": {"action": "store_true", "help": "stop at a malformed upload instead of quarantining it"},
     "character": {"help": "report on this character only"},
     "name": {"help": "the name of the backup"},

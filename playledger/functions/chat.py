@@ -14,22 +14,18 @@ OWN_CRAFT = "You create:"
 
 # An item stands in brackets; its quantity is written "[Item]x3" or "3 [Item]".
 _ITEM = r"\A[^\[]*+\[([^\]]*+)\]"
-_QUANTITY_AFTER = r"x(\d++)"
-_QUANTITY_BEFORE = r"(?<!\d)(\d++)\s*+\["
-
-
-def _first_match(message: Column, pattern: str) -> Column:
-    return F.nullif(F.regexp_extract(message, pattern, 1), F.lit(""))
+_QUANTITY = r"(?s)\A(?:.*?x|.*?(?<!\d)(?=\d++\s*+\[))(\d++)"
 
 
 def item_name(message: Column) -> Column:
     """The text between the first ``[`` and the next ``]``; null if there is none or it is empty."""
-    return _first_match(message, _ITEM)
+    return F.nullif(F.regexp_extract(message, _ITEM, 1), F.lit(""))
 
 
 def item_quantity(message: Column) -> Column:
-    """The quantity that a message names; 1 if it names none, or one beyond 64 bits."""
-    digits = F.coalesce(_first_match(message, _QUANTITY_AFTER), _first_match(message, _QUANTITY_BEFORE))
+    """The first digits after an ``x``, else the first before a bracket; 1 if there are none or they exceed 64 bits."""
+    # With "1 [" appended every message names a quantity, which spares Spark a slow failing cast for most of them.
+    digits = F.regexp_extract(F.concat(message, F.lit(" 1 [")), _QUANTITY, 1)
     return F.coalesce(digits.try_cast("long"), F.lit(1))
 
 
@@ -41,6 +37,6 @@ def items_looted(message: Column, character: Column) -> Column:
 
 def items_crafted(message: Column, keywords: Sequence[str]) -> Column:
     """The quantity crafted, counted once for each keyword in the item's name."""
-    item = item_name(message)
+    item = F.regexp_extract(message, _ITEM, 1)
     matches = sum((one_if(item.contains(keyword)) for keyword in keywords), F.lit(0))
     return F.when(message.contains(OWN_CRAFT), item_quantity(message) * matches).otherwise(0)

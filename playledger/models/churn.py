@@ -46,7 +46,8 @@ def _snapshots(sessions: DataFrame, cut: date) -> DataFrame:
     sessions_missed = absence * lifetime_sessions / (tenure - absence + 7)
     signals = (absence, tenure, lifetime_sessions, sessions_missed, *map(sessions_within, (7, 14, RECENT_DAYS)))
     return (
-        sessions.groupBy("character_name", F.datediff(F.lit(cut), F.col("started_at").cast("date")).alias("days_before_cut"))
+        sessions.withColumn("days_before_cut", F.datediff(F.lit(cut), F.col("started_at").cast("date")))
+        .groupBy("character_name", "days_before_cut")
         .agg(F.count("*").alias("sessions"))
         .withColumn("days_back", F.explode(F.lit([0, *(SILENT_DAYS + 7 * week for week in range(_TRAINING_CUTS))])))
         .groupBy("character_name", "days_back")

@@ -53,7 +53,10 @@ def scripted_play_scores(events: DataFrame) -> DataFrame:
 def _signals(events: DataFrame) -> DataFrame:
     # Fall samples are polled and untracked events come from the client, so neither says anything about the player.
     actions = events.where(is_tracked() & ~is_event(FALL_SAMPLE)).select(
-        "character_name", event_second().alias("second"), "seq", F.concat_ws(" ", "event_name", "subevent").alias("action")
+        "character_name",
+        event_second().alias("second"),
+        "seq",
+        F.concat_ws(" ", "event_name", "subevent").alias("action"),
     )
     steps = (
         scan(actions, CHARACTER, EVENT_ORDER, {"before": previous(F.struct("action", "second"))}, distinct=True)

@@ -26,7 +26,8 @@ def play_style_clusters(sessions: DataFrame, styles: int = 6, seed: int = 7) ->
         return per_hour(F.sum(F.greatest(F.col(counter).cast("double"), F.lit(0))), F.sum("session_duration"))
 
     def spread(value: Column) -> Column:
-        return F.struct(F.avg(value).alias("mean"), F.when(F.min(value) < F.max(value), F.stddev_pop(value)).alias("sd"))
+        varies = F.min(value) < F.max(value)
+        return F.struct(F.avg(value).alias("mean"), F.when(varies, F.stddev_pop(value)).alias("sd"))
 
     def standardised(value: Column, among_all: Row) -> Column:
         return (value - among_all.mean) / among_all.sd if among_all.sd else F.lit(0.0)
@@ -40,5 +41,6 @@ def play_style_clusters(sessions: DataFrame, styles: int = 6, seed: int = 7) ->
     model = KMeans(k=styles, seed=seed, tol=1e-2).fit(rates.select(array_to_vector(F.array(*point)).alias("features")))
 
     # Squared distances to the centres, less the point's own squared length, which they all share.
-    distances = F.array(*(weighted_sum(point, -2 * centre) + float(centre @ centre) for centre in model.clusterCenters()))
+    centres = model.clusterCenters()
+    distances = F.array(*(weighted_sum(point, -2 * centre) + float(centre @ centre) for centre in centres))
     return rates.withColumn("style_id", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))

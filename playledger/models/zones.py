@@ -29,7 +29,8 @@ def next_zone_prediction(events: DataFrame, cut: date) -> DataFrame:
     arrivals = traffic.select("to_zone", "moves").union(traffic.select("from_zone", F.lit(0)))
     busiest = arrivals.groupBy("to_zone").agg(F.sum("moves").alias("moves")).orderBy(F.desc("moves"), "to_zone").take(2)
     fallback = F.array_remove(F.lit([row.to_zone for row in busiest] + _UNKNOWN_ZONES), F.col("from_zone"))[0]
-    likeliest = traffic.groupBy("from_zone").agg(F.min_by("to_zone", F.struct(-F.col("moves"), "to_zone")).alias("guess"))
+    guess = F.min_by("to_zone", F.struct(-F.col("moves"), "to_zone"))
+    likeliest = traffic.groupBy("from_zone").agg(guess.alias("guess"))
     return lookup(made.where(~is_known), likeliest, ["from_zone"]).select(
         "seq", "character_name", "from_zone", "to_zone", F.coalesce("guess", fallback).alias("predicted_zone")
     )
@@ -74,4 +75,5 @@ def _weekday_factors(history: list[tuple[int, float, int]], decay: float) -> lis
     past = np.arange(min(first_day for _, _, first_day in history), 0)
     weighted_days = np.bincount(past % 7, decay**-past, minlength=7)
     overall = np.full(7, 1 / weighted_days.sum())
-    return np.divide(weighted_visits / weighted_visits.sum(), weighted_days, out=overall, where=weighted_days > 0).tolist()
+    shares = weighted_visits / weighted_visits.sum()
+    return np.divide(shares, weighted_days, out=overall, where=weighted_days > 0).tolist()

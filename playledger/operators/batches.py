@@ -1,18 +1,25 @@
-"""Cutting a history into calendar months for jobs that work one batch at a time."""
+"""Cutting a history into calendar months for jobs that merge one batch at a time."""
 
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playledger.functions.clock import month_label
 from playledger.runtime import materialize
+from playledger.sources.keyed import KeyedTable
 
-_MONTH = "batch_label"
 
+def unmerged_months(rows: DataFrame, size: Column, table: KeyedTable) -> Iterator[tuple[str, DataFrame]]:
+    """The batch name and rows of each ``month`` that the table lacks, oldest first. The input is read only once.
 
-def monthly_batches(rows: DataFrame, time: Column) -> Iterator[tuple[str, DataFrame]]:
-    """Each month's ``yyyy-MM`` and rows, oldest first. The input is read once; a batch reads only its own files."""
-    stored = materialize(rows.withColumn(_MONTH, month_label(time)), _MONTH)
-    for month in sorted(row[_MONTH] for row in stored.select(_MONTH).distinct().collect()):
-        yield month, stored.where(F.col(_MONTH) == month).drop(_MONTH)
+    A month is merged once, and its name records its ``size``, an aggregate. If a merged month comes back with another
+    size, skipping it would lose rows, so that is an error: pass only months that are over.
+    """
+    merged = {batch.partition(" ")[0]: batch for batch in table.applied_batches()}
+    stored = materialize(rows, "month")
+    for month, row_count in sorted(stored.groupBy("month").agg(size).collect()):
+        batch = f"{month} ({row_count} rows)"
+        if month not in merged:
+            yield batch, stored.where(F.col("month") == month)
+        elif merged[month] != batch:
+            raise ValueError(f"The input now holds {batch}, but {merged[month]} has been merged.")

@@ -82,24 +82,23 @@ def page_rank(degrees: DataFrame, links: DataFrame, damping: float = 0.85, toler
 
 
 def cheapest_routes(roads: DataFrame) -> DataFrame:
-    """From one-way roads (origin, target, cost >= 0), each connected pair's least ``cost`` and its fewest ``hops``."""
-    roads = materialize(roads.select("origin", "target", "cost", F.lit(1).alias("hops")))
-    halts = roads.select(F.col("target").alias("origin"), "target", F.lit(0).alias("cost"), F.lit(0).alias("hops"))
-    onward = materialize(roads.unionByName(halts.distinct()).toDF("target", "next_target", "next_cost", "next_hops"))
-    length = F.struct(
-        (F.col("cost") + F.col("next_cost")).alias("cost"), (F.col("hops") + F.col("next_hops")).alias("hops")
-    )
-
-    # Every step allows one more road. Once no best route uses them all, longer ones can't be better.
-    routes, allowed_hops = roads, 1
-    while not routes.where(F.col("hops") == allowed_hops).isEmpty():
-        for _ in range(_STEPS_PER_SAVE):
-            routes = (
-                routes.join(onward, "target")
-                .where(F.col("origin") != F.col("next_target"))
-                .groupBy("origin", F.col("next_target").alias("target"))
-                .agg(F.min(length).alias("best"))
-                .select("origin", "target", "best.*")
-            )
-        routes, allowed_hops = materialize(routes), allowed_hops + _STEPS_PER_SAVE
+    """From one-way roads (origin, target, cost >= 0), each connected pair's least ``cost`` and its fewest ``hops``.
+
+    Every pass doubles the hops allowed. A better route must begin with a best route that uses all hops allowed so far,
+    so only those are extended, and the search is over when there is none.
+    """
+    routes = materialize(roads.select("origin", "target", "cost", F.lit(1).alias("hops")))
+    allowed_hops = 1
+    while not (frontier := routes.where(F.col("hops") == allowed_hops)).isEmpty():
+        extended = frontier.join(routes.toDF("target", "end", "more_cost", "more_hops"), "target").select(
+            "origin", "end", F.col("cost") + F.col("more_cost"), F.col("hops") + F.col("more_hops")
+        )
+        routes = materialize(
+            routes.union(extended)
+            .where(F.col("origin") != F.col("target"))
+            .groupBy("origin", "target")
+            .agg(F.min(F.struct("cost", "hops")).alias("best"))
+            .select("origin", "target", "best.*")
+        )
+        allowed_hops *= 2
     return routes

@@ -11,6 +11,7 @@ import sys
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,7 +55,9 @@ def nearest_neighbours(vectors: DataFrame, size: int, recall: float = 0.95, bloc
 
 
 def _scattered(vectors: DataFrame, count: int) -> DataFrame:
-    return vectors.orderBy(F.xxhash64("id", F.lit(count)), "id").limit(count)
+    """Some vectors picked by hash. The threshold keeps every task from sending in a full list of its own."""
+    luck = F.xxhash64("id", F.lit(count)) / 2.0**64 + 0.5
+    return vectors.where(luck * vectors.count() <= 2 * count + 50).orderBy(luck, "id").limit(count)
 
 
 def _train_centroids(vectors: DataFrame) -> np.ndarray:
@@ -117,17 +120,15 @@ def _best_matches(probes: DataFrame, members: DataFrame, size: int, block_rows:
 def _compare(tile: pa.Table, size: int) -> pa.Table:
     """The best members of a tile for each of its probes. Members are the rows without a depth."""
     ids, features, weights, depths = (tile[name].combine_chunks() for name in ("id", "features", "weights", "depth"))
-    vocabulary, axes = np.unique(features.flatten().to_numpy(), return_inverse=True)
-    points = np.zeros((len(tile), len(vocabulary)))
-    points[_owners(features), axes] = weights.flatten().to_numpy()
-
     is_member = depths.is_null().to_numpy(zero_copy_only=False)
     probes, members = np.flatnonzero(~is_member), np.flatnonzero(is_member)
-    identity, candidates = ids.dictionary_encode().indices.to_numpy(), points[members].T
+    member_vectors = features.take(members), weights.take(members)
+    identity = ids.dictionary_encode().indices.to_numpy()
     kept, found = min(size, len(members)), []
     for chunk in _chunks(len(probes)):
         rows = probes[chunk]
-        similarity = points[rows] @ candidates
+        axes = features.take(rows).flatten().unique()
+        similarity = _dense(features.take(rows), weights.take(rows), axes) @ _dense(*member_vectors, axes).T
         similarity[identity[rows, None] == identity[members]] = 0
         best = np.argpartition(-similarity, kept - 1)[:, :kept]
         scores = np.take_along_axis(similarity, best, axis=1)
@@ -137,6 +138,14 @@ def _compare(tile: pa.Table, size: int) -> pa.Table:
     return pa.concat_tables(found)
 
 
+def _dense(features: pa.Array, weights: pa.Array, axes: pa.Array) -> np.ndarray:
+    """The vectors on these features only; the others go to a spare last column that is cut off."""
+    points = np.zeros((len(features), len(axes) + 1))
+    columns = pc.index_in(features.flatten(), axes).fill_null(len(axes)).to_numpy()
+    points[_owners(features), columns] = weights.flatten().to_numpy()
+    return points[:, :-1]
+
+
 def _hashed(features: pa.Array, weights: pa.Array) -> np.ndarray:
     points = np.zeros((len(features), _AXES), np.float32)
     np.add.at(points, (_owners(features), features.flatten().to_numpy() % _AXES), weights.flatten().to_numpy())

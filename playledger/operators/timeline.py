@@ -12,12 +12,14 @@ order into slices and works in three steps:
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playledger.functions.clock import HOUR
 from playledger.functions.numbers import quotient
+from playledger.runtime import checkpoint
 
+# Shorter slices suit a feed in which one character's hour is too much for a task.
 SLICE_SECONDS_SETTING = "spark.playledger.sliceSeconds"
 
 _SLICE, _SIDE = "_slice", "_side"
@@ -82,11 +84,6 @@ def sum_of_others(value: Column) -> Look:
     return Look(value, lambda column, _: F.sum(column), over, adds_up=True)
 
 
-def time_slices(spark: SparkSession, seconds: Column) -> Column:
-    """Slices for an order that begins with epoch seconds: an hour each, unless the session sets another length."""
-    return quotient(seconds, int(spark.conf.get(SLICE_SECONDS_SETTING, str(HOUR))))
-
-
 def magnitude_slices(value: Column) -> Column:
     """Slices for an order that begins with any integer: each spans 1.6% of its values' size, under 6000 in all."""
     number = value.cast("double")
@@ -104,10 +101,10 @@ def scan(
     """Add one column per look, evaluated over the rows with the same ``keys`` in ascending ``order``.
 
     ``slices`` must never decrease along the order. By default the first order column is taken as epoch seconds
-    and cut by ``time_slices``. With ``distinct``, identical rows count and come out once.
+    and cut into hours. With ``distinct``, identical rows count and come out once.
     """
     if slices is None:
-        slices = time_slices(rows.sparkSession, F.col(order[0]))
+        slices = quotient(F.col(order[0]), int(rows.sparkSession.conf.get(SLICE_SECONDS_SETTING, str(HOUR))))
     values = {_SLICE: slices, **{name: look.value for name, look in looks.items()}}
     inside = (rows.distinct() if distinct else rows).withColumns(values)
 
@@ -133,3 +130,13 @@ def scan(
         .where(F.col(_SIDE) == _INSIDE)
         .drop(_SLICE, _SIDE)
     )
+
+
+def scan_by_range(rows: DataFrame, keys: Sequence[str], order: Sequence[str], looks: Mapping[str, Look]) -> DataFrame:
+    """``scan`` for rows that may crowd into one instant, such as records with a repeated or missing start.
+
+    The slices are Spark's range partitions, which are even whatever the values and cut through identical rows too.
+    That costs a shuffle, and a checkpoint to keep the sampled ranges the same for both readers.
+    """
+    ranged = rows.withColumn(_SLICE, F.spark_partition_id()).repartitionByRange(*keys, *order, _SLICE)
+    return scan(checkpoint(ranged.withColumn(_SLICE, F.spark_partition_id())), keys, order, looks, F.col(_SLICE))

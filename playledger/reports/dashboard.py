@@ -5,10 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playledger.functions.clock import duration_text, epoch_seconds, moment
+from playledger.functions.clock import duration_text, moment
 from playledger.functions.numbers import quotient
 from playledger.operators.joins import lookup
-from playledger.operators.timeline import scan, sum_before, time_slices
+from playledger.operators.timeline import scan_by_range, sum_before
 from playledger.rules import BASE_LEVEL, DEFAULT_RULES, Rules
 from playledger.sources.tables import Tables
 from playledger.warehouse.production import SESSION_KEY
@@ -33,19 +33,13 @@ def session_report(production: Tables, rules: Rules = DEFAULT_RULES) -> DataFram
     """One cleaned row per session. ``adventure_day`` numbers a character's sessions by start, then by their values."""
     sessions = _cleaned_sessions(production, rules).fillna({"herb_gathered": 0})
     values = sessions.columns[1:]
-    slices = time_slices(sessions.sparkSession, epoch_seconds(F.col("session_date_time")))
-    numbered = scan(sessions, ["character_name"], values, {"earlier": sum_before(F.lit(1))}, slices)
+    numbered = scan_by_range(sessions, ["character_name"], values, {"earlier": sum_before(F.lit(1))})
     return numbered.select("character_name", (F.col("earlier") + 1).alias("adventure_day"), *values)
 
 
 def spell_report(production: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Casts per character and combat spell, by spell name."""
-    return (
-        _named(production["session_combat_spells"])
-        .groupBy("character_name", "spell_name")
-        .agg(F.sum("spell_count").alias("total_spell_count"))
-        .orderBy("character_name", "spell_name")
-    )
+    return casts_per_spell(production["session_combat_spells"])
 
 
 def zone_report(production: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -91,13 +85,23 @@ def all_reports(production: Tables, rules: Rules = DEFAULT_RULES, character: str
     return {name: rows.where(F.col("character_name") == character) for name, rows in reports.items()}
 
 
+def casts_per_spell(session_spells: DataFrame) -> DataFrame:
+    """The totals of a combat or profession spell table per character, by spell name."""
+    return (
+        _named(session_spells)
+        .groupBy("character_name", "spell_name")
+        .agg(F.sum("spell_count").alias("total_spell_count"))
+        .orderBy("character_name", "spell_name")
+    )
+
+
 def reported_sessions(production: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The sessions that the session and totals reports cover."""
     return _named(production["session_data"]).where(F.col("session_duration_seconds") > rules.min_session_seconds)
 
 
-def _cleaned_sessions(production: Tables, rules: Rules) -> DataFrame:
-    """Zero the gold of the faulty period, and fill in the herbs and jumps that older clients didn't count."""
+def with_herb_casts(sessions: DataFrame, production: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Add each session's summed ``herb_casts``, null without any. Summing first keeps sessions from multiplying."""
     herb_casts = (
         production["session_profession_spells"]
         .where(F.col("spell_name").isin(list(rules.profession_spells)))
@@ -105,11 +109,16 @@ def _cleaned_sessions(production: Tables, rules: Rules) -> DataFrame:
         .groupBy(*SESSION_KEY)
         .agg(F.sum("spell_count").alias("herb_casts"))
     )
+    return lookup(sessions, herb_casts, SESSION_KEY)
+
+
+def _cleaned_sessions(production: Tables, rules: Rules) -> DataFrame:
+    """Zero the gold of the faulty period, and fill in the herbs and jumps that older clients didn't count."""
 
     def trusted(gold: str) -> Column:
         return F.when(F.col("session_date_time") > moment(rules.gold_valid_after), F.col(gold)).otherwise(0.0)
 
-    return lookup(reported_sessions(production, rules), herb_casts, SESSION_KEY).select(
+    return with_herb_casts(reported_sessions(production, rules), production, rules).select(
         *SESSION_KEY,
         "session_duration_seconds",
         duration_text(F.col("session_duration_seconds")).alias("session_duration_text"),

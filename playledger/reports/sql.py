@@ -10,7 +10,7 @@ def hours_and_minutes(seconds: str) -> str:
 
 _CLEANED = f"""(
     SELECT s.* EXCLUDE (jump_count), coalesce(jump_count, 0) AS jumps, coalesce(herbs_gathered, casts) AS herbs,
-           if(session_date_time > TIMESTAMP '2025-11-05', gold_earned, 0) AS earned,
+           casts, if(session_date_time > TIMESTAMP '2025-11-05', gold_earned, 0) AS earned,
            if(session_date_time > TIMESTAMP '2025-11-05', gold_spent, 0) AS spent
     FROM ({REFRESH_PRODUCTION}) s LEFT JOIN (
         SELECT character_name, session_date_time, sum(spell_count)::BIGINT AS casts
@@ -41,6 +41,34 @@ SELECT character_name, spell_name, sum(spell_count)::BIGINT AS total_spell_count
 FROM {fit("stg_combat_spells")} WHERE character_name IS NOT NULL GROUP BY ALL
 """
 
+PROFESSION_REPORT = f"""
+SELECT character_name, spell_name, sum(spell_count)::BIGINT AS total_spell_count
+FROM {fit("stg_profession_spells")} WHERE character_name IS NOT NULL GROUP BY ALL
+"""
+
+REPORT_EXCLUSIONS = f"""
+SELECT character_name, coalesce(COLUMNS(* EXCLUDE character_name), 0)::BIGINT AS '\\0'
+FROM (
+    SELECT character_name, count(*) FILTER (is_reported) AS reported_sessions,
+           count(*) FILTER (is_reported AND (session_date_time > '2025-11-05') IS NOT TRUE) AS zeroed_gold_sessions,
+           count(*) FILTER (NOT is_reported) AS short_sessions, sum(kills) FILTER (NOT is_reported) AS unreported_kills,
+           sum(levels_gained) FILTER (NOT is_reported) AS unreported_levels
+    FROM (SELECT *, (session_duration > 480) IS TRUE AS is_reported FROM {fit("stg_sessions")}) GROUP BY ALL
+) FULL JOIN (
+    SELECT character_name, count(*) AS flyovers, sum(duration_seconds) AS flyover_seconds
+    FROM {fit("stg_zones")} WHERE duration_seconds <= 180 GROUP BY ALL
+) USING (character_name) WHERE character_name IS NOT NULL
+"""
+
+HERB_COUNTER_AUDIT = f"""
+SELECT date_trunc('week', session_date_time)::DATE AS week_start,
+       count(*) FILTER (herbs_gathered = coalesce(casts, 0)) AS agreeing_sessions,
+       count(*) FILTER (herbs_gathered <> coalesce(casts, 0)) AS disagreeing_sessions,
+       count(herbs) - count(herbs_gathered) AS backfilled_sessions, count(*) - count(herbs) AS unknown_sessions,
+       coalesce(sum(casts) FILTER (herbs_gathered IS NULL), 0)::BIGINT AS backfilled_herbs
+FROM {_CLEANED} GROUP BY ALL
+"""
+
 ZONE_REPORT = f"""
 SELECT character_name, zone_name, sum(duration_seconds)::BIGINT AS zone_duration_seconds,
        {hours_and_minutes("sum(duration_seconds)")} AS zone_duration_text

@@ -68,9 +68,9 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal out an input of fewer files than cores before costly per-row work. Larger inputs aren't shuffled."""
+    """Deal out an input of fewer splits than cores before costly per-row work. Larger inputs aren't shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
 def map_concurrently[T, R](spark: SparkSession, action: Callable[[str, T], R], items: Mapping[str, T]) -> dict[str, R]:

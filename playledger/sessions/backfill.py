@@ -1,14 +1,18 @@
 """Repairing a stored session table when events turn up after their sessions were stored."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.runtime import checkpoint
+from playledger.functions.events import event_second
+from playledger.operators.joins import lookup
+from playledger.runtime import checkpoint, materialize
 from playledger.schemas import LONG, TEXT, columns
-from playledger.sessions.fold import Measure, session_readings
+from playledger.sessions.fold import CHARACTER, Measure, session_readings
 from playledger.sources.keyed import KeyedTable
 
-SESSION_EXTENT = columns(login_seq=LONG, character_name=TEXT, logout_seq=LONG, events=LONG, seconds=LONG)
+SESSION_EXTENT = columns(
+    login_seq=LONG, character_name=TEXT, logout_second=LONG, logout_seq=LONG, events=LONG, seconds=LONG
+)
 
 _KEY = ["login_seq", "character_name"]
 
@@ -19,11 +23,12 @@ def open_session_table(spark: SparkSession, location: str) -> KeyedTable:
 
 
 def session_extents(events: DataFrame) -> DataFrame:
-    """Each session's login, logout, number of events of any type, and length."""
+    """Each session's login, the position of its logout, its number of events of any type, and its length."""
     return (
         session_readings(events, Measure(F.lit(True)))
         .groupBy(*_KEY)
         .agg(
+            F.max("second").alias("logout_second"),
             F.max(F.when(F.col("is_logout"), F.col("seq"))).alias("logout_seq"),
             F.count("*").alias("events"),
             F.max(F.col("second") - F.col("login_second")).alias("seconds"),
@@ -34,13 +39,26 @@ def session_extents(events: DataFrame) -> DataFrame:
 def repair(table: KeyedTable, events: DataFrame, late_events: DataFrame) -> DataFrame:
     """Bring the table in line with ``events``, which include ``late_events``, and return what that changed.
 
-    Only characters with a late event are folded again. Events are only ever added, so a session between the same
-    login and logout with the same number of events is unchanged, and repairing twice finds nothing to do.
+    A character is folded again only from the last stored logout before its first late event. Events are only ever
+    added, so a session with the same login, logout and number of events is unchanged, and a second repair is idle.
     """
-    affected = checkpoint(late_events.select("character_name").distinct())
-    extent = F.struct("logout_seq", "events", "seconds")
-    stored = table.read().join(affected, "character_name", "left_semi").select(*_KEY, extent.alias("old"))
-    rebuilt = session_extents(events.join(affected, "character_name", "left_semi")).select(*_KEY, extent.alias("new"))
+    logout = _position(F.col("logout_second"), F.col("logout_seq"))
+    first_late = late_events.groupBy(*CHARACTER).agg(F.min(event_second()).alias("late_second"))
+    unreached = lookup(table.read(), first_late, CHARACTER, "inner").where("logout_second < late_second")
+    starts = materialize(
+        first_late.unionByName(unreached, allowMissingColumns=True)
+        .groupBy(*CHARACTER)
+        .agg(F.max(logout).alias("start"))
+    )
+
+    def in_reach(rows: DataFrame, position: Column) -> DataFrame:
+        return lookup(rows, starts, CHARACTER, "inner").where(F.isnull("start") | (position > F.col("start")))
+
+    reached = in_reach(events, _position(event_second(), F.col("seq")))
+    refolded = session_extents(checkpoint(reached.select(*CHARACTER, "event_time", "seq", "event_name")))
+    extent = F.struct("logout_second", "logout_seq", "events", "seconds")
+    stored = in_reach(table.read(), logout).select(*_KEY, extent.alias("old"))
+    rebuilt = refolded.select(*_KEY, extent.alias("new"))
 
     old, new = F.col("old"), F.col("new")
     changes = checkpoint(stored.join(rebuilt, _KEY, "full").where(~old.eqNullSafe(new)))
@@ -53,3 +71,7 @@ def repair(table: KeyedTable, events: DataFrame, late_events: DataFrame) -> Data
         old["seconds"].alias("old_seconds"),
         new["seconds"].alias("new_seconds"),
     )
+
+
+def _position(second: Column, seq: Column) -> Column:
+    return F.struct(second.alias("second"), seq.alias("seq"))

@@ -47,7 +47,8 @@ def progress() -> Measure:
 
 def kills(rules: Rules) -> Measure:
     """Own kills. A kill is elite only if the victim is the current target, whose class the client can see."""
-    is_elite_target = (F.col("target_guid") == F.col("dest_guid")) & F.col("target_class").isin(list(rules.elite_classes))
+    is_targeted = F.col("target_guid") == F.col("dest_guid")
+    is_elite_target = is_targeted & F.col("target_class").isin(list(rules.elite_classes))
     return Measure(
         is_own_kill(),
         readings={"kill_is_elite": F.when(is_own_kill(), F.coalesce(is_elite_target, F.lit(False)))},

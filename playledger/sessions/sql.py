@@ -3,7 +3,8 @@
 ON_TIME = "abs(epoch(received_at - event_time)) <= 3600"
 OWN_KILL = "(event_name = 'COMBAT_LOG_EVENT_UNFILTERED' AND subevent = 'PARTY_KILL' AND source_guid = player_guid)"
 TRACKED = """event_name IN (
-    'PLAYER_LOGIN', 'PLAYER_MONEY', 'PLAYER_LEVEL_UP', 'QUEST_TURNED_IN', 'CHAT_MSG_LOOT', 'COMBAT_LOG_EVENT_UNFILTERED',
+    'PLAYER_LOGIN', 'PLAYER_MONEY', 'PLAYER_LEVEL_UP', 'QUEST_TURNED_IN',
+    'CHAT_MSG_LOOT', 'COMBAT_LOG_EVENT_UNFILTERED',
     'UNIT_SPELLCAST_SUCCEEDED', 'ZONE_CHANGED_NEW_AREA', 'PLAYER_LOGOUT', 'FALL_SAMPLE')"""
 
 
@@ -91,7 +92,9 @@ FROM sessions LEFT JOIN (
 
 _KILLS = f"""
 SELECT login_seq, character_name, count(*) FILTER {OWN_KILL} AS kills,
-       count(*) FILTER ({OWN_KILL} AND target_guid = dest_guid AND target_class IN ('elite', 'rareelite')) AS elite_kills
+       count(*) FILTER (
+           {OWN_KILL} AND target_guid = dest_guid AND target_class IN ('elite', 'rareelite')
+       ) AS elite_kills
 FROM played GROUP BY ALL
 """
 

@@ -16,11 +16,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """All paths that match a glob pattern, in name order."""
+    file_system, located = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(located) or []]
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The last path, in name order, that matches a glob pattern."""
     file_system, located = _locate(spark, pattern)
-    matches = file_system.globStatus(located)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
+    found = file_system.globStatus(located)
+    return found[len(found) - 1].getPath().toString() if found else None
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -35,14 +41,23 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Create a small file under a hidden name and rename it, so that it appears complete or not at all."""
-    file_system, draft = _locate(spark, f"{folder}/.{uuid.uuid4().hex}")
-    stream = file_system.create(draft, False)
+    draft = f"{folder}/.{uuid.uuid4().hex}"
+    file_system, located = _locate(spark, draft)
+    stream = file_system.create(located, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if not file_system.rename(draft, _locate(spark, f"{folder}/{name}")[1]):
-        raise OSError(f"Could not create {folder}/{name}")
+    move(spark, draft, f"{folder}/{name}")
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder another path, which must be free."""
+    file_system, located = _locate(spark, target)
+    if file_system.exists(located):
+        raise FileExistsError(target)
+    if not (file_system.mkdirs(located.getParent()) and file_system.rename(_locate(spark, source)[1], located)):
+        raise OSError(f"Could not create {target}")
 
 
 def make_transient_folder(spark: SparkSession, path: str) -> None:

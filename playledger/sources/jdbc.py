@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.numbers import finite
@@ -12,6 +12,9 @@ from playledger.runtime import is_single_process
 
 URL_SETTING = "spark.playledger.jdbc.url"
 BATCH_ROWS = 5000
+READ_SLOT = "read_slot"
+
+_LOAD_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -35,21 +38,31 @@ class Database:
         return cls(f"jdbc:derby:memory:playledger_{uuid.uuid4().hex};create=true")
 
     def replace_table(self, table: str, rows: DataFrame) -> None:
-        """Recreate a table from ``rows``, sent in batches. SQL has no NaN or infinity, so those become null."""
+        """Recreate a table from ``rows``, sent in batches. SQL has no NaN or infinity, so those become null.
+
+        A task that is lost right after its commit inserts its rows again, so the load is repeated until the database
+        holds exactly as many rows as were sent. Rows also get a ``read_slot``, by which ``read_table`` splits evenly.
+        """
         storable = rows.withColumns({name: finite(F.col(name)) for name, kind in rows.dtypes if kind == "double"})
-        writer = storable.write.options(**self.options, batchsize=BATCH_ROWS, numPartitions=self.max_connections)
-        writer.jdbc(self.url, table, mode="overwrite")
+        slotted = storable.withColumn(READ_SLOT, F.hash(F.monotonically_increasing_id()))
+        writer = slotted.write.options(**self.options, batchsize=BATCH_ROWS, numPartitions=self.max_connections)
+        sent = rows.count()
+        for _ in range(_LOAD_ATTEMPTS):
+            writer.jdbc(self.url, table, mode="overwrite")
+            (stored,) = self._first_row(rows.sparkSession, f"SELECT COUNT(*) AS stored_rows FROM {table}")
+            if stored == sent:
+                return
+        raise RuntimeError(f"{table} holds {stored} rows although {sent} were sent.")
 
-    def read_table(self, spark: SparkSession, table: str, split_by: str) -> DataFrame:
-        """A whole table, fetched as ``read_query`` does."""
-        return self.read_query(spark, f"SELECT * FROM {table}", split_by)
+    def read_table(self, spark: SparkSession, table: str) -> DataFrame:
+        """All rows of a table that ``replace_table`` wrote, in even shares however its values are spread."""
+        return self.read_query(spark, f"SELECT * FROM {table}", READ_SLOT).drop(READ_SLOT)
 
     def read_query(self, spark: SparkSession, query: str, split_by: str) -> DataFrame:
         """The typed result of a SELECT, fetched in ranges of an integer column; nulls come with the first range."""
         result = f"({query}) fetched"
         column = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(split_by)
-        bounds = f"(SELECT MIN({column}) AS least_value, MAX({column}) AS greatest_value FROM {result}) bounds"
-        least, greatest = self._reader(spark, bounds).load().first()
+        least, greatest = self._first_row(spark, f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {result}")
         reader = self._reader(spark, result)
         if least is not None:
             reader = reader.options(
@@ -60,7 +73,11 @@ class Database:
             )
         return reader.load()
 
+    def _first_row(self, spark: SparkSession, query: str) -> Row:
+        return self._reader(spark, f"({query}) answer").load().first()
+
     def _reader(self, spark: SparkSession, source: str) -> DataFrameReader:
         # Filters stay in Spark because many databases ignore case or trailing spaces when they compare text.
-        reader = spark.read.format("jdbc").options(fetchsize=BATCH_ROWS, preferTimestampNTZ=True, pushDownPredicate=False)
+        reader = spark.read.format("jdbc").option("pushDownPredicate", False)
+        reader = reader.options(fetchsize=BATCH_ROWS, preferTimestampNTZ=True)
         return reader.options(**self.options, url=self.url, dbtable=source)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playledger.sources.tables import Tables, literal_table, stack
-from playledger.sources.versioned import VersionedTables
+from playledger.sources.versioned import SUCCESS, VersionedTables
 
 _LAYER, _DELETED = "_layer", "_deleted"
 
@@ -19,7 +19,9 @@ class KeyedTable:
     Keys are never null.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schema: StructType, keys: Sequence[str], max_layers: int = 8):
+    def __init__(
+        self, spark: SparkSession, location: str, schema: StructType, keys: Sequence[str], max_layers: int = 8
+    ):
         self._store = VersionedTables(spark, location)
         self._schema = schema
         self._keys = list(keys)
@@ -29,20 +31,17 @@ class KeyedTable:
         """The current rows, or only those whose key occurs in ``matching``."""
         return self._current(self._store.read(), matching)
 
-    def has_applied(self, batch: str) -> bool:
-        """Whether a batch of this name has been merged."""
-        return self._store.has_applied(batch)
-
-    def log(self) -> DataFrame:
-        """One row per attempted merge; ``label`` names its batch."""
-        return self._store.log()
+    def applied_batches(self) -> list[str]:
+        """The names of the merged batches, in the order of merging."""
+        named = self._store.log().where((F.col("status") == SUCCESS) & F.isnotnull("label"))
+        return [label for _, label in sorted(named.select("version", "label").collect())]
 
     def merge(self, batch: str | None, upserts: DataFrame, deletes: DataFrame | None = None) -> DataFrame:
         """Store ``upserts`` whole and remove the keys in ``deletes``, unless a batch of this name is already merged.
 
         A batch holds each key at most once. Returns the rows that this call inserted or updated, as read back.
         """
-        if self.has_applied(batch):
+        if self._store.has_applied(batch):
             return self._current({})
         changes = upserts.to(self._schema).withColumn(_DELETED, F.lit(False))
         if deletes is not None:

@@ -2,7 +2,7 @@
 
 A transaction writes into folders of its own and then adds one JSON entry to ``_log``, which names the current
 folder of every table. Readers follow the newest entry, so a failure at any earlier point changes nothing they see
-and leaves nothing to clean up. The entries double as the audit log. There is one writer at a time.
+and never stands in the next attempt's way. The entries double as the audit log. One writer works at a time.
 """
 
 import json
@@ -13,15 +13,16 @@ from datetime import UTC, datetime
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
 from playledger.runtime import map_concurrently
+from playledger.schemas import LONG, TEXT, columns
 from playledger.sources import files
 from playledger.sources.tables import Tables, literal_table
 
 SUCCESS, ERROR = "Success", "Error"
 
-_LOG_SCHEMA = "version long, job_name string, status string, message string, label string, logged_at timestamp"
+_LOG_SCHEMA = columns(version=LONG, job_name=TEXT, status=TEXT, message=TEXT, label=TEXT, logged_at=TimestampType())
 
 
 def _open_table(spark: SparkSession, location: str, table: dict) -> DataFrame:
@@ -31,6 +32,10 @@ def _open_table(spark: SparkSession, location: str, table: dict) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{location}/{table['folder']}")
 
 
+def _unique_folder(name: str) -> str:
+    return f"{name}/{uuid.uuid4().hex}"
+
+
 def _entry_suffix(status: str, label: str | None) -> str:
     return f"{status}-{quote(label or '', safe='').replace('%', '+')}.json"
 
@@ -49,7 +54,7 @@ class Transaction:
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content and return them as read back."""
-        table = {"folder": f"{name}/{uuid.uuid4().hex}", "schema": rows.schema.jsonValue()}
+        table = {"folder": _unique_folder(name), "schema": rows.schema.jsonValue()}
         rows.write.parquet(f"{self._location}/{table['folder']}")
         self.tables[name] = table
         return _open_table(self._spark, self._location, table)
@@ -75,12 +80,10 @@ class VersionedTables:
         """All tables as one version left them. Later transactions don't affect the returned frames."""
         return {name: _open_table(self.spark, self.location, table) for name, table in self._newest()["tables"].items()}
 
-    def names(self) -> list[str]:
-        """The names of the current tables."""
-        return list(self._newest()["tables"])
-
     def log(self) -> DataFrame:
         """One row per transaction, successful or not."""
+        if self._newest()["version"] == 0:
+            return literal_table(self.spark, [], _LOG_SCHEMA)
         return self.spark.read.schema(_LOG_SCHEMA).json(f"{self._log}/*.json")
 
     def has_applied(self, label: str | None) -> bool:
@@ -108,6 +111,16 @@ class VersionedTables:
         message = f"Published {', '.join(changed) or 'no changes'}"
         self._append({**entry, "status": SUCCESS, "message": message, "tables": transaction.tables})
 
+    def new_folder(self, name: str) -> str:
+        """An unused path that no version refers to."""
+        return f"{self.location}/{_unique_folder(name)}"
+
+    def superseded_folders(self) -> list[str]:
+        """What earlier versions and failed attempts left. Nothing is deleted here: that is for a retention policy."""
+        current = tuple(table["folder"] for table in self._newest()["tables"].values() if table["folder"])
+        folders = files.matches(self.spark, f"{self.location}/*/{'[0-9a-f]' * 32}")
+        return [folder for folder in folders if not folder.endswith(current)]
+
     def _newest(self) -> dict:
         path = files.last_match(self.spark, f"{self._log}/*.json")
         return json.loads(files.read_text(self.spark, path)) if path else {"version": 0, "tables": {}}

@@ -35,7 +35,8 @@ def writers(feed: DataFrame, location: str) -> list[DataStreamWriter]:
         dated.hint("rebalance", "event_date").write.mode("append").partitionBy("event_date").parquet(path)
 
     def archive_batch(events: DataFrame, _: str) -> None:
-        map_concurrently(spark, append_new, {TRACKED: events.where(is_tracked()), UNTRACKED: events.where(~is_tracked())})
+        tables = {TRACKED: events.where(is_tracked()), UNTRACKED: events.where(~is_tracked())}
+        map_concurrently(spark, append_new, tables)
 
     return [for_each_batch(without_heartbeats(feed), location, archive_batch)]
 

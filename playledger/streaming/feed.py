@@ -1,29 +1,28 @@
-"""Folders into which Parquet files arrive, and the replay of a stored table through such a folder."""
+"""Folders into which Parquet files arrive, and running the queries that follow them."""
 
-import math
-from collections.abc import Sequence
-from datetime import timedelta
+import threading
+from collections.abc import Mapping, Sequence
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from playledger.functions.clock import EPOCH, HOUR, epoch_seconds, moment
-from playledger.functions.numbers import floor_quotient
+from playledger.functions.clock import moment
 from playledger.runtime import temporary_settings
 from playledger.schemas import FLAG, GAME_EVENTS, SAVED_FILES, columns
-from playledger.sources import files
 from playledger.streaming.sinks import write_once
 
-ROWS_PER_DELIVERY_SETTING = "spark.playledger.replay.rowsPerDelivery"
+# Merging session windows before the shuffle keeps a busy character's events out of a single task.
+_STREAM_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
-_DEFAULT_ROWS_PER_DELIVERY = 1_000_000_000
-_MIN_ROWS_PER_STATE_PARTITION = 100_000
+# A query copies the session's settings as it starts, so two jobs mustn't start theirs at the same time.
+_STARTING = threading.Lock()
 
 
 class Feed:
-    """A folder with one subfolder of Parquet files per delivery. Deliveries come in the order of ``arrival``."""
+    """A folder of Parquet subfolders named ``delivery-*``. Each appears whole, in the order of ``arrival``."""
 
     schema: StructType
     arrival: str
@@ -34,49 +33,20 @@ class Feed:
 
     def stream(self) -> DataFrame:
         """All rows that have arrived and will arrive."""
-        return self.spark.readStream.schema(self.schema).parquet(f"{self.folder}/*")
+        return self.spark.readStream.schema(self.schema).parquet(f"{self.folder}/delivery-*")
+
+    def delivery_folder(self, number: int) -> str:
+        """Where a delivery lies."""
+        return f"{self.folder}/delivery-{number:08d}"
 
     def deliver(self, number: int, rows: DataFrame) -> None:
-        """Write a delivery, unless it is there and complete."""
-        write_once(rows, self._delivery(number))
+        """Add a delivery, unless it is there already."""
+        write_once(rows, self.delivery_folder(number))
 
-    def closed(self, rows: DataFrame, end: Column) -> DataFrame:
-        """The last delivery of a feed that ends at this time."""
+    def closed(self, rows: DataFrame, end: datetime) -> DataFrame:
+        """The rows of a history that ends at this time, with whatever tells the queries so."""
         return rows
 
-    def replay(self, table: DataFrame, writers: Sequence[DataStreamWriter]) -> None:
-        """Send a stored table through the feed in order of arrival, and let the writers drain it.
-
-        The queries stop after every delivery and resume from their checkpoints, as scheduled runs do. A replay that
-        was interrupted carries on at the delivery it had reached.
-        """
-        hour = floor_quotient(epoch_seconds(F.col(self.arrival)), HOUR)
-        hourly_rows = sorted(table.groupBy(hour).count().collect())
-        row_count = sum(rows for _, rows in hourly_rows)
-        most_rows = int(self.spark.conf.get(ROWS_PER_DELIVERY_SETTING, str(_DEFAULT_ROWS_PER_DELIVERY)))
-        periods = _periods(hourly_rows, min(most_rows, math.ceil(row_count / 2)))
-
-        # The number of state partitions is fixed by the first run, and each costs time in every micro-batch.
-        most_partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        partitions = min(most_partitions, row_count // _MIN_ROWS_PER_STATE_PARTITION + 1)
-
-        for number, period in enumerate(periods):
-            if files.exists(self.spark, self._delivery(number + 1)):
-                continue
-            start, end = (moment(EPOCH + timedelta(hours=hour)) for hour in period)
-            rows = table.where((F.col(self.arrival) >= start) & (F.col(self.arrival) < end))
-            is_last = number == len(periods) - 1
-            self.deliver(number, self.closed(rows, end) if is_last else rows)
-            settings = {
-                "spark.sql.shuffle.partitions": str(partitions),
-                "spark.sql.streaming.noDataMicroBatches.enabled": str(is_last),
-            }
-            with temporary_settings(self.spark, settings):
-                run_available(self.spark, writers)
-
-    def _delivery(self, number: int) -> str:
-        return f"{self.folder}/delivery-{number:08d}"
-
 
 class UploadFeed(Feed):
     """Saved files as players upload them."""
@@ -91,42 +61,33 @@ class EventFeed(Feed):
     schema = StructType([*GAME_EVENTS, *columns(is_heartbeat=FLAG)])
     arrival = "received_at"
 
-    def heartbeat(self, time: Column) -> DataFrame:
-        """A row that lets windows close up to this time while no events come."""
+    def heartbeat(self, time: datetime) -> DataFrame:
+        """A row that moves the watermark as an event at this time would."""
         return self.spark.range(1, numPartitions=1).select(
-            time.alias("event_time"), time.alias("received_at"), F.lit(True).alias("is_heartbeat")
+            moment(time).alias("event_time"), moment(time).alias("received_at"), F.lit(True).alias("is_heartbeat")
         )
 
-    def closed(self, rows: DataFrame, end: Column) -> DataFrame:
-        """The last delivery, with a heartbeat late enough to close every window."""
-        return rows.unionByName(self.heartbeat(end + F.expr("INTERVAL 1 YEAR")), allowMissingColumns=True)
+    def closed(self, rows: DataFrame, end: datetime) -> DataFrame:
+        """The events and a heartbeat late enough to close every window."""
+        return rows.unionByName(self.heartbeat(end + timedelta(days=366)), allowMissingColumns=True)
 
 
-def start(spark: SparkSession, writers: Sequence[DataStreamWriter], **trigger) -> list[StreamingQuery]:
-    """Start a job's queries with a trigger such as ``processingTime="1 minute"``."""
-    # Merging session windows before the shuffle keeps a busy character's events out of a single task.
-    with temporary_settings(spark, {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}):
+def start(
+    spark: SparkSession, writers: Sequence[DataStreamWriter], settings: Mapping[str, str] | None = None, **trigger
+) -> list[StreamingQuery]:
+    """Start a job's queries with their own SQL ``settings`` and a trigger such as ``processingTime="1 minute"``."""
+    with _STARTING, temporary_settings(spark, {**_STREAM_SETTINGS, **(settings or {})}):
         return [writer.trigger(**trigger).start() for writer in writers]
 
 
-def run_available(spark: SparkSession, writers: Sequence[DataStreamWriter]) -> None:
+def run_available(
+    spark: SparkSession, writers: Sequence[DataStreamWriter], settings: Mapping[str, str] | None = None
+) -> None:
     """Process what has arrived since the last run, then stop."""
-    queries = start(spark, writers, availableNow=True)
+    queries = start(spark, writers, settings, availableNow=True)
     try:
         for query in queries:
             query.awaitTermination()
     finally:
         for query in queries:
             query.stop()
-
-
-def _periods(hourly_rows: Sequence[tuple[int, int]], rows_per_period: int) -> list[tuple[int, int]]:
-    """Cut the hours into ranges, end excluded, that each close as soon as they hold enough rows."""
-    periods, held = [], rows_per_period
-    for hour, rows in hourly_rows:
-        if held >= rows_per_period:
-            periods.append((hour, hour))
-            held = 0
-        periods[-1] = (periods[-1][0], hour + 1)
-        held += rows
-    return periods or [(0, 0)]

@@ -1,12 +1,14 @@
-"""The streaming jobs run over a stored history: the table in ``data_dir`` is replayed as a feed and drained.
+"""The streaming jobs. Each drains its input, stops, and returns what it has stored under ``output``.
 
-To follow a live feed instead, pass the same writers to ``feed.start`` or, on a schedule, to ``feed.run_available``.
+By default the table in ``data_dir`` is replayed as a finished history. Given a ``feed`` folder, a job instead takes
+what has arrived there since its last run with the same ``output``, and keeps unfinished work for the next.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from playledger.rules import DEFAULT_RULES
 from playledger.sessions.records import with_listed_maps
@@ -14,75 +16,104 @@ from playledger.sources.layout import Layout
 from playledger.sources.saved_files import read_uploads
 from playledger.sources.tables import read_events, read_table
 from playledger.streaming import archive, session_log, status, upload_totals, windows
-from playledger.streaming.feed import EventFeed, UploadFeed
+from playledger.streaming.feed import EventFeed, Feed, UploadFeed, run_available
 from playledger.streaming.punctuality import punctual_events, set_aside_events, set_aside_writer
+from playledger.streaming.replay import replay
 from playledger.streaming.sinks import append_to
 
 logger = logging.getLogger(__name__)
 
+_HISTORIES = {EventFeed: read_events, UploadFeed: read_uploads}
 
-def stream_session_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+
+class _Run:
+    """One job's location and the stream that it reads."""
+
+    def __init__(
+        self, spark: SparkSession, name: str, output: str | None, folder: str | None, kind: type[Feed] = EventFeed
+    ):
+        self.location = Layout(spark, output).path(f"streams/{name}")
+        self._is_live = folder is not None
+        self._feed = kind(spark, folder or f"{self.location}/feed")
+        self.stream = self._feed.stream()
+
+    def drain(self, data_dir: str, writers: Sequence[DataStreamWriter]) -> None:
+        spark = self._feed.spark
+        if self._is_live:
+            run_available(spark, writers)
+        else:
+            replay(_HISTORIES[type(self._feed)](spark, data_dir), self._feed, writers)
+
+
+def stream_session_log(
+    spark: SparkSession, data_dir: str, output: str | None = None, feed: str | None = None
+) -> DataFrame:
     """Append each finished session's record, exactly once, to a log that outlives restarts."""
-    feed, location = _event_feed(spark, output, "session_log")
-    writers = session_log.writers(feed.stream(), read_table(spark, data_dir, "spell_catalog"), location)
-    feed.replay(read_events(spark, data_dir), writers)
-    return with_listed_maps(session_log.read_log(spark, location))
+    run = _Run(spark, "session_log", output, feed)
+    run.drain(data_dir, session_log.writers(run.stream, read_table(spark, data_dir, "spell_catalog"), run.location))
+    return with_listed_maps(session_log.read_log(spark, run.location))
 
 
-def stream_event_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_event_archive(
+    spark: SparkSession, data_dir: str, output: str | None = None, feed: str | None = None
+) -> DataFrame:
     """Archive each tracked event once, by date, and list what the archive holds."""
-    feed, location = _event_feed(spark, output, "event_archive")
-    feed.replay(read_events(spark, data_dir), archive.writers(feed.stream(), location))
-    return archive.inventory(archive.read_archive(spark, location))
+    run = _Run(spark, "event_archive", output, feed)
+    run.drain(data_dir, archive.writers(run.stream, run.location))
+    return archive.inventory(archive.read_archive(spark, run.location))
 
 
-def stream_live_status(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_live_status(
+    spark: SparkSession, data_dir: str, output: str | None = None, feed: str | None = None
+) -> DataFrame:
     """Keep each character's online state, zone, level and money up to date."""
-    feed, location = _event_feed(spark, output, "live_status")
-    feed.replay(read_events(spark, data_dir), status.writers(feed.stream(), location))
-    return status.open_status(spark, location).read()
+    run = _Run(spark, "live_status", output, feed)
+    run.drain(data_dir, status.writers(run.stream, run.location))
+    return status.open_status(spark, run.location).read()
+
+
+def stream_upload_totals(
+    spark: SparkSession, data_dir: str, output: str | None = None, feed: str | None = None
+) -> DataFrame:
+    """Keep per-character totals current as saved files arrive, each replacing its account's earlier one."""
+    run = _Run(spark, "upload_totals", output, feed, UploadFeed)
+    run.drain(data_dir, upload_totals.writers(run.stream, run.location))
+    return upload_totals.open_totals(spark, run.location).read()
 
 
-def stream_activity_windows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_activity_windows(
+    spark: SparkSession, data_dir: str, output: str | None = None, feed: str | None = None
+) -> DataFrame:
     """Store one row per hour with the characters seen, logins, quests, level-ups and kills."""
-    return _run_windowed(spark, data_dir, output, windows.hourly_activity)
+    return _store_windows(_Run(spark, "activity_windows", output, feed), data_dir, windows.hourly_activity)
 
 
-def stream_kill_bursts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_kill_bursts(
+    spark: SparkSession, data_dir: str, output: str | None = None, feed: str | None = None
+) -> DataFrame:
     """Raise an alert when a character makes six or more kills within ten minutes."""
-    return _run_windowed(spark, data_dir, output, windows.kill_bursts)
+    return _store_windows(_Run(spark, "kill_bursts", output, feed), data_dir, windows.kill_bursts)
 
 
-def stream_kill_loot_match(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_kill_loot_match(
+    spark: SparkSession, data_dir: str, output: str | None = None, feed: str | None = None
+) -> DataFrame:
     """Match kills with the loot that follows them, keeping kills that drop nothing."""
-    return _run_windowed(spark, data_dir, output, windows.kill_loot_matches)
+    return _store_windows(_Run(spark, "kill_loot_match", output, feed), data_dir, windows.kill_loot_matches)
 
 
-def stream_combat_encounters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_combat_encounters(
+    spark: SparkSession, data_dir: str, output: str | None = None, feed: str | None = None
+) -> DataFrame:
     """Cut each character's combat log into encounters separated by pauses."""
-    return _run_windowed(spark, data_dir, output, windows.combat_encounters)
+    return _store_windows(_Run(spark, "combat_encounters", output, feed), data_dir, windows.combat_encounters)
 
 
-def stream_upload_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep per-character totals current as saved files arrive, each replacing its account's earlier one."""
-    location = Layout(spark, output).path("streams/upload_totals")
-    feed = UploadFeed(spark, f"{location}/feed")
-    feed.replay(read_uploads(spark, data_dir), upload_totals.writers(feed.stream(), location))
-    return upload_totals.open_totals(spark, location).read()
-
-
-def _event_feed(spark: SparkSession, output: str | None, name: str) -> tuple[EventFeed, str]:
-    location = Layout(spark, output).path(f"streams/{name}")
-    return EventFeed(spark, f"{location}/feed"), location
-
-
-def _run_windowed(
-    spark: SparkSession, data_dir: str, output: str | None, compute: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    feed, location = _event_feed(spark, output, compute.__name__)
-    results = compute(punctual_events(feed.stream(), DEFAULT_RULES))
-    writers = [append_to(results, location, "results"), set_aside_writer(feed.stream(), location, DEFAULT_RULES)]
-    feed.replay(read_events(spark, data_dir), writers)
-    if set_aside := set_aside_events(spark, location).count():
-        logger.warning("%s set aside %d events that arrived too late or too early", compute.__name__, set_aside)
-    return spark.read.schema(results.schema).parquet(f"{location}/results")
+def _store_windows(run: _Run, data_dir: str, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    spark = run.stream.sparkSession
+    results = compute(punctual_events(run.stream, DEFAULT_RULES))
+    side_table = set_aside_writer(run.stream, run.location, DEFAULT_RULES)
+    run.drain(data_dir, [append_to(results, run.location, "results"), side_table])
+    set_aside = set_aside_events(spark, run.location).count()
+    logger.log(logging.WARNING if set_aside else logging.INFO, "%d events set aside in %s", set_aside, run.location)
+    return spark.read.schema(results.schema).parquet(f"{run.location}/results")

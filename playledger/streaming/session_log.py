@@ -30,7 +30,7 @@ def writers(feed: DataFrame, catalog: DataFrame, location: str, rules: Rules = D
 
     def fold_batch(settled: DataFrame, batch: str) -> None:
         readings = checkpoint(settled)
-        if state.has_applied(batch):
+        if state.has_applied(batch) or readings.isEmpty():
             return
         tallies = checkpoint(_advance(state.read().get("tallies"), readings, measure))
         finished = tallies.where(F.col("ended_by") == BY_LOGOUT).drop("ended_by", "anchors")

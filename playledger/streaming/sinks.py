@@ -1,5 +1,7 @@
 """Restartable sinks. Each keeps its checkpoint beside its output, under the job's location."""
 
+import posixpath
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from playledger.runtime import temporary_settings
 from playledger.sources import files
+from playledger.sources.tables import literal_table
 
 
 def append_to(stream: DataFrame, location: str, table: str) -> DataStreamWriter:
@@ -30,12 +33,16 @@ def for_each_batch(stream: DataFrame, location: str, apply: Callable[[DataFrame,
     return stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{location}/_checkpoints/batches")
 
 
-def write_once(rows: DataFrame, folder: str) -> None:
-    """Write one batch's folder, unless an earlier attempt at the same batch completed it."""
-    if not files.exists(rows.sparkSession, f"{folder}/_SUCCESS"):
-        rows.write.mode("overwrite").parquet(folder)
+def write_once(rows: DataFrame, folder: str, *partition_by: str) -> None:
+    """Write a batch's folder so that it appears whole, unless an earlier attempt at the same batch has done so."""
+    if not files.exists(rows.sparkSession, folder):
+        draft = f"{posixpath.dirname(folder)}/_drafts/{uuid.uuid4().hex}"
+        rows.write.partitionBy(*partition_by).parquet(draft)
+        files.move(rows.sparkSession, draft, folder)
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The rows of all batch folders below ``path``."""
+    """The rows of all batch folders below ``path``, none before the first is written."""
+    if not files.exists(spark, path):
+        return literal_table(spark, [], schema)
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)

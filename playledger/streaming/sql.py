@@ -51,7 +51,8 @@ STREAM_COMBAT_ENCOUNTERS = f"""{_PUNCTUAL}, paused AS (
     FROM punctual WHERE event_name = 'COMBAT_LOG_EVENT_UNFILTERED'
 )
 SELECT character_name, min(event_time) AS started_at, max(event_time) AS ended_at, count(*) AS event_count,
-       count(*) FILTER (subevent = 'SPELL_CAST_SUCCESS') AS casts, count(*) FILTER (subevent = 'PARTY_KILL') AS party_kills
+       count(*) FILTER (subevent = 'SPELL_CAST_SUCCESS') AS casts,
+       count(*) FILTER (subevent = 'PARTY_KILL') AS party_kills
 FROM (SELECT *, count(*) FILTER (pause > 30) OVER (PARTITION BY character_name ORDER BY clock) AS encounter FROM paused)
 GROUP BY character_name, encounter
 """

@@ -32,7 +32,9 @@ def hourly_activity(events: DataFrame) -> DataFrame:
     )
 
 
-def kill_bursts(events: DataFrame, min_kills: int = 6, length: str = "10 minutes", step: str = "2 minutes") -> DataFrame:
+def kill_bursts(
+    events: DataFrame, min_kills: int = 6, length: str = "10 minutes", step: str = "2 minutes"
+) -> DataFrame:
     """An alert for every sliding window in which a character makes at least ``min_kills`` kills."""
     return (
         _each_once(events.where(is_own_kill()))
@@ -75,7 +77,8 @@ def kill_loot_matches(events: DataFrame, max_lag_seconds: int = 10) -> DataFrame
         loot_at <= kill_at + F.expr(f"INTERVAL {max_lag_seconds:d} SECONDS"),
     ]
     delay = F.unix_seconds(loot_at) - F.unix_seconds(kill_at)
-    return kills.join(loot, matches, "left").select("kill_seq", "loot_seq", "character_name", delay.alias("delay_seconds"))
+    matched = kills.join(loot, matches, "left")
+    return matched.select("kill_seq", "loot_seq", "character_name", delay.alias("delay_seconds"))
 
 
 def combat_encounters(events: DataFrame, max_pause_seconds: int = 30) -> DataFrame:

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructField, StructType
 
-from playledger.functions.clock import epoch_seconds
+from playledger.functions.clock import month_label
 from playledger.functions.maps import last_per_key
-from playledger.operators.batches import monthly_batches
-from playledger.operators.timeline import previous, scan, time_slices
+from playledger.operators.batches import unmerged_months
+from playledger.operators.timeline import previous, scan_by_range
 from playledger.runtime import checkpoint, materialize
 from playledger.schemas import DOUBLE, LONG, SESSION_RECORD, TIME, columns
 from playledger.sources.keyed import KeyedTable
@@ -51,14 +51,14 @@ def merge_batch(table: KeyedTable, batch: str, uploads: DataFrame) -> None:
 def merge_months(table: KeyedTable, uploads: DataFrame, quarantine: VersionedTables) -> None:
     """Merge one batch per month of upload, skipping months that an earlier run has merged.
 
-    A month is merged once, so ``uploads`` should hold only months that are over. Malformed files and records without
-    a character or a start go to the quarantine.
+    Malformed files and records without a character or a start go to the quarantine.
     """
     decoded = materialize(decode(uploads))
     keyless = records_of(decoded).where(F.isnull("character_name") | F.isnull("start_text"))
     quarantine.publish("merge_uploads", {"quarantined_files": rejected(decoded), "keyless_records": keyless})
-    for month, batch in monthly_batches(well_formed(decoded), F.col("uploaded_at")):
-        merge_batch(table, month, batch)
+    by_month = well_formed(decoded).withColumn("month", month_label(F.col("uploaded_at")))
+    for batch, files in unmerged_months(by_month, F.count("*"), table):
+        merge_batch(table, batch, files)
 
 
 def changes_between_uploads(uploads: DataFrame) -> DataFrame:
@@ -67,14 +67,9 @@ def changes_between_uploads(uploads: DataFrame) -> DataFrame:
     Each file shrinks to its records' keys and SHA-256 digests before it is shuffled.
     """
     keyed = F.filter("records", lambda record: record["character_name"].isNotNull() & record["start_text"].isNotNull())
-    files = checkpoint(well_formed(decode(uploads)).withColumn("records", last_per_key(F.transform(keyed, _digest))))
-    compared = scan(
-        files,
-        ["file_path"],
-        ["uploaded_at", "file_id"],
-        {"before": previous(F.struct("file_id", "records"))},
-        time_slices(uploads.sparkSession, epoch_seconds(F.col("uploaded_at"))),
-    )
+    files = well_formed(decode(uploads)).withColumn("records", last_per_key(F.transform(keyed, _digest)))
+    looks = {"before": previous(F.struct("file_id", "records"))}
+    compared = scan_by_range(checkpoint(files), ["file_path"], ["uploaded_at", "file_id"], looks)
     now, before = F.col("records"), F.coalesce("before.records", F.array())
     shared = F.size(F.array_intersect(now["key"], before["key"])).cast("long")
     unchanged = F.size(F.array_intersect(now["digest"], before["digest"])).cast("long")

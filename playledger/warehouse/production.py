@@ -7,7 +7,7 @@ from playledger.functions.clock import parse_start
 from playledger.operators.joins import lookup
 from playledger.rules import SHADOW_BOLT, SUMMON
 from playledger.schemas import PRODUCTION
-from playledger.sources.tables import Tables
+from playledger.sources.tables import Tables, stack
 from playledger.sources.versioned import VersionedTables
 from playledger.warehouse.validation import fit_rows, unfit_rows
 
@@ -73,11 +73,26 @@ def refresh(staging: Tables, production: VersionedTables, label: str | None = No
         children = transaction.replace_all({table: _sorted(rows) for table, rows in child_tables(staging).items()})
         remaining = {"quarantined_rows": unfit_rows(staging)}
         if "stg_sessions" in staging:
-            remaining["session_data"] = _sorted(session_data(staging["stg_sessions"], children["session_combat_spells"]))
+            sessions = session_data(staging["stg_sessions"], children["session_combat_spells"])
+            remaining["session_data"] = _sorted(sessions)
         transaction.replace_all(remaining)
     return production.read()
 
 
+def reconciliation(staging: Tables, published: Tables) -> DataFrame:
+    """Per production table, its staged, published and quarantined rows, and how many are unaccounted for."""
+    sources = {"session_data": "stg_sessions", **CHILD_SOURCES}
+
+    def counts(table: str, source: str) -> DataFrame:
+        quarantined = published["quarantined_rows"].where(F.col("table_name") == source)
+        sides = {"staged_rows": staging[source], "published_rows": published[table], "quarantined_rows": quarantined}
+        rows = stack({side: rows.select() for side, rows in sides.items()}, "side")
+        return rows.agg(*(F.count_if(F.col("side") == side).alias(side) for side in sides))
+
+    counted = stack({table: counts(table, source) for table, source in sources.items()}, "table_name")
+    return counted.withColumn("missing_rows", F.expr("staged_rows - published_rows - quarantined_rows"))
+
+
 def _timed(staged: DataFrame) -> DataFrame:
     return fit_rows(staged).withColumn("session_date_time", parse_start(F.col("start_text")))
 

@@ -62,6 +62,14 @@ REFRESH_CHILD_TABLES = " UNION ALL ".join(
     for kind in ("zones", "dungeons", "combat_spells")
 )
 
+REFRESH_RECONCILIATION = " UNION ALL ".join(
+    f"""SELECT '{table.replace("sessions", "data").replace("stg", "session")}' AS table_name, count(*) AS staged_rows,
+               count(*) - count(reason) AS published_rows, count(reason) AS quarantined_rows,
+               0::BIGINT AS missing_rows, 'Success' AS status
+        FROM {_judged(table)}"""
+    for table in _TABLES
+)
+
 BACKUP_SNAPSHOT = " UNION ALL ".join(
     f"""SELECT '{dataset}' AS dataset, count(*) AS row_count,
                (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS distinct_rows,

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playledger.functions.clock import month_label
 from playledger.functions.numbers import quotient, total
-from playledger.operators.batches import monthly_batches
+from playledger.operators.batches import unmerged_months
 from playledger.rules import BASE_LEVEL
 from playledger.schemas import LONG, TEXT, columns
 from playledger.sources.keyed import KeyedTable
@@ -12,8 +13,8 @@ from playledger.sources.tables import literal_table
 
 LIFETIME_TOTALS = columns(
     character_name=TEXT,
-    first_batch=TEXT,
-    last_batch=TEXT,
+    first_month=TEXT,
+    last_month=TEXT,
     session_count=LONG,
     total_seconds=LONG,
     total_kills=LONG,
@@ -29,9 +30,9 @@ def open_totals(spark: SparkSession, location: str) -> KeyedTable:
     return KeyedTable(spark, location, LIFETIME_TOTALS, ["character_name"])
 
 
-def session_sums(sessions: DataFrame, *keys: str) -> DataFrame:
-    """What played sessions add to each character's totals, optionally split by further columns."""
-    return sessions.groupBy("character_name", *keys).agg(
+def session_sums(sessions: DataFrame) -> DataFrame:
+    """What played sessions add to each character's totals in each ``month``."""
+    return sessions.groupBy("character_name", month_label(F.col("started_at")).alias("month")).agg(
         F.count("*").alias("session_count"),
         F.sum("session_duration").alias("total_seconds"),
         total("kills").alias("total_kills"),
@@ -47,8 +48,8 @@ def merge_batch(totals: KeyedTable, batch: str, sums: DataFrame) -> DataFrame:
         .unionByName(sums, allowMissingColumns=True)
         .groupBy("character_name")
         .agg(
-            F.coalesce(F.max("first_batch"), F.lit(batch)).alias("first_batch"),
-            F.lit(batch).alias("last_batch"),
+            F.min(F.coalesce("first_month", "month")).alias("first_month"),
+            F.max("month").alias("last_month"),
             *(F.sum(name).alias(name) for name in _SUMS),
             F.max("longest_seconds").alias("longest_seconds"),
         )
@@ -57,19 +58,14 @@ def merge_batch(totals: KeyedTable, batch: str, sums: DataFrame) -> DataFrame:
 
 
 def merge_months(totals: KeyedTable, sessions: DataFrame) -> DataFrame:
-    """Merge the months that aren't in the totals yet and list each changed row as its month left it.
-
-    A month is merged once, so ``sessions`` should hold only months that are over.
-    """
-    sums = session_sums(sessions.withColumn("month", F.trunc(F.col("started_at").cast("date"), "month")), "month")
-    sums = sums.withColumn("month", F.col("month").cast("timestamp_ntz"))
+    """Merge the months that aren't in the totals yet and list each changed row as its month left it."""
     changes = literal_table(sessions.sparkSession, [], LIFETIME_TOTALS)
-    for month, batch in monthly_batches(sums, F.col("month")):
-        changes = changes.unionByName(merge_batch(totals, month, batch))
+    for batch, sums in unmerged_months(session_sums(sessions), F.sum("session_count"), totals):
+        changes = changes.unionByName(merge_batch(totals, batch, sums))
     return changes.select(
         "character_name",
-        F.col("last_batch").cast("date").alias("batch_month"),
-        F.when(F.col("first_batch") == F.col("last_batch"), "insert").otherwise("update").alias("change_kind"),
+        F.col("last_month").cast("date").alias("batch_month"),
+        F.when(F.col("first_month") == F.col("last_month"), "insert").otherwise("update").alias("change_kind"),
         "session_count",
         "total_seconds",
         "total_kills",

@@ -10,7 +10,7 @@ LONG_NAME = "é" * 256
 CHARACTERS = ["Ada", "ada", "Ada ", "", "O'Neil", "#1", 'a,"b"\nc', "back\\slash", "～", "😀" * 255, LONG_NAME]
 DUNGEONS = ["Deep Vault", "Tomb of K'ar", "Höhle", "Unvisited Pit"]
 ZONES = [*DUNGEONS[:3], "deep vault", "", "Vanilla", "A, B: C", 'k="v" -- {x}', "～", "😀", LONG_NAME]
-SPELLS = ["Shadow Bolt", "shadow bolt", "Summon Imp", "Summon Felhunter", "Resummon", "Big Summoning", "Create Healthstone"]
+SPELLS = ["Shadow Bolt", "shadow bolt", "Summon Imp", "Summon Felhunter", "Resummon", "Summoning", "Create Healthstone"]
 PROFESSIONS = ["Herb Gathering", "herb gathering", "Mining"]
 GOLD = ["goldEarned", "goldSpent", "goldNetChange"]
 MESSAGES = [
@@ -37,7 +37,8 @@ FIRST_EVENTS = [datetime(2025, 11, 2, 0, 50), datetime(2025, 12, 31, 23), dateti
 GAPS = [0, 0, 0, 0, 1, 1, 2, 5, 5, 10, 11, 15, 16, 30, 31] * 4 + [300, 301, 481, 3600, 90_000]
 DELAYS = [0, 0.5, 2, 40] * 6 + [3599, 3600, 3600.000001, -3600, -3601, 200_000]
 
-BAD_STARTS = [None, "", "n/a", "2025-02-30 10:00:00", "2025-11-06 24:00:00", "2025-11-6 10:00:00", "2025-11-06T10:00:00"]
+BAD_STARTS = [None, "", "n/a", "2025-02-30 10:00:00", "2025-11-06 24:00:00"]
+BAD_STARTS += ["2025-11-6 10:00:00", "2025-11-06T10:00:00"]
 BAD_STARTS += [" 2025-11-06 10:00:00", "2025-11-06 10:00:00\n", "2025-11-06 10:00:60", "2025-11-06 10:00:00.0"]
 EDGE_STARTS = ["2025-11-05 00:00:00", "2025-11-05 00:00:01", "2026-01-01 00:00:00", "2026-03-08 02:30:00"]
 EDGE_STARTS += ["2025-11-30 23:50:00", "2025-12-01 00:00:00", "2025-12-01 00:10:00", "1969-12-31 23:55:00"]
@@ -149,7 +150,9 @@ def _staging(rng):
         record["goldEarned"] = rng.choice([float("nan"), float("inf")])
     staging = stage(records + records[:20], DUNGEONS)
     for row in rng.sample(staging["stg_sessions"], 12):
-        row["zone_durations"] = rng.choice(['"a": 1.5', '"a": 1,', "'a': 1", '"a": null', '"a": 1}, {"b": 2', '"a": "1"'])
+        row["zone_durations"] = rng.choice(
+            ['"a": 1.5', '"a": 1,', "'a': 1", '"a": null', '"a": 1}, {"b": 2', '"a": "1"']
+        )
     for name, rows in staging.items():
         staging[name] = rng.sample(rows, len(rows) - 5) + rng.sample(rows, 5)
     return staging

@@ -34,13 +34,15 @@ def render(records, rng):
         return name if _WORD.fullmatch(name) and rng.random() < 0.5 else f"[{gap()}{value(name)}{gap()}]"
 
     extras = [{}, {}, {"Kills": "other case"}, {"notes": {"kills": "many", "deep": {"on": True}}}]
-    return "﻿-- saved\nLog = " + braces([value(record | rng.choice(extras)) for record in records]) + "\n"
+    table = braces([value(record | rng.choice(extras)) for record in records])
+    return "\N{BYTE ORDER MARK}-- saved\nLog = " + table + "\n"
 
 
 def corrupt(text, rng):
     """Deliberately damaged text, made up for the tests; now and then it is still well-formed."""
     position = rng.randrange(len(text))
-    insertion = rng.choice([*'{}[]",=:-\\.e0 \n', "", "", "nil", "null", "true", "--", "{}", '""', "kills=", ",kills=1.0,"])
+    words = ["", "", "nil", "null", "true", "--", "{}", '""', "kills=", ",kills=1.0,"]
+    insertion = rng.choice([*'{}[]",=:-\\.e0 \n', *words])
     return text[:position] + insertion + text[position + rng.choice([0, 0, 1, 1, 2, 5, len(text)]) :]
 
 

@@ -18,7 +18,8 @@ def solved_ranks(nodes, links):
         walks[index[a], index[b]] = walks[index[b], index[a]] = 1
     degrees = walks.sum(axis=0).astype(int)
     walks[:, degrees == 0] = 1
-    ranks = np.linalg.solve(np.eye(len(nodes)) - 0.85 * walks / walks.sum(axis=0), np.full(len(nodes), 0.15 / len(nodes)))
+    restarts = np.full(len(nodes), 0.15 / len(nodes))
+    ranks = np.linalg.solve(np.eye(len(nodes)) - 0.85 * walks / walks.sum(axis=0), restarts)
     return {node: (int(degrees[n]), pytest.approx(ranks[n], rel=1e-8)) for node, n in index.items()}
 
 
@@ -47,7 +48,7 @@ def test_components_of_long_chains_a_ring_and_a_hub(spark):
 def test_page_rank_of_a_hub_a_path_and_loners(spark):
     links = [(0, n) for n in range(1, 200)] + [(n, n + 1) for n in range(199, 240)] + [(250, 251)]
     expected = solved_ranks(range(260), links)
-    degrees = spark.createDataFrame([(node, degree) for node, (degree, _) in expected.items()], "node long, degree long")
+    degrees = spark.createDataFrame([(node, values[0]) for node, values in expected.items()], "node long, degree long")
     found = page_rank(degrees, spark.createDataFrame(links, "node long, other long"))
     assert {node: (degree, rank) for node, degree, rank in found.collect()} == expected
 

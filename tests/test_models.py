@@ -70,7 +70,8 @@ def test_play_styles(spark, data_dir, has_signal):
     found = jobs.play_style_clusters(spark, data_dir).collect()
     counters = ("kills", "elite_kills", "quests_turned_in", "herb_gathering", "alchemy_creations", "jump_count")
     rates = ", ".join(f"sum(greatest({name}, 0)) * 3600 / sum(session_duration)" for name in counters)
-    assert_same_rows([row[:-1] for row in found], sql_rows(data_dir, f"SELECT character_name, {rates} FROM {PLAYED} GROUP BY 1"))
+    expected = sql_rows(data_dir, f"SELECT character_name, {rates} FROM {PLAYED} GROUP BY 1")
+    assert_same_rows([row[:-1] for row in found], expected)
     assert {row.style_id for row in found} == set(range(6))
 
     points = pd.DataFrame(np.log1p([row[1:-1] for row in found]))
@@ -106,7 +107,8 @@ def test_gold_backfill(spark, data_dir, has_signal):
     assert_same_rows([row[:-1] for row in found], sql_rows(data_dir, roles))
     assert all(0 <= row.estimated_gold < float("inf") for row in found)
 
-    [(median,)] = sql_rows(data_dir, f"SELECT median(gold_earned) FROM {PLAYED} WHERE {trusted} AND started_at < '{CUT}'")
+    training = f"FROM {PLAYED} WHERE {trusted} AND started_at < '{CUT}'"
+    [(median,)] = sql_rows(data_dir, f"SELECT median(gold_earned) {training}")
     actual, estimated = np.array([row[-2:] for row in found if row.row_role == "test"]).T
     assert not has_signal or np.median(abs(actual - estimated)) <= 0.4 * np.median(abs(actual - median))
 
@@ -159,11 +161,13 @@ def test_zone_forecast(spark, data_dir, has_signal):
     visits = Counter(sql_rows(data_dir, daily))
     days = [CUT + timedelta(ahead) for ahead in range(14)]
     known_zones = {zone for zone, day in visits if day < CUT}
-    assert_same_rows([row[:-1] for row in found], [(zone, day, visits[zone, day]) for zone in known_zones for day in days])
+    expected = [(zone, day, visits[zone, day]) for zone in known_zones for day in days]
+    assert_same_rows([row[:-1] for row in found], expected)
     assert all(0 <= row.forecast_visits < float("inf") for row in found)
 
     error = sum(abs(forecast - actual) for *_, actual, forecast in found)
-    repeated = sum(abs(visits[zone, CUT + timedelta((day - CUT).days % 7 - 7)] - actual) for zone, day, actual, _ in found)
+    last_week = {day: CUT + timedelta(ahead % 7 - 7) for ahead, day in enumerate(days)}
+    repeated = sum(abs(visits[zone, last_week[day]] - actual) for zone, day, actual, _ in found)
     assert not has_signal or error <= 0.85 * repeated
 
 

@@ -65,7 +65,10 @@ def test_scan_spreads_a_single_key_over_all_tasks(spark):
 
 def test_exact_quantiles_pick_sorted_positions(spark):
     rng = random.Random(2)
-    groups = {size: [rng.choice([-1, 1]) * rng.choice([0, 1, 5, rng.getrandbits(62)]) for _ in range(size)] for size in range(1, 40)}
+    groups = {
+        size: [rng.choice([-1, 1]) * rng.choice([0, 1, 5, rng.getrandbits(62)]) for _ in range(size)]
+        for size in range(1, 40)
+    }
     rows = spark.createDataFrame([(size, v) for size, values in groups.items() for v in values], "size int, value long")
     found = exact_quantiles(rows, ["size"], "value", {"median": MEDIAN, "p90": Fraction(9, 10)}).drop("mean")
     expected = [

@@ -28,7 +28,8 @@ def report(spark):
 
 def test_one_session_through_all_five_reports(report):
     session = {
-        **{"sessionDuration": 9000, "kills": 90, "eliteKills": 2, "goldEarned": 6.5, "goldSpent": 0.75, "startLevel": 30},
+        **{"sessionDuration": 9000, "startLevel": 30, "kills": 90, "eliteKills": 2},
+        **{"goldEarned": 6.5, "goldSpent": 0.75},
         **{"levelsGained": 1, "questsTurnedIn": 8, "itemsLooted": 120, "alchemyCreations": 0, "herbGathering": 12},
         "jumpCount": 800,
         "spellCombatCount": {"Summon Succubus": 3, "Summon Imp": 2, "Shadow Bolt": 100},
@@ -107,8 +108,10 @@ def test_an_export_overwrites_the_one_before_and_matches_its_manifest(spark, sam
 
 
 def test_awkward_text_survives_an_export(spark, tmp_path):
-    names = ["#1", " padded ", 'a"b', '"', "a,b", "a\nb", "a\rb", "a\r\nb", "back\\", '\\"', "", "﻿x", "\t", "x" * 50_000]
-    rows = spark.createDataFrame([(name, 0.00005, START) for name in names], "name string, gold double, at timestamp_ntz")
+    names = ["#1", " padded ", 'a"b', '"', "a,b", "a\nb", "a\rb", "a\r\nb"]
+    names += ["back\\", '\\"', "", "\N{BYTE ORDER MARK}x", "\t", "x" * 50_000]
+    schema = "name string, gold double, at timestamp_ntz"
+    rows = spark.createDataFrame([(name, 0.00005, START) for name in names], schema)
     exports = Layout(spark, str(tmp_path)).exports
     export({"awkward": rows}, exports)
     assert_same_rows(read_export(exports, "awkward").collect(), [(name, 0.0001, START) for name in names])

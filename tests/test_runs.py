@@ -69,7 +69,8 @@ def test_a_run_from_events_stopped_after_every_stage_does_each_once(spark, messy
 
 def test_the_command_line_runs_a_job_and_saves_its_result(spark, messy_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "create_session", lambda: spark)
-    cli.main(["backup_snapshot", messy_dir, "--output", str(tmp_path), "--name", "monday", "--save", f"{tmp_path}/result"])
+    options = ["--output", str(tmp_path), "--name", "monday", "--save", f"{tmp_path}/result"]
+    cli.main(["backup_snapshot", messy_dir, *options])
     assert spark.read.parquet(f"{tmp_path}/result").count() == 5
     assert len(Layout(spark, str(tmp_path)).backup("monday").read()) == 5
 

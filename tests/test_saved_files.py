@@ -84,8 +84,10 @@ def test_quoted_text_survives_and_the_last_value_counts(spark):
 
 def test_damaged_files_are_judged_like_a_recursive_reader_judges_them(spark):
     rng = random.Random(5)
-    record = {"character": 'A "b"', "kills": 10, "goldSpent": 1.5, "date": None, "zonesVisited": {"n--": True, "B": False}}
-    texts = [saved_text.corrupt(saved_text.render([record, {"zoneDurations": {"x": -2}}], rng), rng) for _ in range(6000)]
+    visited = {"n--": True, "B": False}
+    record = {"character": 'A "b"', "kills": 10, "goldSpent": 1.5, "date": None, "zonesVisited": visited}
+    history = [record, {"zoneDurations": {"x": -2}}]
+    texts = [saved_text.corrupt(saved_text.render(history, rng), rng) for _ in range(6000)]
     outcomes = [saved_text.read(text) for text in texts]
     assert {reason for reason, _ in outcomes} == {None, "no_table", "syntax", "field_type"}
 
@@ -113,7 +115,8 @@ def test_megabyte_files_are_read_to_the_end(spark):
 
 
 def test_a_folder_of_files_stands_in_for_the_table(spark, tmp_path):
-    for account, text in {"one": '{{character = "Ünï", zoneDurations = {Uldaman = 9, Meadow = 3}}}', "two": "{"}.items():
+    texts = {"one": '{{character = "Ünï", zoneDurations = {Uldaman = 9, Meadow = 3}}}', "two": "{"}
+    for account, text in texts.items():
         (tmp_path / account).mkdir()
         (tmp_path / account / "log.lua").write_text(text, encoding="utf-8")
     (visit,) = jobs.stage_dungeon_visits(spark, str(tmp_path)).collect()

@@ -62,7 +62,8 @@ def fold(spark):
     catalog = [{"spell_id": 1, "spell_name": "Herb Gathering"}, {"spell_id": 2, "spell_name": "Mining"}]
 
     def run(events, rules=DEFAULT_RULES):
-        folded = records.session_records(frame(spark, "game_events", events), frame(spark, "spell_catalog", catalog), rules)
+        spells = frame(spark, "spell_catalog", catalog)
+        folded = records.session_records(frame(spark, "game_events", events), spells, rules)
         return folded.orderBy("login_seq").collect()
 
     return run
@@ -96,7 +97,9 @@ def test_an_evening_of_play_gives_one_record_however_it_is_delivered(fold):
 
 def test_the_rules_decide_what_is_counted(fold):
     professions = ("Herb Gathering", "Mining")
-    rules = replace(DEFAULT_RULES, combat_spells=(), profession_spells=professions, craft_keywords=("Flask",), elite_classes=())
+    rules = replace(
+        DEFAULT_RULES, combat_spells=(), profession_spells=professions, craft_keywords=("Flask",), elite_classes=()
+    )
     (record,) = fold(EVENING, rules)
     assert (record.spell_combat_count, record.spell_profession_count) == ({}, dict.fromkeys(professions, 1))
     assert (record.herb_gathering, record.alchemy_creations, record.elite_kills) == (2, 2, 0)
@@ -120,7 +123,8 @@ def test_doubled_markers_and_nothing_carried_between_sessions(fold):
         )
     )
     assert (first.login_seq, first.session_duration, first.zone_durations, first.zones_visited) == (2, 5, {"": 3}, {})
-    assert (second.session_duration, second.jump_count, second.gold_earned, second.gold_net_change) == (year, 1, 1.0, None)
+    assert (second.session_duration, second.jump_count) == (year, 1)
+    assert (second.gold_earned, second.gold_net_change) == (1.0, None)
     assert second.zone_durations == {}
 
 

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from playledger.schemas import LONG, PRODUCTION, columns
@@ -64,6 +65,7 @@ def test_an_overtaken_writer_fails_instead_of_losing_the_other_one(spark, tmp_pa
         transaction.replace("numbers", spark.range(1))
         store.publish("fast", {"numbers": spark.range(2)})
     assert store.read()["numbers"].count() == 2
+    assert spark.read.parquet(*store.superseded_folders()).count() == 1
 
 
 def test_a_keyed_table_behaves_like_a_dict_across_compactions(spark, tmp_path):
@@ -89,6 +91,9 @@ def test_totals_take_only_the_months_they_lack(spark, messy_dir, tmp_path):
     stored = totals.open_totals(spark, Layout(spark, output).path("lifetime_totals")).read()
     assert stored.count() == len({row.character_name for row in first + second})
 
+    with pytest.raises(ValueError, match="has been merged"):
+        jobs.incremental_totals_merge(spark, write_tables(tmp_path / "grown", stg_sessions=early * 2), output)
+
 
 def test_a_backup_restores_row_for_row(spark, sample_dir, messy_dir, tmp_path):
     store = VersionedTables(spark, str(tmp_path))
@@ -107,8 +112,24 @@ def test_a_database_returns_what_was_loaded_last(spark, messy_dir):
     sessions = read_staging(spark, messy_dir)["stg_sessions"]
     database.replace_table("sessions", sessions)
     database.replace_table("sessions", sessions)
-    fetched = database.read_table(spark, "sessions", split_by="session_duration")
+    fetched = database.read_table(spark, "sessions")
     assert fetched.dtypes == sessions.dtypes
     assert fetched.rdd.getNumPartitions() > 1
     storable = sessions.replace([float("nan"), float("inf")], None, "gold_earned")
     assert_same_rows(fetched.collect(), storable.collect())
+    by_nullable_column = database.read_query(spark, "SELECT * FROM sessions", split_by="session_duration")
+    assert_same_rows(by_nullable_column.select(*sessions.columns).collect(), storable.collect())
+
+
+def test_a_load_whose_rows_were_committed_twice_is_repeated(spark, monkeypatch):
+    write = DataFrameWriter.jdbc
+
+    def write_twice(writer, url, table, mode):
+        monkeypatch.undo()
+        write(writer, url, table, mode)
+        write(writer, url, table, "append")
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice)
+    database = Database.for_session(spark)
+    database.replace_table("numbers", spark.range(10))
+    assert database.read_table(spark, "numbers").count() == 10

@@ -4,15 +4,15 @@ from collections import defaultdict
 
 import pytest
 
-from playledger.functions.clock import moment
 from playledger.rules import FALL_SAMPLE, LOGIN, LOGOUT, MONEY, QUEST, ZONE_CHANGE
 from playledger.runtime import temporary_settings
 from playledger.sessions.records import session_records
 from playledger.sessions.sql import ON_TIME, TRACKED
 from playledger.sources.versioned import VersionedTables
 from playledger.streaming import archive, jobs, session_log, sql, upload_totals
-from playledger.streaming.feed import ROWS_PER_DELIVERY_SETTING, EventFeed, UploadFeed, run_available
+from playledger.streaming.feed import EventFeed, UploadFeed, run_available
 from playledger.streaming.punctuality import set_aside_events
+from playledger.streaming.replay import ROWS_PER_DELIVERY_SETTING
 from tests.support import saved_text
 from tests.support.tables import assert_same_rows, at, frame, read_rows, sql_rows, trace
 
@@ -45,7 +45,9 @@ def test_windows_do_not_depend_on_batch_boundaries(spark, messy_dir, tmp_path, j
     assert_same_rows(set_aside_events(spark, str(location)).collect(), late)
 
 
-@pytest.mark.parametrize(("job", "table"), [(jobs.stream_session_log, "open_sessions"), (jobs.stream_live_status, "status")])
+@pytest.mark.parametrize(
+    ("job", "table"), [(jobs.stream_session_log, "open_sessions"), (jobs.stream_live_status, "status")]
+)
 def test_a_batch_that_dies_halfway_is_replayed_once(spark, messy_dir, tmp_path, monkeypatch, job, table):
     fail_once(monkeypatch, table, batch=1)
     with temporary_settings(spark, {ROWS_PER_DELIVERY_SETTING: "1000"}):
@@ -62,7 +64,8 @@ def test_an_open_session_outlives_restarts_in_state_that_does_not_grow(spark, tm
         return [(day * DAY + n, kinds[n % 4], payload) for n, payload in enumerate(payloads, 1)]
 
     steps = [step for day in range(3) for step in day_of_play(day)]
-    events = trace((0, LOGIN, {"money_copper": 9, "zone_name": "home"}), *steps, (400 * DAY, LOGOUT), (400 * DAY, LOGIN))
+    login = (0, LOGIN, {"money_copper": 9, "zone_name": "home"})
+    events = trace(login, *steps, (400 * DAY, LOGOUT), (400 * DAY, LOGIN))
     catalog, location = frame(spark, "spell_catalog", []), str(tmp_path)
     feed = EventFeed(spark, f"{location}/feed")
 
@@ -76,7 +79,7 @@ def test_an_open_session_outlives_restarts_in_state_that_does_not_grow(spark, tm
     assert session_log.read_log(spark, location).isEmpty()
     assert VersionedTables(spark, f"{location}/open_sessions").read()["tallies"].count() == 5
 
-    deliver(2, feed.heartbeat(moment(at(401 * DAY))))
+    deliver(2, feed.heartbeat(at(401 * DAY)))
     expected = session_records(frame(spark, "game_events", events), catalog)
     assert session_log.read_log(spark, location).collect() == expected.collect()
 
@@ -90,7 +93,8 @@ def test_the_archive_takes_each_event_once_however_late_its_copy_comes(spark, me
     for table, condition in ((archive.TRACKED, TRACKED), (archive.UNTRACKED, f"NOT {TRACKED}")):
         expected = sql_rows(messy_dir, f"SELECT DISTINCT *, event_time::DATE FROM game_events WHERE {condition}")
         assert_same_rows(archive.read_archive(spark, location, table).collect(), expected)
-        assert {path.name for path in (tmp_path / table).glob("event_date=*")} == {f"event_date={row[-1]}" for row in expected}
+        folders = {path.name for path in (tmp_path / table).glob("event_date=*")}
+        assert folders == {f"event_date={row[-1]}" for row in expected}
 
 
 def current_totals(uploads):
@@ -109,7 +113,8 @@ def test_upload_totals(spark, sample_dir):
 
 def test_upload_totals_follow_disordered_uploads_across_a_stop(spark, messy_dir, tmp_path, monkeypatch):
     uploads, location = sorted(read_rows(messy_dir, "saved_files"), key=lambda row: row["file_id"]), str(tmp_path)
-    wipes = [upload | {"file_id": -n, "uploaded_at": at(999 * DAY), "file_text": "{}"} for n, upload in enumerate(uploads, 1)]
+    wiped = {"uploaded_at": at(999 * DAY), "file_text": "{}"}
+    wipes = [upload | wiped | {"file_id": -n} for n, upload in enumerate(uploads, 1)]
     feed, arrived = UploadFeed(spark, f"{location}/feed"), []
     for number, rows in enumerate([uploads[::2], uploads[1::2], wipes]):
         feed.deliver(number, frame(spark, "saved_files", rows))

@@ -84,7 +84,8 @@ def test_a_load_replaces_all_five_tables_and_their_backup(spark, sample_dir, mes
     for name, expected in saved_text.stage([record for *_, record in current], dungeons).items():
         columns = STAGING[name].names
         for tables in (layout.staging.read(), backup.restore(layout.backup())):
-            assert_same_rows(*([comparable(row, columns) for row in rows] for rows in (tables[name].collect(), expected)))
+            found = [comparable(row, columns) for row in tables[name].collect()]
+            assert_same_rows(found, [comparable(row, columns) for row in expected])
     assert_same_rows(returned.select("file_id", "record_no").collect(), [found[:2] for found in current])
     assert layout.staging.read()["quarantined_files"].count() == len(uploads) - len(saved_text.well_formed(uploads))
 
@@ -124,10 +125,11 @@ def test_merging_uploads(spark, data_dir, uploads):
 
 def test_merging_resumes_after_a_stop_and_applies_no_batch_twice(spark, messy_dir, tmp_path):
     table = history.open_merged_sessions(spark, Layout(spark, str(tmp_path)).path("merged_sessions"))
-    december = read_uploads(spark, messy_dir).where("month(uploaded_at) = 12")
-    history.merge_batch(table, "2025-12", load.well_formed(decode(december)))
+    december = load.well_formed(decode(read_uploads(spark, messy_dir).where("month(uploaded_at) = 12")))
+    for _ in range(2):
+        history.merge_batch(table, f"2025-12 ({december.count()} rows)", december)
 
     resumed = jobs.upsert_uploaded_sessions(spark, messy_dir, str(tmp_path))
     assert_same_rows(resumed.collect(), merged_sessions(read_rows(messy_dir, "saved_files")))
-    assert sorted(row.label for row in table.log().collect()) == ["2025-11", "2025-12"]
+    assert [batch[:7] for batch in table.applied_batches()] == ["2025-12", "2025-11"]
     assert not Layout(spark, str(tmp_path)).quarantine.read()["keyless_records"].isEmpty()
