@@ -9,10 +9,12 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playledger.functions.numbers import quotient
 from playledger.operators.joins import lookup
 from playledger.runtime import materialize
 
 _STEPS_PER_SAVE = 6
+_HOP_RANGE = 2**20
 
 
 def both_directions(links: DataFrame) -> DataFrame:
@@ -87,18 +89,18 @@ def cheapest_routes(roads: DataFrame) -> DataFrame:
     Every pass doubles the hops allowed. A better route must begin with a best route that uses all hops allowed so far,
     so only those are extended, and the search is over when there is none.
     """
-    routes = materialize(roads.select("origin", "target", "cost", F.lit(1).alias("hops")))
+    # One integer holds cost and hops, so that plain sums and minima handle both.
+    length = F.col("length")
+    hops = length % _HOP_RANGE
+    routes = materialize(roads.select("origin", "target", (F.col("cost") * _HOP_RANGE + 1).alias("length")))
     allowed_hops = 1
-    while not (frontier := routes.where(F.col("hops") == allowed_hops)).isEmpty():
-        extended = frontier.join(routes.toDF("target", "end", "more_cost", "more_hops"), "target").select(
-            "origin", "end", F.col("cost") + F.col("more_cost"), F.col("hops") + F.col("more_hops")
-        )
+    while not (frontier := routes.where(hops == allowed_hops)).isEmpty():
+        extended = frontier.join(routes.toDF("target", "end", "more"), "target")
         routes = materialize(
-            routes.union(extended)
+            routes.union(extended.select("origin", "end", length + F.col("more")))
             .where(F.col("origin") != F.col("target"))
             .groupBy("origin", "target")
-            .agg(F.min(F.struct("cost", "hops")).alias("best"))
-            .select("origin", "target", "best.*")
+            .agg(F.min(length).alias("length"))
         )
         allowed_hops *= 2
-    return routes
+    return routes.select("origin", "target", quotient(length, _HOP_RANGE).alias("cost"), hops.cast("int").alias("hops"))

@@ -1,14 +1,15 @@
 """The five reports, for all characters at once. Each takes the production tables by name."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playledger.functions.clock import duration_text, moment
+from playledger.functions.clock import HOUR, duration_text, epoch_seconds, moment
 from playledger.functions.numbers import quotient
 from playledger.operators.joins import lookup
-from playledger.operators.timeline import scan_by_range, sum_before
+from playledger.operators.timeline import scan, scan_by_range, sum_before
 from playledger.rules import BASE_LEVEL, DEFAULT_RULES, Rules
 from playledger.sources.tables import Tables
 from playledger.warehouse.production import SESSION_KEY
@@ -31,10 +32,7 @@ _LIFETIME_SUMS = {
 
 def session_report(production: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One cleaned row per session. ``adventure_day`` numbers a character's sessions by start, then by their values."""
-    sessions = _cleaned_sessions(production, rules).fillna({"herb_gathered": 0})
-    values = sessions.columns[1:]
-    numbered = scan_by_range(sessions, ["character_name"], values, {"earlier": sum_before(F.lit(1))})
-    return numbered.select("character_name", (F.col("earlier") + 1).alias("adventure_day"), *values)
+    return _numbered_sessions(production, rules, scan_by_range)
 
 
 def spell_report(production: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -79,10 +77,20 @@ REPORTS: dict[str, Callable[[Tables, Rules], DataFrame]] = {
 
 def all_reports(production: Tables, rules: Rules = DEFAULT_RULES, character: str | None = None) -> Tables:
     """The five reports by name, for one character or, by default, for all."""
-    reports = {name: report(production, rules) for name, report in REPORTS.items()}
     if character is None:
-        return reports
-    return {name: rows.where(F.col("character_name") == character) for name, rows in reports.items()}
+        return {name: report(production, rules) for name, report in REPORTS.items()}
+    views = report_views(production, rules)
+    return {name: rows.where(F.col("character_name") == character) for name, rows in views.items()}
+
+
+def report_views(production: Tables, rules: Rules = DEFAULT_RULES) -> Tables:
+    """The same reports as wholly lazy plans, in which a filter on the character reaches the stored tables.
+
+    Sessions are numbered in slices of an hour here, since range slices would have to compute everyone's first.
+    """
+    by_hour = partial(scan, slices=quotient(epoch_seconds(F.col("session_date_time")), HOUR))
+    lazy = {**REPORTS, "session_report": partial(_numbered_sessions, scanner=by_hour)}
+    return {name: report(production, rules) for name, report in lazy.items()}
 
 
 def casts_per_spell(session_spells: DataFrame) -> DataFrame:
@@ -112,6 +120,13 @@ def with_herb_casts(sessions: DataFrame, production: Tables, rules: Rules = DEFA
     return lookup(sessions, herb_casts, SESSION_KEY)
 
 
+def _numbered_sessions(production: Tables, rules: Rules, scanner: Callable[..., DataFrame]) -> DataFrame:
+    sessions = _cleaned_sessions(production, rules).fillna({"herb_gathered": 0})
+    values = sessions.columns[1:]
+    numbered = scanner(sessions, ["character_name"], values, {"earlier": sum_before(F.lit(1))})
+    return numbered.select("character_name", (F.col("earlier") + 1).alias("adventure_day"), *values)
+
+
 def _cleaned_sessions(production: Tables, rules: Rules) -> DataFrame:
     """Zero the gold of the faulty period, and fill in the herbs and jumps that older clients didn't count."""
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.reports.dashboard import REPORTS, all_reports, reported_sessions
+from playledger.reports.dashboard import REPORTS, report_views, reported_sessions
 from playledger.rules import DEFAULT_RULES, Rules
 from playledger.sources.tables import Tables
 
@@ -14,8 +14,10 @@ RETURN SELECT * FROM {report} WHERE wanted_character IS NULL OR character_name =
 
 
 def register_reports(spark: SparkSession, production: Tables, rules: Rules = DEFAULT_RULES) -> None:
-    """Offer each report as a temporary view and as a function of the character, whose filter reaches the scans."""
-    for name, rows in all_reports(production, rules).items():
+    """Offer the production tables and the reports as temporary views, and each report as a function too."""
+    for name, rows in production.items():
+        rows.createOrReplaceTempView(name)
+    for name, rows in report_views(production, rules).items():
         rows.createOrReplaceTempView(name)
         spark.sql(_DEFINITION.format(report=name))
 

@@ -14,8 +14,16 @@ from playledger.runtime import temporary_settings
 from playledger.schemas import FLAG, GAME_EVENTS, SAVED_FILES, columns
 from playledger.streaming.sinks import write_once
 
-# Merging session windows before the shuffle keeps a busy character's events out of a single task.
-_STREAM_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+# Unless the session says otherwise, state lives in RocksDB, where it can outgrow the heap, and session windows are
+# merged before the shuffle, which keeps a busy character's events out of a single task.
+_STREAM_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
 
 # A query copies the session's settings as it starts, so two jobs mustn't start theirs at the same time.
 _STARTING = threading.Lock()
@@ -76,8 +84,10 @@ def start(
     spark: SparkSession, writers: Sequence[DataStreamWriter], settings: Mapping[str, str] | None = None, **trigger
 ) -> list[StreamingQuery]:
     """Start a job's queries with their own SQL ``settings`` and a trigger such as ``processingTime="1 minute"``."""
-    with _STARTING, temporary_settings(spark, {**_STREAM_SETTINGS, **(settings or {})}):
-        return [writer.trigger(**trigger).start() for writer in writers]
+    with _STARTING:
+        defaults = {key: value for key, value in _STREAM_DEFAULTS.items() if spark.conf.get(key, None) is None}
+        with temporary_settings(spark, {**defaults, **(settings or {})}):
+            return [writer.trigger(**trigger).start() for writer in writers]
 
 
 def run_available(

@@ -15,7 +15,7 @@ from playledger.sessions.records import with_listed_maps
 from playledger.sources.layout import Layout
 from playledger.sources.saved_files import read_uploads
 from playledger.sources.tables import read_events, read_table
-from playledger.streaming import archive, session_log, status, upload_totals, windows
+from playledger.streaming import archive, encounters, session_log, status, upload_totals, windows
 from playledger.streaming.feed import EventFeed, Feed, UploadFeed, run_available
 from playledger.streaming.punctuality import punctual_events, set_aside_events, set_aside_writer
 from playledger.streaming.replay import replay
@@ -106,7 +106,9 @@ def stream_combat_encounters(
     spark: SparkSession, data_dir: str, output: str | None = None, feed: str | None = None
 ) -> DataFrame:
     """Cut each character's combat log into encounters separated by pauses."""
-    return _store_windows(_Run(spark, "combat_encounters", output, feed), data_dir, windows.combat_encounters)
+    run = _Run(spark, "combat_encounters", output, feed)
+    run.drain(data_dir, encounters.writers(run.stream, run.location))
+    return encounters.read_encounters(spark, run.location)
 
 
 def _store_windows(run: _Run, data_dir: str, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:

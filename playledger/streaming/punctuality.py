@@ -42,6 +42,11 @@ def punctual_events(feed: DataFrame, rules: Rules) -> DataFrame:
     return without_heartbeats(watermarked)
 
 
+def each_once(events: DataFrame, *payload: Column) -> DataFrame:
+    """Punctual events cut down to their id, character, instant and ``payload``, without redeliveries."""
+    return events.select("seq", "character_name", INSTANT, *payload).dropDuplicates(["seq", INSTANT])
+
+
 def set_aside_writer(feed: DataFrame, location: str, rules: Rules) -> DataStreamWriter:
     """Keep the other deliveries, whole, in a side table; query progress reports their number as ``set_aside``."""
     late = without_heartbeats(feed).where(~is_on_time(rules))

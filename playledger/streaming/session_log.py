@@ -16,30 +16,23 @@ from playledger.schemas import LONG, SESSION_RECORD, columns
 from playledger.sessions.fold import BY_END_OF_DATA, BY_LOGOUT, SESSION, Measure, combine, place_readings, take_readings
 from playledger.sessions.measures import current_stay, with_catalog_names
 from playledger.sessions.records import assemble_records, record_measure
-from playledger.sources.versioned import VersionedTables
 from playledger.streaming.punctuality import INSTANT, punctual_events, set_aside_writer
-from playledger.streaming.sinks import for_each_batch, read_batches, write_once
+from playledger.streaming.sinks import carry_over, read_batches
 
 _LOGGED_SESSION = StructType([*columns(login_seq=LONG), *SESSION_RECORD])
 
 
 def writers(feed: DataFrame, catalog: DataFrame, location: str, rules: Rules = DEFAULT_RULES) -> list[DataStreamWriter]:
     """The queries that append finished sessions to the log and late events to a side table."""
-    spark, measure = feed.sparkSession, record_measure(rules)
-    state = VersionedTables(spark, f"{location}/open_sessions")
-
-    def fold_batch(settled: DataFrame, batch: str) -> None:
-        readings = checkpoint(settled)
-        if state.has_applied(batch) or readings.isEmpty():
-            return
-        tallies = checkpoint(_advance(state.read().get("tallies"), readings, measure))
+    measure = record_measure(rules)
+
+    def fold(open_tallies: DataFrame | None, readings: DataFrame) -> tuple[DataFrame, DataFrame]:
+        tallies = checkpoint(_advance(open_tallies, readings, measure))
         finished = tallies.where(F.col("ended_by") == BY_LOGOUT).drop("ended_by", "anchors")
-        write_once(assemble_records(finished, rules), f"{location}/sessions/{batch}")
-        still_open = tallies.where(F.col("ended_by") == BY_END_OF_DATA).drop("ended_by")
-        state.publish("stream_session_log", {"tallies": still_open}, batch)
+        return assemble_records(finished, rules), tallies.where(F.col("ended_by") == BY_END_OF_DATA).drop("ended_by")
 
     events = with_catalog_names(punctual_events(feed, rules), catalog, rules)
-    log_writer = for_each_batch(_settled_readings(events, measure), location, fold_batch)
+    log_writer = carry_over(_settled_readings(events, measure), location, "sessions", fold)
     return [log_writer, set_aside_writer(feed, location, rules)]
 
 

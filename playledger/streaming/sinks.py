@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from playledger.runtime import temporary_settings
+from playledger.runtime import checkpoint, temporary_settings
 from playledger.sources import files
 from playledger.sources.tables import literal_table
+from playledger.sources.versioned import VersionedTables
 
 
 def append_to(stream: DataFrame, location: str, table: str) -> DataStreamWriter:
@@ -33,6 +34,28 @@ def for_each_batch(stream: DataFrame, location: str, apply: Callable[[DataFrame,
     return stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{location}/_checkpoints/batches")
 
 
+def carry_over(
+    stream: DataFrame,
+    location: str,
+    table: str,
+    step: Callable[[DataFrame | None, DataFrame], tuple[DataFrame, DataFrame]],
+) -> DataStreamWriter:
+    """Fold the micro-batches: ``step(unfinished, rows)`` returns the finished rows and what is still unfinished.
+
+    Finished rows are appended to ``table`` before the rest is published, so a stop in between loses nothing.
+    """
+    state = VersionedTables(stream.sparkSession, f"{location}/open_{table}")
+
+    def apply(micro_batch: DataFrame, batch: str) -> None:
+        rows = checkpoint(micro_batch)
+        if not (state.has_applied(batch) or rows.isEmpty()):
+            finished, unfinished = step(state.read().get("unfinished"), rows)
+            write_once(finished, f"{location}/{table}/{batch}")
+            state.publish(table, {"unfinished": unfinished}, batch)
+
+    return for_each_batch(stream, location, apply)
+
+
 def write_once(rows: DataFrame, folder: str, *partition_by: str) -> None:
     """Write a batch's folder so that it appears whole, unless an earlier attempt at the same batch has done so."""
     if not files.exists(rows.sparkSession, folder):

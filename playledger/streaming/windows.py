@@ -1,13 +1,13 @@
 """Event-time results over ``punctual_events``. Each row comes out once, when the watermark shows that it is final."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.clock import MINUTE
 from playledger.functions.events import is_event, is_own_drop, is_own_kill
 from playledger.functions.numbers import one_if, quotient
-from playledger.rules import CAST_SUCCESS, COMBAT, LEVEL_UP, LOGIN, PARTY_KILL, QUEST
-from playledger.streaming.punctuality import INSTANT, wall_clock
+from playledger.rules import LEVEL_UP, LOGIN, QUEST
+from playledger.streaming.punctuality import INSTANT, each_once, wall_clock
 
 
 def hourly_activity(events: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def hourly_activity(events: DataFrame) -> DataFrame:
     }
     sums = [F.sum(name).alias(name) for name in counted]
     return (
-        _each_once(events, *(one_if(condition).alias(name) for name, condition in counted.items()))
+        each_once(events, *(one_if(condition).alias(name) for name, condition in counted.items()))
         .groupBy(F.window(INSTANT, "1 hour"), "character_name")
         .agg(F.count("*").alias("events"), *sums)
         .groupBy("window")
@@ -37,7 +37,7 @@ def kill_bursts(
 ) -> DataFrame:
     """An alert for every sliding window in which a character makes at least ``min_kills`` kills."""
     return (
-        _each_once(events.where(is_own_kill()))
+        each_once(events.where(is_own_kill()))
         .groupBy("character_name", F.window(INSTANT, length, step))
         .agg(F.count("*").alias("kills"), F.min(INSTANT).alias("first"), F.max(INSTANT).alias("last"))
         .where(F.col("kills") >= min_kills)
@@ -57,14 +57,14 @@ def kill_loot_matches(events: DataFrame, max_lag_seconds: int = 10) -> DataFrame
     The join key includes the kill's minute, which spreads a busy character and keeps every search short.
     """
     kill_at, loot_at = F.col("kill_at"), F.col("loot_at")
-    kills = _each_once(events.where(is_own_kill())).select(
+    kills = each_once(events.where(is_own_kill())).select(
         F.col("seq").alias("kill_seq"),
         "character_name",
         F.col(INSTANT).alias("kill_at"),
         quotient(F.unix_seconds(INSTANT), MINUTE).alias("kill_minute"),
     )
     minutes = F.sequence(*(quotient(F.unix_seconds(INSTANT) - lag, MINUTE) for lag in (max_lag_seconds, 0)))
-    loot = _each_once(events.where(is_own_drop())).select(
+    loot = each_once(events.where(is_own_drop())).select(
         F.col("seq").alias("loot_seq"),
         F.col("character_name").alias("looter"),
         F.col(INSTANT).alias("loot_at"),
@@ -79,24 +79,3 @@ def kill_loot_matches(events: DataFrame, max_lag_seconds: int = 10) -> DataFrame
     delay = F.unix_seconds(loot_at) - F.unix_seconds(kill_at)
     matched = kills.join(loot, matches, "left")
     return matched.select("kill_seq", "loot_seq", "character_name", delay.alias("delay_seconds"))
-
-
-def combat_encounters(events: DataFrame, max_pause_seconds: int = 30) -> DataFrame:
-    """Each character's combat log, cut wherever it pauses for longer than ``max_pause_seconds``."""
-    subevent = F.col("subevent")
-    return (
-        _each_once(events.where(is_event(COMBAT)), subevent)
-        .groupBy("character_name", F.session_window(INSTANT, f"{max_pause_seconds:d} seconds"))
-        .agg(
-            wall_clock(F.min(INSTANT)).alias("started_at"),
-            wall_clock(F.max(INSTANT)).alias("ended_at"),
-            F.count("*").alias("event_count"),
-            F.count_if(subevent == CAST_SUCCESS).alias("casts"),
-            F.count_if(subevent == PARTY_KILL).alias("party_kills"),
-        )
-        .drop("session_window")
-    )
-
-
-def _each_once(events: DataFrame, *payload: Column) -> DataFrame:
-    return events.select("seq", "character_name", INSTANT, *payload).dropDuplicates(["seq", INSTANT])

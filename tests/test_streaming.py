@@ -4,7 +4,7 @@ from collections import defaultdict
 
 import pytest
 
-from playledger.rules import FALL_SAMPLE, LOGIN, LOGOUT, MONEY, QUEST, ZONE_CHANGE
+from playledger.rules import COMBAT, FALL_SAMPLE, LOGIN, LOGOUT, MONEY, QUEST, ZONE_CHANGE
 from playledger.runtime import temporary_settings
 from playledger.sessions.records import session_records
 from playledger.sessions.sql import ON_TIME, TRACKED
@@ -14,7 +14,7 @@ from playledger.streaming.feed import EventFeed, UploadFeed, run_available
 from playledger.streaming.punctuality import set_aside_events
 from playledger.streaming.replay import ROWS_PER_DELIVERY_SETTING
 from tests.support import saved_text
-from tests.support.tables import assert_same_rows, at, frame, read_rows, sql_rows, trace
+from tests.support.tables import assert_same_rows, at, frame, read_rows, sql_rows, trace, write_tables
 
 DAY = 86_400
 
@@ -77,23 +77,36 @@ def test_an_open_session_outlives_restarts_in_state_that_does_not_grow(spark, tm
     deliver(0, frame(spark, "game_events", events[:300] + events[350:401]))
     deliver(1, frame(spark, "game_events", events[280:]))
     assert session_log.read_log(spark, location).isEmpty()
-    assert VersionedTables(spark, f"{location}/open_sessions").read()["tallies"].count() == 5
+    assert VersionedTables(spark, f"{location}/open_sessions").read()["unfinished"].count() == 5
 
     deliver(2, feed.heartbeat(at(401 * DAY)))
     expected = session_records(frame(spark, "game_events", events), catalog)
     assert session_log.read_log(spark, location).collect() == expected.collect()
 
 
+def test_encounters_across_hours_and_batches(spark, tmp_path):
+    endless = range(0, 12 * 3600 + 1, 30)
+    around_the_hour = {"joined": [3570, 3600], "also joined": [3599, 3629, 3659], "apart": [3569, 3600, 7199, 7230]}
+    events = trace(*((second, COMBAT) for second in endless))
+    for character, seconds in around_the_hour.items():
+        events += trace(*((second, COMBAT) for second in seconds), character=character, first_seq=len(events) + 1)
+    folder = write_tables(tmp_path, game_events=events)
+    with temporary_settings(spark, {ROWS_PER_DELIVERY_SETTING: "500"}):
+        found = jobs.stream_combat_encounters(spark, folder).collect()
+    assert sorted(row.event_count for row in found) == [1, 1, 1, 1, 2, 3, len(endless)]
+    assert_same_rows(found, sql_rows(folder, sql.STREAM_COMBAT_ENCOUNTERS))
+
+
 def test_the_archive_takes_each_event_once_however_late_its_copy_comes(spark, messy_dir, tmp_path):
-    events, location = read_rows(messy_dir, "game_events"), str(tmp_path)
-    feed = EventFeed(spark, f"{location}/feed")
+    events, location = read_rows(messy_dir, "game_events"), tmp_path / "streams" / "event_archive"
+    feed = EventFeed(spark, f"{tmp_path}/feed")
     for number, rows in enumerate([events[:2000], events[1000:], events]):
         feed.deliver(number, frame(spark, "game_events", rows))
-        run_available(spark, archive.writers(feed.stream(), location))
+        jobs.stream_event_archive(spark, messy_dir, str(tmp_path), feed=feed.folder)
     for table, condition in ((archive.TRACKED, TRACKED), (archive.UNTRACKED, f"NOT {TRACKED}")):
         expected = sql_rows(messy_dir, f"SELECT DISTINCT *, event_time::DATE FROM game_events WHERE {condition}")
-        assert_same_rows(archive.read_archive(spark, location, table).collect(), expected)
-        folders = {path.name for path in (tmp_path / table).glob("event_date=*")}
+        assert_same_rows(archive.read_archive(spark, str(location), table).collect(), expected)
+        folders = {path.name for path in (location / table).glob("event_date=*")}
         assert folders == {f"event_date={row[-1]}" for row in expected}
 
 
