@@ -16,6 +16,9 @@ from playledger.warehouse.played import dated
 # What is predicted when no move at all has been seen.
 _UNKNOWN_ZONES = ["Unknown zone", "Another unknown zone"]
 
+# How fast the forecast may forget, in days; the first applies when the history is too short to choose.
+_HALF_LIVES = (14, 28, 7, 3.5)
+
 
 def next_zone_prediction(events: DataFrame, cut: date) -> DataFrame:
     """Predict each move from the cut on with a Markov chain learned before it.
@@ -36,7 +39,7 @@ def next_zone_prediction(events: DataFrame, cut: date) -> DataFrame:
     )
 
 
-def zone_visit_forecast(staged_zones: DataFrame, cut: date, days: int = 14, half_life_days: float = 14.0) -> DataFrame:
+def zone_visit_forecast(staged_zones: DataFrame, cut: date, days: int = 14) -> DataFrame:
     """Daily visits per zone from the cut on: the zone's recent level times the weekday pattern of all zones."""
     day, visits = F.col("day"), F.col("visits")
     daily = checkpoint(
@@ -44,7 +47,7 @@ def zone_visit_forecast(staged_zones: DataFrame, cut: date, days: int = 14, half
         .groupBy("zone_name", F.datediff(F.col("started_at").cast("date"), F.lit(cut)).alias("day"))
         .agg(F.count("*").alias("visits"))
     )
-    decay = 0.5 ** (1 / half_life_days)
+    decay = _best_decay(daily.where(day < 0), days)
     weighted_visits = F.sum(F.when(day < 0, visits * F.pow(F.lit(decay), -day)))
     weekday = F.pmod(day, F.lit(7))
     history = daily.where(day < 0).groupBy(weekday).agg(weighted_visits, F.min(day)).collect()
@@ -65,6 +68,24 @@ def zone_visit_forecast(staged_zones: DataFrame, cut: date, days: int = 14, half
     )
 
 
+def _best_decay(history: DataFrame, days: int) -> float:
+    """The daily decay that would best have predicted each zone's share of the last known days.
+
+    Sparse data needs a long memory against noise; with plenty, a short one follows the zones' trends better.
+    """
+    day, visits = F.col("day"), F.col("visits")
+    decays = [0.5 ** (1 / half_life) for half_life in _HALF_LIVES]
+    levels = {f"level_{n}": F.when(day < -days, visits * F.pow(F.lit(decay), -day)) for n, decay in enumerate(decays)}
+    amounts = {"actual": F.when(day >= -days, visits), **levels}
+    zones = history.groupBy("zone_name").agg(*(total(amount).alias(name) for name, amount in amounts.items()))
+    sums = zones.agg(*(total(name).alias(name) for name in amounts)).first()
+    if not all(sums):
+        return decays[0]
+    share = {name: F.col(name) / sums[name] for name in amounts}
+    errors = zones.agg(*(F.sum(F.abs(share[name] - share["actual"])) for name in levels)).first()
+    return decays[np.argmin(errors)]
+
+
 def _weekday_factors(history: list[tuple[int, float, int]], decay: float) -> list[float]:
     """Per weekday, its weighted mean of daily visits as a share of all weighted visits; quiet days count as zero."""
     weighted_visits = np.zeros(7)

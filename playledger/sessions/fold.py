@@ -33,6 +33,7 @@ class Measure:
 
     ``events`` picks the events it needs besides logins and logouts, and ``readings`` the values it keeps of them.
     ``looks`` fetches readings of neighbouring events. ``amounts`` says what each event adds to its session.
+    The filter reaches the Parquet reader as long as ``events`` compares columns only with constants.
     """
 
     events: Column

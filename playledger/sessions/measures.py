@@ -18,6 +18,7 @@ from playledger.rules import (
     LOGOUT,
     LOOT,
     MONEY,
+    PARTY_KILL,
     QUEST,
     SPELLCAST,
     ZONE_CHANGE,
@@ -50,7 +51,7 @@ def kills(rules: Rules) -> Measure:
     is_targeted = F.col("target_guid") == F.col("dest_guid")
     is_elite_target = is_targeted & F.col("target_class").isin(list(rules.elite_classes))
     return Measure(
-        is_own_kill(),
+        is_combat(PARTY_KILL),
         readings={"kill_is_elite": F.when(is_own_kill(), F.coalesce(is_elite_target, F.lit(False)))},
         amounts={"kills": one_if(F.col("kill_is_elite").isNotNull()), "elite_kills": one_if(F.col("kill_is_elite"))},
     )
@@ -130,8 +131,9 @@ def current_stay() -> Column:
 
 def combat_casts(rules: Rules) -> Measure:
     """Successful casts of each tracked combat spell, recognised as the character's own by name."""
-    is_cast = is_combat(CAST_SUCCESS) & (F.col("source_name") == F.col("character_name"))
-    return _casts("combat", is_cast, F.col("spell_name"), rules.combat_spells)
+    is_cast = is_combat(CAST_SUCCESS) & F.col("spell_name").isin(list(rules.combat_spells))
+    own_spell = F.when(F.col("source_name") == F.col("character_name"), F.col("spell_name"))
+    return _casts("combat", is_cast, own_spell, rules.combat_spells)
 
 
 def profession_casts(rules: Rules) -> Measure:

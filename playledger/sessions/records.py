@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from playledger.functions.clock import format_start, from_epoch
 from playledger.functions.events import is_tracked
 from playledger.functions.maps import map_listing
-from playledger.operators.joins import lookup
-from playledger.operators.timeline import scan, sum_before
+from playledger.operators.timeline import previous, scan, sum_before
 from playledger.rules import COPPER_PER_GOLD, DEFAULT_RULES, Rules
-from playledger.runtime import materialize
+from playledger.runtime import checkpoint, materialize
 from playledger.schemas import SESSION_RECORD
 from playledger.sessions import measures
 from playledger.sessions.fold import (
@@ -78,21 +77,20 @@ def with_listed_maps(records: DataFrame) -> DataFrame:
 
 def sessionize(events: DataFrame) -> DataFrame:
     """Every tracked event inside a session, numbered within its session and its session within the character's."""
-    every_event = Measure(
-        is_tracked(), readings={"event_name": F.col("event_name")}, looks={"position": sum_before(F.lit(1))}
-    )
+    every_event = Measure(is_tracked(), readings={"event_name": F.col("event_name")})
     placed = materialize(session_readings(events, every_event).drop("ended_by", "is_logout"))
-    logins = placed.where("is_login").select("character_name", *EVENT_ORDER, F.col("position").alias("login_position"))
-    sessions = scan(logins, CHARACTER, EVENT_ORDER, {"earlier_sessions": sum_before(F.lit(1))}).select(
-        F.col("seq").alias("login_seq"), "login_position", "earlier_sessions"
-    )
-    return lookup(placed, sessions, ["login_seq"]).select(
+
+    # Logins are numbered first, and each then hands its number on to the events of its session.
+    logins = scan(placed.where("is_login"), CHARACTER, EVENT_ORDER, {"earlier_logins": sum_before(F.lit(1))})
+    numbered = checkpoint(logins).unionByName(placed.where(~F.col("is_login")), allowMissingColumns=True)
+    looks = {"earlier_sessions": previous(F.col("earlier_logins")), "earlier_events": sum_before(F.lit(1))}
+    return scan(numbered, ["login_seq"], EVENT_ORDER, looks).select(
         "seq",
         "character_name",
         "event_name",
         "login_seq",
-        (F.col("earlier_sessions") + 1).alias("session_no"),
-        (F.col("position") - F.col("login_position") + 1).alias("event_no"),
+        (F.coalesce("earlier_logins", "earlier_sessions") + 1).alias("session_no"),
+        (F.col("earlier_events") + 1).alias("event_no"),
         (F.col("second") - F.col("login_second")).alias("elapsed_seconds"),
     )
 

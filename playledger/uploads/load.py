@@ -32,11 +32,10 @@ def require_well_formed(decoded: DataFrame) -> None:
         raise ValueError(f"Upload {example.file_id} of {example.file_path} is malformed: {example.reason}")
 
 
-def newest_per_path(uploads: DataFrame) -> DataFrame:
-    """Each path's newest upload. Map tasks drop older ones, so a much-uploaded path stays light in the shuffle."""
-    others = [name for name in uploads.columns if name != "file_path"]
-    newest = F.max_by(F.struct(*others), upload_order()).alias("newest")
-    return uploads.groupBy("file_path").agg(newest).select("file_path", "newest.*")
+def newest_per_path(uploads: DataFrame, *apart: Column) -> DataFrame:
+    """Each path's newest upload, per value of ``apart``. Map tasks drop older ones, so a busy path stays light."""
+    newest = F.max_by(F.struct(*uploads.columns), upload_order()).alias("newest")
+    return uploads.groupBy("file_path", *apart).agg(newest).select("newest.*")
 
 
 def records_of(uploads: DataFrame, *kept: str) -> DataFrame:
@@ -57,8 +56,9 @@ def load(
 
     In ``strict`` mode a malformed upload stops the load before anything is written to ``staging``.
     """
-    decoded = materialize(decode(uploads))
+    # One pass keeps every malformed upload and each path's newest well-formed one.
+    decoded = materialize(newest_per_path(decode(uploads), F.when(F.isnotnull("reason"), F.col("file_id"))))
     if strict:
         require_well_formed(decoded)
-    tables = stage_records(materialize(current_records(decoded)), dungeons)
+    tables = stage_records(records_of(decoded), dungeons)
     return staging.publish("load_staging", {**tables, "quarantined_files": rejected(decoded)}, label)
