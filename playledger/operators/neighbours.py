@@ -86,8 +86,10 @@ def _nearest_cells(centroids: np.ndarray, count: int) -> Column:
     @F.arrow_udf("array<int>")
     def nearest(features: pa.Array, weights: pa.Array) -> pa.Array:
         points = _hashed(features, weights)
-        cells = np.concatenate([np.argsort(-points[rows] @ directions)[:, :count] for rows in _chunks(len(points))])
-        return pa.ListArray.from_arrays(np.arange(len(points) + 1) * count, cells.astype(np.int32).ravel())
+        cells = np.empty((len(points), count), np.int32)
+        for rows in _chunks(len(points)):
+            cells[rows] = np.argsort(-points[rows] @ directions)[:, :count]
+        return pa.ListArray.from_arrays(np.arange(len(points) + 1) * count, cells.ravel())
 
     return nearest("features", "weights")
 

@@ -50,11 +50,12 @@ def _settled_readings(events: DataFrame, measure: Measure) -> DataFrame:
 def _advance(open_tallies: DataFrame | None, readings: DataFrame, measure: Measure) -> DataFrame:
     """The sums per session and zone once ``readings`` are added, with how each session has ended so far.
 
-    A tally's ``anchors`` are its latest readings that later ones depend on: the login, and one for each look. They
-    are placed again with the next batch, but add nothing to it.
+    An open tally's ``anchors`` are its latest readings that later ones depend on: the login, and one for each look.
+    They are placed again with the next batch, but add nothing to it.
     """
     reading = F.struct("second", "seq", *(name for name in readings.columns if name not in ("second", "seq")))
     anchoring = [F.col("is_login"), *(look.value.isNotNull() for look in measure.looks.values())]
+    is_open = F.col("ended_by") == BY_END_OF_DATA
 
     rows = readings.withColumn("is_new", F.lit(True))
     if open_tallies is not None:
@@ -63,7 +64,7 @@ def _advance(open_tallies: DataFrame | None, readings: DataFrame, measure: Measu
         *SESSION,
         current_stay()["zone_name"].alias("zone_name"),
         "ended_by",
-        F.array(*(F.when(is_anchor, reading) for is_anchor in anchoring)).alias("anchors"),
+        F.array(*(F.when(is_open & is_anchor, reading) for is_anchor in anchoring)).alias("anchors"),
         *(F.when(F.col("is_new"), amount).alias(name) for name, amount in measure.amounts.items()),
     )
     if open_tallies is not None:

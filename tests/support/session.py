@@ -5,8 +5,6 @@ def start_session(warehouse):
     """A local session in a zone with daylight saving, so that any dependence on the zone shows."""
     settings = {
         "spark.driver.memory": "6g",
-        # Tests run each piece of generated code only briefly, so the optimising compiler would only take their cores.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(warehouse),
