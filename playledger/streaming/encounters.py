@@ -15,6 +15,7 @@ from playledger.operators.timeline import following, scan
 from playledger.rules import CAST_SUCCESS, COMBAT, DEFAULT_RULES, PARTY_KILL, Rules
 from playledger.runtime import checkpoint
 from playledger.schemas import LONG, TEXT, TIME, columns
+from playledger.sources.tables import Tables
 from playledger.streaming.punctuality import INSTANT, each_once, punctual_events, set_aside_writer
 from playledger.streaming.sinks import carry_over, read_batches
 
@@ -58,9 +59,9 @@ def _pieces(events: DataFrame) -> DataFrame:
     )
 
 
-def _join_pieces(unfinished: DataFrame | None, pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
-    if unfinished is not None:
-        pieces = pieces.unionByName(unfinished)
+def _join_pieces(state: Tables, pieces: DataFrame) -> tuple[DataFrame, Tables]:
+    if state:
+        pieces = pieces.unionByName(state["unfinished"])
     end = F.when(~F.col("goes_on"), F.col("last_second"))
     encounters = checkpoint(
         scan(pieces, ["character_name"], ["first_second"], {"later_end": following(end)})
@@ -79,4 +80,4 @@ def _join_pieces(unfinished: DataFrame | None, pieces: DataFrame) -> tuple[DataF
         from_epoch(F.col("last_second")).alias("ended_at"),
         *_COUNTS,
     )
-    return finished, encounters.where("goes_on")
+    return finished, {"unfinished": encounters.where("goes_on")}

@@ -20,7 +20,7 @@ from playledger.streaming.sinks import write_once
 ROWS_PER_DELIVERY_SETTING = "spark.playledger.replay.rowsPerDelivery"
 
 _DEFAULT_ROWS_PER_DELIVERY = 1_000_000_000
-_MIN_ROWS_PER_STATE_PARTITION = 100_000
+_MIN_ROWS_PER_STATE_PARTITION = 50_000
 
 
 def replay(table: DataFrame, feed: Feed, writers: Sequence[DataStreamWriter]) -> None:

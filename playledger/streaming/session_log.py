@@ -1,8 +1,9 @@
 """The live session log: the batch fold, applied to one settled stretch of event time after another.
 
-Events wait in Spark's state store until the watermark passes them, so each micro-batch holds a complete stretch of
-time that follows the one before. An open session is carried between batches as its sums per zone plus the few
-readings that later events look back on. Its state doesn't grow with its length, and it never expires.
+The feed comes in order of arrival, so no punctual event can still come that is older than the latest arrival less the
+allowed delay. Each micro-batch folds the events behind that horizon, and only the younger ones wait for the next.
+An open session is carried as its sums per zone plus the few readings that later events look back on. Its state doesn't
+grow with its length, and it never expires.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,13 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from playledger.functions.clock import epoch_seconds
+from playledger.functions.events import is_on_time
 from playledger.rules import DEFAULT_RULES, Rules
 from playledger.runtime import checkpoint
 from playledger.schemas import LONG, SESSION_RECORD, columns
 from playledger.sessions.fold import BY_END_OF_DATA, BY_LOGOUT, SESSION, Measure, combine, place_readings, take_readings
 from playledger.sessions.measures import current_stay, with_catalog_names
 from playledger.sessions.records import assemble_records, record_measure
-from playledger.streaming.punctuality import INSTANT, punctual_events, set_aside_writer
+from playledger.sources.tables import Tables, literal_table
+from playledger.streaming.punctuality import set_aside_writer
 from playledger.streaming.sinks import carry_over, read_batches
 
 _LOGGED_SESSION = StructType([*columns(login_seq=LONG), *SESSION_RECORD])
@@ -26,14 +30,17 @@ def writers(feed: DataFrame, catalog: DataFrame, location: str, rules: Rules = D
     """The queries that append finished sessions to the log and late events to a side table."""
     measure = record_measure(rules)
 
-    def fold(open_tallies: DataFrame | None, readings: DataFrame) -> tuple[DataFrame, DataFrame]:
-        tallies = checkpoint(_advance(open_tallies, readings, measure))
+    def fold(state: Tables, arrived: DataFrame) -> tuple[DataFrame, Tables]:
+        settled, unsettled = _settle(state, arrived)
+        tallies = checkpoint(_advance(state.get("tallies"), settled, measure))
         finished = tallies.where(F.col("ended_by") == BY_LOGOUT).drop("ended_by", "anchors")
-        return assemble_records(finished, rules), tallies.where(F.col("ended_by") == BY_END_OF_DATA).drop("ended_by")
+        still_open = tallies.where(F.col("ended_by") == BY_END_OF_DATA).drop("ended_by")
+        return assemble_records(finished, rules), {"tallies": still_open, **unsettled}
 
-    events = with_catalog_names(punctual_events(feed, rules), catalog, rules)
-    log_writer = carry_over(_settled_readings(events, measure), location, "sessions", fold)
-    return [log_writer, set_aside_writer(feed, location, rules)]
+    horizon = epoch_seconds(F.col("received_at")) - rules.max_delay_seconds
+    clock = Measure(F.col("is_heartbeat"), readings={"horizon": horizon})
+    readings = take_readings(with_catalog_names(feed.where(is_on_time(rules)), catalog, rules), combine(measure, clock))
+    return [carry_over(readings, location, "sessions", fold), set_aside_writer(feed, location, rules)]
 
 
 def read_log(spark: SparkSession, location: str) -> DataFrame:
@@ -41,10 +48,18 @@ def read_log(spark: SparkSession, location: str) -> DataFrame:
     return read_batches(spark, f"{location}/sessions", _LOGGED_SESSION)
 
 
-def _settled_readings(events: DataFrame, measure: Measure) -> DataFrame:
-    """An aggregation in append mode lets each distinct reading out once, when nothing earlier can still arrive."""
-    readings = take_readings(events, combine(measure, Measure(F.lit(False), readings={INSTANT: F.col(INSTANT)})))
-    return readings.groupBy(*readings.columns).count().drop("count", INSTANT)
+def _settle(state: Tables, arrived: DataFrame) -> tuple[DataFrame, Tables]:
+    """The readings behind the new horizon, and the state that holds this horizon and the readings still waiting."""
+    horizon = arrived.agg(F.max("horizon")).first()[0]
+    readings = arrived.drop("horizon").dropna(subset="seq")
+    if state:
+        (passed,) = state["horizon"].first()
+        horizon = max(horizon, passed)
+        # What arrives behind the old horizon is a redelivery of an event that has been folded.
+        readings = readings.where(F.col("second") >= passed).unionByName(state["waiting"])
+    is_settled = F.col("second") < horizon
+    stored_horizon = literal_table(arrived.sparkSession, [(horizon,)], columns(horizon=LONG))
+    return readings.where(is_settled), {"horizon": stored_horizon, "waiting": readings.where(~is_settled)}
 
 
 def _advance(open_tallies: DataFrame | None, readings: DataFrame, measure: Measure) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from playledger.runtime import checkpoint, temporary_settings
 from playledger.sources import files
-from playledger.sources.tables import literal_table
+from playledger.sources.tables import Tables, literal_table
 from playledger.sources.versioned import VersionedTables
 
 
@@ -35,23 +35,20 @@ def for_each_batch(stream: DataFrame, location: str, apply: Callable[[DataFrame,
 
 
 def carry_over(
-    stream: DataFrame,
-    location: str,
-    table: str,
-    step: Callable[[DataFrame | None, DataFrame], tuple[DataFrame, DataFrame]],
+    stream: DataFrame, location: str, table: str, step: Callable[[Tables, DataFrame], tuple[DataFrame, Tables]]
 ) -> DataStreamWriter:
-    """Fold the micro-batches: ``step(unfinished, rows)`` returns the finished rows and what is still unfinished.
+    """Fold the micro-batches: ``step(state, rows)`` returns the finished rows and the next state, at first empty.
 
-    Finished rows are appended to ``table`` before the rest is published, so a stop in between loses nothing.
+    Finished rows are appended to ``table`` before the state is published, so a stop in between loses nothing.
     """
     state = VersionedTables(stream.sparkSession, f"{location}/open_{table}")
 
     def apply(micro_batch: DataFrame, batch: str) -> None:
         rows = checkpoint(micro_batch)
         if not (state.has_applied(batch) or rows.isEmpty()):
-            finished, unfinished = step(state.read().get("unfinished"), rows)
+            finished, next_state = step(state.read(), rows)
             write_once(finished, f"{location}/{table}/{batch}")
-            state.publish(table, {"unfinished": unfinished}, batch)
+            state.publish(table, next_state, batch)
 
     return for_each_batch(stream, location, apply)
 

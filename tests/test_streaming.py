@@ -75,9 +75,9 @@ def test_an_open_session_outlives_restarts_in_state_that_does_not_grow(spark, tm
             run_available(spark, session_log.writers(feed.stream(), catalog, location))
 
     deliver(0, frame(spark, "game_events", events[:300] + events[350:401]))
-    deliver(1, frame(spark, "game_events", events[280:]))
+    deliver(1, frame(spark, "game_events", events[100:]))
     assert session_log.read_log(spark, location).isEmpty()
-    assert VersionedTables(spark, f"{location}/open_sessions").read()["unfinished"].count() == 5
+    assert VersionedTables(spark, f"{location}/open_sessions").read()["tallies"].count() == 5
 
     deliver(2, feed.heartbeat(at(401 * DAY)))
     expected = session_records(frame(spark, "game_events", events), catalog)
