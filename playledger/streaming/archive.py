@@ -9,6 +9,7 @@ from playledger.functions.events import is_tracked
 from playledger.runtime import map_concurrently
 from playledger.schemas import GAME_EVENTS, columns
 from playledger.sources import files
+from playledger.sources.tables import literal_table
 from playledger.streaming.punctuality import without_heartbeats
 from playledger.streaming.sinks import for_each_batch
 
@@ -42,7 +43,9 @@ def writers(feed: DataFrame, location: str) -> list[DataStreamWriter]:
 
 
 def read_archive(spark: SparkSession, location: str, table: str = TRACKED) -> DataFrame:
-    """The archived events with their ``event_date``."""
+    """The archived events with their ``event_date``, none before the first batch."""
+    if not files.exists(spark, f"{location}/{table}"):
+        return literal_table(spark, [], _ARCHIVED_EVENT)
     return spark.read.schema(_ARCHIVED_EVENT).parquet(f"{location}/{table}")
 
 

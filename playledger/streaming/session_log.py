@@ -51,7 +51,8 @@ def read_log(spark: SparkSession, location: str) -> DataFrame:
 def _settle(state: Tables, arrived: DataFrame) -> tuple[DataFrame, Tables]:
     """The readings behind the new horizon, and the state that holds this horizon and the readings still waiting."""
     horizon = arrived.agg(F.max("horizon")).first()[0]
-    readings = arrived.drop("horizon").dropna(subset="seq")
+    is_heartbeat = F.isnull("seq")
+    readings = arrived.where(~is_heartbeat).drop("horizon")
     if state:
         (passed,) = state["horizon"].first()
         horizon = max(horizon, passed)

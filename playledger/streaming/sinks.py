@@ -16,8 +16,8 @@ from playledger.sources.versioned import VersionedTables
 
 def append_to(stream: DataFrame, location: str, table: str) -> DataStreamWriter:
     """Append final rows to a Parquet table exactly once."""
-    checkpoint = f"{location}/_checkpoints/{table}"
-    return stream.writeStream.format("parquet").options(path=f"{location}/{table}", checkpointLocation=checkpoint)
+    writer = stream.writeStream.format("parquet").option("path", f"{location}/{table}")
+    return writer.option("checkpointLocation", f"{location}/_checkpoints/{table}")
 
 
 def for_each_batch(stream: DataFrame, location: str, apply: Callable[[DataFrame, str], None]) -> DataStreamWriter:

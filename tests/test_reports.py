@@ -115,3 +115,12 @@ def test_awkward_text_survives_an_export(spark, tmp_path):
     exports = Layout(spark, str(tmp_path)).exports
     export({"awkward": rows}, exports)
     assert_same_rows(read_export(exports, "awkward").collect(), [(name, 0.0001, START) for name in names])
+
+
+def test_a_failed_export_leaves_the_last_one_whole(spark, tmp_path):
+    exports = Layout(spark, str(tmp_path)).exports
+    export({"first": spark.range(2), "second": spark.range(3)}, exports)
+    failing = spark.range(9).selectExpr("CAST(raise_error('disk full') AS LONG) AS id")
+    with pytest.raises(Exception, match="disk full"):
+        export({"first": spark.range(9), "second": failing}, exports)
+    assert [read_export(exports, name).count() for name in ("first", "second")] == [2, 3]

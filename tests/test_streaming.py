@@ -4,6 +4,7 @@ from collections import defaultdict
 
 import pytest
 
+from playledger.catalog import jobs_of
 from playledger.rules import COMBAT, FALL_SAMPLE, LOGIN, LOGOUT, MONEY, QUEST, ZONE_CHANGE
 from playledger.runtime import temporary_settings
 from playledger.sessions.records import session_records
@@ -141,3 +142,8 @@ def test_upload_totals_follow_disordered_uploads_across_a_stop(spark, messy_dir,
         assert_same_rows(upload_totals.open_totals(spark, location).read().collect(), current_totals(arrived))
     malformed = len(uploads) - len(saved_text.well_formed(uploads))
     assert upload_totals.quarantined_files(spark, location).count() == malformed
+
+
+@pytest.mark.parametrize("name", jobs_of("streaming"))
+def test_a_live_feed_without_deliveries_gives_no_rows(spark, messy_dir, tmp_path, name):
+    assert jobs_of("streaming")[name](spark, messy_dir, feed=str(tmp_path)).isEmpty()
