@@ -19,7 +19,7 @@ from playledger.functions.clock import HOUR
 from playledger.functions.numbers import quotient
 from playledger.runtime import checkpoint
 
-# Shorter slices suit a feed in which one character's hour is too much for a task.
+# Shorter slices suit a feed in which one character's hour is too much for a task; 0 means ``scan_by_range``.
 SLICE_SECONDS_SETTING = "spark.playledger.sliceSeconds"
 
 _SLICE, _SIDE = "_slice", "_side"
@@ -104,7 +104,10 @@ def scan(
     and cut into hours. With ``distinct``, identical rows count and come out once.
     """
     if slices is None:
-        slices = quotient(F.col(order[0]), int(rows.sparkSession.conf.get(SLICE_SECONDS_SETTING, str(HOUR))))
+        slice_seconds = int(rows.sparkSession.conf.get(SLICE_SECONDS_SETTING, str(HOUR)))
+        if slice_seconds == 0:
+            return scan_by_range(rows.distinct() if distinct else rows, keys, order, looks)
+        slices = quotient(F.col(order[0]), slice_seconds)
     values = {_SLICE: slices, **{name: look.value for name, look in looks.items()}}
     inside = (rows.distinct() if distinct else rows).withColumns(values)
 

@@ -16,6 +16,7 @@ from playledger.operators.timeline import (
     min_before,
     previous,
     scan,
+    scan_by_range,
     sum_before,
     sum_of_others,
 )
@@ -28,7 +29,7 @@ def first(values):
     return next((value for value in values if value is not None), None)
 
 
-@pytest.mark.parametrize("slice_seconds", [1, 7, 10**9])
+@pytest.mark.parametrize("slice_seconds", [0, 1, 7, 10**9])
 @pytest.mark.parametrize("with_sums", [False, True])
 def test_scan_equals_a_walk_through_each_key(spark, slice_seconds, with_sums):
     rng = random.Random(slice_seconds)
@@ -63,6 +64,16 @@ def test_scan_spreads_a_single_key_over_all_tasks(spark):
     assert max(sizes) < 200_000 / 5
 
 
+def test_range_slices_spread_rows_that_are_all_the_same(spark):
+    rows = spark.range(200_000, numPartitions=64).select(F.lit("hot").alias("key"), F.lit(0).alias("second"))
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "32"}
+    with temporary_settings(spark, settings):
+        numbered = scan_by_range(rows, ["key"], ["second"], {"earlier": sum_before(F.lit(1))})
+        tasks = numbered.groupBy(F.spark_partition_id()).agg(F.collect_list("earlier")).collect()
+    assert sorted(number for _, numbers in tasks for number in numbers) == list(range(200_000))
+    assert max(len(numbers) for _, numbers in tasks) < 200_000 / 5
+
+
 def test_exact_quantiles_pick_sorted_positions(spark):
     rng = random.Random(2)
     groups = {
