@@ -7,9 +7,10 @@ import pytest
 
 from playledger.reports import dashboard, jobs, named, sql
 from playledger.reports.export import export, read_export
+from playledger.rules import Rules
 from playledger.sources.layout import Layout
 from playledger.sources.tables import read_staging
-from playledger.warehouse.production import production_tables
+from playledger.warehouse.production import production_tables, refresh
 from tests.support.plans import plan
 from tests.support.saved_text import stage
 from tests.support.tables import START, assert_same_rows, at, frame, run_sql
@@ -124,3 +125,18 @@ def test_a_failed_export_leaves_the_last_one_whole(spark, tmp_path):
     with pytest.raises(Exception, match="disk full"):
         export({"first": spark.range(9), "second": failing}, exports)
     assert [read_export(exports, name).count() for name in ("first", "second")] == [2, 3]
+
+
+def test_published_tables_can_be_queried_under_other_rules(spark, messy_dir, tmp_path):
+    published = refresh(read_staging(spark, messy_dir), Layout(spark, str(tmp_path)).production)
+    named.register_reports(spark, published, Rules(min_session_seconds=300))
+    assert spark.sql("SELECT min(session_duration_seconds) FROM session_report()").first() == (480,)
+    assert spark.table("session_zones").count() == published["session_zones"].count()
+
+
+def test_an_export_for_one_character_holds_only_its_rows(spark, messy_dir):
+    manifest = jobs.export_manifest(spark, messy_dir, character="O'Neil").collect()
+    for name, exported_rows, _ in manifest:
+        _, everyone = run_sql(messy_dir, getattr(sql, name.upper()))
+        assert exported_rows == sum(row[0] == "O'Neil" for row in everyone) > 0
+    assert len(manifest) == 5

@@ -133,3 +133,11 @@ def test_a_load_whose_rows_were_committed_twice_is_repeated(spark, monkeypatch):
     database = Database.for_session(spark)
     database.replace_table("numbers", spark.range(10))
     assert database.read_table(spark, "numbers").count() == 10
+
+
+def test_map_text_is_read_whole_or_not_at_all(spark, tmp_path):
+    texts = ['"a": 1, "a": 2', '"a": 1, "b": 99999999999999999999', '"a": 1, "b": 01', '"a": 1, "\\q": 2', " "]
+    empty = {"spell_combat_count": "", "spell_profession_count": ""}
+    sessions = [empty | {"character_name": str(n), "zone_durations": text} for n, text in enumerate(texts)]
+    found = jobs.staging_consistency_audit(spark, write_tables(tmp_path, stg_sessions=sessions))
+    assert found.collect() == [("stg_zones", "0", None, "a", 2, None)]
