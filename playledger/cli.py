@@ -2,10 +2,10 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
-from playledger.catalog import all_jobs
+from playledger.catalog import Job, all_jobs
 from playledger.runtime import create_session
 
 # A job offers those of these options that it has a parameter for.
@@ -21,11 +21,11 @@ _OPTIONS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """One subcommand per job, described by the job's docstring."""
     parser = argparse.ArgumentParser(prog="playledger", description="Run a gameplay telemetry job on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder that holds the input tables")
@@ -35,9 +35,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job and show or save its result."""
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run one of the jobs, by default the telemetry ones, and show or save its result."""
+    arguments = vars(build_parser(jobs).parse_args(argv))
     job, target = arguments.pop("job"), arguments.pop("save")
     result = job(create_session(), **arguments)
     if target:

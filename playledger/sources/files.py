@@ -60,9 +60,15 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not create {target}")
 
 
-def make_transient_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed when the application ends. An existing one is refused."""
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a new folder and return its full path, file system included. An existing one is refused."""
     file_system, located = _locate(spark, path)
     if file_system.exists(located) or not file_system.mkdirs(located):
         raise FileExistsError(f"Could not create {path} as a new folder")
+    return file_system.makeQualified(located).toString()
+
+
+def make_transient_folder(spark: SparkSession, path: str) -> None:
+    """Create a new folder that is removed when the application ends. An existing one is refused."""
+    file_system, located = _locate(spark, make_folder(spark, path))
     file_system.deleteOnExit(located)
