@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playledger.operators.timeline import magnitude_slices, scan, sum_before, sum_of_others
+from playledger.operators.timeline import magnitude_slices, scan_in_slices, sum_before, sum_of_others
 
 MEDIAN = Fraction(1, 2)
 
@@ -16,7 +16,7 @@ def distribution(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     histogram = rows.groupBy(*keys, value).agg(F.count("*").alias("equal"))
     equal = F.col("equal")
     looks = {"below": sum_before(equal), "others": sum_of_others(equal)}
-    return scan(histogram, keys, [value], looks, magnitude_slices(F.col(value))).select(
+    return scan_in_slices(histogram, keys, [value], looks, magnitude_slices(F.col(value))).select(
         *keys, value, "equal", (F.col("below") + equal).alias("at_most"), (F.col("others") + equal).alias("in_all")
     )
 

@@ -11,18 +11,25 @@ order into slices and works in three steps:
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playledger.functions.clock import HOUR
 from playledger.functions.numbers import quotient
+from playledger.operators.joins import broadcast_if_small, lookup
 from playledger.runtime import checkpoint
 
-# Shorter slices suit a feed in which one character's hour is too much for a task; 0 means ``scan_by_range``.
+# How long a slice is, 0 meaning ``scan_by_range``, and from how many rows on it is cut further.
 SLICE_SECONDS_SETTING = "spark.playledger.sliceSeconds"
+SLICE_ROWS_SETTING = "spark.playledger.sliceRows"
 
-_SLICE, _SIDE = "_slice", "_side"
+_DEFAULT_SLICE_ROWS = 100_000
+_PARTS_PER_TASK = 8
+
+_SLICE, _PART, _SIDE, _ROWS, _COPY = "_slice", "_part", "_side", "_rows", "_copy"
 _BEFORE, _INSIDE, _AFTER = -1, 0, 1
 
 
@@ -95,51 +102,93 @@ def scan(
     keys: Sequence[str],
     order: Sequence[str],
     looks: Mapping[str, Look],
-    slices: Column | None = None,
     distinct: bool = False,
+    second: Column | None = None,
 ) -> DataFrame:
     """Add one column per look, evaluated over the rows with the same ``keys`` in ascending ``order``.
 
-    ``slices`` must never decrease along the order. By default the first order column is taken as epoch seconds
-    and cut into hours. With ``distinct``, identical rows count and come out once.
+    The slices are the hours of ``second``, by default the first order column. The summary pass counts their rows, and
+    a crowded one is cut further into even ranges. With ``distinct``, identical rows count and come out once; rows that
+    agree in keys and order must then be identical.
+    """
+    conf = rows.sparkSession.conf
+    length = int(conf.get(SLICE_SECONDS_SETTING, str(HOUR)))
+    if distinct and (length == 0 or any(look.adds_up for look in looks.values())):
+        rows, distinct = rows.distinct(), False
+    if length == 0:
+        return scan_by_range(rows, keys, order, looks)
+
+    hour = quotient(F.col(order[0]) if second is None else second, length)
+    sliced = rows.withColumns({_SLICE: hour, _PART: F.lit(0)})
+    summaries = checkpoint(_summaries(sliced, keys, order, looks))
+    is_crowded = F.col(_ROWS) > int(conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))
+    if crowded_rows := summaries.where(is_crowded).agg(F.sum(_ROWS)).first()[0]:
+        crowded = broadcast_if_small(summaries.where(is_crowded).select(*keys, _SLICE))
+        crowd = lookup(sliced, crowded, crowded.columns, "left_semi")
+        parts = min(_PARTS_PER_TASK * int(conf.get("spark.sql.shuffle.partitions")), crowded_rows)
+        ranged = _in_ranges(crowd.distinct() if distinct else crowd, keys, order, parts)
+        sliced = lookup(sliced, crowded, crowded.columns, "left_anti").unionByName(ranged)
+        summaries = summaries.where(~is_crowded).unionByName(_summaries(ranged, keys, order, looks))
+    return _look_around(sliced, summaries, keys, order, looks, distinct)
+
+
+def scan_in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], looks: Mapping[str, Look], slices: Column
+) -> DataFrame:
+    """``scan`` as a wholly lazy plan, for ``slices`` that are known to be small and never decrease along the order."""
+    sliced = rows.withColumns({_SLICE: slices, _PART: F.lit(0)})
+    return _look_around(sliced, _summaries(sliced, keys, order, looks), keys, order, looks)
+
+
+def scan_by_range(rows: DataFrame, keys: Sequence[str], order: Sequence[str], looks: Mapping[str, Look]) -> DataFrame:
+    """``scan`` for rows that are few per hour or have no time. All slices are ranges, which costs a shuffle."""
+    ranged = _in_ranges(rows.withColumn(_SLICE, F.lit(0)), keys, order)
+    return _look_around(ranged, _summaries(ranged, keys, order, looks), keys, order, looks)
+
+
+def _in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *count: int) -> DataFrame:
+    """Number the rows by Spark's range partitions, which are even whatever the values and cut through identical rows.
+
+    The checkpoint keeps the sampled ranges the same for all readers.
     """
-    if slices is None:
-        slice_seconds = int(rows.sparkSession.conf.get(SLICE_SECONDS_SETTING, str(HOUR)))
-        if slice_seconds == 0:
-            return scan_by_range(rows.distinct() if distinct else rows, keys, order, looks)
-        slices = quotient(F.col(order[0]), slice_seconds)
-    values = {_SLICE: slices, **{name: look.value for name, look in looks.items()}}
-    inside = (rows.distinct() if distinct else rows).withColumns(values)
-
-    # Copies can only change sums. Other summaries read the rows as stored, where a slice's rows still lie together.
-    summarised = inside if any(look.adds_up for look in looks.values()) else rows.withColumns(values)
-    position = F.struct(*order)
-    summaries = summarised.groupBy(*keys, _SLICE).agg(
-        *(look.summarise(F.col(name), position).alias(name) for name, look in looks.items())
+    ranged = rows.withColumn(_PART, F.spark_partition_id()).repartitionByRange(*count, *keys, *order, _PART)
+    return checkpoint(ranged.withColumn(_PART, F.spark_partition_id()))
+
+
+def _summaries(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], looks: Mapping[str, Look]) -> DataFrame:
+    findings = (look.summarise(F.col(name), F.struct(*order)).alias(name) for name, look in looks.items())
+    return (
+        sliced.withColumns({name: look.value for name, look in looks.items()})
+        .groupBy(*keys, _SLICE, _PART)
+        .agg(F.count("*").alias(_ROWS), *findings)
     )
 
-    across = Window.partitionBy(*keys).orderBy(_SLICE)
+
+def _look_around(
+    sliced: DataFrame,
+    summaries: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    looks: Mapping[str, Look],
+    distinct: bool = False,
+) -> DataFrame:
+    across = Window.partitionBy(*keys).orderBy(_SLICE, _PART)
     padding = (
-        summaries.withColumns({name: look.over(name, across) for name, look in looks.items()})
+        summaries.drop(_ROWS)
+        .withColumns({name: look.over(name, across) for name, look in looks.items()})
         .withColumn(_SIDE, F.explode(F.lit(sorted({look.side for look in looks.values()}))))
         .withColumns({name: F.when(F.col(_SIDE) == look.side, F.col(name)) for name, look in looks.items()})
     )
-
-    within = Window.partitionBy(*keys, _SLICE).orderBy(_SIDE, *order)
+    inside = sliced.withColumns({name: look.value for name, look in looks.items()} | {_SIDE: F.lit(_INSIDE)})
+    padded = inside.unionByName(padding, allowMissingColumns=True)
+
+    within = Window.partitionBy(*keys, _SLICE, _PART).orderBy(_SIDE, *order)
+    if distinct:
+        # Copies lie side by side in the slice's order, so dropping them needs no shuffle or sort of its own.
+        is_copy = reduce(and_, (F.col(name).eqNullSafe(F.lag(name).over(within)) for name in (_SIDE, *order)))
+        padded = padded.withColumn(_COPY, is_copy).where(~F.col(_COPY))
     return (
-        inside.withColumn(_SIDE, F.lit(_INSIDE))
-        .unionByName(padding, allowMissingColumns=True)
-        .withColumns({name: look.over(name, within) for name, look in looks.items()})
+        padded.withColumns({name: look.over(name, within) for name, look in looks.items()})
         .where(F.col(_SIDE) == _INSIDE)
-        .drop(_SLICE, _SIDE)
+        .drop(_SLICE, _PART, _SIDE, _COPY)
     )
-
-
-def scan_by_range(rows: DataFrame, keys: Sequence[str], order: Sequence[str], looks: Mapping[str, Look]) -> DataFrame:
-    """``scan`` for rows that may crowd into one instant, such as records with a repeated or missing start.
-
-    The slices are Spark's range partitions, which are even whatever the values and cut through identical rows too.
-    That costs a shuffle, and a checkpoint to keep the sampled ranges the same for both readers.
-    """
-    ranged = rows.withColumn(_SLICE, F.spark_partition_id()).repartitionByRange(*keys, *order, _SLICE)
-    return scan(checkpoint(ranged.withColumn(_SLICE, F.spark_partition_id())), keys, order, looks, F.col(_SLICE))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from playledger.operators.joins import broadcast_if_small, lookup
 from playledger.operators.ranking import MEDIAN, exact_quantiles, top_per_group
 from playledger.operators.timeline import (
+    SLICE_ROWS_SETTING,
     SLICE_SECONDS_SETTING,
     following,
     min_before,
@@ -50,7 +51,7 @@ def test_scan_equals_a_walk_through_each_key(spark, slice_seconds, with_sums):
     if with_sums:
         looks |= {"before": sum_before(value), "others": sum_of_others(value)}
     table = spark.createDataFrame(rows + rng.choices(rows, k=200), "key string, second long, seq long, value long")
-    with temporary_settings(spark, {SLICE_SECONDS_SETTING: str(slice_seconds)}):
+    with temporary_settings(spark, {SLICE_SECONDS_SETTING: str(slice_seconds), SLICE_ROWS_SETTING: "25"}):
         assert_same_rows(scan(table, ["key"], ["second", "seq"], looks, distinct=True).collect(), expected)
 
 
@@ -64,6 +65,16 @@ def test_scan_spreads_a_single_key_over_all_tasks(spark):
     assert max(sizes) < 200_000 / 5
 
 
+def test_a_crowded_hour_is_spread_without_any_setting(spark):
+    rows = spark.range(300_000).select(F.lit("hot").alias("key"), F.expr("id div 100000").alias("second"), "id")
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        linked = scan(rows.union(rows), ["key"], ["second", "id"], {"before": previous(F.col("id"))}, distinct=True)
+        is_right = F.coalesce("before", F.lit(-1)) == F.col("id") - 1
+        tasks = linked.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if(is_right)).collect()
+    assert sum(size for _, size, _ in tasks) == sum(right for *_, right in tasks) == 300_000
+    assert len(tasks) == 8 and max(size for _, size, _ in tasks) < 300_000 / 4
+
+
 def test_range_slices_spread_rows_that_are_all_the_same(spark):
     rows = spark.range(200_000, numPartitions=64).select(F.lit("hot").alias("key"), F.lit(0).alias("second"))
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "32"}
