@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from playledger.llm.frames import content_key, map_texts
 from playledger.operators.joins import lookup
-from playledger.operators.timeline import magnitude_slices, previous, scan
+from playledger.operators.timeline import magnitude_slices, previous, scan_in_slices
 from playledger.runtime import materialize
 
 _QUOTE_MARKS = re.compile(r"(?:[ \t]*>)*")
@@ -98,7 +98,7 @@ def _parents(parsed: DataFrame) -> DataFrame:
     original = {"parent": previous(F.when(F.col("is_own"), F.col("message")))}
     slices = magnitude_slices(F.col("message.turn"))
     return (
-        scan(passages, ["conv_id", "hash"], ["message", "is_own"], original, slices)
+        scan_in_slices(passages, ["conv_id", "hash"], ["message", "is_own"], original, slices)
         .where((level > 0) & F.col("parent").isNotNull())
         .groupBy(*_MESSAGE, "level", "parent")
         .agg(F.sum("size").alias("size"))
