@@ -4,12 +4,19 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+_OWN_PATHS: dict[str, str] = {}
+
 
 def _locate(spark: SparkSession, path: str):
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def _qualified(spark: SparkSession, path: str) -> str:
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, located = _locate(spark, path)
@@ -22,11 +29,26 @@ def matches(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(located) or []]
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The last path, in name order, that matches a glob pattern."""
-    file_system, located = _locate(spark, pattern)
-    found = file_system.globStatus(located)
-    return found[len(found) - 1].getPath().toString() if found else None
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or below ``path``."""
+    file_system, located = _locate(spark, path)
+    return file_system.getContentSummary(located).getLength()
+
+
+def unique_path(parent: str) -> str:
+    """A path below ``parent`` that nothing has used, which this run may later remove again."""
+    name = uuid.uuid4().hex
+    _OWN_PATHS[name] = f"{parent}/{name}"
+    return _OWN_PATHS[name]
+
+
+def remove_if_own(spark: SparkSession, path: str) -> bool:
+    """Remove a folder if this run got its path from ``unique_path``; leave any other. Tells whether it is gone."""
+    name = path.rpartition("/")[2]
+    if name not in _OWN_PATHS or _qualified(spark, _OWN_PATHS[name]) != _qualified(spark, path):
+        return False
+    file_system, located = _locate(spark, _OWN_PATHS.pop(name))
+    return file_system.delete(located, True)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -65,7 +87,7 @@ def make_folder(spark: SparkSession, path: str) -> str:
     file_system, located = _locate(spark, path)
     if file_system.exists(located) or not file_system.mkdirs(located):
         raise FileExistsError(f"Could not create {path} as a new folder")
-    return file_system.makeQualified(located).toString()
+    return _qualified(spark, path)
 
 
 def make_transient_folder(spark: SparkSession, path: str) -> None:

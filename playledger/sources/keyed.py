@@ -7,65 +7,84 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playledger.sources.tables import Tables, literal_table, stack
-from playledger.sources.versioned import SUCCESS, VersionedTables
+from playledger.sources.versioned import SUCCESS, Transaction, VersionedTables
 
 _LAYER, _DELETED = "_layer", "_deleted"
 
+# Up to so many values of the first key are handed to the Parquet reader, which then skips the pages without them.
+_MAX_PUSHED_KEYS = 1000
+
 
 class KeyedTable:
     """Each batch is stored as a layer of changed rows, so writing it costs what the batch holds, not the table.
 
-    A key's newest layer wins. The layers are compacted into one when there are ``max_layers`` of them.
-    Keys are never null.
+    A key's newest layer wins. At ``max_layers`` the newest layers of similar size are compacted, so the bulk of a large
+    table is rewritten only once the changes have grown to match it. Keys are never null.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, schema: StructType, keys: Sequence[str], max_layers: int = 8
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: StructType,
+        keys: Sequence[str],
+        max_layers: int = 8,
+        rolling: bool = False,
     ):
-        self._store = VersionedTables(spark, location)
+        self._store = VersionedTables(spark, location, rolling)
         self._schema = schema
         self._keys = list(keys)
-        self._max_layers = max_layers
+        self._max_layers = max(max_layers, 2)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key occurs in ``matching``."""
-        return self._current(self._store.read(), matching)
+        """The current rows, or only those that agree with a row of ``matching`` in the key columns that it has."""
+        layers = self._store.read()
+        if not layers:
+            return literal_table(self._store.spark, [], self._schema)
+        return self._newest(layers, matching).where(~F.col(_DELETED)).select(*self._schema.names)
 
     def applied_batches(self) -> list[str]:
         """The names of the merged batches, in the order of merging."""
         named = self._store.log().where((F.col("status") == SUCCESS) & F.isnotnull("label"))
         return [label for _, label in sorted(named.select("version", "label").collect())]
 
-    def merge(self, batch: str | None, upserts: DataFrame, deletes: DataFrame | None = None) -> DataFrame:
+    def merge(self, batch: str | None, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
         """Store ``upserts`` whole and remove the keys in ``deletes``, unless a batch of this name is already merged.
 
-        A batch holds each key at most once. Returns the rows that this call inserted or updated, as read back.
+        A batch holds each key at most once.
         """
         if self._store.has_applied(batch):
-            return self._current({})
+            return
         changes = upserts.to(self._schema).withColumn(_DELETED, F.lit(False))
         if deletes is not None:
             tombstones = deletes.select(*self._keys, F.lit(True).alias(_DELETED))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
         with self._store.transaction("merge", batch) as transaction:
             if len(transaction.tables) >= self._max_layers:
-                compacted = self.read().withColumn(_DELETED, F.lit(False))
-                transaction.retire_all()
-                transaction.replace(_layer_name(0), compacted)
-            stored = transaction.replace(_layer_name(len(transaction.tables)), changes)
-        return stored.where(~F.col(_DELETED)).drop(_DELETED)
+                self._compact(transaction)
+            self._add_layer(transaction, changes)
 
-    def _current(self, layers: Tables, matching: DataFrame | None = None) -> DataFrame:
-        if not layers:
-            return literal_table(self._store.spark, [], self._schema)
-        rows = stack(layers, _LAYER)
-        if matching is not None:
-            rows = rows.join(matching.select(*self._keys).distinct(), self._keys, "left_semi")
-        if len(layers) > 1:
-            values = F.struct(_DELETED, *(name for name in self._schema.names if name not in self._keys))
-            rows = rows.groupBy(*self._keys).agg(F.max_by(values, _LAYER).alias("row")).select(*self._keys, "row.*")
-        return rows.where(~F.col(_DELETED)).select(*self._schema.names)
+    def _add_layer(self, transaction: Transaction, rows: DataFrame) -> None:
+        transaction.replace(f"layer_{len(transaction.tables):04d}", rows.sortWithinPartitions(*self._keys))
 
+    def _compact(self, transaction: Transaction) -> None:
+        layers, older = self._store.read(), sorted(transaction.tables)
+        chosen = [older.pop(), older.pop()]
+        while older and transaction.stored_bytes(older[-1]) <= 2 * sum(map(transaction.stored_bytes, chosen)):
+            chosen.append(older.pop())
+        compacted = self._newest({name: layers[name] for name in chosen})
+        transaction.retire(chosen)
+        self._add_layer(transaction, compacted if older else compacted.where(~F.col(_DELETED)))
 
-def _layer_name(number: int) -> str:
-    return f"layer_{number:04d}"
+    def _newest(self, layers: Tables, matching: DataFrame | None = None) -> DataFrame:
+        rows = stack(layers, _LAYER)
+        if matching is not None:
+            keys = [key for key in self._keys if key in matching.columns]
+            leading = [value for (value,) in matching.select(keys[0]).take(_MAX_PUSHED_KEYS + 1)]
+            if len(leading) <= _MAX_PUSHED_KEYS:
+                rows = rows.where(F.col(keys[0]).isin(set(leading)))
+            rows = rows.join(matching.select(*keys).distinct(), keys, "left_semi")
+        if len(layers) == 1:
+            return rows.drop(_LAYER)
+        values = F.struct(_DELETED, *(name for name in self._schema.names if name not in self._keys))
+        return rows.groupBy(*self._keys).agg(F.max_by(values, _LAYER).alias("row")).select(*self._keys, "row.*")

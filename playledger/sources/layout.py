@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 
 from playledger.runtime import work_folder
+from playledger.sources import files
 from playledger.sources.versioned import VersionedTables
 
 
@@ -16,6 +17,7 @@ class Layout:
         self.production = VersionedTables(spark, self.path("production"))
         self.quarantine = VersionedTables(spark, self.path("quarantine"))
         self.exports = VersionedTables(spark, self.path("exports"))
+        self.database_exports = VersionedTables(spark, self.path("database_exports"))
         self.analytics = VersionedTables(spark, self.path("analytics"))
         self._spark = spark
 
@@ -26,3 +28,7 @@ class Layout:
     def backup(self, name: str = "latest") -> VersionedTables:
         """The staging backup of this name."""
         return VersionedTables(self._spark, self.path(f"backups/{name}"))
+
+    def backups(self) -> list[VersionedTables]:
+        """All staging backups."""
+        return [VersionedTables(self._spark, folder) for folder in files.matches(self._spark, self.path("backups/*"))]

@@ -1,16 +1,16 @@
 """Parquet tables that are replaced together or not at all.
 
-A transaction writes into folders of its own and then adds one JSON entry to ``_log``, which names the current
+A transaction writes into folders of its own and then adds one numbered JSON entry to ``_log``, which names the current
 folder of every table. Readers follow the newest entry, so a failure at any earlier point changes nothing they see
 and never stands in the next attempt's way. The entries double as the audit log. One writer works at a time.
 """
 
+import hashlib
 import json
-import uuid
-from collections.abc import Iterator, Mapping
+import posixpath
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType, TimestampType
@@ -32,14 +32,6 @@ def _open_table(spark: SparkSession, location: str, table: dict) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{location}/{table['folder']}")
 
 
-def _unique_folder(name: str) -> str:
-    return f"{name}/{uuid.uuid4().hex}"
-
-
-def _entry_suffix(status: str, label: str | None) -> str:
-    return f"{status}-{quote(label or '', safe='').replace('%', '+')}.json"
-
-
 class Transaction:
     """Changes to the tables that stay invisible until the transaction ends well."""
 
@@ -52,44 +44,72 @@ class Transaction:
         """Declare an empty table unless there is one of that name."""
         self.tables.setdefault(name, {"folder": None, "schema": schema.jsonValue()})
 
+    def replace_folder(self, name: str) -> str:
+        """A new folder for files of any kind, which takes the place of the one with this name."""
+        path = files.unique_path(f"{self._location}/{name}")
+        self.tables[name] = {"folder": path.removeprefix(f"{self._location}/"), "schema": None}
+        return path
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content and return them as read back."""
-        table = {"folder": _unique_folder(name), "schema": rows.schema.jsonValue()}
-        rows.write.parquet(f"{self._location}/{table['folder']}")
-        self.tables[name] = table
-        return _open_table(self._spark, self._location, table)
+        rows.write.parquet(self.replace_folder(name))
+        self.tables[name]["schema"] = rows.schema.jsonValue()
+        return _open_table(self._spark, self._location, self.tables[name])
 
     def replace_all(self, tables: Tables) -> Tables:
         """``replace`` several tables concurrently."""
         return map_concurrently(self._spark, self.replace, tables)
 
-    def retire_all(self) -> None:
-        """Leave the tables so far out of the new version. Their files stay for readers that still use them."""
-        self.tables.clear()
+    def retire(self, names: Iterable[str]) -> None:
+        """Leave these tables out of the new version. Their files stay for readers that still use them."""
+        for name in list(names):
+            del self.tables[name]
+
+    def stored_bytes(self, name: str) -> int:
+        """The size of a written table's files."""
+        return files.size(self._spark, f"{self._location}/{self.tables[name]['folder']}")
 
 
 class VersionedTables:
-    """The tables stored at one location."""
+    """The tables stored at one location.
 
-    def __init__(self, spark: SparkSession, location: str):
+    A ``rolling`` store suits state that changes with every micro-batch: of the folders that this run has written, it
+    keeps only those of the last two versions.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, rolling: bool = False):
         self.spark = spark
         self.location = location
-        self._log = f"{location}/_log"
+        self._rolling = rolling
+        self._known_version = 0
 
     def read(self) -> Tables:
         """All tables as one version left them. Later transactions don't affect the returned frames."""
-        return {name: _open_table(self.spark, self.location, table) for name, table in self._newest()["tables"].items()}
+        tables = self._entry(self.version())["tables"]
+        return {name: _open_table(self.spark, self.location, each) for name, each in tables.items() if each["schema"]}
+
+    def version(self) -> int:
+        """The number of transactions so far. Entries have no gaps, so it is found without listing them."""
+        step = 1
+        while step:
+            if files.exists(self.spark, self._entry_path(self._known_version + step)):
+                self._known_version += step
+                step *= 2
+            else:
+                step //= 2
+        return self._known_version
 
     def log(self) -> DataFrame:
         """One row per transaction, successful or not."""
-        if self._newest()["version"] == 0:
+        if self.version() == 0:
             return literal_table(self.spark, [], _LOG_SCHEMA)
-        return self.spark.read.schema(_LOG_SCHEMA).json(f"{self._log}/*.json")
+        return self.spark.read.schema(_LOG_SCHEMA).json(f"{self.location}/_log/*.json")
 
     def has_applied(self, label: str | None) -> bool:
         """Whether a transaction with this label has succeeded, which makes replayed work easy to skip."""
-        pattern = f"{self._log}/{'?' * 12}-{_entry_suffix(SUCCESS, label)}"
-        return bool(label) and files.last_match(self.spark, pattern) is not None
+        claims = files.matches(self.spark, f"{self._claims(label)}/[0-9]*") if label else []
+        entries = (self._entry(int(posixpath.basename(claim))) for claim in claims)
+        return any((entry.get("label"), entry.get("status")) == (label, SUCCESS) for entry in entries)
 
     def publish(self, job_name: str, tables: Tables, label: str | None = None) -> Tables:
         """Replace these tables in one transaction and return them as read back."""
@@ -99,35 +119,47 @@ class VersionedTables:
     @contextmanager
     def transaction(self, job_name: str, label: str | None = None) -> Iterator[Transaction]:
         """Publish the block's changes and log a success, or keep the old tables, log the error and raise it."""
-        base = self._newest()
-        transaction = Transaction(self.spark, self.location, base["tables"])
-        entry = {"version": base["version"] + 1, "job_name": job_name, "label": label}
+        version = self.version() + 1
+        before = self._entry(version - 1)["tables"]
+        transaction = Transaction(self.spark, self.location, before)
+        entry = {"version": version, "job_name": job_name, "label": label}
         try:
             yield transaction
         except Exception as error:
-            self._append({**entry, "status": ERROR, "message": str(error), "tables": base["tables"]})
+            self._append({**entry, "status": ERROR, "message": str(error), "tables": before})
             raise
-        changed = sorted(name for name, table in transaction.tables.items() if table != base["tables"].get(name))
+        changed = sorted(name for name, table in transaction.tables.items() if table != before.get(name))
         message = f"Published {', '.join(changed) or 'no changes'}"
         self._append({**entry, "status": SUCCESS, "message": message, "tables": transaction.tables})
 
-    def new_folder(self, name: str) -> str:
-        """An unused path that no version refers to."""
-        return f"{self.location}/{_unique_folder(name)}"
-
     def superseded_folders(self) -> list[str]:
-        """What earlier versions and failed attempts left. Nothing is deleted here: that is for a retention policy."""
-        current = tuple(table["folder"] for table in self._newest()["tables"].values() if table["folder"])
+        """What earlier versions and failed attempts left, for a retention policy."""
+        current = tuple(self._folders(self.version()))
         folders = files.matches(self.spark, f"{self.location}/*/{'[0-9a-f]' * 32}")
         return [folder for folder in folders if not folder.endswith(current)]
 
-    def _newest(self) -> dict:
-        path = files.last_match(self.spark, f"{self._log}/*.json")
-        return json.loads(files.read_text(self.spark, path)) if path else {"version": 0, "tables": {}}
+    def _entry_path(self, version: int) -> str:
+        return f"{self.location}/_log/{version:012d}.json"
+
+    def _entry(self, version: int) -> dict:
+        path = self._entry_path(version)
+        return json.loads(files.read_text(self.spark, path)) if files.exists(self.spark, path) else {"tables": {}}
+
+    def _folders(self, version: int) -> set[str]:
+        return {table["folder"] for table in self._entry(version)["tables"].values() if table["folder"]}
+
+    def _claims(self, label: str) -> str:
+        """A folder with an empty file for each version that was about to be written under this label."""
+        return f"{self.location}/_labels/{hashlib.sha256(label.encode()).hexdigest()}"
 
     def _append(self, entry: dict) -> None:
-        if self._newest()["version"] >= entry["version"]:
+        version, label = entry["version"], entry["label"]
+        if self.version() >= version:
             raise RuntimeError(f"Another writer changed {self.location} during this transaction.")
-        name = f"{entry['version']:012d}-{_entry_suffix(entry['status'], entry['label'])}"
+        if label and not files.exists(self.spark, f"{self._claims(label)}/{version}"):
+            files.create_text(self.spark, self._claims(label), str(version), "")
         text = json.dumps({**entry, "logged_at": datetime.now(UTC).isoformat()})
-        files.create_text(self.spark, self._log, name, text)
+        files.create_text(self.spark, *posixpath.split(self._entry_path(version)), text)
+        if self._rolling:
+            for folder in self._folders(version - 2) - self._folders(version - 1):
+                files.remove_if_own(self.spark, f"{self.location}/{folder}")
