@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.clock import HOUR, parse_start, week_start
-from playledger.functions.numbers import finite, floor_quotient, level_band
+from playledger.functions.numbers import finite, level_band, narrow, wide
 from playledger.operators.joins import lookup
 from playledger.operators.ranking import MEDIAN, exact_quantiles
 from playledger.runtime import materialize
@@ -43,10 +43,12 @@ def session_outliers(sessions: DataFrame, deviations: int = 6) -> DataFrame:
         medians = exact_quantiles(rows.withColumn("value", value), ["level_band"], "value", {name: MEDIAN})
         return lookup(rows, materialize(medians.select("level_band", name)), ["level_band"])
 
-    rate = floor_quotient(F.col("kills").cast("decimal(19,0)") * HOUR, F.col("session_duration"))
-    rated = sessions.dropna(subset=["kills", "start_level"]).select(
+    hourly, duration = wide("kills") * HOUR, F.col("session_duration")
+    rate = narrow(F.when(duration > 0, (hourly - F.pmod(hourly, duration)) / duration))
+    rated = sessions.select(
         "character_name", "started_at", level_band(F.col("start_level")).alias("level_band"), rate.alias("kill_rate")
-    )
-    excess = F.col("kill_rate") - F.col("band_median")
+    ).dropna()
+    excess = F.try_subtract("kill_rate", "band_median")
     centred = with_median(rated, F.col("kill_rate"), "band_median")
-    return with_median(centred, F.abs(excess), "band_deviation").where(excess > deviations * F.col("band_deviation"))
+    spread = with_median(centred, narrow(F.abs(wide(excess))), "band_deviation")
+    return spread.where(excess > deviations * wide("band_deviation"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.clock import epoch_seconds, per_hour
 from playledger.functions.events import is_event
-from playledger.functions.numbers import floor_quotient, one_if, total
+from playledger.functions.numbers import floor_quotient, narrow, one_if, total, wide
 from playledger.operators.timeline import previous
 from playledger.rules import BASE_LEVEL, DEFAULT_RULES, FALL_SAMPLE, SUMMON, Rules
 from playledger.sessions.fold import Measure, session_readings
@@ -23,9 +23,9 @@ DEMON_SPELLS = {
 def adventure_journey(sessions: DataFrame, recent_days: int = 7) -> DataFrame:
     """Per character and play date: that day's play, the running totals and the pace over the last play days."""
     days = sessions.groupBy("character_name", F.col("started_at").cast("date").alias("play_date")).agg(
-        F.sum("session_duration").alias("day_seconds"),
-        total("kills").alias("day_kills"),
-        total("levels_gained").alias("day_levels"),
+        total(wide("session_duration")).alias("seconds"),
+        total(wide("kills")).alias("kills"),
+        total(wide("levels_gained")).alias("levels"),
     )
     by_date = Window.partitionBy("character_name").orderBy("play_date")
     recent = by_date.rowsBetween(1 - recent_days, Window.currentRow)
@@ -34,12 +34,12 @@ def adventure_journey(sessions: DataFrame, recent_days: int = 7) -> DataFrame:
         "play_date",
         F.count("*").over(by_date).alias("play_day"),
         F.datediff("play_date", F.lag("play_date").over(by_date)).alias("days_since_previous"),
-        "day_seconds",
-        "day_kills",
-        F.sum("day_seconds").over(by_date).alias("running_seconds"),
-        F.sum("day_kills").over(by_date).alias("running_kills"),
-        (F.sum("day_levels").over(by_date) + BASE_LEVEL).alias("character_level"),
-        per_hour(F.sum("day_kills").over(recent), F.sum("day_seconds").over(recent)).alias("recent_kills_per_hour"),
+        narrow(F.col("seconds")).alias("day_seconds"),
+        narrow(F.col("kills")).alias("day_kills"),
+        narrow(F.sum("seconds").over(by_date)).alias("running_seconds"),
+        narrow(F.sum("kills").over(by_date)).alias("running_kills"),
+        narrow(F.sum("levels").over(by_date) + BASE_LEVEL).alias("character_level"),
+        per_hour(F.sum("kills").over(recent), F.sum("seconds").over(recent)).alias("recent_kills_per_hour"),
     )
 
 
@@ -70,7 +70,7 @@ def merged_playtime(sessions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     Played sessions outlast ``min_session_seconds``, so those starting in one cell of that length all overlap and merge
     in a plain aggregation. The window then sees at most one row per cell, however many records share the name.
     """
-    start, duration = epoch_seconds(F.col("started_at")), F.col("session_duration")
+    start, duration = epoch_seconds(F.col("started_at")), wide("session_duration")
     cells = sessions.groupBy("character_name", floor_quotient(start, max(rules.min_session_seconds, 1))).agg(
         F.min(start).alias("start"),
         F.max(start + duration).alias("end"),
@@ -92,9 +92,9 @@ def merged_playtime(sessions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
         .agg(
             F.sum("sessions").alias("session_count"),
             F.count("*").alias("block_count"),
-            F.sum("recorded").alias("recorded_seconds"),
-            F.sum("length").alias("merged_seconds"),
-            F.max("length").alias("longest_block_seconds"),
+            narrow(F.sum("recorded")).alias("recorded_seconds"),
+            narrow(F.sum("length")).alias("merged_seconds"),
+            narrow(F.max("length")).alias("longest_block_seconds"),
         )
     )
 
@@ -134,10 +134,10 @@ def character_overview(staging: Tables, rules: Rules = DEFAULT_RULES) -> DataFra
         stack({kind: rows.toDF("character_name", "name", "amount") for kind, rows in entries.items()}, "kind")
         .where(F.col("character_name").isNotNull())
         .groupBy("character_name", "kind", "name")
-        .agg(F.sum("amount").alias("amount"))
+        .agg(F.sum(wide("amount")).alias("amount"))
         .groupBy("character_name")
         .agg(
-            total(F.when(is_a["dungeon"], F.col("amount"))).alias("dungeon_visits"),
+            total(F.when(is_a["dungeon"], narrow(F.col("amount")))).alias("dungeon_visits"),
             F.count_if(is_a["dungeon"]).alias("distinct_dungeons"),
             F.count_if(is_a["zone"]).alias("zones_explored"),
             F.min(F.when(is_a["zone"], preference))["name"].alias("favourite_zone"),
@@ -153,7 +153,7 @@ def demon_summon_split(staged_combat_spells: DataFrame) -> DataFrame:
         staged_combat_spells.where(F.col("character_name").isNotNull() & spell.contains(SUMMON))
         .groupBy("character_name")
         .agg(
-            F.sum(casts).alias("total_summons"),
+            total(casts).alias("total_summons"),
             *(total(F.when(spell == name, casts)).alias(demon) for demon, name in DEMON_SPELLS.items()),
             total(F.when(~spell.isin(*DEMON_SPELLS.values()), casts)).alias("other_summons"),
         )

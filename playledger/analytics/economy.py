@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.clock import moment, month_label, per_hour
 from playledger.functions.events import is_combat, is_event
-from playledger.functions.numbers import finite, level_band, total
+from playledger.functions.numbers import finite, level_band, narrow, total, wide
 from playledger.operators.timeline import previous, scan
 from playledger.rules import DEFAULT_RULES, PARTY_KILL, QUEST, Rules
 from playledger.runtime import checkpoint
@@ -28,7 +28,7 @@ def gold_sources(events: DataFrame, max_lag_seconds: int = 15) -> DataFrame:
         session_readings(events, combine(money, causes))
         .where(rise > 0)
         .groupBy("character_name", F.coalesce(recent_cause, F.lit("other")).alias("income_source"))
-        .agg(F.count("*").alias("rise_count"), F.sum(rise).alias("copper_earned"))
+        .agg(F.count("*").alias("rise_count"), narrow(F.sum(rise)).alias("copper_earned"))
     )
 
 
@@ -40,8 +40,8 @@ def gold_reconciliation(events: DataFrame) -> DataFrame:
         scan(sessions, CHARACTER, ["login_second", "login_seq"], {"before": previous(F.struct(tracked))})
         .select(
             *key,
-            (F.col("logout_copper") - tracked).alias("logout_gap_copper"),
-            (F.col("login_copper") - F.col("before.tracked_copper")).alias("offline_gap_copper"),
+            F.try_subtract("logout_copper", tracked).alias("logout_gap_copper"),
+            F.try_subtract("login_copper", "before.tracked_copper").alias("offline_gap_copper"),
         )
         .where((F.col("logout_gap_copper") != 0) | (F.col("offline_gap_copper") != 0))
     )
@@ -63,7 +63,7 @@ def economy_rollup(sessions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
             F.count_distinct("character_name").alias("character_count"),
             earned.alias("gold_earned"),
             total(finite(F.col("gold_spent"))).alias("gold_spent"),
-            per_hour(earned, F.sum("session_duration")).alias("earned_per_hour"),
+            per_hour(earned, F.sum(wide("session_duration"))).alias("earned_per_hour"),
         )
         .fillna("all", subset=list(labels))
     )

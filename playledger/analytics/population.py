@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playledger.functions.clock import DAY, HOUR, epoch_seconds, from_epoch, week_start
-from playledger.functions.numbers import floor_quotient, one_if, quotient, total
+from playledger.functions.clock import DAY, HOUR, end_second, epoch_seconds, from_epoch, week_start
+from playledger.functions.numbers import floor_quotient, narrow, one_if, quotient, total, wide
 from playledger.operators.joins import lookup
 from playledger.operators.timeline import scan, scan_by_range, sum_before
 from playledger.runtime import checkpoint
@@ -26,7 +26,7 @@ def daily_activity(sessions: DataFrame) -> DataFrame:
     by_day = Window.partitionBy("character_name").orderBy("day")
     histogram = (
         sessions.groupBy("character_name", F.unix_date(F.col("started_at").cast("date")).alias("day"))
-        .agg(F.count("*").alias("sessions"), F.sum("session_duration").alias("seconds"))
+        .agg(F.count("*").alias("sessions"), F.sum(wide("session_duration")).alias("seconds"))
         .withColumns(
             {
                 "newcomers": one_if(F.lag("day").over(by_day).isNull()),
@@ -41,7 +41,7 @@ def daily_activity(sessions: DataFrame) -> DataFrame:
         .groupBy(F.date_from_unix_date(F.col("day") + age).alias("play_date"))
         .agg(
             total(F.when(age == 0, F.col("sessions"))).alias("session_count"),
-            total(F.when(age == 0, F.col("seconds"))).alias("total_seconds"),
+            narrow(total(F.when(age == 0, F.col("seconds")))).alias("total_seconds"),
             total(F.when(age == 0, F.col("newcomers"))).alias("new_characters"),
             *(total(F.when(age < span, F.col("characters"))).alias(f"active_{span}d") for span in ACTIVE_SPANS),
         )
@@ -66,11 +66,11 @@ def retention_cohorts(sessions: DataFrame) -> DataFrame:
 
 def peak_concurrency(sessions: DataFrame) -> DataFrame:
     """Per date on which a session starts, the most sessions open at once and the first instant with that many."""
-    start = F.col("start")
+    start, end = F.col("start"), end_second(F.col("start"), F.col("session_duration"))
     instants = F.array(
         *(
             F.struct(second.alias("second"), F.lit(change).alias("change"))
-            for second, change in ((start - F.pmod(start, DAY), 0), (start, 1), (start + F.col("session_duration"), -1))
+            for second, change in ((start - F.pmod(start, DAY), 0), (start, 1), (end, -1))
         )
     )
     changes = checkpoint(
@@ -96,7 +96,7 @@ def peak_concurrency(sessions: DataFrame) -> DataFrame:
 
 def playtime_by_hour(sessions: DataFrame) -> DataFrame:
     """Seconds played and distinct characters per weekday and hour. No session makes more than 168 rows."""
-    start, end, hour = F.col("start"), F.col("start") + F.col("session_duration"), F.col("hour_of_week")
+    start, end, hour = F.col("start"), end_second(F.col("start"), F.col("session_duration")), F.col("hour_of_week")
     week = _HOURS_PER_WEEK * HOUR
     first_hour = quotient(start, HOUR)
     hours = F.sequence(first_hour, F.least(quotient(end - 1, HOUR), first_hour + _HOURS_PER_WEEK - 1))
@@ -127,12 +127,12 @@ def dungeon_companions(sessions: DataFrame, staged_dungeons: DataFrame) -> DataF
     key = ["character_name", "start_text"]
     spans = sessions.groupBy(*key, "started_at").agg(F.max("session_duration").alias("length"))
     visited = staged_dungeons.select(*key, F.col("zone_name").alias("dungeon_name")).distinct()
-    is_start = F.col("is_start")
+    is_start, start = F.col("is_start"), epoch_seconds(F.col("started_at"))
     edges = (
         lookup(visited, spans, key, "inner")
         .withColumn("among", F.explode(F.array(F.lit(None), "character_name")))
         .withColumn("is_start", F.explode(F.lit([True, False])))
-        .withColumn("second", epoch_seconds(F.col("started_at")) + F.when(is_start, 0).otherwise(F.col("length")))
+        .withColumn("second", F.when(is_start, start).otherwise(end_second(start, F.col("length"))))
     )
     looks = {"begun": sum_before(one_if(is_start)), "ended": sum_before(one_if(~is_start))}
     overlap = F.when(is_start, -F.col("ended")).otherwise(F.col("begun"))

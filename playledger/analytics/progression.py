@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.clock import from_epoch
 from playledger.functions.events import event_second, is_event
+from playledger.functions.numbers import wide
 from playledger.operators.ranking import MEDIAN, exact_quantiles
 from playledger.operators.timeline import following, previous, scan, sum_before
 from playledger.rules import BASE_LEVEL, LEVEL_UP, LOGIN
@@ -60,7 +61,7 @@ def leveling_pace(events: DataFrame) -> DataFrame:
 def level_milestones(sessions: DataFrame, milestones: Sequence[int] = MILESTONES) -> DataFrame:
     """How many characters that began at level 1 reach each milestone, and after how many days in the median."""
     day = F.col("started_at").cast("date")
-    level_reached = F.col("start_level") + F.coalesce("levels_gained", F.lit(0))
+    level_reached = wide("start_level") + F.coalesce("levels_gained", F.lit(0))
     waits = [
         F.struct(
             F.lit(milestone).alias("milestone"),

@@ -18,7 +18,7 @@ def weekly_leaderboards(sessions: DataFrame, size: int = 10) -> DataFrame:
     """Each week's best characters on each board. Ties share a rank and all stay."""
     scores = (
         sessions.groupBy(week_start(F.col("started_at")).alias("week_start"), "character_name")
-        .agg(*(F.sum(board).alias(board) for board in BOARDS))
+        .agg(*(total(board).alias(board) for board in BOARDS))
         .unpivot(["week_start", "character_name"], BOARDS, "board", "score")
         .where(F.col("score") > 0)
         .select("week_start", "board", "character_name", "score")
@@ -36,6 +36,7 @@ def character_percentiles(sessions: DataFrame) -> DataFrame:
         sessions.groupBy("character_name")
         .agg(*(total(column).alias(metric) for metric, column in _COMPARED.items()))
         .unpivot("character_name", list(_COMPARED), "metric", "value")
+        .dropna()
     )
     at_most, in_all = F.col("at_most"), F.col("in_all")
     return (

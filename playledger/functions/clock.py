@@ -13,6 +13,8 @@ DAY = 86_400
 
 EPOCH = datetime(1970, 1, 1)
 
+_END_OF_CALENDAR = (date.max - EPOCH.date()).days * DAY + DAY
+
 _START_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
@@ -36,6 +38,11 @@ def from_epoch(seconds: Column) -> Column:
     return moment(EPOCH) + seconds * F.expr("INTERVAL 1 SECOND")
 
 
+def end_second(start: Column, duration: Column) -> Column:
+    """When something ends that starts at these epoch seconds: at the latest with the year 9999."""
+    return start + F.least(duration, _END_OF_CALENDAR - start)
+
+
 def parse_start(text: Column) -> Column:
     """The time written exactly as ``yyyy-MM-dd HH:mm:ss``; null for any other form and for impossible times."""
     return F.when(text.rlike(_START_SHAPE), text.try_cast("timestamp_ntz"))
@@ -63,4 +70,4 @@ def duration_text(seconds: Column) -> Column:
 
 def per_hour(amount: Column, seconds: Column) -> Column:
     """An hourly rate, null if no time passed."""
-    return F.try_divide(amount.cast("double") * HOUR, seconds)
+    return F.try_divide(amount.cast("double") * HOUR, seconds.cast("double"))

@@ -12,7 +12,7 @@ _JSON_COUNTER = rf'{_SPACE}"(?:[^"\\]++|\\.)*+"{_SPACE}:{_SPACE}-?\d++{_SPACE}'
 _JSON_COUNTERS = rf"\A{_JSON_COUNTER}(?:,{_JSON_COUNTER})*+\z"
 
 
-def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``use`` refers to it; Spark shares no work inside lambdas."""
     return F.transform(F.array(value), use)[0]
 
@@ -25,10 +25,10 @@ def last_per_key(entries: Column) -> Column:
 
     def without_repeats(items: Column) -> Column:
         places = F.sort_array(F.transform(items, lambda item, i: F.struct(item["key"].alias("key"), i.alias("index"))))
-        kept = F.transform(_with_value(places, last_of_runs), lambda place: F.get(items, place["index"]))
+        kept = F.transform(with_value(places, last_of_runs), lambda place: F.get(items, place["index"]))
         return F.when(F.size(F.array_distinct(items["key"])) < F.size(items), kept).otherwise(items)
 
-    return _with_value(entries, without_repeats)
+    return with_value(entries, without_repeats)
 
 
 def map_to_text(counters: Column) -> Column:

@@ -1,10 +1,15 @@
-"""Exact integer arithmetic and null-proof sums."""
+"""Exact integer arithmetic and null-proof sums.
+
+Clients can send any 64-bit number. A figure that doesn't fit 64 bits becomes null, and the job goes on.
+"""
 
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from playledger.schemas import WIDE
+
 
 def quotient(dividend: Column, divisor: Column | int) -> Column:
     """Integer division, cut toward zero."""
@@ -22,8 +27,18 @@ def one_if(condition: Column) -> Column:
 
 
 def total(value: Column | str) -> Column:
-    """A sum that is 0 without values."""
-    return F.coalesce(F.sum(value), F.lit(0))
+    """A sum that is 0 without values, and null if it overflows."""
+    return F.when(F.count(value) == 0, 0).otherwise(F.try_sum(value))
+
+
+def wide(value: Column | str) -> Column:
+    """An integer with room for any sum, for figures that are added up in several steps."""
+    return (F.col(value) if isinstance(value, str) else value).cast(WIDE)
+
+
+def narrow(value: Column) -> Column:
+    """A ``wide`` integer in 64 bits, null if it doesn't fit."""
+    return value.try_cast("long")
 
 
 def finite(value: Column) -> Column:
@@ -33,7 +48,7 @@ def finite(value: Column) -> Column:
 
 def level_band(level: Column) -> Column:
     """The greatest multiple of ten that doesn't exceed the level."""
-    return floor_quotient(level, 10) * 10
+    return F.try_multiply(floor_quotient(level, 10), F.lit(10))
 
 
 def weighted_sum(values: Iterable[Column], weights: Iterable[float]) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from playledger.functions.clock import per_hour
-from playledger.functions.numbers import weighted_sum
+from playledger.functions.numbers import weighted_sum, wide
 from playledger.runtime import checkpoint
 
 RATES = {
@@ -23,7 +23,7 @@ def play_style_clusters(sessions: DataFrame, styles: int = 6, seed: int = 7) ->
     """Each character's hourly rates and the ``style_id`` of its cluster. Logarithms keep scripted extremes in scale."""
 
     def rate(counter: str) -> Column:
-        return per_hour(F.sum(F.greatest(F.col(counter).cast("double"), F.lit(0))), F.sum("session_duration"))
+        return per_hour(F.sum(F.greatest(F.col(counter).cast("double"), F.lit(0))), F.sum(wide("session_duration")))
 
     def spread(value: Column) -> Column:
         varies = F.min(value) < F.max(value)

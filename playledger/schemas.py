@@ -3,6 +3,7 @@
 from pyspark.sql.types import (
     BooleanType,
     DataType,
+    DecimalType,
     DoubleType,
     IntegerType,
     LongType,
@@ -16,6 +17,7 @@ from pyspark.sql.types import (
 TEXT = StringType()
 INT = IntegerType()
 LONG = LongType()
+WIDE = DecimalType(38, 0)
 DOUBLE = DoubleType()
 FLAG = BooleanType()
 TIME = TimestampNTZType()
@@ -136,6 +138,8 @@ MAX_NAME_LENGTH = 255
 INPUTS = {
     "game_events": GAME_EVENTS,
     "saved_files": SAVED_FILES,
+    "trial_events": columns(seq=LONG, character_name=TEXT, event_time=TIME, event_name=TEXT),
+    "script_reviews": columns(review_id=LONG, character_name=TEXT, reviewed_at=TIME, judged_scripted=FLAG),
     "spell_catalog": columns(spell_id=LONG, spell_name=TEXT),
     "dungeon_list": columns(dungeon_name=TEXT),
     **STAGING,

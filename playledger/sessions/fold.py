@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.events import event_second, is_event
+from playledger.functions.numbers import narrow
 from playledger.operators.timeline import Look, following, previous, scan
 from playledger.rules import LOGIN, LOGOUT
 
@@ -89,8 +90,8 @@ def session_readings(events: DataFrame, measure: Measure) -> DataFrame:
 
 
 def sum_amounts(measure: Measure) -> Sequence[Column]:
-    """The aggregates that add up a measure's amounts."""
-    return [F.sum(value).alias(name) for name, value in measure.amounts.items()]
+    """The aggregates that add up a measure's amounts. A sum beyond 64 bits is null."""
+    return [narrow(F.sum(value)).alias(name) for name, value in measure.amounts.items()]
 
 
 def session_totals(events: DataFrame, measure: Measure) -> DataFrame:

@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playledger.functions.events import is_on_time
-from playledger.rules import DEFAULT_RULES
+from playledger.rules import DEFAULT_RULES, Rules
 from playledger.sessions import backfill, quality, records
 from playledger.sources.layout import Layout
 from playledger.sources.tables import read_events, read_table
 
 
-def capture_session_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def capture_session_records(
+    spark: SparkSession, data_dir: str, output: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Fold all events into session records and publish them as the session log, replacing the one before."""
-    folded = records.session_records(read_events(spark, data_dir), read_table(spark, data_dir, "spell_catalog"))
+    folded = records.session_records(read_events(spark, data_dir), read_table(spark, data_dir, "spell_catalog"), rules)
     log = Layout(spark, output).session_log.publish("capture_session_records", {"sessions": folded})
     return records.with_listed_maps(log["sessions"])
 
@@ -46,24 +48,24 @@ def jump_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.jump_counts(read_events(spark, data_dir))
 
 
-def loot_and_crafting(spark: SparkSession, data_dir: str) -> DataFrame:
+def loot_and_crafting(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Items looted and alchemy items crafted per session, from chat messages."""
-    return records.loot_and_crafting(read_events(spark, data_dir))
+    return records.loot_and_crafting(read_events(spark, data_dir), rules)
 
 
-def kill_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def kill_counts(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Own kills and elite kills per session."""
-    return records.kill_counts(read_events(spark, data_dir))
+    return records.kill_counts(read_events(spark, data_dir), rules)
 
 
-def combat_spell_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def combat_spell_counts(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Own casts per session and tracked combat spell."""
-    return records.combat_spell_counts(read_events(spark, data_dir))
+    return records.combat_spell_counts(read_events(spark, data_dir), rules)
 
 
-def profession_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def profession_counts(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Herbs gathered per session, with spell ids resolved through the catalog."""
-    return records.profession_counts(read_events(spark, data_dir), read_table(spark, data_dir, "spell_catalog"))
+    return records.profession_counts(read_events(spark, data_dir), read_table(spark, data_dir, "spell_catalog"), rules)
 
 
 def validate_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions import chat
 from playledger.functions.events import is_combat, is_event, is_own_kill
-from playledger.functions.numbers import one_if
+from playledger.functions.numbers import one_if, wide
 from playledger.operators.joins import broadcast_if_small
 from playledger.operators.timeline import previous
 from playledger.rules import (
@@ -61,7 +61,7 @@ def money() -> Measure:
     """Rises and falls between known balances, in whole copper. A login starts afresh; a logout's balance is apart."""
     is_login, is_logout, copper = F.col("is_login"), F.col("is_logout"), F.col("copper")
     is_new_balance = ~is_login & ~is_logout & copper.isNotNull()
-    change = F.when(is_new_balance, copper - F.col("last_balance.copper"))
+    change = F.when(is_new_balance, wide(copper) - F.col("last_balance.copper"))
     return Measure(
         is_event(MONEY),
         readings={"copper": F.when(is_event(LOGIN, MONEY, LOGOUT), F.col("money_copper"))},

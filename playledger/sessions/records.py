@@ -6,21 +6,13 @@ from pyspark.sql import functions as F
 from playledger.functions.clock import format_start, from_epoch
 from playledger.functions.events import is_tracked
 from playledger.functions.maps import map_listing
+from playledger.functions.numbers import narrow
 from playledger.operators.timeline import previous, scan, sum_before
 from playledger.rules import COPPER_PER_GOLD, DEFAULT_RULES, Rules
 from playledger.runtime import checkpoint, materialize
 from playledger.schemas import SESSION_RECORD
 from playledger.sessions import measures
-from playledger.sessions.fold import (
-    CHARACTER,
-    EVENT_ORDER,
-    SESSION,
-    Measure,
-    combine,
-    session_readings,
-    session_totals,
-    sum_amounts,
-)
+from playledger.sessions.fold import CHARACTER, EVENT_ORDER, SESSION, Measure, combine, session_readings, session_totals
 
 MAP_FIELDS = ("zone_durations", "zones_visited", "spell_combat_count", "spell_profession_count")
 
@@ -53,7 +45,7 @@ def assemble_records(tallies: DataFrame, rules: Rules) -> DataFrame:
     return (
         tallies.groupBy(*SESSION)
         .agg(
-            *(F.sum(name).alias(name) for name in amounts),
+            *(narrow(F.sum(name)).alias(name) for name in amounts),
             _zone_map(F.col("dwell_seconds")).alias("zone_durations"),
             _zone_map(F.when(F.col("entries") > 0, True)).alias("zones_visited"),
         )
@@ -149,7 +141,8 @@ def zones_entered(events: DataFrame) -> DataFrame:
 
 def _zone_tallies(events: DataFrame, measure: Measure) -> DataFrame:
     zone = measures.current_stay()["zone_name"].alias("zone_name")
-    return session_readings(events, measure).groupBy(*SESSION, zone).agg(*sum_amounts(measure))
+    sums = (F.sum(amount).alias(name) for name, amount in measure.amounts.items())
+    return session_readings(events, measure).groupBy(*SESSION, zone).agg(*sums)
 
 
 def _zone_map(value: Column) -> Column:
@@ -161,5 +154,5 @@ def _gold() -> dict[str, Column]:
     return {
         "gold_earned": F.col("copper_earned") / COPPER_PER_GOLD,
         "gold_spent": F.col("copper_spent") / COPPER_PER_GOLD,
-        "gold_net_change": (F.col("logout_copper") - F.col("login_copper")) / COPPER_PER_GOLD,
+        "gold_net_change": F.try_subtract("logout_copper", "login_copper") / COPPER_PER_GOLD,
     }
