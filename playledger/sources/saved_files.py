@@ -9,6 +9,7 @@ A few quote-aware replacements turn that into JSON for Spark's own reader. Files
 shuffle and no Python, and every pattern takes time linear in the text.
 """
 
+import uuid
 from functools import reduce
 from operator import or_
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructField
 
 from playledger.functions.clock import from_epoch
-from playledger.functions.maps import last_per_key
+from playledger.functions.maps import last_per_key, with_value
 from playledger.runtime import spread
 from playledger.schemas import DOUBLE, FLAG, SESSION_RECORD, TEXT, columns
 from playledger.sources import files
@@ -54,15 +55,20 @@ _SCALAR = rf"(?:{_STRING}|-?\d[\d.eE+-]*+|true|false|nil)"
 _KEY = rf'(?:\[\s*+"({_CHARACTERS})"\s*+\]|([A-Za-z_]\w*+))\s*+'
 _OUTER_TABLE = r"(?s)\A[^{]*+(\{.*\})"
 
-# Only entries, braces and commas may occur. The JSON reader checks their nesting and the numbers and escapes.
-_TOKEN = rf"[\s,}}]++|\{{(?!\s*+,)|{_KEY}=\s*+(?:(?=\{{)|{_SCALAR}(?=\s*+[,}}]))"
-_KNOWN_TOKENS = rf"\A(?=(?s:.*)\}}\s*+\z)(?:{_TOKEN})++\z"
-
 # Values are first read as text. A string keeps the "=" before it as a mark that tells "12" from 12.
 _STRING_MARK = "="
 _ENTRY = rf'{_KEY}(?:(=)\s*+(")({_CHARACTERS}")|=)'
 _JSON_ENTRY = '"$1$2":$4$3$5'
 
+# Comments, and the white space that the JSON reader doesn't know.
+_BLANKED = rf'\G((?:[^"\f\x0B-]++|{_STRING}|-(?!-))*+)(?:--[^\r\n]*+|[\f\x0B])'
+
+# The JSON reader refuses very long keys, so such a key becomes the value of an entry before that of its own value.
+_KEY_ENTRY, _VALUE_ENTRY = (f"{part}_{uuid.uuid4().hex}" for part in ("key", "value"))
+_SHORT_KEY = r'(?:\[\s*+"(?:[^"\\]{1,100}+|\\.){0,100}+"\s*+\]|[A-Za-z_]\w{0,10000}+(?!\w))\s*+'
+_LONG_KEY = rf'\G((?:[^"\[A-Za-z_]++|{_SHORT_KEY}|{_STRING})*+){_KEY}'
+_SPLIT_ENTRY = f'$1{_KEY_ENTRY}="$2$3",{_VALUE_ENTRY}'
+
 _UNTYPED_FILE = columns(records=ArrayType(columns(**dict.fromkeys(SAVED_NAMES.values(), TEXT))), unreadable=TEXT)
 
 
@@ -108,8 +114,8 @@ def decode(uploads: DataFrame) -> DataFrame:
     )
     return (
         spread(uploads)
-        .withColumn("table", _replace_outside_strings(F.regexp_extract(text, _OUTER_TABLE, 1), "-", r"-[^\r\n]*+", " "))
-        .withColumn("json", F.when(table.rlike(_KNOWN_TOKENS), _to_json(table)))
+        .withColumn("table", F.regexp_replace(F.regexp_extract(text, _OUTER_TABLE, 1), _BLANKED, "$1 "))
+        .withColumn("json", _to_json(_with_short_keys(table)))
         .withColumn("parsed", F.from_json("json", _UNTYPED_FILE, {"columnNameOfCorruptRecord": "unreadable"}))
         .withColumn("records", F.transform(parsed["records"], _typed_record))
         .withColumn("reason", reason)
@@ -124,6 +130,31 @@ def _replace_outside_strings(text: Column, first: str, rest: str, replacement: s
     return F.regexp_replace(text, skipped + first + rest, f"$1{replacement}")
 
 
+def _with_short_keys(table: Column) -> Column:
+    """The table if it holds only known tokens, else null. Only one with a long key is read more than once."""
+    split = F.regexp_replace(table, _LONG_KEY, _SPLIT_ENTRY)
+    return F.when(table.rlike(_known_tokens(_SHORT_KEY)), table).when(table.rlike(_known_tokens(_KEY)), split)
+
+
+def _known_tokens(key: str) -> str:
+    """Only entries, braces and commas may occur. The JSON reader checks their nesting and the numbers and escapes."""
+    token = rf"[\s,}}]++|\{{(?!\s*+,)|{key}=\s*+(?:(?=\{{)|{_SCALAR}(?=\s*+[,}}]))"
+    return rf"\A(?=(?s:.*)\}}\s*+\z)(?:{token})++\z"
+
+
+def _map_entries(parsed: Column) -> Column:
+    """The entries of a parsed table, with long keys back in their places."""
+
+    def rejoined(entries: Column) -> Column:
+        def rejoin(entry: Column, index: Column) -> Column:
+            long_key = F.substr(F.get(entries, index - 1)["value"], F.lit(len(_STRING_MARK) + 1))
+            return F.when(entry["key"] == _VALUE_ENTRY, entry.withField("key", long_key)).otherwise(entry)
+
+        return F.filter(F.transform(entries, rejoin), lambda entry: entry["key"] != _KEY_ENTRY)
+
+    return with_value(F.map_entries(parsed), rejoined)
+
+
 def _to_json(table: Column) -> Column:
     text = F.regexp_replace(table, _ENTRY, _JSON_ENTRY)
     text = _replace_outside_strings(text, "n", "il", "null")
@@ -135,7 +166,7 @@ def _typed_value(text: Column, data_type: DataType) -> Column:
     """The value of the wanted type, or null if the text holds another. Entries set to nil leave a map."""
     if isinstance(data_type, MapType):
         parsed = F.from_json(F.coalesce(text, F.lit("{}")), MapType(TEXT, TEXT))
-        present = F.filter(last_per_key(F.map_entries(parsed)), lambda entry: entry["value"].isNotNull())
+        present = F.filter(last_per_key(_map_entries(parsed)), lambda entry: entry["value"].isNotNull())
         return F.transform_values(F.map_from_entries(present), lambda _, v: _typed_value(v, data_type.valueType))
     if data_type == TEXT:
         return F.when(text.startswith(_STRING_MARK), F.substr(text, F.lit(2)))

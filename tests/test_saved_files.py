@@ -53,6 +53,8 @@ REASONS = {
     "{{zonesVisited = {a = 1}}}": "field_type",
     "{}": None,
     "{{}}": None,
+    "{\f{kills\v=\f1,\v}\f}": None,
+    '{{character = "a\fb"}}': "syntax",
     "x = {{kills = 1},} -- done }": None,
     "{{kills = -9223372036854775808, goldEarned = 3, goldSpent = 1e999}}": None,
     '{{kills = "many", kills = 2}}': None,
@@ -114,6 +116,13 @@ def test_megabyte_files_are_read_to_the_end(spark):
     assert found[2].records[0].zone_durations == {f"z{n}": n + 40_000 for n in range(40_000)}
 
 
+def test_keys_of_any_length_are_read(spark):
+    quoted, bare = '["' + 'é\\"' * 30_000 + '"]', "k" * 60_000
+    text = f'{{{{{bare} = {{{quoted} = 1}}, character = "{bare}", zoneDurations = {{{quoted} = 1, a = 2, {bare} = 3, {quoted} = 4}}}}}}'
+    (record,) = records_of(decode(uploads(spark, [text]))).collect()
+    assert (record.character_name, record.zone_durations) == (bare, {'é"' * 30_000: 4, "a": 2, bare: 3})
+
+
 def test_a_folder_of_files_stands_in_for_the_table(spark, tmp_path):
     texts = {"one": '{{character = "Ünï", zoneDurations = {Uldaman = 9, Meadow = 3}}}', "two": "{"}
     for account, text in texts.items():
