@@ -1,12 +1,14 @@
 """What successive uploads say about an account's history."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructField, StructType
 
 from playledger.functions.clock import month_label
 from playledger.functions.maps import last_per_key
-from playledger.operators.batches import unmerged_months
+from playledger.operators.joins import broadcast_if_small
 from playledger.operators.timeline import previous, scan_by_range
 from playledger.runtime import checkpoint, materialize
 from playledger.schemas import DOUBLE, LONG, SESSION_RECORD, TIME, columns
@@ -16,6 +18,8 @@ from playledger.sources.versioned import VersionedTables
 from playledger.uploads.load import records_of, rejected, upload_order, well_formed
 from playledger.warehouse.staging import STAGED_KEY
 
+_MAX_BROADCAST_UPLOADS = 1_000_000
+
 _UPLOAD = columns(uploaded_at=TIME, file_id=LONG)
 MERGED_SESSION = StructType([*SESSION_RECORD, *columns(first_upload=_UPLOAD, last_upload=_UPLOAD, upload_count=LONG)])
 
@@ -48,17 +52,29 @@ def merge_batch(table: KeyedTable, batch: str, uploads: DataFrame) -> None:
     table.merge(batch, merged.select("*", "content.*"))
 
 
-def merge_months(table: KeyedTable, uploads: DataFrame, quarantine: VersionedTables) -> None:
-    """Merge one batch per month of upload, skipping months that an earlier run has merged.
+def merge_months(uploads: DataFrame, location: str, quarantine: VersionedTables) -> KeyedTable:
+    """Merge the uploads that the table at ``location`` hasn't taken yet, in one batch per month, and return the table.
 
-    Malformed files and records without a character or a start go to the quarantine.
+    A batch's list of uploads is stored before its merge and counts from that merge on, so each upload is decoded and
+    merged once. Malformed files and records without a character or a start are added to the quarantine.
     """
-    decoded = materialize(decode(uploads))
+    spark, table = uploads.sparkSession, open_merged_sessions(uploads.sparkSession, location)
+    if lists := [f"{location}/uploads/{batch}" for batch in table.applied_batches()]:
+        taken = spark.read.schema(_UPLOAD).parquet(*lists)
+        uploads = uploads.join(broadcast_if_small(taken, _MAX_BROADCAST_UPLOADS), _UPLOAD.names, "left_anti")
+    decoded = materialize(decode(uploads).withColumn("month", month_label(F.col("uploaded_at"))), "month")
+
     keyless = records_of(decoded).where(F.isnull("character_name") | F.isnull("start_text"))
-    quarantine.publish("merge_uploads", {"quarantined_files": rejected(decoded), "keyless_records": keyless})
-    by_month = well_formed(decoded).withColumn("month", month_label(F.col("uploaded_at")))
-    for batch, files in unmerged_months(by_month, F.count("*"), table):
-        merge_batch(table, batch, files)
+    unusable, earlier = {"malformed_uploads": rejected(decoded), "keyless_records": keyless}, quarantine.read()
+    for name in unusable.keys() & earlier.keys():
+        unusable[name] = earlier[name].join(decoded, "file_id", "left_anti").unionByName(unusable[name])
+    quarantine.publish("merge_uploads", unusable)
+
+    for (month,) in sorted(decoded.select("month").distinct().collect()):
+        batch, files = f"{month}-{uuid.uuid4().hex[:12]}", decoded.where(F.col("month") == month)
+        files.select(*_UPLOAD.names).write.parquet(f"{location}/uploads/{batch}")
+        merge_batch(table, batch, well_formed(files))
+    return table
 
 
 def changes_between_uploads(uploads: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from playledger.sources.saved_files import decode, read_uploads
 from playledger.sources.tables import read_dungeons, stack
 from playledger.uploads import history, load
 from playledger.warehouse import backup
-from playledger.warehouse.staging import STAGED_KEY, child_rows, only_dungeons
+from playledger.warehouse.staging import CHILD_TABLES, STAGED_KEY, child_rows, only_dungeons
 
 
 def decode_saved_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,20 +40,21 @@ def load_staging(spark: SparkSession, data_dir: str, output: str | None = None,
 
 def stage_zone_durations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replace only the zone staging table from the current files and return it."""
-    zones = child_rows(_current_records(spark, data_dir), "stg_zones")
+    zones = child_rows(_current_records(spark, data_dir, "stg_zones"), "stg_zones")
     return Layout(spark, output).staging.publish("stage_zone_durations", {"stg_zones": zones})["stg_zones"]
 
 
 def stage_dungeon_visits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replace only the dungeon staging table from the current files and return it."""
-    visits = only_dungeons(child_rows(_current_records(spark, data_dir), "stg_zones"), read_dungeons(spark, data_dir))
+    zones = child_rows(_current_records(spark, data_dir, "stg_zones"), "stg_zones")
+    visits = only_dungeons(zones, read_dungeons(spark, data_dir))
     return Layout(spark, output).staging.publish("stage_dungeon_visits", {"stg_dungeons": visits})["stg_dungeons"]
 
 
 def stage_spell_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replace only the two spell staging tables from the current files and return their rows."""
     kinds = {"combat": "stg_combat_spells", "profession": "stg_profession_spells"}
-    records = checkpoint(_current_records(spark, data_dir))
+    records = checkpoint(_current_records(spark, data_dir, *kinds.values()))
     tables = {table: child_rows(records, table) for table in kinds.values()}
     stored = Layout(spark, output).staging.publish("stage_spell_counts", tables)
     return stack({kind: stored[table] for kind, table in kinds.items()}, "spell_kind").select(
@@ -64,8 +65,7 @@ def stage_spell_counts(spark: SparkSession, data_dir: str, output: str | None =
 def upsert_uploaded_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge all uploads into one durable session table, where repeats count once and wiped history survives."""
     layout = Layout(spark, output)
-    table = history.open_merged_sessions(spark, layout.path("merged_sessions"))
-    history.merge_months(table, read_uploads(spark, data_dir), layout.quarantine)
+    table = history.merge_months(read_uploads(spark, data_dir), layout.path("merged_sessions"), layout.quarantine)
     return table.read().select(
         *STAGED_KEY,
         F.col("first_upload.file_id").alias("first_file_id"),
@@ -82,5 +82,6 @@ def upload_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.changes_between_uploads(read_uploads(spark, data_dir))
 
 
-def _current_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load.current_records(decode(read_uploads(spark, data_dir)))
+def _current_records(spark: SparkSession, data_dir: str, *tables: str) -> DataFrame:
+    fields = [*STAGED_KEY, *(CHILD_TABLES[table][0] for table in tables)]
+    return load.current_records(decode(read_uploads(spark, data_dir)), fields)

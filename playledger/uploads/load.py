@@ -1,5 +1,7 @@
 """Loading each account's current saved file into staging."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,9 +46,10 @@ def records_of(uploads: DataFrame, *kept: str) -> DataFrame:
     return exploded.select("file_id", (F.col("position") + 1).alias("record_no"), *kept, "record.*")
 
 
-def current_records(decoded: DataFrame) -> DataFrame:
-    """The records of each path's newest well-formed upload, which holds the account's whole history."""
-    return records_of(newest_per_path(well_formed(decoded)))
+def current_records(decoded: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """These fields of the records in each path's newest well-formed upload; the others never reach the shuffle."""
+    trimmed = F.transform("records", lambda record: F.struct(*(record[name].alias(name) for name in fields)))
+    return records_of(newest_per_path(well_formed(decoded).withColumn("records", trimmed)))
 
 
 def load(

@@ -1,75 +1,88 @@
-"""Lifetime totals that are kept current by merging new sessions instead of reloading the history."""
+"""Lifetime totals that are kept current by merging each month's sessions instead of reloading the history."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.clock import month_label
-from playledger.functions.numbers import quotient, total
-from playledger.operators.batches import unmerged_months
+from playledger.functions.numbers import narrow, quotient, wide
 from playledger.rules import BASE_LEVEL
-from playledger.schemas import LONG, TEXT, columns
+from playledger.runtime import materialize
+from playledger.schemas import LONG, TEXT, WIDE, columns
 from playledger.sources.keyed import KeyedTable
-from playledger.sources.tables import literal_table
-
-LIFETIME_TOTALS = columns(
-    character_name=TEXT,
-    first_month=TEXT,
-    last_month=TEXT,
-    session_count=LONG,
-    total_seconds=LONG,
-    total_kills=LONG,
-    total_levels=LONG,
-    longest_seconds=LONG,
-)
 
 _SUMS = ("session_count", "total_seconds", "total_kills", "total_levels")
+_FIGURES = {**dict.fromkeys(_SUMS, WIDE), "longest_seconds": LONG}
+_MONTH_KEY = ["character_name", "month"]
+
+LIFETIME_TOTALS = columns(character_name=TEXT, first_month=TEXT, last_month=TEXT, **dict.fromkeys(_FIGURES, LONG))
+CONTRIBUTION = columns(character_name=TEXT, month=TEXT, **_FIGURES)
 
 
 def open_totals(spark: SparkSession, location: str) -> KeyedTable:
     """The stored totals, one row per character."""
-    return KeyedTable(spark, location, LIFETIME_TOTALS, ["character_name"])
+    return KeyedTable(spark, f"{location}/totals", LIFETIME_TOTALS, ["character_name"])
+
+
+def open_contributions(spark: SparkSession, location: str) -> KeyedTable:
+    """What each month has added to each character's totals."""
+    return KeyedTable(spark, f"{location}/months", CONTRIBUTION, _MONTH_KEY)
 
 
 def session_sums(sessions: DataFrame) -> DataFrame:
     """What played sessions add to each character's totals in each ``month``."""
+    amounts = (F.lit(1), F.col("session_duration"), F.col("kills"), F.col("levels_gained"))
     return sessions.groupBy("character_name", month_label(F.col("started_at")).alias("month")).agg(
-        F.count("*").alias("session_count"),
-        F.sum("session_duration").alias("total_seconds"),
-        total("kills").alias("total_kills"),
-        total("levels_gained").alias("total_levels"),
+        *(F.sum(wide(F.coalesce(amount, F.lit(0)))).alias(name) for name, amount in zip(_SUMS, amounts, strict=True)),
         F.max("session_duration").alias("longest_seconds"),
     )
 
 
-def merge_batch(totals: KeyedTable, batch: str, sums: DataFrame) -> DataFrame:
-    """Add a batch's ``session_sums`` and return the rows they changed. A batch that comes again changes nothing."""
+def merge_months(sessions: DataFrame, location: str) -> DataFrame:
+    """Merge the months that are new or have changed, oldest first, and list each character's totals after each month.
+
+    A month in the input replaces what it contributed before, so it must be whole so far. Other months stay as merged.
+    """
+    spark = sessions.sparkSession
+    totals, contributions = open_totals(spark, location), open_contributions(spark, location)
+    offered = materialize(session_sums(sessions))
+    stored = contributions.read(matching=offered.select("month").distinct())
+    old, new = (
+        rows.select(*_MONTH_KEY, F.struct(*_FIGURES).alias(side)) for side, rows in (("old", stored), ("new", offered))
+    )
+    changes = materialize(old.join(new, _MONTH_KEY, "full").where(~F.col("old").eqNullSafe(F.col("new"))), "month")
+    months = sorted(month for (month,) in changes.select("month").distinct().collect())
+    for number, month in enumerate(months, len(totals.applied_batches()) + 1):
+        _merge_month(totals, contributions, f"{month} (batch {number})", changes.where(F.col("month") == month))
+    return _after_each_month(contributions.read())
+
+
+def _merge_month(totals: KeyedTable, contributions: KeyedTable, batch: str, changes: DataFrame) -> None:
+    """The totals go first: after a stop between the two merges, the month still differs and is merged again."""
+    added, withdrawn = changes.where(F.isnotnull("new")).select(*_MONTH_KEY, "new.*"), changes.where(F.isnull("new"))
+    other_months = contributions.read(matching=changes.select("character_name")).join(changes, _MONTH_KEY, "anti")
     merged = (
-        totals.read(matching=sums)
-        .unionByName(sums, allowMissingColumns=True)
+        other_months.unionByName(added)
         .groupBy("character_name")
         .agg(
-            F.min(F.coalesce("first_month", "month")).alias("first_month"),
+            F.min("month").alias("first_month"),
             F.max("month").alias("last_month"),
-            *(F.sum(name).alias(name) for name in _SUMS),
+            *(narrow(F.sum(name)).alias(name) for name in _SUMS),
             F.max("longest_seconds").alias("longest_seconds"),
         )
     )
-    return totals.merge(batch, merged)
+    totals.merge(batch, merged, deletes=withdrawn.join(other_months, "character_name", "anti"))
+    contributions.merge(batch, added, deletes=withdrawn)
 
 
-def merge_months(totals: KeyedTable, sessions: DataFrame) -> DataFrame:
-    """Merge the months that aren't in the totals yet and list each changed row as its month left it."""
-    changes = literal_table(sessions.sparkSession, [], LIFETIME_TOTALS)
-    for batch, sums in unmerged_months(session_sums(sessions), F.sum("session_count"), totals):
-        changes = changes.unionByName(merge_batch(totals, batch, sums))
-    return changes.select(
+def _after_each_month(contributions: DataFrame) -> DataFrame:
+    by_month = Window.partitionBy("character_name").orderBy("month")
+    so_far = {name: F.sum(name).over(by_month) for name in _SUMS}
+    return contributions.select(
         "character_name",
-        F.col("last_month").cast("date").alias("batch_month"),
-        F.when(F.col("first_month") == F.col("last_month"), "insert").otherwise("update").alias("change_kind"),
-        "session_count",
-        "total_seconds",
-        "total_kills",
-        "longest_seconds",
-        quotient(F.col("total_seconds"), F.col("session_count")).alias("avg_seconds"),
-        (F.col("total_levels") + BASE_LEVEL).alias("character_level"),
+        F.col("month").cast("date").alias("batch_month"),
+        F.when(F.row_number().over(by_month) == 1, "insert").otherwise("update").alias("change_kind"),
+        *(narrow(so_far[name]).alias(name) for name in ("session_count", "total_seconds", "total_kills")),
+        F.max("longest_seconds").over(by_month).alias("longest_seconds"),
+        quotient(so_far["total_seconds"], so_far["session_count"]).alias("avg_seconds"),
+        narrow(so_far["total_levels"] + BASE_LEVEL).alias("character_level"),
     )

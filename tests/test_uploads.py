@@ -6,8 +6,7 @@ import pytest
 
 from playledger.schemas import STAGING
 from playledger.sources.layout import Layout
-from playledger.sources.saved_files import decode, read_uploads
-from playledger.uploads import history, jobs, load
+from playledger.uploads import history, jobs
 from playledger.warehouse import backup
 from tests.support import saved_text
 from tests.support.tables import assert_same_rows, read_rows
@@ -123,13 +122,21 @@ def test_merging_uploads(spark, data_dir, uploads):
     assert_same_rows(jobs.upsert_uploaded_sessions(spark, data_dir).collect(), merged_sessions(uploads))
 
 
-def test_merging_resumes_after_a_stop_and_applies_no_batch_twice(spark, messy_dir, tmp_path):
+def test_merging_resumes_after_a_stop_and_applies_no_batch_twice(spark, messy_dir, tmp_path, monkeypatch):
     table = history.open_merged_sessions(spark, Layout(spark, str(tmp_path)).path("merged_sessions"))
-    december = load.well_formed(decode(read_uploads(spark, messy_dir).where("month(uploaded_at) = 12")))
-    for _ in range(2):
-        history.merge_batch(table, f"2025-12 ({december.count()} rows)", december)
+    merge_batch = history.merge_batch
+
+    def stop_in_december(table, batch, uploads):
+        if batch.startswith("2025-12"):
+            raise OSError("power cut")
+        for _ in range(2):
+            merge_batch(table, batch, uploads)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(history, "merge_batch", stop_in_december)
+        jobs.upsert_uploaded_sessions(spark, messy_dir, str(tmp_path))
 
     resumed = jobs.upsert_uploaded_sessions(spark, messy_dir, str(tmp_path))
     assert_same_rows(resumed.collect(), merged_sessions(read_rows(messy_dir, "saved_files")))
-    assert [batch[:7] for batch in table.applied_batches()] == ["2025-12", "2025-11"]
+    assert [batch[:7] for batch in table.applied_batches()] == ["2025-11", "2025-12"]
     assert not Layout(spark, str(tmp_path)).quarantine.read()["keyless_records"].isEmpty()
