@@ -1,8 +1,11 @@
 """Relational databases, written and read in parallel over JDBC."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +14,12 @@ from playledger.functions.numbers import finite
 from playledger.runtime import is_single_process
 
 URL_SETTING = "spark.playledger.jdbc.url"
+CONNECTIONS_SETTING = "spark.playledger.jdbc.connections"
 BATCH_ROWS = 5000
 READ_SLOT = "read_slot"
+NON_FINITE_SUFFIX = "_non_finite"
 
+_DEFAULT_CONNECTIONS = 8
 _LOAD_ATTEMPTS = 3
 
 
@@ -23,61 +29,84 @@ class Database:
 
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    max_connections: int = 8
+    max_connections: int = _DEFAULT_CONNECTIONS
 
     @classmethod
     def for_session(cls, spark: SparkSession, url: str | None = None) -> "Database":
         """The database at ``url`` or the one the session names; failing both, in local mode, a new embedded one."""
         url = url or spark.conf.get(URL_SETTING, None)
-        if url:
-            return cls(url)
-        if not is_single_process(spark):
-            raise RuntimeError(f"Executors can't reach an embedded database: set {URL_SETTING}.")
-        # Derby would otherwise leave a log file in the working directory.
-        spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-        return cls(f"jdbc:derby:memory:playledger_{uuid.uuid4().hex};create=true")
-
-    def replace_table(self, table: str, rows: DataFrame) -> None:
-        """Recreate a table from ``rows``, sent in batches. SQL has no NaN or infinity, so those become null.
-
-        A task that is lost right after its commit inserts its rows again, so the load is repeated until the database
-        holds exactly as many rows as were sent. Rows also get a ``read_slot``, by which ``read_table`` splits evenly.
+        if not url:
+            if not is_single_process(spark):
+                raise RuntimeError(f"Executors can't reach an embedded database: set {URL_SETTING}.")
+            # Derby would otherwise leave a log file in the working directory.
+            spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+            url = f"jdbc:derby:memory:playledger_{uuid.uuid4().hex};create=true"
+        return cls(url, max_connections=int(spark.conf.get(CONNECTIONS_SETTING, str(_DEFAULT_CONNECTIONS))))
+
+    def replace_table(self, table: str, rows: DataFrame, split_by: str = READ_SLOT) -> list[str]:
+        """Recreate a table from ``rows``, sent in batches; return conditions that cut it into even shares for reading.
+
+        The shares are ranges of the integer column ``split_by``, which gets an index. By default an evenly spread
+        ``read_slot`` column is added for that. SQL has no NaN or infinity, so those become null, and the rows that had
+        one are kept in ``<table>_non_finite`` with their numbers as text.
         """
-        storable = rows.withColumns({name: finite(F.col(name)) for name, kind in rows.dtypes if kind == "double"})
-        slotted = storable.withColumn(READ_SLOT, F.hash(F.monotonically_increasing_id()))
-        writer = slotted.write.options(**self.options, batchsize=BATCH_ROWS, numPartitions=self.max_connections)
-        sent = rows.count()
+        doubles = {name: F.col(name) for name, kind in rows.dtypes if kind == "double"}
+        if doubles:
+            altered = rows.where(reduce(or_, (~finite(value).eqNullSafe(value) for value in doubles.values())))
+            as_text = altered.withColumns({name: value.cast("string") for name, value in doubles.items()})
+            self._load(table + NON_FINITE_SUFFIX, as_text, as_text.count())
+        storable = rows.withColumns({name: finite(value) for name, value in doubles.items()})
+        if split_by == READ_SLOT:
+            storable = storable.withColumn(READ_SLOT, F.hash(F.monotonically_increasing_id()))
+        shares = [share / self.max_connections for share in range(self.max_connections)]
+        count, quantiles = storable.agg(F.count("*"), F.percentile_approx(split_by, shares)).first()
+        self._load(table, storable, count)
+
+        column = self._dialect(rows.sparkSession).quoteIdentifier(split_by)
+        self._execute(rows.sparkSession, f"CREATE INDEX {table.replace('.', '_')}_shares ON {table} ({column})")
+        if not (edges := sorted(set((quantiles or [])[1:]))):
+            return []
+        between = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(edges)]
+        return [f"{column} < {edges[0]} OR {column} IS NULL", *between, f"{column} >= {edges[-1]}"]
+
+    def read_table(self, spark: SparkSession, table: str, shares: Sequence[str] = ()) -> DataFrame:
+        """All rows of a table, with one connection for each of the ``shares`` that ``replace_table`` returned."""
+        return self._reader(spark).jdbc(self.url, table, predicates=list(shares) or None).drop(READ_SLOT)
+
+    def read_query(self, spark: SparkSession, query: str, split_by: str) -> DataFrame:
+        """The typed result of a SELECT, fetched in ranges of an integer column; nulls come with the first range."""
+        result, column = f"({query}) fetched", self._dialect(spark).quoteIdentifier(split_by)
+        least, greatest = self._first_row(spark, f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {result}")
+        ranges = () if least is None else (split_by, int(least), int(greatest), self.max_connections)
+        return self._reader(spark).jdbc(self.url, result, *ranges)
+
+    def _load(self, table: str, rows: DataFrame, count: int) -> None:
+        """A task that is lost right after its commit inserts its rows again, so a load is repeated until it is exact."""
+        writer = rows.write.options(**self.options, batchsize=BATCH_ROWS, numPartitions=self.max_connections)
         for _ in range(_LOAD_ATTEMPTS):
             writer.jdbc(self.url, table, mode="overwrite")
             (stored,) = self._first_row(rows.sparkSession, f"SELECT COUNT(*) AS stored_rows FROM {table}")
-            if stored == sent:
+            if stored == count:
                 return
-        raise RuntimeError(f"{table} holds {stored} rows although {sent} were sent.")
+        raise RuntimeError(f"{table} holds {stored} rows although {count} were sent.")
 
-    def read_table(self, spark: SparkSession, table: str) -> DataFrame:
-        """All rows of a table that ``replace_table`` wrote, in even shares however its values are spread."""
-        return self.read_query(spark, f"SELECT * FROM {table}", READ_SLOT).drop(READ_SLOT)
+    def _dialect(self, spark: SparkSession):
+        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
 
-    def read_query(self, spark: SparkSession, query: str, split_by: str) -> DataFrame:
-        """The typed result of a SELECT, fetched in ranges of an integer column; nulls come with the first range."""
-        result = f"({query}) fetched"
-        column = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(split_by)
-        least, greatest = self._first_row(spark, f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {result}")
-        reader = self._reader(spark, result)
-        if least is not None:
-            reader = reader.options(
-                partitionColumn=split_by,
-                lowerBound=int(least),
-                upperBound=int(greatest),
-                numPartitions=self.max_connections,
-            )
-        return reader.load()
+    def _execute(self, spark: SparkSession, statement: str) -> None:
+        """Run a statement without a result on a connection that Spark opens as it does its own."""
+        settings = spark._jvm.PythonUtils.toScalaMap(dict(self.options))
+        options = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(self.url, "unused", settings)
+        connection = self._dialect(spark).createConnectionFactory(options).apply(-1)
+        try:
+            connection.createStatement().execute(statement)
+        finally:
+            connection.close()
 
     def _first_row(self, spark: SparkSession, query: str) -> Row:
-        return self._reader(spark, f"({query}) answer").load().first()
+        return self._reader(spark).jdbc(self.url, f"({query}) answer").first()
 
-    def _reader(self, spark: SparkSession, source: str) -> DataFrameReader:
+    def _reader(self, spark: SparkSession) -> DataFrameReader:
         # Filters stay in Spark because many databases ignore case or trailing spaces when they compare text.
-        reader = spark.read.format("jdbc").option("pushDownPredicate", False)
-        reader = reader.options(fetchsize=BATCH_ROWS, preferTimestampNTZ=True)
-        return reader.options(**self.options, url=self.url, dbtable=source)
+        reader = spark.read.option("pushDownPredicate", False)
+        return reader.options(fetchsize=BATCH_ROWS, preferTimestampNTZ=True, **self.options)
