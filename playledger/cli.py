@@ -3,9 +3,10 @@
 import argparse
 import inspect
 from collections.abc import Mapping, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from playledger.catalog import Job, all_jobs
+from playledger.rules import Rules
 from playledger.runtime import create_session
 
 # A job offers those of these options that it has a parameter for.
@@ -15,6 +16,10 @@ _OPTIONS = {
     "feed": {"help": "take what has arrived in this folder instead of replaying the stored table"},
     "strict": {"action": "store_true", "help": "stop at a malformed upload instead of quarantining it"},
     "character": {"help": "report on this character only"},
+    "rules": {"type": Rules.from_json, "help": 'changes to the standard rules, such as {"min_zone_seconds": 60}'},
+    "new_rules": {"type": Rules.from_json, "help": "the rules to restate under, given like --rules"},
+    "cutoff": {"type": datetime.fromisoformat, "help": "erase characters whose sessions all began before this time"},
+    "training_cuts": {"type": int, "help": "how many earlier weeks to learn from"},
     "name": {"help": "the name of the backup"},
     "jdbc_url": {"help": "the database to use"},
     "cut": {"type": date.fromisoformat, "help": "learn only from what happened before this date (yyyy-mm-dd)"},
@@ -26,9 +31,9 @@ def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentPars
     parser = argparse.ArgumentParser(prog="playledger", description="Run a gameplay telemetry job on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in (jobs or all_jobs()).items():
-        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        command = commands.add_parser(name, help=job.__doc__.replace("%", "%%"), description=job.__doc__)
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="the folder that holds the input tables")
+        command.add_argument("data_dir", help="the folder that holds the input tables, or where a stage published them")
         command.add_argument("--save", help="write the result as Parquet to this new folder instead of showing it")
         for option in list(inspect.signature(job).parameters)[2:]:
             command.add_argument(f"--{option.replace('_', '-')}", default=argparse.SUPPRESS, **_OPTIONS[option])

@@ -4,16 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.clock import moment, week_start
-from playledger.functions.numbers import one_if, total
-from playledger.reports.dashboard import reported_sessions, with_herb_casts
+from playledger.functions.numbers import finite, one_if, total
+from playledger.reports.dashboard import outside_dungeons, with_herb_casts
 from playledger.rules import DEFAULT_RULES, Rules
 from playledger.sources.tables import Tables
+from playledger.warehouse.production import SESSION_KEY
 
 
 def report_exclusions(production: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per character, the short sessions, untrusted gold and flyovers that the reports leave out.
 
-    Levels gained in short sessions are why the totals report can show a lower level than the game does.
+    Levels gained in short sessions are why the totals report can show a lower level than the game does. A short
+    time in a dungeon is no flyover, because the dungeon report shows it. Gold that isn't a finite number adds nothing.
     """
     duration = F.col("session_duration_seconds")
     is_short = duration.isNull() | (duration <= rules.min_session_seconds)
@@ -22,12 +24,16 @@ def report_exclusions(production: Tables, rules: Rules = DEFAULT_RULES) -> DataF
         "character_name",
         one_if(~is_short).alias("reported_sessions"),
         one_if(~is_short & is_untrusted).alias("zeroed_gold_sessions"),
+        *(
+            F.when(~is_short & is_untrusted, finite(F.col(gold))).alias(f"zeroed_{gold}")
+            for gold in ("gold_earned", "gold_spent")
+        ),
         one_if(is_short).alias("short_sessions"),
         F.when(is_short, F.col("monster_kills")).alias("unreported_kills"),
         F.when(is_short, F.col("levels_gained")).alias("unreported_levels"),
     )
     flyovers = (
-        production["session_zones"]
+        outside_dungeons(production["session_zones"], production)
         .where(F.col("duration_seconds") <= rules.min_zone_seconds)
         .select("character_name", F.lit(1).alias("flyovers"), F.col("duration_seconds").alias("flyover_seconds"))
     )
@@ -39,12 +45,24 @@ def herb_counter_audit(production: Tables, rules: Rules = DEFAULT_RULES) -> Data
     """Per week, where the reported sessions' herb figures come from.
 
     The reports fall back on profession casts when a client has no herb counter. That is sound only as long as the two
-    agree in the sessions that have both.
+    agree in the sessions that have both. Casts are known only per character and start, so the records that share those
+    are compared as one session; ``repeated_sessions`` counts such cases. Without a start no casts can be matched.
     """
-    counter, casts = F.col("herbs_gathered"), F.col("herb_casts")
+    counter, casts = F.col("counter"), F.col("herb_casts")
+    sessions = (
+        production["session_data"]
+        .dropna(subset=SESSION_KEY)
+        .groupBy(*SESSION_KEY)
+        .agg(
+            F.when(F.count("herbs_gathered") == F.count("*"), F.sum("herbs_gathered")).alias("counter"),
+            F.count("*").alias("records"),
+            F.max("session_duration_seconds").alias("longest"),
+        )
+        .where(F.col("longest") > rules.min_session_seconds)
+    )
     agrees = counter == F.coalesce(casts, F.lit(0))
     return (
-        with_herb_casts(reported_sessions(production, rules), production, rules)
+        with_herb_casts(sessions, production, rules)
         .groupBy(week_start(F.col("session_date_time")).alias("week_start"))
         .agg(
             F.count_if(agrees).alias("agreeing_sessions"),
@@ -52,5 +70,6 @@ def herb_counter_audit(production: Tables, rules: Rules = DEFAULT_RULES) -> Data
             F.count_if(counter.isNull() & casts.isNotNull()).alias("backfilled_sessions"),
             F.count_if(counter.isNull() & casts.isNull()).alias("unknown_sessions"),
             total(F.when(counter.isNull(), casts)).alias("backfilled_herbs"),
+            F.count_if(F.col("records") > 1).alias("repeated_sessions"),
         )
     )

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.clock import HOUR, duration_text, epoch_seconds, moment
-from playledger.functions.numbers import quotient
+from playledger.functions.numbers import quotient, wide
 from playledger.operators.joins import lookup
 from playledger.operators.timeline import scan, scan_by_range, sum_before
 from playledger.rules import BASE_LEVEL, DEFAULT_RULES, Rules
@@ -43,8 +43,7 @@ def spell_report(production: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
 def zone_report(production: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Time per character and zone, longest first, without flyovers and without any character's dungeons."""
     visits = production["session_zones"].where(F.col("duration_seconds") > rules.min_zone_seconds)
-    dungeons = production["session_dungeons"].select(F.col("dungeon_name").alias("zone_name")).distinct()
-    return _longest_first(lookup(_time_per(visits, "zone"), dungeons, ["zone_name"], "left_anti"), "zone")
+    return _longest_first(outside_dungeons(_time_per(visits, "zone"), production), "zone")
 
 
 def dungeon_report(production: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -53,9 +52,9 @@ def dungeon_report(production: Tables, rules: Rules = DEFAULT_RULES) -> DataFram
 
 
 def totals_report(production: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Lifetime figures per character. A sum is null if no session knows its value."""
+    """Lifetime figures per character. A sum is null if no session knows its value, or if it exceeds 64 bits."""
     duration = F.col("session_duration_seconds")
-    average, longest = quotient(F.sum(duration), F.count("*")), F.max(duration)
+    average, longest = quotient(F.sum(wide(duration)), F.count("*")), F.max(duration)
     return (
         _cleaned_sessions(production, rules)
         .groupBy("character_name")
@@ -65,7 +64,7 @@ def totals_report(production: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame
             duration_text(average).alias("avg_session_duration_text"),
             longest.alias("longest_session_seconds"),
             duration_text(longest).alias("longest_session_text"),
-            *(F.sum(counter).alias(name) for counter, name in _LIFETIME_SUMS.items()),
+            *(F.try_sum(counter).alias(name) for counter, name in _LIFETIME_SUMS.items()),
         )
     )
 
@@ -75,20 +74,28 @@ REPORTS: dict[str, Callable[[Tables, Rules], DataFrame]] = {
 }
 
 
+def for_character(production: Tables, character: str | None) -> Tables:
+    """The production tables as one character's reports need them, or unchanged for all characters.
+
+    Everyone's dungeon visits stay at hand as ``known_dungeons``, since they all say which zones are dungeons.
+    """
+    if character is None:
+        return production
+    own = {name: rows.where(F.col("character_name") == character) for name, rows in production.items()}
+    return own | ({"known_dungeons": production["session_dungeons"]} if "session_dungeons" in production else {})
+
+
 def all_reports(production: Tables, rules: Rules = DEFAULT_RULES, character: str | None = None) -> Tables:
     """The five reports by name, for one character or, by default, for all."""
-    if character is None:
-        return {name: report(production, rules) for name, report in REPORTS.items()}
-    views = report_views(production, rules)
-    return {name: rows.where(F.col("character_name") == character) for name, rows in views.items()}
+    return {name: report(for_character(production, character), rules) for name, report in REPORTS.items()}
 
 
 def report_views(production: Tables, rules: Rules = DEFAULT_RULES) -> Tables:
-    """The same reports as wholly lazy plans, in which a filter on the character reaches the stored tables.
+    """The same reports as plans in which a later filter on the character reaches the stored tables.
 
-    Sessions are numbered in slices of an hour here, since range slices would have to compute everyone's first.
+    Sessions are numbered in slices of an hour here, so only the rows of crowded hours are ordered beforehand.
     """
-    by_hour = partial(scan, slices=quotient(epoch_seconds(F.col("session_date_time")), HOUR))
+    by_hour = partial(scan, second=epoch_seconds(F.col("session_date_time")))
     lazy = {**REPORTS, "session_report": partial(_numbered_sessions, scanner=by_hour)}
     return {name: report(production, rules) for name, report in lazy.items()}
 
@@ -103,6 +110,12 @@ def casts_per_spell(session_spells: DataFrame) -> DataFrame:
     )
 
 
+def outside_dungeons(rows: DataFrame, production: Tables) -> DataFrame:
+    """The rows whose ``zone_name`` no character has visited as a dungeon."""
+    visits = production.get("known_dungeons", production["session_dungeons"])
+    return lookup(rows, visits.select(F.col("dungeon_name").alias("zone_name")).distinct(), ["zone_name"], "left_anti")
+
+
 def reported_sessions(production: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The sessions that the session and totals reports cover."""
     return _named(production["session_data"]).where(F.col("session_duration_seconds") > rules.min_session_seconds)
@@ -157,7 +170,7 @@ def _named(rows: DataFrame) -> DataFrame:
 
 
 def _time_per(visits: DataFrame, place: str) -> DataFrame:
-    seconds = F.sum("duration_seconds")
+    seconds = F.try_sum("duration_seconds")
     return (
         _named(visits)
         .groupBy("character_name", f"{place}_name")

@@ -8,14 +8,16 @@ def hours_and_minutes(seconds: str) -> str:
     return f"format('{{}}h {{}}m', ({seconds})::BIGINT // 3600, ({seconds})::BIGINT % 3600 // 60)"
 
 
+_HERB_CASTS = f"""(
+    SELECT character_name, session_date_time, sum(spell_count)::BIGINT AS casts
+    FROM {fit("stg_profession_spells")} WHERE spell_name = 'Herb Gathering' GROUP BY ALL
+)"""
+
 _CLEANED = f"""(
     SELECT s.* EXCLUDE (jump_count), coalesce(jump_count, 0) AS jumps, coalesce(herbs_gathered, casts) AS herbs,
-           casts, if(session_date_time > TIMESTAMP '2025-11-05', gold_earned, 0) AS earned,
+           if(session_date_time > TIMESTAMP '2025-11-05', gold_earned, 0) AS earned,
            if(session_date_time > TIMESTAMP '2025-11-05', gold_spent, 0) AS spent
-    FROM ({REFRESH_PRODUCTION}) s LEFT JOIN (
-        SELECT character_name, session_date_time, sum(spell_count)::BIGINT AS casts
-        FROM {fit("stg_profession_spells")} WHERE spell_name = 'Herb Gathering' GROUP BY ALL
-    ) USING (character_name, session_date_time)
+    FROM ({REFRESH_PRODUCTION}) s LEFT JOIN {_HERB_CASTS} USING (character_name, session_date_time)
     WHERE character_name IS NOT NULL AND session_duration_seconds > 480
 )"""
 
@@ -47,26 +49,41 @@ FROM {fit("stg_profession_spells")} WHERE character_name IS NOT NULL GROUP BY AL
 """
 
 REPORT_EXCLUSIONS = f"""
-SELECT character_name, coalesce(COLUMNS(* EXCLUDE character_name), 0)::BIGINT AS '\\0'
+SELECT character_name, coalesce(COLUMNS(* EXCLUDE character_name), 0) AS '\\0'
 FROM (
     SELECT character_name, count(*) FILTER (is_reported) AS reported_sessions,
-           count(*) FILTER (is_reported AND (session_date_time > '2025-11-05') IS NOT TRUE) AS zeroed_gold_sessions,
-           count(*) FILTER (NOT is_reported) AS short_sessions, sum(kills) FILTER (NOT is_reported) AS unreported_kills,
-           sum(levels_gained) FILTER (NOT is_reported) AS unreported_levels
-    FROM (SELECT *, (session_duration > 480) IS TRUE AS is_reported FROM {fit("stg_sessions")}) GROUP BY ALL
+           count(*) FILTER (is_zeroed) AS zeroed_gold_sessions,
+           sum(gold_earned) FILTER (is_zeroed AND isfinite(gold_earned)) AS zeroed_gold_earned,
+           sum(gold_spent) FILTER (is_zeroed AND isfinite(gold_spent)) AS zeroed_gold_spent,
+           count(*) FILTER (NOT is_reported) AS short_sessions,
+           sum(kills) FILTER (NOT is_reported)::BIGINT AS unreported_kills,
+           sum(levels_gained) FILTER (NOT is_reported)::BIGINT AS unreported_levels
+    FROM (
+        SELECT *, (session_duration > 480) IS TRUE AS is_reported,
+               is_reported AND (session_date_time > '2025-11-05') IS NOT TRUE AS is_zeroed
+        FROM {fit("stg_sessions")}
+    ) GROUP BY ALL
 ) FULL JOIN (
-    SELECT character_name, count(*) AS flyovers, sum(duration_seconds) AS flyover_seconds
-    FROM {fit("stg_zones")} WHERE duration_seconds <= 180 GROUP BY ALL
+    SELECT character_name, count(*) AS flyovers, sum(duration_seconds)::BIGINT AS flyover_seconds
+    FROM {fit("stg_zones")} ANTI JOIN {fit("stg_dungeons")} USING (zone_name)
+    WHERE duration_seconds <= 180 GROUP BY ALL
 ) USING (character_name) WHERE character_name IS NOT NULL
 """
 
 HERB_COUNTER_AUDIT = f"""
 SELECT date_trunc('week', session_date_time)::DATE AS week_start,
-       count(*) FILTER (herbs_gathered = coalesce(casts, 0)) AS agreeing_sessions,
-       count(*) FILTER (herbs_gathered <> coalesce(casts, 0)) AS disagreeing_sessions,
-       count(herbs) - count(herbs_gathered) AS backfilled_sessions, count(*) - count(herbs) AS unknown_sessions,
-       coalesce(sum(casts) FILTER (herbs_gathered IS NULL), 0)::BIGINT AS backfilled_herbs
-FROM {_CLEANED} GROUP BY ALL
+       count(*) FILTER (counter = coalesce(casts, 0)) AS agreeing_sessions,
+       count(*) FILTER (counter <> coalesce(casts, 0)) AS disagreeing_sessions,
+       count(casts) FILTER (counter IS NULL) AS backfilled_sessions,
+       count(*) - count(coalesce(counter, casts)) AS unknown_sessions,
+       coalesce(sum(casts) FILTER (counter IS NULL), 0)::BIGINT AS backfilled_herbs,
+       count(*) FILTER (records > 1) AS repeated_sessions
+FROM (
+    SELECT character_name, session_date_time, count(*) AS records,
+           if(bool_or(herb_gathering IS NULL), NULL, sum(herb_gathering)) AS counter
+    FROM {fit("stg_sessions")} WHERE character_name IS NOT NULL AND session_date_time IS NOT NULL
+    GROUP BY ALL HAVING max(session_duration) > 480
+) LEFT JOIN {_HERB_CASTS} USING (character_name, session_date_time) GROUP BY ALL
 """
 
 ZONE_REPORT = f"""

@@ -1,7 +1,9 @@
 """The game's vocabulary and the thresholds that the jobs apply."""
 
+import json
 from dataclasses import dataclass
 from datetime import datetime
+from typing import Self
 
 # Event types that game clients send and the session fold understands.
 LOGIN = "PLAYER_LOGIN"
@@ -86,5 +88,15 @@ class Rules:
     # An event received further than this from its own time is late.
     max_delay_seconds: int = 3600
 
+    @classmethod
+    def from_json(cls, text: str) -> Self:
+        """The standard rules with the fields that a JSON object names changed, such as ``{"min_zone_seconds": 60}``."""
+        changes = {name: tuple(value) if isinstance(value, list) else value for name, value in json.loads(text).items()}
+        if "gold_valid_after" in changes:
+            changes["gold_valid_after"] = datetime.fromisoformat(changes["gold_valid_after"])
+        if wrong := [name for name, value in changes.items() if type(value) is not type(getattr(cls, name, cls))]:
+            raise ValueError(f"Unknown or mistyped rules: {', '.join(wrong)}")
+        return cls(**changes)
+
 
 DEFAULT_RULES = Rules()

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.numbers import total
-from playledger.sources.tables import Tables, stack
+from playledger.schemas import STAGING
+from playledger.sources.tables import Tables, literal_table, stack
 from playledger.sources.versioned import VersionedTables
 from playledger.warehouse.staging import CONTROL_COLUMNS
 
@@ -20,7 +21,11 @@ DATASETS = {
 
 def save(staging: Tables, backup: VersionedTables, label: str | None = None) -> None:
     """Replace the backup. The old one stays restorable until all five new datasets are complete."""
-    backup.publish("backup_snapshot", {dataset: staging[table] for table, dataset in DATASETS.items()}, label)
+    datasets = {
+        dataset: staging[table] if table in staging else literal_table(backup.spark, [], STAGING[table])
+        for table, dataset in DATASETS.items()
+    }
+    backup.publish("backup_snapshot", datasets, label)
 
 
 def restore(backup: VersionedTables) -> Tables:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.clock import parse_start
 from playledger.rules import DEFAULT_RULES, Rules
-from playledger.sources.tables import read_table
+from playledger.warehouse.inputs import open_staging
 
 
 def dated(staged: DataFrame) -> DataFrame:
@@ -26,5 +26,5 @@ def explored(staged_zones: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
 
 
 def read_played_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``played_sessions`` of the staged session table in a folder."""
-    return played_sessions(read_table(spark, data_dir, "stg_sessions"))
+    """The ``played_sessions`` of the staged session table given or published in a folder."""
+    return played_sessions(open_staging(spark, data_dir, names=["stg_sessions"])["stg_sessions"])

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.clock import parse_start
+from playledger.functions.numbers import total
 from playledger.operators.joins import lookup
 from playledger.rules import SHADOW_BOLT, SUMMON
 from playledger.schemas import PRODUCTION
@@ -21,6 +22,8 @@ CHILD_SOURCES = {
     "session_profession_spells": "stg_profession_spells",
 }
 
+_QUARANTINED = "quarantined_"
+
 # Production columns that have another name in staging.
 _STAGED_NAMES = {
     "session_duration_seconds": "session_duration",
@@ -64,14 +67,14 @@ def production_tables(staging: Tables) -> Tables:
 def refresh(staging: Tables, production: VersionedTables, label: str | None = None) -> Tables:
     """Reload the production tables whose staging tables are given, and return the published version.
 
-    Readers see all of the new tables or none. Unfit rows are published with them as ``quarantined_rows``.
+    Readers see all of the new tables or none. Unfit rows are published with them, in one table per source.
     Every attempt is logged; a failed one keeps the old data and raises its error.
     """
     with production.transaction("refresh_production", label) as transaction:
         for table, schema in PRODUCTION.items():
             transaction.create_if_absent(table, schema)
         children = transaction.replace_all({table: _sorted(rows) for table, rows in child_tables(staging).items()})
-        remaining = {"quarantined_rows": unfit_rows(staging)}
+        remaining = {_QUARANTINED + source: unfit_rows({source: rows}) for source, rows in staging.items()}
         if "stg_sessions" in staging:
             sessions = session_data(staging["stg_sessions"], children["session_combat_spells"])
             remaining["session_data"] = _sorted(sessions)
@@ -79,18 +82,36 @@ def refresh(staging: Tables, production: VersionedTables, label: str | None = No
     return production.read()
 
 
+def quarantined_rows(published: Tables) -> DataFrame:
+    """The rows that the latest refresh of each table found unfit, with their ``table_name`` and ``reason``."""
+    quarantines = {name: rows for name, rows in published.items() if name.startswith(_QUARANTINED)}
+    return stack(quarantines, "quarantine").drop("quarantine")
+
+
 def reconciliation(staging: Tables, published: Tables) -> DataFrame:
-    """Per production table, its staged, published and quarantined rows, and how many are unaccounted for."""
+    """Hold each published table against staging, session by session.
+
+    ``missing_rows`` are staged but neither published nor quarantined, and ``surplus_rows`` are no longer staged. The
+    ``status`` is ``current`` without either and ``stale`` otherwise.
+    """
     sources = {"session_data": "stg_sessions", **CHILD_SOURCES}
+    staged_key = ("character_name", parse_start(F.col("start_text")).alias("session_date_time"))
+    names = ("staged_rows", "published_rows", "quarantined_rows")
+    balance = F.expr("staged_rows - published_rows - quarantined_rows")
 
     def counts(table: str, source: str) -> DataFrame:
-        quarantined = published["quarantined_rows"].where(F.col("table_name") == source)
-        sides = {"staged_rows": staging[source], "published_rows": published[table], "quarantined_rows": quarantined}
-        rows = stack({side: rows.select() for side, rows in sides.items()}, "side")
-        return rows.agg(*(F.count_if(F.col("side") == side).alias(side) for side in sides))
+        quarantined = published.get(_QUARANTINED + source, staging[source].limit(0))
+        sides = staging[source].select(*staged_key), published[table].select(*SESSION_KEY), quarantined.select(*staged_key)
+        return (
+            stack(dict(zip(names, sides, strict=True)), "side")
+            .groupBy(*SESSION_KEY)
+            .agg(*(F.count_if(F.col("side") == name).alias(name) for name in names))
+            .withColumns({"missing_rows": F.greatest(balance, F.lit(0)), "surplus_rows": F.greatest(-balance, F.lit(0))})
+            .agg(*(total(name).alias(name) for name in (*names, "missing_rows", "surplus_rows")))
+        )
 
-    counted = stack({table: counts(table, source) for table, source in sources.items()}, "table_name")
-    return counted.withColumn("missing_rows", F.expr("staged_rows - published_rows - quarantined_rows"))
+    counted = stack({table: counts(table, each) for table, each in sources.items() if each in staging}, "table_name")
+    return counted.withColumn("status", F.expr("if(missing_rows + surplus_rows = 0, 'current', 'stale')"))
 
 
 def _timed(staged: DataFrame) -> DataFrame:

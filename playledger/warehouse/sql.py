@@ -62,10 +62,11 @@ REFRESH_CHILD_TABLES = " UNION ALL ".join(
     for kind in ("zones", "dungeons", "combat_spells")
 )
 
+# Right after a refresh, when nothing may be missing or left over.
 REFRESH_RECONCILIATION = " UNION ALL ".join(
     f"""SELECT '{table.replace("sessions", "data").replace("stg", "session")}' AS table_name, count(*) AS staged_rows,
                count(*) - count(reason) AS published_rows, count(reason) AS quarantined_rows,
-               0::BIGINT AS missing_rows, 'Success' AS status
+               0::BIGINT AS missing_rows, 0::BIGINT AS surplus_rows, 'current' AS status
         FROM {_judged(table)}"""
     for table in _TABLES
 )

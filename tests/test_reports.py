@@ -1,13 +1,15 @@
 """The five reports on hand-written sessions, their SQL names and their CSV export."""
 
 import csv
+from itertools import count
 from pathlib import Path
 
 import pytest
 
 from playledger.reports import dashboard, jobs, named, sql
-from playledger.reports.export import export, read_export
+from playledger.reports.export import export, manifest_entries, read_export
 from playledger.rules import Rules
+from playledger.sources import files
 from playledger.sources.layout import Layout
 from playledger.sources.tables import read_staging
 from playledger.warehouse.production import production_tables, refresh
@@ -127,6 +129,23 @@ def test_a_failed_export_leaves_the_last_one_whole(spark, tmp_path):
     assert [read_export(exports, name).count() for name in ("first", "second")] == [2, 3]
 
 
+@pytest.mark.parametrize("failing_rename", [1, 2])
+def test_an_export_stopped_at_any_rename_matches_its_manifest(spark, tmp_path, monkeypatch, failing_rename):
+    exports, move, renames = Layout(spark, str(tmp_path)).exports, files.move, count(1)
+    export({"first": spark.range(2), "second": spark.range(3)}, exports)
+
+    def unreliable(*arguments):
+        if next(renames) == failing_rename:
+            raise OSError("power cut")
+        move(*arguments)
+
+    monkeypatch.setattr(files, "move", unreliable)
+    with pytest.raises(OSError, match="power cut"):
+        export({"first": spark.range(9), "second": spark.range(9)}, exports, "night 1")
+    entries = manifest_entries(exports)
+    assert [(entries[name].exported_rows, read_export(exports, name).count()) for name in sorted(entries)] == [(2, 2), (3, 3)]
+
+
 def test_published_tables_can_be_queried_under_other_rules(spark, messy_dir, tmp_path):
     published = refresh(read_staging(spark, messy_dir), Layout(spark, str(tmp_path)).production)
     named.register_reports(spark, published, Rules(min_session_seconds=300))

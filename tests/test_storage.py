@@ -13,7 +13,7 @@ from playledger.sources.layout import Layout
 from playledger.sources.tables import literal_table, read_staging
 from playledger.sources.versioned import VersionedTables
 from playledger.warehouse import backup, jobs, sql, totals
-from playledger.warehouse.production import refresh
+from playledger.warehouse.production import quarantined_rows, refresh
 from tests.support.tables import assert_same_rows, read_rows, sql_rows, write_tables
 
 PAIRS = columns(key=LONG, value=LONG)
@@ -24,7 +24,7 @@ def test_a_failed_refresh_changes_nothing_and_the_next_needs_no_cleanup(spark, m
     first = refresh(read_staging(spark, messy_dir), production)
     before = {name: rows.collect() for name, rows in first.items()}
     assert {name: first[name].schema for name in PRODUCTION} == PRODUCTION
-    assert len(before["quarantined_rows"]) == len(sql_rows(messy_dir, sql.VALIDATE_STAGING))
+    assert quarantined_rows(first).count() == len(sql_rows(messy_dir, sql.VALIDATE_STAGING))
 
     staging = read_staging(spark, sample_dir)
     failing = staging["stg_sessions"].withColumn("jump_count", F.raise_error(F.lit("disk on fire")).cast("long"))
@@ -81,18 +81,27 @@ def test_a_keyed_table_behaves_like_a_dict_across_compactions(spark, tmp_path):
         assert_same_rows(table.read().collect(), expected.items())
 
 
+def test_small_batches_leave_the_bulk_of_a_keyed_table_alone(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], max_layers=3, rolling=True)
+    table.merge("bulk", spark.range(100_000).select(F.col("id").alias("key"), F.xxhash64("id").alias("value")))
+    (bulk,) = (tmp_path / "layer_0000").iterdir()
+    for batch in range(8):
+        table.merge(str(batch), literal_table(spark, [(0, batch)], PAIRS), literal_table(spark, [(batch + 1, 0)], PAIRS))
+    assert list((tmp_path / "layer_0000").iterdir()) == [bulk]
+    assert len(list(tmp_path.glob("layer_*/*"))) <= 5
+    assert table.read(matching=spark.range(9).toDF("key")).collect() == [(0, 7)]
+
+
 def test_totals_take_only_the_months_they_lack(spark, messy_dir, tmp_path):
     early = [row for row in read_rows(messy_dir, "stg_sessions") if (row["start_text"] or "") < "2025-12"]
     output = str(tmp_path / "output")
     first = jobs.incremental_totals_merge(spark, write_tables(tmp_path / "early", stg_sessions=early), output).collect()
     second = jobs.incremental_totals_merge(spark, messy_dir, output).collect()
-    assert first and second
-    assert_same_rows(first + second, sql_rows(messy_dir, sql.INCREMENTAL_TOTALS_MERGE))
-    stored = totals.open_totals(spark, Layout(spark, output).path("lifetime_totals")).read()
-    assert stored.count() == len({row.character_name for row in first + second})
-
-    with pytest.raises(ValueError, match="has been merged"):
-        jobs.incremental_totals_merge(spark, write_tables(tmp_path / "grown", stg_sessions=early * 2), output)
+    assert set() < set(first) < set(second)
+    assert_same_rows(second, sql_rows(messy_dir, sql.INCREMENTAL_TOTALS_MERGE))
+    stored = totals.open_totals(spark, Layout(spark, output).path("lifetime_totals"))
+    assert stored.read().count() == len({row.character_name for row in second})
+    assert len(stored.applied_batches()) == len({row.batch_month for row in second})
 
 
 def test_a_backup_restores_row_for_row(spark, sample_dir, messy_dir, tmp_path):
@@ -111,14 +120,15 @@ def test_a_database_returns_what_was_loaded_last(spark, messy_dir):
     database = Database.for_session(spark)
     sessions = read_staging(spark, messy_dir)["stg_sessions"]
     database.replace_table("sessions", sessions)
-    database.replace_table("sessions", sessions)
-    fetched = database.read_table(spark, "sessions")
+    fetched = database.read_table(spark, "sessions", database.replace_table("sessions", sessions, "session_duration"))
     assert fetched.dtypes == sessions.dtypes
     assert fetched.rdd.getNumPartitions() > 1
     storable = sessions.replace([float("nan"), float("inf")], None, "gold_earned")
     assert_same_rows(fetched.collect(), storable.collect())
     by_nullable_column = database.read_query(spark, "SELECT * FROM sessions", split_by="session_duration")
-    assert_same_rows(by_nullable_column.select(*sessions.columns).collect(), storable.collect())
+    assert_same_rows(by_nullable_column.collect(), storable.collect())
+    altered = [row.gold_earned for row in database.read_table(spark, "sessions_non_finite").collect()]
+    assert set(altered) == {"NaN", "Infinity"} and len(altered) == sessions.where("abs(gold_earned) > 1e308").count()
 
 
 def test_a_load_whose_rows_were_committed_twice_is_repeated(spark, monkeypatch):
