@@ -1,28 +1,104 @@
-"""The two entry points that take an input folder all the way to CSV reports under ``output``."""
+"""Entry points that work on a whole location, from its input to the CSV reports under ``output``."""
+
+import logging
+from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playledger.plans.runs import run_from_events, run_from_uploads
-from playledger.reports.export import read_export
+from playledger.plans import retention
+from playledger.plans.restatement import compare_reports
+from playledger.plans.runs import run_from_events, run_from_staging, run_from_uploads
+from playledger.reports.export import read_export, read_exports
+from playledger.rules import DEFAULT_RULES, Rules
+from playledger.runtime import map_concurrently
 from playledger.sources.layout import Layout
 from playledger.sources.saved_files import read_uploads
-from playledger.sources.tables import read_dungeons, read_events, read_table
+from playledger.sources.tables import Tables, read_dungeons, read_events, read_table
+from playledger.warehouse.inputs import open_staging, target
+
+logger = logging.getLogger(__name__)
+
+# What a restatement tries unless it is given other rules: lower thresholds, a later gold cutoff and two other spells.
+PROPOSED_RULES = replace(
+    DEFAULT_RULES,
+    min_session_seconds=300,
+    min_zone_seconds=60,
+    gold_valid_after=datetime(2025, 11, 12),
+    combat_spells=(*(spell for spell in DEFAULT_RULES.combat_spells if spell != "Create Healthstone"), "Withering Hex"),
+    profession_spells=(*DEFAULT_RULES.profession_spells, "Ore Sifting"),
+)
+
+DEFAULT_CUTOFF = datetime(2025, 11, 1)
 
 
 def files_to_reports(
-    spark: SparkSession, data_dir: str, output: str | None = None, run_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run_id: str | None = None,
+    character: str | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Take saved files through staging and production to the five reports; return the exported totals."""
     layout = Layout(spark, output)
-    run_from_uploads(read_uploads(spark, data_dir), read_dungeons(spark, data_dir), layout, run_id)
+    run_from_uploads(read_uploads(spark, data_dir), read_dungeons(spark, data_dir), layout, run_id, rules, character)
     return read_export(layout.exports, "totals_report")
 
 
 def events_to_reports(
-    spark: SparkSession, data_dir: str, output: str | None = None, run_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run_id: str | None = None,
+    character: str | None = None,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Take game events through sessions, staging and production to the five reports; return the exported zones."""
+    return _reports_from_events(spark, data_dir, Layout(spark, output), run_id, character, rules)["zone_report"]
+
+
+def rule_change_restatement(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    character: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    new_rules: Rules = PROPOSED_RULES,
+) -> DataFrame:
+    """Report on all events under the old rules and, below ``restated``, under new ones; compare them per character."""
     layout = Layout(spark, output)
-    catalog = read_table(spark, data_dir, "spell_catalog")
-    run_from_events(read_events(spark, data_dir), catalog, read_dungeons(spark, data_dir), layout, run_id)
-    return read_export(layout.exports, "zone_report")
+    runs = {"old": (layout, rules), "new": (Layout(spark, layout.path("restated")), new_rules)}
+
+    def report(_: str, run: tuple[Layout, Rules]) -> Tables:
+        return _reports_from_events(spark, data_dir, run[0], None, character, run[1])
+
+    return compare_reports(**map_concurrently(spark, report, runs))
+
+
+def purge_inactive_characters(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    cutoff: datetime = DEFAULT_CUTOFF,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Erase characters without play since the cutoff from a location, first filled from the input if it is new."""
+    layout = target(spark, data_dir, output)
+    if not layout.staging.read():
+        layout.staging.publish("store_staging", open_staging(spark, data_dir))
+    if not layout.exports.read():
+        run_from_staging(layout, rules=rules)
+    before = retention.head_count(layout, "before")
+    if left := retention.purge(layout, cutoff, rules):
+        logger.warning("Delete these copies from earlier runs to complete the erasure:\n%s", "\n".join(left))
+    counts = before.join(retention.head_count(layout, "after"), "dataset")
+    return counts.select("dataset", "rows_before", "rows_after", "characters_before", "characters_after")
+
+
+def _reports_from_events(
+    spark: SparkSession, data_dir: str, layout: Layout, run_id: str | None, character: str | None, rules: Rules
+) -> Tables:
+    inputs = read_events(spark, data_dir), read_table(spark, data_dir, "spell_catalog"), read_dungeons(spark, data_dir)
+    run_from_events(*inputs, layout, run_id, rules, character)
+    return read_exports(layout.exports)

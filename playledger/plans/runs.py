@@ -2,6 +2,7 @@
 
 Every stage publishes its result in one step, under the run's id, and the next stage reads what was published.
 A run that is started again with the same id skips the stages that it has finished. Without an id every stage runs.
+A ``character`` narrows the reports only: the tables are shared, and everyone's visits tell which zones are dungeons.
 """
 
 from pyspark.sql import DataFrame
@@ -19,14 +20,26 @@ from playledger.warehouse.staging import stage_records
 
 
 def run_from_uploads(
-    uploads: DataFrame, dungeons: DataFrame, layout: Layout, run_id: str | None = None, rules: Rules = DEFAULT_RULES
+    uploads: DataFrame,
+    dungeons: DataFrame,
+    layout: Layout,
+    run_id: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    character: str | None = None,
 ) -> None:
     """Load and back up staging, refresh production and export the reports."""
     if not layout.staging.has_applied(run_id):
         load(uploads, dungeons, layout.staging, label=run_id)
+    run_from_staging(layout, run_id, rules, character)
+
+
+def run_from_staging(
+    layout: Layout, run_id: str | None = None, rules: Rules = DEFAULT_RULES, character: str | None = None
+) -> None:
+    """Back up the location's staging tables, refresh production and export the reports."""
     if not layout.backup().has_applied(run_id):
         backup.save(layout.staging.read(), layout.backup(), run_id)
-    _refresh_and_export(layout, run_id, rules)
+    _refresh_and_export(layout, run_id, rules, character)
 
 
 def run_from_events(
@@ -36,6 +49,7 @@ def run_from_events(
     layout: Layout,
     run_id: str | None = None,
     rules: Rules = DEFAULT_RULES,
+    character: str | None = None,
 ) -> None:
     """Write the session log, stage it, refresh production and export the reports."""
     if not layout.session_log.has_applied(run_id):
@@ -44,12 +58,12 @@ def run_from_events(
     if not layout.staging.has_applied(run_id):
         tables = stage_records(layout.session_log.read()["sessions"], dungeons)
         layout.staging.publish("stage_session_log", tables, run_id)
-    _refresh_and_export(layout, run_id, rules)
+    _refresh_and_export(layout, run_id, rules, character)
 
 
-def _refresh_and_export(layout: Layout, run_id: str | None, rules: Rules) -> None:
+def _refresh_and_export(layout: Layout, run_id: str | None, rules: Rules, character: str | None) -> None:
     if not layout.production.has_applied(run_id):
         staged = layout.staging.read()
         refresh({name: staged[name] for name in STAGING}, layout.production, run_id)
     if not layout.exports.has_applied(run_id):
-        export(all_reports(layout.production.read(), rules), layout.exports, run_id)
+        export(all_reports(layout.production.read(), rules, character), layout.exports, run_id)
