@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DateType, StructType
 
-from playledger.functions.events import is_tracked
-from playledger.runtime import map_concurrently
-from playledger.schemas import GAME_EVENTS, columns
+from playledger.functions.clock import HOUR
+from playledger.functions.events import event_second, is_tracked
+from playledger.functions.numbers import floor_quotient
+from playledger.operators.joins import broadcast_if_small
+from playledger.runtime import checkpoint, map_concurrently
+from playledger.schemas import GAME_EVENTS, TEXT, columns
 from playledger.sources import files
 from playledger.sources.tables import literal_table
 from playledger.streaming.punctuality import without_heartbeats
@@ -22,17 +25,15 @@ def writers(feed: DataFrame, location: str) -> list[DataStreamWriter]:
     """The query that archives tracked events and keeps the others in a side table, each event once.
 
     A redelivery may come at any time, so no watermark could bound a store of seen ids. The archive itself is that
-    store: a batch is checked against the dates it touches, which also makes a replayed batch harmless.
+    store: a batch is checked against the hours it touches, which also makes a replayed batch harmless.
     """
     spark = feed.sparkSession
 
     def append_new(table: str, events: DataFrame) -> None:
         path = f"{location}/{table}"
         dated = events.distinct().withColumn("event_date", F.col("event_time").cast("date"))
-        if files.exists(spark, path):
-            dates = events.select(F.col("event_time").cast("date").cast("string")).distinct().collect()
-            folders = [folder for (date,) in dates if files.exists(spark, folder := f"{path}/event_date={date}")]
-            dated = dated.join(spark.read.schema(GAME_EVENTS).parquet(*folders), "seq", "left_anti")
+        if folders := files.matches(spark, f"{path}/event_date=*"):
+            dated = dated.join(_archived_near(events, folders), "seq", "left_anti")
         dated.hint("rebalance", "event_date").write.mode("append").partitionBy("event_date").parquet(path)
 
     def archive_batch(events: DataFrame, _: str) -> None:
@@ -42,6 +43,16 @@ def writers(feed: DataFrame, location: str) -> list[DataStreamWriter]:
     return [for_each_batch(without_heartbeats(feed), location, archive_batch)]
 
 
+def _archived_near(events: DataFrame, folders: list[str]) -> DataFrame:
+    """The archived events in the hours of these events, read from just the folders of their dates."""
+    spark, hour = events.sparkSession, floor_quotient(event_second(), HOUR).alias("hour")
+    hours = checkpoint(events.select(hour, F.col("event_time").cast("date").cast("string").alias("date")).distinct())
+    dated = literal_table(spark, [(path.rpartition("=")[2], path) for path in folders], columns(date=TEXT, path=TEXT))
+    touched = [row.path for row in dated.join(hours, "date", "left_semi").collect()]
+    archived = spark.read.schema(GAME_EVENTS).parquet(*touched).select("seq", hour)
+    return archived.join(broadcast_if_small(hours), "hour", "left_semi")
+
+
 def read_archive(spark: SparkSession, location: str, table: str = TRACKED) -> DataFrame:
     """The archived events with their ``event_date``, none before the first batch."""
     if not files.exists(spark, f"{location}/{table}"):

@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from playledger.functions.clock import HOUR, from_epoch
+from playledger.functions.clock import HOUR, epoch_seconds, from_epoch
 from playledger.functions.events import is_event
 from playledger.functions.numbers import floor_quotient
-from playledger.operators.timeline import following, scan
+from playledger.operators.timeline import following, scan_in_slices
 from playledger.rules import CAST_SUCCESS, COMBAT, DEFAULT_RULES, PARTY_KILL, Rules
 from playledger.runtime import checkpoint
 from playledger.schemas import LONG, TEXT, TIME, columns
 from playledger.sources.tables import Tables
 from playledger.streaming.punctuality import INSTANT, each_once, punctual_events, set_aside_writer
-from playledger.streaming.sinks import carry_over, read_batches
+from playledger.streaming.sinks import carry_over, open_state, read_batches
 
 MAX_PAUSE_SECONDS = 30
 
@@ -37,6 +37,19 @@ def read_encounters(spark: SparkSession, location: str) -> DataFrame:
     return read_batches(spark, f"{location}/encounters", ENCOUNTER)
 
 
+def open_encounters(recent: DataFrame, location: str, since: int) -> DataFrame:
+    """The encounters that would be added if no further event came, given the ``recent`` ones from an hour's start on."""
+    spark = recent.sparkSession
+    state = open_state(spark, location, "encounters").read()
+    written = read_encounters(spark, location).select("character_name", epoch_seconds(F.col("ended_at")).alias("until"))
+    if state:
+        own_hours_end = floor_quotient(F.col("last_second"), HOUR) * HOUR - 1
+        written = written.union(state["unfinished"].select("character_name", own_hours_end))
+    reached = written.where(F.col("until") >= since).groupBy("character_name").agg(F.max("until").alias("until"))
+    pieces = _pieces(recent).join(reached, "character_name", "left")
+    return _join_pieces(state, pieces.where(F.isnull("until") | (F.col("first_second") > F.col("until"))).drop("until"))[0]
+
+
 def _pieces(events: DataFrame) -> DataFrame:
     """Each hour's share of an encounter. An hour also sees the next one's first events, to know if it ``goes_on``."""
     second, subevent = F.unix_seconds(INSTANT), F.col("subevent")
@@ -63,8 +76,9 @@ def _join_pieces(state: Tables, pieces: DataFrame) -> tuple[DataFrame, Tables]:
     if state:
         pieces = pieces.unionByName(state["unfinished"])
     end = F.when(~F.col("goes_on"), F.col("last_second"))
+    hour = floor_quotient(F.col("first_second"), HOUR)
     encounters = checkpoint(
-        scan(pieces, ["character_name"], ["first_second"], {"later_end": following(end)})
+        scan_in_slices(pieces, ["character_name"], ["first_second"], {"later_end": following(end)}, hour)
         .groupBy("character_name", F.coalesce(end, "later_end").alias("end"))
         .agg(
             F.min("first_second").alias("first_second"),

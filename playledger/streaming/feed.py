@@ -1,8 +1,10 @@
 """Folders into which Parquet files arrive, and running the queries that follow them."""
 
+import posixpath
 import threading
-from collections.abc import Mapping, Sequence
-from datetime import datetime, timedelta
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +12,16 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from playledger.functions.clock import moment
-from playledger.runtime import temporary_settings
+from playledger.runtime import is_single_process, temporary_settings
 from playledger.schemas import FLAG, GAME_EVENTS, SAVED_FILES, columns
+from playledger.sources import files
 from playledger.streaming.sinks import write_once
 
+BYTES_PER_BATCH_SETTING = "spark.playledger.stream.bytesPerBatch"
+STATE_PARTITIONS_SETTING = "spark.playledger.stream.statePartitions"
+
+_DEFAULT_BYTES_PER_BATCH = 64 << 30
+
 # Unless the session says otherwise, state lives in RocksDB, where it can outgrow the heap, and session windows are
 # merged before the shuffle, which keeps a busy character's events out of a single task.
 _STREAM_DEFAULTS = {
@@ -29,19 +37,31 @@ _STREAM_DEFAULTS = {
 _STARTING = threading.Lock()
 
 
+@dataclass(frozen=True)
+class StreamJob:
+    """A job's queries for a stream and a location, and whether they rely on getting the rows in order of arrival."""
+
+    writers: Callable[[DataFrame, str], Sequence[DataStreamWriter]]
+    needs_order: bool = False
+
+
 class Feed:
     """A folder of Parquet subfolders named ``delivery-*``. Each appears whole, in the order of ``arrival``."""
 
     schema: StructType
     arrival: str
+    identity: str
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
-    def stream(self) -> DataFrame:
-        """All rows that have arrived and will arrive."""
-        return self.spark.readStream.schema(self.schema).parquet(f"{self.folder}/delivery-*")
+    def stream(self, deliveries: Sequence[str] = ("delivery-*",), max_bytes: int | None = None) -> DataFrame:
+        """The rows of these subfolders, by default of all there will be. A batch cut at ``max_bytes`` may split one."""
+        # Spark would otherwise pass over files that are a week older than the newest it has seen.
+        options = {"maxFileAge": "36500d"} | ({"maxBytesPerTrigger": max_bytes} if max_bytes else {})
+        reader = self.spark.readStream.schema(self.schema).options(**options)
+        return reader.parquet(f"{self.folder}/{{{','.join(deliveries)}}}")
 
     def delivery_folder(self, number: int) -> str:
         """Where a delivery lies."""
@@ -51,16 +71,13 @@ class Feed:
         """Add a delivery, unless it is there already."""
         write_once(rows, self.delivery_folder(number))
 
-    def closed(self, rows: DataFrame, end: datetime) -> DataFrame:
-        """The rows of a history that ends at this time, with whatever tells the queries so."""
-        return rows
-
 
 class UploadFeed(Feed):
     """Saved files as players upload them."""
 
     schema = SAVED_FILES
     arrival = "uploaded_at"
+    identity = "file_id"
 
 
 class EventFeed(Feed):
@@ -68,6 +85,7 @@ class EventFeed(Feed):
 
     schema = StructType([*GAME_EVENTS, *columns(is_heartbeat=FLAG)])
     arrival = "received_at"
+    identity = "seq"
 
     def heartbeat(self, time: datetime) -> DataFrame:
         """A row that moves the watermark as an event at this time would."""
@@ -75,9 +93,37 @@ class EventFeed(Feed):
             moment(time).alias("event_time"), moment(time).alias("received_at"), F.lit(True).alias("is_heartbeat")
         )
 
-    def closed(self, rows: DataFrame, end: datetime) -> DataFrame:
-        """The events and a heartbeat late enough to close every window."""
-        return rows.unionByName(self.heartbeat(end + timedelta(days=366)), allowMissingColumns=True)
+
+def follow(feed: Feed, location: str, job: StreamJob) -> str:
+    """Let the job at ``location`` take what has arrived, in micro-batches of bounded size, and return that location.
+
+    The files of one delivery are in no order, so a job that needs one gets a backlog in groups of whole deliveries.
+    """
+    spark, most = feed.spark, int(feed.spark.conf.get(BYTES_PER_BATCH_SETTING, str(_DEFAULT_BYTES_PER_BATCH)))
+    if not job.needs_order:
+        run_available(spark, job.writers(feed.stream(max_bytes=most), location))
+        return location
+
+    def take(stream: DataFrame, last: str) -> None:
+        run_available(spark, job.writers(stream, location))
+        if last > taken:
+            files.create_text(spark, f"{location}/_taken", last, "")
+
+    taken = max(map(posixpath.basename, files.matches(spark, f"{location}/_taken/delivery-*")), default="")
+    group, held = [], 0
+    for name in filter(taken.__lt__, map(posixpath.basename, files.matches(spark, f"{feed.folder}/delivery-*"))):
+        if held >= most:
+            take(feed.stream(group), group[-1])
+            group, held = [], 0
+        group.append(name)
+        held += files.size(spark, f"{feed.folder}/{name}")
+    take(feed.stream(), max(group, default=""))
+    return location
+
+
+def has_followed(spark: SparkSession, location: str) -> bool:
+    """Whether the ordered job at this location has taken deliveries from a feed."""
+    return files.exists(spark, f"{location}/_taken")
 
 
 def start(
@@ -86,10 +132,19 @@ def start(
     """Start a job's queries with their own SQL ``settings`` and a trigger such as ``processingTime="1 minute"``."""
     with _STARTING:
         defaults = {key: value for key, value in _STREAM_DEFAULTS.items() if spark.conf.get(key, None) is None}
-        with temporary_settings(spark, {**defaults, **(settings or {})}):
+        partitions = {"spark.sql.shuffle.partitions": _state_partitions(spark)}
+        with temporary_settings(spark, {**defaults, **partitions, **(settings or {})}):
             return [writer.trigger(**trigger).start() for writer in writers]
 
 
+def _state_partitions(spark: SparkSession) -> str:
+    """A query's first run fixes this number for good. More than one per core gains nothing on a single machine."""
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if is_single_process(spark):
+        usual = min(usual, spark.sparkContext.defaultParallelism)
+    return spark.conf.get(STATE_PARTITIONS_SETTING, str(usual))
+
+
 def run_available(
     spark: SparkSession, writers: Sequence[DataStreamWriter], settings: Mapping[str, str] | None = None
 ) -> None:

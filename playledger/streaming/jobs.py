@@ -1,121 +1,139 @@
-"""The streaming jobs. Each drains its input, stops, and returns what it has stored under ``output``.
+"""The streaming jobs. Each takes what it hasn't had yet, stops, and returns what it has stored under ``output``.
 
-By default the table in ``data_dir`` is replayed as a finished history. Given a ``feed`` folder, a job instead takes
-what has arrived there since its last run with the same ``output``, and keeps unfinished work for the next.
+By default the input is the table in ``data_dir``. The last windows and sessions, which later events could still change,
+are then stored apart as provisional and included in the result. Given a ``feed`` folder, a job instead takes what has
+arrived there and returns only what is final.
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from playledger.rules import DEFAULT_RULES
+from playledger.rules import DEFAULT_RULES, Rules
 from playledger.sessions.records import with_listed_maps
 from playledger.sources.layout import Layout
 from playledger.sources.saved_files import read_uploads
-from playledger.sources.tables import read_events, read_table
-from playledger.streaming import archive, encounters, session_log, status, upload_totals, windows
-from playledger.streaming.feed import EventFeed, Feed, UploadFeed, run_available
-from playledger.streaming.punctuality import punctual_events, set_aside_events, set_aside_writer
-from playledger.streaming.replay import replay
-from playledger.streaming.sinks import append_to
+from playledger.sources.tables import literal_table, read_events, read_table
+from playledger.streaming import archive, encounters, punctuality, session_log, status, upload_totals, windows
+from playledger.streaming.feed import EventFeed, Feed, StreamJob, UploadFeed, follow
+from playledger.streaming.replay import latest_build, replay
+from playledger.streaming.sinks import append_to, read_appended, with_provisional
 
 logger = logging.getLogger(__name__)
 
 _HISTORIES = {EventFeed: read_events, UploadFeed: read_uploads}
 
 
-class _Run:
-    """One job's location and the stream that it reads."""
-
-    def __init__(
-        self, spark: SparkSession, name: str, output: str | None, folder: str | None, kind: type[Feed] = EventFeed
-    ):
-        self.location = Layout(spark, output).path(f"streams/{name}")
-        self._is_live = folder is not None
-        self._feed = kind(spark, folder or f"{self.location}/feed")
-        self.stream = self._feed.stream()
-
-    def drain(self, data_dir: str, writers: Sequence[DataStreamWriter]) -> None:
-        spark = self._feed.spark
-        if self._is_live:
-            run_available(spark, writers)
-        else:
-            replay(_HISTORIES[type(self._feed)](spark, data_dir), self._feed, writers)
-
-
 def stream_session_log(
-    spark: SparkSession, data_dir: str, output: str | None = None, feed: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, feed: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Append each finished session's record, exactly once, to a log that outlives restarts."""
-    run = _Run(spark, "session_log", output, feed)
-    run.drain(data_dir, session_log.writers(run.stream, read_table(spark, data_dir, "spell_catalog"), run.location))
-    return with_listed_maps(session_log.read_log(spark, run.location))
+
+    def writers(events: DataFrame, location: str) -> list[DataStreamWriter]:
+        return session_log.writers(events, read_table(spark, data_dir, "spell_catalog"), location, rules, feed is None)
+
+    location = _drain(spark, data_dir, output, feed, "session_log", StreamJob(writers, needs_order=True))
+    return with_listed_maps(session_log.read_log(spark, location))
 
 
 def stream_event_archive(
     spark: SparkSession, data_dir: str, output: str | None = None, feed: str | None = None
 ) -> DataFrame:
     """Archive each tracked event once, by date, and list what the archive holds."""
-    run = _Run(spark, "event_archive", output, feed)
-    run.drain(data_dir, archive.writers(run.stream, run.location))
-    return archive.inventory(archive.read_archive(spark, run.location))
+    location = _drain(spark, data_dir, output, feed, "event_archive", StreamJob(archive.writers))
+    return archive.inventory(archive.read_archive(spark, location))
 
 
 def stream_live_status(
     spark: SparkSession, data_dir: str, output: str | None = None, feed: str | None = None
 ) -> DataFrame:
     """Keep each character's online state, zone, level and money up to date."""
-    run = _Run(spark, "live_status", output, feed)
-    run.drain(data_dir, status.writers(run.stream, run.location))
-    return status.open_status(spark, run.location).read()
+    location = _drain(spark, data_dir, output, feed, "live_status", StreamJob(status.writers))
+    return status.open_status(spark, location).read()
 
 
 def stream_upload_totals(
     spark: SparkSession, data_dir: str, output: str | None = None, feed: str | None = None
 ) -> DataFrame:
     """Keep per-character totals current as saved files arrive, each replacing its account's earlier one."""
-    run = _Run(spark, "upload_totals", output, feed, UploadFeed)
-    run.drain(data_dir, upload_totals.writers(run.stream, run.location))
-    return upload_totals.open_totals(spark, run.location).read()
+    location = _drain(spark, data_dir, output, feed, "upload_totals", StreamJob(upload_totals.writers), UploadFeed)
+    return upload_totals.read_totals(spark, location)
 
 
 def stream_activity_windows(
     spark: SparkSession, data_dir: str, output: str | None = None, feed: str | None = None
 ) -> DataFrame:
     """Store one row per hour with the characters seen, logins, quests, level-ups and kills."""
-    return _store_windows(_Run(spark, "activity_windows", output, feed), data_dir, windows.hourly_activity)
+    return _store_windows(spark, data_dir, output, feed, "activity_windows", windows.hourly_activity)
 
 
 def stream_kill_bursts(
     spark: SparkSession, data_dir: str, output: str | None = None, feed: str | None = None
 ) -> DataFrame:
     """Raise an alert when a character makes six or more kills within ten minutes."""
-    return _store_windows(_Run(spark, "kill_bursts", output, feed), data_dir, windows.kill_bursts)
+    return _store_windows(spark, data_dir, output, feed, "kill_bursts", windows.kill_bursts)
 
 
 def stream_kill_loot_match(
     spark: SparkSession, data_dir: str, output: str | None = None, feed: str | None = None
 ) -> DataFrame:
     """Match kills with the loot that follows them, keeping kills that drop nothing."""
-    return _store_windows(_Run(spark, "kill_loot_match", output, feed), data_dir, windows.kill_loot_matches)
+    return _store_windows(spark, data_dir, output, feed, "kill_loot_match", windows.kill_loot_matches)
 
 
 def stream_combat_encounters(
     spark: SparkSession, data_dir: str, output: str | None = None, feed: str | None = None
 ) -> DataFrame:
     """Cut each character's combat log into encounters separated by pauses."""
-    run = _Run(spark, "combat_encounters", output, feed)
-    run.drain(data_dir, encounters.writers(run.stream, run.location))
-    return encounters.read_encounters(spark, run.location)
-
-
-def _store_windows(run: _Run, data_dir: str, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    spark = run.stream.sparkSession
-    results = compute(punctual_events(run.stream, DEFAULT_RULES))
-    side_table = set_aside_writer(run.stream, run.location, DEFAULT_RULES)
-    run.drain(data_dir, [append_to(results, run.location, "results"), side_table])
-    set_aside = set_aside_events(spark, run.location).count()
-    logger.log(logging.WARNING if set_aside else logging.INFO, "%d events set aside in %s", set_aside, run.location)
-    return spark.read.schema(results.schema).parquet(f"{run.location}/results")
+    job = StreamJob(encounters.writers, needs_order=True)
+    location = _drain(spark, data_dir, output, feed, "combat_encounters", job)
+    final, since = encounters.read_encounters(spark, location), punctuality.open_since(spark, location, DEFAULT_RULES)
+    if feed or since is None:
+        return final
+    recent = punctuality.recent_events(read_events(spark, data_dir), since, DEFAULT_RULES)
+    return with_provisional(final, encounters.open_encounters(recent, location, since), location)
+
+
+def _drain(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None,
+    feed: str | None,
+    name: str,
+    job: StreamJob,
+    kind: type[Feed] = EventFeed,
+) -> str:
+    """Run a job on the new part of its input and return where its results lie."""
+    location = Layout(spark, output).path(f"streams/{name}")
+    if feed is None:
+        return replay(_HISTORIES[kind](spark, data_dir), kind, location, job)
+    return follow(kind(spark, feed), latest_build(spark, location), job)
+
+
+def _store_windows(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None,
+    feed: str | None,
+    name: str,
+    compute: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    def writers(events: DataFrame, location: str) -> list[DataStreamWriter]:
+        results = compute(punctuality.punctual_events(events, DEFAULT_RULES))
+        return [append_to(results, location, "results"), punctuality.set_aside_writer(events, location, DEFAULT_RULES)]
+
+    location = _drain(spark, data_dir, output, feed, name, StreamJob(writers, needs_order=True))
+    set_aside = punctuality.set_aside_events(spark, location).count()
+    logger.log(logging.WARNING if set_aside else logging.INFO, "%d events set aside in %s", set_aside, location)
+
+    since = None if feed else punctuality.open_since(spark, location, DEFAULT_RULES)
+    history = literal_table(spark, [], EventFeed.schema) if since is None else read_events(spark, data_dir)
+    recent = compute(punctuality.recent_events(history, since or 0, DEFAULT_RULES))
+    results = read_appended(spark, f"{location}/results", recent.schema)
+    if since is not None:
+        is_recent = F.col(windows.FIRST_SECOND) >= since
+        results = with_provisional(results, recent.where(is_recent).subtract(results.where(is_recent)), location)
+    return results.drop(windows.FIRST_SECOND)

@@ -3,17 +3,24 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from playledger.functions.clock import from_epoch
+from playledger.functions.clock import HOUR, from_epoch
 from playledger.functions.events import event_second, is_on_time
 from playledger.rules import Rules
-from playledger.schemas import GAME_EVENTS
-from playledger.streaming.sinks import append_to
+from playledger.schemas import GAME_EVENTS, TEXT, columns
+from playledger.streaming.sinks import Progress, for_each_batch, read_batches, write_once
 
 # Watermarks need an instant, so the event's wall-clock time is read as UTC.
 INSTANT = "event_instant"
 
-_SET_ASIDE = "set_aside"
+SET_ASIDE = "set_aside"
+
+# Why a delivery is set aside: it was received too far from its own time, or it reached the job only after that time had
+# been closed. The latter is a redelivery unless the feed is out of order.
+LATE, OVERDUE = "late", "overdue"
+
+_SET_ASIDE_EVENT = StructType([*GAME_EVENTS, *columns(reason=TEXT)])
 
 
 def wall_clock(instant: Column) -> Column:
@@ -35,7 +42,7 @@ def punctual_events(feed: DataFrame, rules: Rules) -> DataFrame:
     watermarked = (
         feed.where(is_on_time(rules))
         .withColumn(INSTANT, F.timestamp_seconds(event_second()))
-        .withWatermark(INSTANT, f"{2 * rules.max_delay_seconds + 1} seconds")
+        .withWatermark(INSTANT, f"{_watermark_lag(rules)} seconds")
         # Later filters aren't pushed below an observation, so every event and heartbeat moves the watermark.
         .observe("punctual", F.count("*").alias("rows"))
     )
@@ -47,12 +54,44 @@ def each_once(events: DataFrame, *payload: Column) -> DataFrame:
     return events.select("seq", "character_name", INSTANT, *payload).dropDuplicates(["seq", INSTANT])
 
 
+def recent_events(events: DataFrame, since: int, rules: Rules) -> DataFrame:
+    """A stored table's punctual events from the second ``since`` on, with the columns of ``punctual_events``."""
+    recent = events.where(is_on_time(rules) & (event_second() >= since))
+    return recent.withColumn(INSTANT, F.timestamp_seconds(event_second()))
+
+
+def open_since(spark: SparkSession, location: str, rules: Rules) -> int | None:
+    """The start of an hour such that the job has written every window that begins earlier. None before any event."""
+    watermark = (Progress(spark, location).latest() or {}).get("watermark")
+    return None if watermark is None else (watermark // HOUR - 2) * HOUR
+
+
+def set_aside_reason(rules: Rules, closed_until: int | None) -> Column:
+    """``LATE``, ``OVERDUE`` if the event lies before the second ``closed_until``, or null if the job can use it."""
+    reason = F.when(~is_on_time(rules), LATE).when(event_second() < F.lit(closed_until), OVERDUE)
+    return F.when(F.isnotnull("seq"), reason)
+
+
 def set_aside_writer(feed: DataFrame, location: str, rules: Rules) -> DataStreamWriter:
-    """Keep the other deliveries, whole, in a side table; query progress reports their number as ``set_aside``."""
-    late = without_heartbeats(feed).where(~is_on_time(rules))
-    return append_to(late.observe(_SET_ASIDE, F.count("*").alias("deliveries")), location, _SET_ASIDE)
+    """Keep the deliveries that ``punctual_events`` leaves out, or that its watermark has passed, in a side table."""
+
+    def set_aside(events: DataFrame, batch: str) -> None:
+        progress = Progress(events.sparkSession, location)
+        passed = (progress.before(batch) or {}).get("watermark")
+        reason = set_aside_reason(rules, None if passed is None else passed + 1)
+        judged = events.select(*GAME_EVENTS.names, reason.alias("reason"))
+        write_once(judged.dropna(subset="reason"), f"{location}/{SET_ASIDE}/{batch}")
+        reached = F.max(F.when(is_on_time(rules), event_second())) - _watermark_lag(rules)
+        progress.record(batch, {"watermark": events.agg(F.greatest(reached, F.lit(passed))).first()[0]})
+
+    return for_each_batch(feed, location, set_aside, SET_ASIDE)
+
+
+def set_aside_events(spark: SparkSession, location: str, reasons: tuple[str, ...] = (LATE, OVERDUE)) -> DataFrame:
+    """The events that the job at this location has set aside for these reasons, each once."""
+    deliveries = read_batches(spark, f"{location}/{SET_ASIDE}", _SET_ASIDE_EVENT)
+    return deliveries.where(F.col("reason").isin(*reasons)).drop("reason").distinct()
 
 
-def set_aside_events(spark: SparkSession, location: str) -> DataFrame:
-    """The events that the job at this location has set aside, each once."""
-    return spark.read.schema(GAME_EVENTS).parquet(f"{location}/{_SET_ASIDE}").distinct()
+def _watermark_lag(rules: Rules) -> int:
+    return 2 * rules.max_delay_seconds + 1

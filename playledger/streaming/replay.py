@@ -1,69 +1,139 @@
-"""Backfilling a streaming job from a stored table."""
+"""Running a streaming job over a stored table, and over whatever the table has gained when it is run again.
 
-import math
-from collections.abc import Sequence
-from datetime import timedelta
+The table is never copied. What streams is a small ticket per delivery, with a line for each hour of arrival in it, and
+the rows join their ticket from where they lie. The tickets stay as the record of what the job has consumed.
+"""
 
-from pyspark.sql import DataFrame
+import json
+import logging
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from playledger.functions.clock import EPOCH, HOUR, epoch_seconds
+from playledger.functions.clock import EPOCH, HOUR, epoch_seconds, moment, seconds_between
 from playledger.functions.numbers import floor_quotient
-from playledger.operators.joins import broadcast_if_small
-from playledger.schemas import LONG, columns
 from playledger.sources import files
-from playledger.sources.tables import literal_table
-from playledger.streaming.feed import Feed, run_available
-from playledger.streaming.sinks import write_once
+from playledger.streaming.feed import Feed, StreamJob, has_followed, run_available
+
+logger = logging.getLogger(__name__)
 
 ROWS_PER_DELIVERY_SETTING = "spark.playledger.replay.rowsPerDelivery"
 
 _DEFAULT_ROWS_PER_DELIVERY = 1_000_000_000
-_MIN_ROWS_PER_STATE_PARTITION = 50_000
+_BEFORE_ALL = -(2**63)
+
+
+class _Line(NamedTuple):
+    """The rows of an ``hour`` that arrived in the microseconds (after, last]. The figures cover all up to ``last``."""
+
+    hour: int
+    after: int
+    last: int
+    ids: int
+    digest: int
 
 
-def replay(table: DataFrame, feed: Feed, writers: Sequence[DataStreamWriter]) -> None:
-    """Send a table through an empty feed in order of arrival, and let the writers drain it.
+def latest_build(spark: SparkSession, location: str) -> str:
+    """Where a job's current results lie: at its location, unless a changed history made it start over."""
+    rebuilds = len(files.matches(spark, f"{location}/rebuild-*"))
+    return f"{location}/rebuild-{rebuilds}" if rebuilds else location
 
-    One pass without a shuffle cuts the table into deliveries of whole hours, which then move into the feed one by
-    one. The queries stop after each and resume from their checkpoints, as scheduled runs do, so their state is that
-    of one delivery. An interrupted replay carries on at the delivery it had reached.
+
+def replay(table: DataFrame, kind: type[Feed], location: str, job: StreamJob) -> str:
+    """Deliver the rows that the job hasn't had yet, in order of arrival, and return where its results lie.
+
+    Rows that turn up in hours already delivered are noticed by a digest of their ids. A job that needs no order simply
+    gets those hours again. Any other starts over in a new folder or, if the table no longer holds all that the job has
+    seen, sets them aside. An interrupted replay carries on at the delivery it had reached.
     """
-    spark, waiting = feed.spark, f"{feed.folder}_waiting"
-    hour = floor_quotient(epoch_seconds(F.col(feed.arrival)), HOUR)
-    rows_per_hour = dict(sorted(table.groupBy(hour).count().collect()))
-    row_count = sum(rows_per_hour.values())
+    spark = table.sparkSession
+    build = latest_build(spark, location)
+    courier = _Courier(table, kind, build, job)
+    tickets = courier.tickets()
+    if tickets:
+        courier.deliver(len(tickets) - 1, tickets[-1], is_last=True)
+
+    delivered = {line.hour: line for ticket in tickets for line in ticket}
+    mark = max((line.last for line in delivered.values()), default=_BEFORE_ALL)
+    old, new = courier.census(mark)
+    due = {hour: line for hour, line in old.items() if hour not in delivered or delivered[hour][-2:] != line[-2:]}
+    is_whole = all(hour in old and old[hour].ids >= line.ids for hour, line in delivered.items())
+    if due and job.needs_order and is_whole and not has_followed(spark, build):
+        logger.warning("%d hours that %s has consumed have changed; it starts over.", len(due), location)
+        files.make_folder(spark, f"{location}/rebuild-{len(files.matches(spark, f'{location}/rebuild-*')) + 1}")
+        return replay(table, kind, location, job)
+
+    for hour, line in new.items():
+        before = old.get(hour, _Line(hour, mark, mark, 0, 0))
+        after = _BEFORE_ALL if hour in due else mark
+        due[hour] = _Line(hour, after, line.last, before.ids + line.ids, before.digest ^ line.digest)
     most_rows = int(spark.conf.get(ROWS_PER_DELIVERY_SETTING, str(_DEFAULT_ROWS_PER_DELIVERY)))
-    schedule = _number_deliveries(rows_per_hour, min(most_rows, math.ceil(row_count / 2)))
-    last = max(schedule.values(), default=0)
-
-    numbers = literal_table(spark, list(schedule.items()), columns(hour=LONG, delivery=LONG))
-    history = feed.closed(table, EPOCH + timedelta(hours=max(schedule, default=0) + 1))
-    numbered = history.withColumn("hour", hour).join(broadcast_if_small(numbers), "hour", "left")
-    write_once(numbered.fillna({"delivery": last}).drop("hour"), waiting, "delivery")
-
-    # The first run fixes the number of state partitions, and each of them costs time in every micro-batch.
-    most_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    partitions = min(most_partitions, row_count // _MIN_ROWS_PER_STATE_PARTITION + 1)
-    for number in range(last + 1):
-        if files.exists(spark, f"{waiting}/delivery={number}"):
-            files.move(spark, f"{waiting}/delivery={number}", feed.delivery_folder(number))
-        elif number < last:
-            continue
-        settings = {
-            "spark.sql.shuffle.partitions": str(partitions),
-            "spark.sql.streaming.noDataMicroBatches.enabled": str(number == last),
-        }
-        run_available(spark, writers, settings)
-
-
-def _number_deliveries(rows_per_hour: dict[int, int], rows_per_delivery: int) -> dict[int, int]:
-    """Each hour's delivery. A delivery ends with the hour that fills it."""
-    schedule, number, held = {}, 0, 0
-    for hour, rows in rows_per_hour.items():
-        schedule[hour] = number
-        held += rows
-        if held >= rows_per_delivery:
-            number, held = number + 1, 0
-    return schedule
+    planned = list(_in_deliveries(sorted(due.values()), most_rows))
+    for number, ticket in enumerate(planned, len(tickets)):
+        courier.deliver(number, ticket, is_last=ticket is planned[-1])
+    return build
+
+
+def _in_deliveries(lines: Sequence[_Line], most_rows: int) -> Iterator[list[_Line]]:
+    """A delivery ends with the hour that fills it."""
+    ticket, held = [], 0
+    for line in lines:
+        ticket.append(line)
+        held += line.ids
+        if held >= most_rows or line is lines[-1]:
+            yield ticket
+            ticket, held = [], 0
+
+
+class _Courier:
+    """Hands one table's rows to one job."""
+
+    def __init__(self, table: DataFrame, kind: type[Feed], location: str, job: StreamJob):
+        self._spark, self._table, self._kind = table.sparkSession, table, kind
+        self._location, self._job = location, job
+        self._folder = f"{location}/_tickets"
+        self._hour = floor_quotient(epoch_seconds(F.col(kind.arrival)), HOUR)
+        self._arrival = (seconds_between(moment(EPOCH), F.col(kind.arrival)) * 1_000_000).cast("long")
+        self._file_spans = None
+
+    def tickets(self) -> list[list[_Line]]:
+        texts = (files.read_text(self._spark, path) for path in files.matches(self._spark, f"{self._folder}/*.json"))
+        return [[_Line(**json.loads(line)) for line in text.splitlines()] for text in texts]
+
+    def census(self, mark: int) -> tuple[dict[int, _Line], dict[int, _Line]]:
+        """The table's hours as far as ``mark``, and beyond it. Redeliveries change neither."""
+        arrivals = self._table.select(
+            self._hour.alias("hour"), self._arrival.alias("arrival"), F.xxhash64(self._kind.identity).alias("id")
+        )
+        hours = arrivals.distinct().groupBy(F.col("arrival") > mark, "hour")
+        found = hours.agg(F.max("arrival"), F.count("*"), F.bit_xor("id")).collect()
+        return tuple(
+            {hour: _Line(hour, _BEFORE_ALL, *figures) for is_new, hour, *figures in found if is_new == side}
+            for side in (False, True)
+        )
+
+    def deliver(self, number: int, ticket: Sequence[_Line], is_last: bool) -> None:
+        """Let the job take a delivery, unless it has. Windows that it closes are written out after the last one."""
+        spark, name = self._spark, f"{number:08d}"
+        if files.exists(spark, f"{self._folder}/{name}.done"):
+            return
+        if not files.exists(spark, f"{self._folder}/{name}.json"):
+            files.create_text(spark, self._folder, f"{name}.json", "\n".join(json.dumps(x._asdict()) for x in ticket))
+        rows = self._table if number == 0 and is_last else self._table.where(self._may_hold(ticket))
+        lines = spark.readStream.schema("hour long, after long, last long").json(f"{self._folder}/*.json")
+        is_listed = (self._hour == F.col("hour")) & self._arrival.between(F.col("after") + 1, F.col("last"))
+        # A ticket has at most one line per hour of the calendar, and the application has just held them all.
+        stream = rows.join(F.broadcast(lines), is_listed).to(self._kind.schema)
+        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": str(is_last)}
+        run_available(spark, self._job.writers(stream, self._location), settings)
+        files.create_text(spark, self._folder, f"{name}.done", "")
+
+    def _may_hold(self, ticket: Sequence[_Line]) -> Column:
+        """A condition by which Spark opens only the files that reach into a delivery."""
+        path = F.col("_metadata.file_path")
+        if self._file_spans is None:
+            self._file_spans = self._table.groupBy(path).agg(F.min(self._hour), F.max(self._hour)).collect()
+        first, last = ticket[0].hour, ticket[-1].hour
+        return path.isin([name for name, earliest, latest in self._file_spans if earliest <= last and latest >= first])

@@ -1,96 +1,148 @@
 """The live session log: the batch fold, applied to one settled stretch of event time after another.
 
 The feed comes in order of arrival, so no punctual event can still come that is older than the latest arrival less the
-allowed delay. Each micro-batch folds the events behind that horizon, and only the younger ones wait for the next.
+allowed delay. Each micro-batch folds the events behind that horizon. The younger ones are stored once and wait there.
 An open session is carried as its sums per zone plus the few readings that later events look back on. Its state doesn't
 grow with its length, and it never expires.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from playledger.functions.clock import epoch_seconds
-from playledger.functions.events import is_on_time
+from playledger.operators.timeline import following
 from playledger.rules import DEFAULT_RULES, Rules
-from playledger.runtime import checkpoint
-from playledger.schemas import LONG, SESSION_RECORD, columns
-from playledger.sessions.fold import BY_END_OF_DATA, BY_LOGOUT, SESSION, Measure, combine, place_readings, take_readings
+from playledger.runtime import checkpoint, map_concurrently
+from playledger.schemas import GAME_EVENTS, LONG, SESSION_RECORD, columns
+from playledger.sessions.fold import BY_LOGOUT, SESSION, Measure, combine, place_readings, take_readings
 from playledger.sessions.measures import current_stay, with_catalog_names
 from playledger.sessions.records import assemble_records, record_measure
-from playledger.sources.tables import Tables, literal_table
-from playledger.streaming.punctuality import set_aside_writer
-from playledger.streaming.sinks import carry_over, read_batches
+from playledger.sources import files
+from playledger.sources.versioned import VersionedTables
+from playledger.streaming.punctuality import SET_ASIDE, set_aside_reason
+from playledger.streaming.sinks import Progress, for_each_batch, open_state, read_batches, write_once
 
 _LOGGED_SESSION = StructType([*columns(login_seq=LONG), *SESSION_RECORD])
+_AT_THE_START = {"horizon": -(2**62), "waiting": {}}
 
 
-def writers(feed: DataFrame, catalog: DataFrame, location: str, rules: Rules = DEFAULT_RULES) -> list[DataStreamWriter]:
-    """The queries that append finished sessions to the log and late events to a side table."""
-    measure = record_measure(rules)
-
-    def fold(state: Tables, arrived: DataFrame) -> tuple[DataFrame, Tables]:
-        settled, unsettled = _settle(state, arrived)
-        tallies = checkpoint(_advance(state.get("tallies"), settled, measure))
-        finished = tallies.where(F.col("ended_by") == BY_LOGOUT).drop("ended_by", "anchors")
-        still_open = tallies.where(F.col("ended_by") == BY_END_OF_DATA).drop("ended_by")
-        return assemble_records(finished, rules), {"tallies": still_open, **unsettled}
+def writers(
+    feed: DataFrame, catalog: DataFrame, location: str, rules: Rules = DEFAULT_RULES, provisional: bool = False
+) -> list[DataStreamWriter]:
+    """The query that appends finished sessions to the log, and events that it can't use to a side table.
 
-    horizon = epoch_seconds(F.col("received_at")) - rules.max_delay_seconds
-    clock = Measure(F.col("is_heartbeat"), readings={"horizon": horizon})
-    readings = take_readings(with_catalog_names(feed.where(is_on_time(rules)), catalog, rules), combine(measure, clock))
-    return [carry_over(readings, location, "sessions", fold), set_aside_writer(feed, location, rules)]
+    With ``provisional`` it also stores the sessions that would be finished if no further event came. Each batch
+    replaces those, and they reach the log when they are final.
+    """
+    state = open_state(feed.sparkSession, location, "sessions")
+    fold = partial(_fold_batch, location=location, state=state, rules=rules, provisional=provisional)
+    return [for_each_batch(with_catalog_names(feed, catalog, rules), location, fold)]
 
 
 def read_log(spark: SparkSession, location: str) -> DataFrame:
-    """The sessions finished so far."""
-    return read_batches(spark, f"{location}/sessions", _LOGGED_SESSION)
-
-
-def _settle(state: Tables, arrived: DataFrame) -> tuple[DataFrame, Tables]:
-    """The readings behind the new horizon, and the state that holds this horizon and the readings still waiting."""
-    horizon = arrived.agg(F.max("horizon")).first()[0]
-    is_heartbeat = F.isnull("seq")
-    readings = arrived.where(~is_heartbeat).drop("horizon")
-    if state:
-        (passed,) = state["horizon"].first()
-        horizon = max(horizon, passed)
-        # What arrives behind the old horizon is a redelivery of an event that has been folded.
-        readings = readings.where(F.col("second") >= passed).unionByName(state["waiting"])
-    is_settled = F.col("second") < horizon
-    stored_horizon = literal_table(arrived.sparkSession, [(horizon,)], columns(horizon=LONG))
-    return readings.where(is_settled), {"horizon": stored_horizon, "waiting": readings.where(~is_settled)}
-
-
-def _advance(open_tallies: DataFrame | None, readings: DataFrame, measure: Measure) -> DataFrame:
-    """The sums per session and zone once ``readings`` are added, with how each session has ended so far.
-
-    An open tally's ``anchors`` are its latest readings that later ones depend on: the login, and one for each look.
-    They are placed again with the next batch, but add nothing to it.
+    """The sessions finished so far, and the provisional ones if the last batch stored any."""
+    logged = read_batches(spark, f"{location}/sessions", _LOGGED_SESSION)
+    provisional = open_state(spark, location, "sessions").read().get("provisional")
+    return logged if provisional is None else logged.unionByName(provisional)
+
+
+def _fold_batch(
+    events: DataFrame, batch: str, location: str, state: VersionedTables, rules: Rules, provisional: bool
+) -> None:
+    """Everything else is written before the state is published, so a stop in between loses nothing."""
+    if state.has_applied(batch):
+        return
+    spark, measure = events.sparkSession, record_measure(rules)
+    progress = Progress(spark, location)
+    before = progress.before(batch) or _AT_THE_START
+    second, is_usable = F.col("second"), F.isnull("set_aside")
+
+    arrived = checkpoint(take_readings(events, combine(measure, _reception(rules, before["horizon"]))))
+    reached, youngest = arrived.where(is_usable).agg(F.max("horizon"), F.max(second)).first()
+    horizon = max(before["horizon"], before["horizon"] if reached is None else reached)
+    fresh = readings = arrived.where(is_usable & F.isnotnull("seq")).drop("horizon", "set_aside")
+    if before["waiting"]:
+        waiting = spark.read.schema(fresh.schema).parquet(*(f"{location}/{folder}" for folder in before["waiting"]))
+        readings = fresh.unionByName(waiting.where(second >= before["horizon"]))
+
+    foldable = readings if provisional else readings.where(second < horizon)
+    tallies = checkpoint(_advance(state.read().get("tallies"), foldable, measure, horizon))
+    amounts = [*SESSION, "zone_name", *measure.amounts]
+    logged_out, is_closed = tallies.where(F.col("ended_by") == BY_LOGOUT), F.col("is_closed")
+    finished = logged_out.where(is_closed).select(*amounts)
+    still_open = tallies.where(~is_closed & F.col("is_settled")).select(*amounts, "anchors")
+    folder = files.unique_path(f"{location}/_waiting")
+    with state.transaction("sessions", batch) as transaction:
+        transaction.retire(transaction.tables)
+        writes = [
+            lambda: write_once(assemble_records(finished, rules), f"{location}/sessions/{batch}"),
+            lambda: write_once(arrived.where(~is_usable).select("set_aside.*"), f"{location}/{SET_ASIDE}/{batch}"),
+            lambda: fresh.where(second >= horizon).write.parquet(folder),
+            lambda: transaction.replace("tallies", still_open),
+        ]
+        if provisional:
+            sums = (F.sum(name).alias(name) for name in measure.amounts)
+            ending = logged_out.where(~is_closed).groupBy(*SESSION, "zone_name").agg(*sums)
+            writes.append(lambda: transaction.replace("provisional", assemble_records(ending, rules)))
+        map_concurrently(spark, lambda _, write: write(), dict(enumerate(writes)))
+
+        held = before["waiting"] | {folder.removeprefix(f"{location}/"): youngest}
+        needed = {name: last for name, last in held.items() if last is not None and last >= horizon}
+        progress.record(batch, {"horizon": horizon, "waiting": needed})
+    for name in held.keys() - needed.keys():
+        files.remove_if_own(spark, f"{location}/{name}")
+
+
+def _reception(rules: Rules, horizon: int) -> Measure:
+    """How far each arrival moves the horizon, and the whole delivery if it is to be set aside."""
+    reason = set_aside_reason(rules, horizon)
+    return Measure(
+        F.col("is_heartbeat") | reason.isNotNull(),
+        readings={
+            "horizon": epoch_seconds(F.col("received_at")) - rules.max_delay_seconds,
+            "set_aside": F.when(reason.isNotNull(), F.struct(*GAME_EVENTS.names, reason.alias("reason"))),
+        },
+    )
+
+
+def _advance(open_tallies: DataFrame | None, readings: DataFrame, measure: Measure, horizon: int) -> DataFrame:
+    """The sums per session, zone and side of the horizon once ``readings`` are added, with how each session has ended.
+
+    A session ``is_closed`` if its end lies behind the horizon. Any other's ``anchors`` are its latest settled readings
+    that later ones depend on: the login, and one for each look. They are placed again next time, but add nothing then.
     """
+    second, is_logout = F.col("second"), F.col("is_logout")
     reading = F.struct("second", "seq", *(name for name in readings.columns if name not in ("second", "seq")))
     anchoring = [F.col("is_login"), *(look.value.isNotNull() for look in measure.looks.values())]
-    is_open = F.col("ended_by") == BY_END_OF_DATA
+    ending = Measure(F.lit(False), looks={"next_marker": following(F.when(F.col("is_login") | is_logout, second))})
+    is_closed = F.coalesce(F.when(is_logout, second).otherwise(F.col("next_marker")) < horizon, F.lit(False))
+    is_carried = ~is_closed & (second < horizon)
 
     rows = readings.withColumn("is_new", F.lit(True))
     if open_tallies is not None:
         rows = rows.unionByName(open_tallies.select(F.inline(F.array_compact("anchors")), F.lit(False).alias("is_new")))
-    parts = place_readings(rows, measure).select(
+    parts = place_readings(rows, combine(measure, ending)).select(
         *SESSION,
         current_stay()["zone_name"].alias("zone_name"),
+        (second < horizon).alias("is_settled"),
         "ended_by",
-        F.array(*(F.when(is_open & is_anchor, reading) for is_anchor in anchoring)).alias("anchors"),
+        is_closed.alias("is_closed"),
+        F.array(*(F.when(is_carried & is_anchor, reading) for is_anchor in anchoring)).alias("anchors"),
         *(F.when(F.col("is_new"), amount).alias(name) for name, amount in measure.amounts.items()),
     )
     if open_tallies is not None:
-        parts = parts.unionByName(open_tallies, allowMissingColumns=True)
+        parts = parts.unionByName(open_tallies.withColumn("is_settled", F.lit(True)), allowMissingColumns=True)
+    outcome = ("ended_by", "is_closed")
     return (
-        parts.groupBy(*SESSION, "zone_name")
+        parts.groupBy(*SESSION, "zone_name", "is_settled")
         .agg(
-            F.max("ended_by").alias("ended_by"),
+            *(F.max(name).alias(name) for name in outcome),
             F.array(*(F.max(F.col("anchors")[index]) for index in range(len(anchoring)))).alias("anchors"),
             *(F.sum(name).alias(name) for name in measure.amounts),
         )
-        .withColumn("ended_by", F.max("ended_by").over(Window.partitionBy(*SESSION)))
+        .withColumns({name: F.max(name).over(Window.partitionBy(*SESSION)) for name in outcome})
     )

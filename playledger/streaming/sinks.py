@@ -1,5 +1,6 @@
 """Restartable sinks. Each keeps its checkpoint beside its output, under the job's location."""
 
+import json
 import posixpath
 import uuid
 from collections.abc import Callable
@@ -14,13 +15,58 @@ from playledger.sources.tables import Tables, literal_table
 from playledger.sources.versioned import VersionedTables
 
 
+class Progress:
+    """A few plain values that each micro-batch of a query hands to the next."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._spark = spark
+        self._folder = f"{location}/_progress"
+
+    def before(self, batch: str) -> dict | None:
+        """What the batch before this one recorded."""
+        number = int(batch.rpartition("-")[2])
+        return json.loads(files.read_text(self._spark, f"{self._folder}/{_batch_name(number - 1)}")) if number else None
+
+    def latest(self) -> dict | None:
+        """What the last batch so far recorded."""
+        paths = files.matches(self._spark, f"{self._folder}/batch-*")
+        return json.loads(files.read_text(self._spark, paths[-1])) if paths else None
+
+    def record(self, batch: str, values: dict) -> None:
+        """Store a batch's values, unless an earlier attempt at it has."""
+        if not files.exists(self._spark, f"{self._folder}/{batch}"):
+            files.create_text(self._spark, self._folder, batch, json.dumps(values))
+
+
+def _batch_name(number: int) -> str:
+    return f"batch-{number:012d}"
+
+
+def open_state(spark: SparkSession, location: str, table: str) -> VersionedTables:
+    """What a job carries from batch to batch on its way to finishing the rows of ``table``."""
+    return VersionedTables(spark, f"{location}/open_{table}", rolling=True)
+
+
+def with_provisional(final: DataFrame, unfinished: DataFrame, location: str) -> DataFrame:
+    """Store the rows that later events could still change in place of the earlier such rows, and add them."""
+    store = VersionedTables(final.sparkSession, f"{location}/provisional")
+    return final.unionByName(store.publish("provisional", {"rows": unfinished})["rows"])
+
+
+def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The committed rows of a table of ``append_to``, none before its first batch."""
+    return spark.read.schema(schema).parquet(path) if files.exists(spark, path) else literal_table(spark, [], schema)
+
+
 def append_to(stream: DataFrame, location: str, table: str) -> DataStreamWriter:
     """Append final rows to a Parquet table exactly once."""
     writer = stream.writeStream.format("parquet").option("path", f"{location}/{table}")
     return writer.option("checkpointLocation", f"{location}/_checkpoints/{table}")
 
 
-def for_each_batch(stream: DataFrame, location: str, apply: Callable[[DataFrame, str], None]) -> DataStreamWriter:
+def for_each_batch(
+    stream: DataFrame, location: str, apply: Callable[[DataFrame, str], None], name: str = "batches"
+) -> DataStreamWriter:
     """Call ``apply`` with each micro-batch and its name. After a stop a batch may come again.
 
     Behind a stateful operator ``apply`` must compute the batch exactly once, replay or not, or the state isn't saved.
@@ -29,9 +75,9 @@ def for_each_batch(stream: DataFrame, location: str, apply: Callable[[DataFrame,
     def handle(rows: DataFrame, number: int) -> None:
         # Spark turns adaptive execution off for stateful streams, but the batch jobs in a sink rely on it.
         with temporary_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            apply(rows, f"batch-{number:012d}")
+            apply(rows, _batch_name(number))
 
-    return stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{location}/_checkpoints/batches")
+    return stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{location}/_checkpoints/{name}")
 
 
 def carry_over(
@@ -41,7 +87,7 @@ def carry_over(
 
     Finished rows are appended to ``table`` before the state is published, so a stop in between loses nothing.
     """
-    state = VersionedTables(stream.sparkSession, f"{location}/open_{table}")
+    state = open_state(stream.sparkSession, location, table)
 
     def apply(micro_batch: DataFrame, batch: str) -> None:
         rows = checkpoint(micro_batch)

@@ -19,7 +19,7 @@ STATUS = columns(
 
 def open_status(spark: SparkSession, location: str) -> KeyedTable:
     """The stored status table, one row per character."""
-    return KeyedTable(spark, f"{location}/status", STATUS, ["character_name"])
+    return KeyedTable(spark, f"{location}/status", STATUS, ["character_name"], rolling=True)
 
 
 def current_status(events: DataFrame) -> DataFrame:

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import ArrayType
 
-from playledger.functions.numbers import total
+from playledger.functions.numbers import narrow, total, wide
 from playledger.rules import DEFAULT_RULES, Rules
 from playledger.runtime import checkpoint
-from playledger.schemas import LONG, TEXT, TIME, columns
+from playledger.schemas import LONG, TEXT, TIME, WIDE, columns
 from playledger.sources.keyed import KeyedTable
 from playledger.sources.saved_files import decode
 from playledger.streaming.sinks import for_each_batch, read_batches, write_once
@@ -16,24 +16,30 @@ from playledger.uploads.load import newest_per_path, rejected, upload_order, wel
 
 TOTALS = columns(character_name=TEXT, session_count=LONG, total_seconds=LONG, total_kills=LONG, total_quests=LONG)
 
+_EXACT_TOTALS = columns(character_name=TEXT, **dict.fromkeys(TOTALS.names[1:], WIDE))
 _ACCOUNT = columns(file_path=TEXT, uploaded_at=TIME, file_id=LONG, records=ArrayType(TOTALS))
 _REJECTED = columns(file_id=LONG, file_path=TEXT, reason=TEXT, preview=TEXT)
 
 
 def open_totals(spark: SparkSession, location: str) -> KeyedTable:
     """The stored totals, one row per character."""
-    return KeyedTable(spark, f"{location}/totals", TOTALS, ["character_name"])
+    return KeyedTable(spark, f"{location}/totals", _EXACT_TOTALS, ["character_name"], rolling=True)
+
+
+def read_totals(spark: SparkSession, location: str) -> DataFrame:
+    """The stored totals in 64 bits. One that exceeds them is null until a newer upload brings it back."""
+    return open_totals(spark, location).read().withColumns({name: narrow(F.col(name)) for name in TOTALS.names[1:]})
 
 
 def quarantined_files(spark: SparkSession, location: str) -> DataFrame:
     """The malformed uploads seen so far."""
-    return read_batches(spark, f"{location}/quarantined_files", _REJECTED)
+    return read_batches(spark, f"{location}/quarantined_files", _REJECTED).distinct()
 
 
 def writers(feed: DataFrame, location: str, rules: Rules = DEFAULT_RULES) -> list[DataStreamWriter]:
     """The query that adds each newer upload's sessions to the totals and takes its predecessor's out."""
     totals = open_totals(feed.sparkSession, location)
-    accounts = KeyedTable(feed.sparkSession, f"{location}/accounts", _ACCOUNT, ["file_path"])
+    accounts = KeyedTable(feed.sparkSession, f"{location}/accounts", _ACCOUNT, ["file_path"], rolling=True)
 
     def apply_batch(uploads: DataFrame, batch: str) -> None:
         decoded = checkpoint(decode(uploads).withColumn("records", _contributions(rules)))
@@ -70,7 +76,7 @@ def _update_totals(totals: KeyedTable, batch: str, newer: DataFrame) -> None:
         .withColumn("sign", F.lit(1))
         .unionByName(changes)
         .groupBy("character_name")
-        .agg(*(total(F.col(name) * F.col("sign")).alias(name) for name in TOTALS.names[1:]))
+        .agg(*(total(wide(name) * F.col("sign")).alias(name) for name in TOTALS.names[1:]))
     )
     has_sessions = F.col("session_count") > 0
     totals.merge(batch, updated.where(has_sessions), deletes=updated.where(~has_sessions))

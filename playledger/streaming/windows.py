@@ -1,6 +1,6 @@
 """Event-time results over ``punctual_events``. Each row comes out once, when the watermark shows that it is final."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.clock import MINUTE
@@ -9,6 +9,9 @@ from playledger.functions.numbers import one_if, quotient
 from playledger.rules import LEVEL_UP, LOGIN, QUEST
 from playledger.streaming.punctuality import INSTANT, each_once, wall_clock
 
+# Every result carries the earliest second that it depends on.
+FIRST_SECOND = "first_second"
+
 
 def hourly_activity(events: DataFrame) -> DataFrame:
     """Per clock hour: events, exact distinct characters, logins, quests, level-ups and kills.
@@ -28,7 +31,7 @@ def hourly_activity(events: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("events"), *sums)
         .groupBy("window")
         .agg(F.sum("events").alias("event_count"), F.count("*").alias("character_count"), *sums)
-        .select(wall_clock(F.col("window.start")).alias("window_start"), "event_count", "character_count", *counted)
+        .select(*_window_start(), "event_count", "character_count", *counted)
     )
 
 
@@ -43,7 +46,7 @@ def kill_bursts(
         .where(F.col("kills") >= min_kills)
         .select(
             "character_name",
-            wall_clock(F.col("window.start")).alias("window_start"),
+            *_window_start(),
             "kills",
             wall_clock(F.col("first")).alias("first_kill_at"),
             wall_clock(F.col("last")).alias("last_kill_at"),
@@ -77,5 +80,10 @@ def kill_loot_matches(events: DataFrame, max_lag_seconds: int = 10) -> DataFrame
         loot_at <= kill_at + F.expr(f"INTERVAL {max_lag_seconds:d} SECONDS"),
     ]
     delay = F.unix_seconds(loot_at) - F.unix_seconds(kill_at)
-    matched = kills.join(loot, matches, "left")
-    return matched.select("kill_seq", "loot_seq", "character_name", delay.alias("delay_seconds"))
+    matched = kills.join(loot, matches, "left").withColumn(FIRST_SECOND, F.unix_seconds(kill_at))
+    return matched.select("kill_seq", "loot_seq", "character_name", delay.alias("delay_seconds"), FIRST_SECOND)
+
+
+def _window_start() -> tuple[Column, Column]:
+    start = F.col("window.start")
+    return wall_clock(start).alias("window_start"), F.unix_seconds(start).alias(FIRST_SECOND)

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
 from playledger.catalog import jobs_of
@@ -11,7 +12,7 @@ from playledger.sessions.records import session_records
 from playledger.sessions.sql import ON_TIME, TRACKED
 from playledger.sources.versioned import VersionedTables
 from playledger.streaming import archive, jobs, session_log, sql, upload_totals
-from playledger.streaming.feed import EventFeed, UploadFeed, run_available
+from playledger.streaming.feed import BYTES_PER_BATCH_SETTING, EventFeed, UploadFeed, run_available
 from playledger.streaming.punctuality import set_aside_events
 from playledger.streaming.replay import ROWS_PER_DELIVERY_SETTING
 from tests.support import saved_text
@@ -85,6 +86,24 @@ def test_an_open_session_outlives_restarts_in_state_that_does_not_grow(spark, tm
     assert session_log.read_log(spark, location).collect() == expected.collect()
 
 
+def test_a_backlog_is_taken_in_bounded_batches_that_leave_bounded_state(spark, tmp_path):
+    events = trace(*((1800 * n, [LOGIN, QUEST, LOGOUT][n % 3]) for n in range(7)))
+    folder, feed = write_tables(tmp_path / "data", game_events=events), EventFeed(spark, f"{tmp_path}/feed")
+    for number, event in enumerate(events):
+        feed.deliver(number, frame(spark, "game_events", [event]))
+    with temporary_settings(spark, {BYTES_PER_BATCH_SETTING: "1"}):
+        assert [row.login_seq for row in jobs.stream_session_log(spark, folder, str(tmp_path), feed.folder).collect()] == [1]
+    location = tmp_path / "streams" / "session_log"
+    assert len(list(location.glob("sessions/batch-*"))) == len(events)
+    assert len(list(location.glob("open_sessions/tallies/*"))) == 2
+    assert sorted(row.seq for row in spark.read.parquet(*map(str, location.glob("_waiting/*"))).collect()) == [5, 6, 7]
+
+
+def test_a_replay_stores_no_copy_of_its_table(spark, sample_dir, tmp_path):
+    characters = jobs.stream_live_status(spark, sample_dir, str(tmp_path)).count()
+    assert sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")) == characters
+
+
 def test_encounters_across_hours_and_batches(spark, tmp_path):
     endless = range(0, 12 * 3600 + 1, 30)
     around_the_hour = {"joined": [3570, 3600], "also joined": [3599, 3629, 3659], "apart": [3569, 3600, 7199, 7230]}
@@ -139,7 +158,7 @@ def test_upload_totals_follow_disordered_uploads_across_a_stop(spark, messy_dir,
                 run_available(spark, writers)
         run_available(spark, writers)
         arrived += rows
-        assert_same_rows(upload_totals.open_totals(spark, location).read().collect(), current_totals(arrived))
+        assert_same_rows(upload_totals.read_totals(spark, location).collect(), current_totals(arrived))
     malformed = len(uploads) - len(saved_text.well_formed(uploads))
     assert upload_totals.quarantined_files(spark, location).count() == malformed
 
