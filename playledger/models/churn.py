@@ -12,14 +12,16 @@ from playledger.runtime import checkpoint
 
 RECENT_DAYS = 28
 SILENT_DAYS = 14
+TRAINING_CUTS = 7
 
-# The model learns from this many earlier cuts, a week apart; the outcome of the latest is known just by the real cut.
-_TRAINING_CUTS = 7
 
+def churn_prediction(sessions: DataFrame, cut: date, training_cuts: int = TRAINING_CUTS) -> DataFrame:
+    """Score each character that played shortly before the cut, next to whether it then really stayed away.
 
-def churn_prediction(sessions: DataFrame, cut: date) -> DataFrame:
-    """Score each character that played shortly before the cut, next to whether it then really stayed away."""
-    snapshots = checkpoint(_snapshots(sessions, cut))
+    The model learns from ``training_cuts`` earlier cuts, a week apart, which bounds its labelled rows per character.
+    The outcome of the latest is known just by the real cut.
+    """
+    snapshots = checkpoint(_snapshots(sessions, cut, training_cuts))
     current = snapshots.where(F.col("days_back") == 0)
     training = snapshots.where(F.col("days_back") > 0).select(
         array_to_vector(F.col("signals")).alias("features"), F.col("churned").cast("double").alias("label")
@@ -34,7 +36,7 @@ def churn_prediction(sessions: DataFrame, cut: date) -> DataFrame:
     return current.select("character_name", "recent_sessions", "churned", score.alias("churn_score"))
 
 
-def _snapshots(sessions: DataFrame, cut: date) -> DataFrame:
+def _snapshots(sessions: DataFrame, cut: date, training_cuts: int) -> DataFrame:
     """Each recently active character as seen at the cut and ``days_back`` before it, with what followed."""
     age = F.col("days_before_cut") - F.col("days_back")
 
@@ -49,7 +51,7 @@ def _snapshots(sessions: DataFrame, cut: date) -> DataFrame:
         sessions.withColumn("days_before_cut", F.datediff(F.lit(cut), F.col("started_at").cast("date")))
         .groupBy("character_name", "days_before_cut")
         .agg(F.count("*").alias("sessions"))
-        .withColumn("days_back", F.explode(F.lit([0, *(SILENT_DAYS + 7 * week for week in range(_TRAINING_CUTS))])))
+        .withColumn("days_back", F.explode(F.lit([0, *(SILENT_DAYS + 7 * week for week in range(training_cuts))])))
         .groupBy("character_name", "days_back")
         .agg(
             sessions_within(RECENT_DAYS).alias("recent_sessions"),

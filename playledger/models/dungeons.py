@@ -1,20 +1,22 @@
 """Recommending dungeons from what characters with similar visits played."""
 
-import json
 from datetime import date
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.clock import moment
+from playledger.operators.joins import broadcast_if_small
+from playledger.operators.ranking import top_per_group
 from playledger.runtime import checkpoint
+from playledger.schemas import LONG, TEXT, columns
+from playledger.sources.tables import literal_table
 from playledger.warehouse.played import dated
 
-# The model is one weight per pair of listed dungeons, which every task holds: 8 MB at this length.
-MAX_DUNGEONS = 1000
+# Scores are compared to this many decimals, so that the order of summing can't decide a tie.
+_SCORE_DECIMALS = 10
 
 
 def dungeon_recommendations(
@@ -24,48 +26,40 @@ def dungeon_recommendations(
 
     Each dungeon's visits are predicted from those to all others by ridge regression, in the closed form of Steck,
     "Embarrassingly Shallow Autoencoders for Sparse Data" (2019). Ties go to the more visited dungeon, then by name.
+    The model is a table with one weight per pair of listed dungeons.
     """
-    if not dungeons.offset(MAX_DUNGEONS).isEmpty():
-        raise ValueError(f"The dungeon list has over {MAX_DUNGEONS} entries.")
+    spark = dungeons.sparkSession
     names = sorted(row.dungeon_name for row in dungeons.collect())
-    listed = _constant(names, "array<string>")
+    listed = broadcast_if_small(literal_table(spark, list(enumerate(names)), columns(dungeon=LONG, zone_name=TEXT)))
+    earlier = dated(staged_dungeons).where(F.col("started_at") < moment(cut)).dropna(subset="character_name")
+    visits = checkpoint(earlier.join(listed, "zone_name").select("character_name", "dungeon").distinct())
 
-    visits = dated(staged_dungeons).where(F.col("started_at") < moment(cut)).dropna(subset="character_name")
-    characters = checkpoint(
-        visits.withColumn("dungeon", (F.array_position(listed, F.col("zone_name")) - 1).cast("int"))
-        .where(F.col("dungeon") >= 0)
-        .groupBy("character_name")
-        .agg(F.sort_array(F.collect_set("dungeon")).alias("visited"))
-    )
-    shared = _shared_visitors(characters, listed, len(names))
+    shared = _shared_visitors(visits, len(names))
     precision = np.linalg.inv(shared + ridge * np.eye(len(names)))
-    weights = _constant((-precision / np.diag(precision)).tolist(), "array<array<double>>")
-    visitors = _constant(np.diag(shared).tolist(), "array<double>")
-
-    def candidate(name: Column, index: Column) -> Column:
-        score = F.aggregate("visited", F.lit(0.0), lambda so_far, known: so_far + weights[known][index])
-        ranked = F.struct((-score).alias("fit"), (-visitors[index]).alias("fame"), name.alias("name"))
-        return F.when(~F.array_contains("visited", index), ranked)
-
-    best = F.slice(F.sort_array(F.array_compact(F.transform(listed, candidate))), 1, picks)["name"]
-    picked = characters.select("character_name", F.posexplode(best).alias("pick_rank", "dungeon_name"))
-    return picked.withColumn("pick_rank", F.col("pick_rank") + 1)
-
+    known, candidate = np.indices(shared.shape).reshape(2, -1)
+    model = {"dungeon": known, "candidate": candidate, "weight": (-precision / np.diag(precision)).ravel()}
+    weights = spark.createDataFrame(pa.table(model | {"visitors": np.diag(shared)[candidate]}))
 
-def _shared_visitors(characters: DataFrame, listed: Column, dungeon_count: int) -> np.ndarray:
-    """How many characters visited both of any two dungeons, summed as one vector per dungeon."""
-    indicator = F.transform(listed, lambda _, index: F.array_contains("visited", index).cast("double"))
-    sums = (
-        characters.withColumn("indicator", array_to_vector(indicator))
-        .select(F.explode("visited").alias("dungeon"), "indicator")
-        .groupBy("dungeon")
-        .agg(Summarizer.sum(F.col("indicator")))
+    unvisited = (
+        visits.repartition("character_name")
+        .join(broadcast_if_small(weights), "dungeon")
+        .groupBy("character_name", "candidate", "visitors")
+        .agg(F.sum("weight").alias("fit"), F.bool_or(F.col("dungeon") == F.col("candidate")).alias("is_visited"))
+        .where(~F.col("is_visited"))
+    )
+    best_first = [F.round("fit", _SCORE_DECIMALS).desc(), F.desc("visitors"), "candidate"]
+    return (
+        top_per_group(unvisited, ["character_name"], best_first, picks, "pick_rank")
+        .join(listed.toDF("candidate", "dungeon_name"), "candidate")
+        .select("character_name", "pick_rank", "dungeon_name")
     )
-    shared = np.zeros((dungeon_count, dungeon_count))
-    for dungeon, visitors in sums.collect():
-        shared[dungeon] = visitors.toArray()
-    return np.rint(shared)
 
 
-def _constant(values: list, data_type: str) -> Column:
-    return F.from_json(F.lit(json.dumps(values)), data_type)
+def _shared_visitors(visits: DataFrame, dungeon_count: int) -> np.ndarray:
+    """How many characters visited both of any two dungeons. The counts are combined before they are shuffled."""
+    visited = visits.groupBy("character_name").agg(F.collect_list("dungeon").alias("visited"))
+    pairs = visited.withColumn("one", F.explode("visited")).withColumn("other", F.explode("visited"))
+    counts = pairs.groupBy("one", "other").count().toArrow()
+    shared = np.zeros((dungeon_count, dungeon_count))
+    shared[counts["one"].to_numpy(), counts["other"].to_numpy()] = counts["count"].to_numpy()
+    return shared

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playledger.models import churn, dungeons, gold, scripted, similarity, styles, zones
+from playledger.models import churn, dungeons, gold, script_detection, scripted, similarity, styles, zones
 from playledger.sources.tables import read_dungeons, read_events, read_table
 from playledger.warehouse.played import read_played_sessions
 
@@ -26,9 +26,17 @@ def scripted_play_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scripted.scripted_play_scores(read_events(spark, data_dir))
 
 
-def churn_prediction(spark: SparkSession, data_dir: str, cut: date = DEFAULT_CUT) -> DataFrame:
+def trial_script_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from the moderators' reviews how likely each trial character is to be a script."""
+    events, reviews = (read_table(spark, data_dir, name) for name in ("trial_events", "script_reviews"))
+    return script_detection.detect_scripts(events, reviews)
+
+
+def churn_prediction(
+    spark: SparkSession, data_dir: str, cut: date = DEFAULT_CUT, training_cuts: int = churn.TRAINING_CUTS
+) -> DataFrame:
     """Predict which recently active characters won't play in the two weeks after the cut."""
-    return churn.churn_prediction(read_played_sessions(spark, data_dir), cut)
+    return churn.churn_prediction(read_played_sessions(spark, data_dir), cut, training_cuts)
 
 
 def gold_backfill_model(spark: SparkSession, data_dir: str, cut: date = DEFAULT_CUT) -> DataFrame:

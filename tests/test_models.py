@@ -190,3 +190,21 @@ def test_a_looping_script_stands_out_and_a_brief_visitor_does_not(spark):
 def test_the_character_that_never_rests_scores_highest(spark, large_dir):
     [(busiest,)] = sql_rows(large_dir, "SELECT mode(character_name) FROM game_events")
     assert jobs.scripted_play_scores(spark, large_dir).orderBy(F.desc("script_score")).first().character_name == busiest
+
+
+def test_recommendations_from_a_long_dungeon_list(spark, tmp_path):
+    visits = [("A", "d5"), ("B", "d5"), ("B", "d1000")]
+    staged = [{"character_name": name, "start_text": "2025-11-06 10:00:00", "zone_name": zone} for name, zone in visits]
+    folder = write_tables(tmp_path, stg_dungeons=staged, dungeon_list=[{"dungeon_name": f"d{n}"} for n in range(1001)])
+    found = jobs.dungeon_recommendations(spark, folder).where("character_name = 'A'").collect()
+    assert sorted(found) == [("A", 1, "d1000"), ("A", 2, "d0"), ("A", 3, "d1")]
+
+
+def test_scripts_are_recognised_among_held_out_characters(spark, large_dir):
+    found = jobs.trial_script_detection(spark, large_dir).collect()
+    assert [(len(found),)] == sql_rows(large_dir, "SELECT count(DISTINCT character_name) FROM trial_events")
+    scripts, people = (
+        np.array([row.script_score for row in found if row.held_out and row.judged_scripted is verdict])
+        for verdict in (True, False)
+    )
+    assert (scripts[:, None] > people).mean() >= 0.85
