@@ -5,6 +5,9 @@ def start_session(warehouse):
     """A local session in a zone with daylight saving, so that any dependence on the zone shows."""
     settings = {
         "spark.driver.memory": "6g",
+        # Tests run thousands of tiny jobs, for which the optimising compiler costs more than it gains.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.playledger.stream.statePartitions": "2",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(warehouse),
