@@ -8,7 +8,7 @@ WITH payloads AS (
 )
 SELECT page_id, payload_bytes, payload_digest,
        if(payload_bytes >= 100 AND page_id > first_page, 'revisit', 'response') AS record_type,
-       if(record_type = 'revisit', first_page, NULL) AS refers_to
+       if(record_type = 'revisit', first_page, NULL) AS refers_to, NULL::VARCHAR AS error
 FROM payloads
 """
 
