@@ -8,6 +8,7 @@ a message's first reply continues its conversation, and each further reply start
 import re
 import unicodedata
 from collections.abc import Iterator
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -17,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.llm.frames import content_key, map_texts
-from playledger.operators.joins import lookup
-from playledger.operators.timeline import magnitude_slices, previous, scan_in_slices
+from playledger.operators.joins import broadcast_if_small, lookup
+from playledger.operators.timeline import previous, scan
 from playledger.runtime import materialize
 
 _QUOTE_MARKS = re.compile(r"(?:[ \t]*>)*")
@@ -36,10 +37,11 @@ def link_replies(messages: DataFrame) -> DataFrame:
     """Per message (conv_id, turn, role, text): its ``body`` without quotes, and its place among the replies.
 
     ``conv_id`` is the list, forum or thread within which quotes are looked up, and ``turn`` the order of posting. A
-    passage, which is a line or a sentence, points to the latest earlier message that has it unquoted. Case, punctuation
-    and line wrapping don't matter. The ``parent_turn`` is that of the message most quoted at the shallowest level with
-    any match, so nested quotes bridge a lost message. ``position`` counts from 0 along the conversation, which is named
-    by the ``opening_turn`` and ``opening_key`` of its first message.
+    quoted passage points to the latest earlier message that has it unquoted; case, punctuation and line wrapping don't
+    matter. The ``parent_turn`` is that of the message whose whole paragraphs make up most of the direct quotes. Failing
+    one, sentences and lines vote, at the shallowest level with any match, so trimmed quotes link too and nested ones
+    bridge a lost message. ``position`` counts from 0 along the conversation, which is named by the ``opening_turn``
+    and ``opening_key`` of its first message.
 
     Ties go to the later message. A null or empty text has an empty body, and long ones are read whole. A null ``conv_id``
     is a scope of its own, and null turns come last. Repeated rows count once; different messages with one turn are
@@ -48,12 +50,8 @@ def link_replies(messages: DataFrame) -> DataFrame:
     turn = F.col("turn").cast("long")
     message = F.struct(F.coalesce(turn, F.lit(_LAST_TURN)).alias("turn"), content_key("role", "text").alias("key"))
     posts = messages.select("conv_id", message.alias("message"), F.col("role").cast("string"), "text")
-    parsed = materialize(
-        posts.distinct()
-        .withColumn("parsed", map_texts(_parse_all, _PARSED))
-        .select(*_MESSAGE, "role", "parsed.*")
-    )
-    parents = materialize(_parents(parsed))
+    parsed = materialize(_parsed(posts, finely=False))
+    parents = _parents(posts, parsed)
     placed = lookup(lookup(parsed, parents, _MESSAGE), _chains(parents), _MESSAGE)
     opening = F.coalesce("above", "message")
     return placed.select(
@@ -91,19 +89,40 @@ def _turn(message: Column) -> Column:
     return F.nullif(message["turn"], F.lit(_LAST_TURN))
 
 
-def _parents(parsed: DataFrame) -> DataFrame:
-    """An as-of join: each quote meets one original, however many messages share the passage."""
+def _parsed(posts: DataFrame, finely: bool) -> DataFrame:
+    parsed = map_texts(partial(_parse_all, finely=finely), _PARSED)
+    return posts.withColumn("parsed", parsed).select(*_MESSAGE, "role", "parsed.*").distinct()
+
+
+def _parents(posts: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Paragraphs settle most replies, so only the scopes with other replies are cut into sentences and lines."""
+    direct = F.filter("passages", lambda passage: passage["level"] == 1)["size"]
+    quoting = parsed.where(F.exists("passages", lambda passage: passage["level"] > 0))
+    quoted = quoting.select(*_MESSAGE, F.aggregate(direct, F.lit(0), lambda total, size: total + size).alias("quoted"))
+    votes = materialize(lookup(quoted, _most_quoted(parsed.select(*_MESSAGE, F.inline("passages"))), _MESSAGE))
+    is_settled = ((F.col("level") == 1) & (2 * F.col("size") > F.col("quoted"))).eqNullSafe(True)
+    parents, unsettled = votes.where(is_settled).select(*_MESSAGE, "parent"), votes.where(~is_settled).select(*_MESSAGE)
+    if unsettled.isEmpty():
+        return parents
+    scopes = lookup(posts, broadcast_if_small(unsettled.select("conv_id").distinct()), ["conv_id"], "left_semi")
+    passages = materialize(_parsed(scopes, finely=True).select(*_MESSAGE, F.inline("passages")))
+    found = lookup(_most_quoted(passages), unsettled, _MESSAGE, "left_semi")
+    return materialize(parents.union(found.select(*parents.columns)))
+
+
+def _most_quoted(passages: DataFrame) -> DataFrame:
+    """Each message's best ``parent``. In this as-of join a quote meets one original, however many have its passage."""
     level = F.col("level")
-    passages = parsed.select(*_MESSAGE, F.inline("passages")).withColumn("is_own", level == 0)
+    passages = passages.withColumn("is_own", level == 0)
     original = {"parent": previous(F.when(F.col("is_own"), F.col("message")))}
-    slices = magnitude_slices(F.col("message.turn"))
     return (
-        scan_in_slices(passages, ["conv_id", "hash"], ["message", "is_own"], original, slices)
+        scan(passages, ["conv_id", "hash"], ["message", "is_own"], original, second=F.col("message.turn"))
         .where((level > 0) & F.col("parent").isNotNull())
         .groupBy(*_MESSAGE, "level", "parent")
         .agg(F.sum("size").alias("size"))
         .groupBy(*_MESSAGE)
-        .agg(F.max(F.struct((-level).alias("nearness"), "size", "parent"))["parent"].alias("parent"))
+        .agg(F.max_by(F.struct("level", "size", "parent"), F.struct(-level, "size", "parent")).alias("best"))
+        .select(*_MESSAGE, "best.*")
     )
 
 
@@ -133,23 +152,24 @@ def _levelled_lines(text: str) -> list[tuple[int, str]]:
     return lines
 
 
-def _passages(lines: list[tuple[int, str]]) -> Iterator[tuple[int, int, int]]:
-    """The level, hash and length of every distinct line and sentence."""
+def _passages(lines: list[tuple[int, str]], finely: bool) -> Iterator[tuple[int, int, int]]:
+    """The level, hash and length of every distinct paragraph or, ``finely``, of every distinct line and sentence."""
     found = set()
     for (level, filled), paragraph in groupby(lines, lambda line: (line[0], bool(line[1].strip()))):
         if filled:
             text = unicodedata.normalize("NFKC", "\n".join(map(itemgetter(1), paragraph))).casefold()
-            found.update((level, " ".join(_WORD.findall(part))) for part in {*text.split("\n"), *_SENTENCE_END.split(text)})
+            parts = {*text.split("\n"), *_SENTENCE_END.split(text)} if finely else [text]
+            found.update((level, " ".join(_WORD.findall(part))) for part in parts)
     for level, words in sorted(found):
         if words:
             yield level, xxhash.xxh64_intdigest(words.encode()) - 2**63, len(words)
 
 
-def _parse_all(texts: pa.Array) -> pa.Array:
+def _parse_all(texts: pa.Array, finely: bool) -> pa.Array:
     bodies, passages = [], []
     for text in texts:
         lines = _levelled_lines(text.as_py().decode(errors="replace"))
         own = ("\n".join(map(itemgetter(1), run)) for level, run in groupby(lines, itemgetter(0)) if level == 0)
         bodies.append("\n\n".join(part.strip("\n") for part in own if part.strip()))
-        passages.append(list(_passages(lines)))
+        passages.append(list(_passages(lines, finely)))
     return pa.StructArray.from_arrays([pa.array(bodies, pa.string()), pa.array(passages, _PASSAGES)], ["body", "passages"])
