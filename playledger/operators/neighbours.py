@@ -1,13 +1,16 @@
 """Nearest neighbours by cosine among sparse, non-negative unit vectors.
 
-Spherical k-means cuts the vectors into about sqrt(n) cells, and each vector is compared only with the cells nearest to
-it. How many cells that takes is measured, not fixed: some vectors are first searched against all cells, and the search
-then goes as deep as the wanted recall requires. A crowded cell is tiled into blocks of bounded size, so no vector is
-left out and no task grows with the data. Tasks return only each vector's best matches, never the pairs they compared.
+Spherical k-means sorts the vectors in two levels: Spark cuts them into regions, and the task that searches a region cuts
+it into cells of a fixed mean size. A vector is compared only with the nearest cells of its nearest regions. How many
+that takes is measured, not fixed: some vectors are first searched everywhere, and the search then goes as far as the
+wanted recall requires. A crowded region is tiled into blocks of bounded size, so no vector is left out and no task grows
+with the data. Tasks return only each vector's best matches, never the pairs they compared.
 """
 
 import math
 import sys
+from collections.abc import Callable
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -16,42 +19,50 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playledger.operators.joins import broadcast_if_small
 from playledger.operators.ranking import top_per_group
 from playledger.runtime import checkpoint
 
 # Sending the few helpers below by value spares the executors an installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Cells are chosen on features hashed to this many axes, so the centroids never exceed 32 MB.
+# Regions and cells are chosen on features hashed to this many axes.
 _AXES = 512
-_MAX_CELLS = 16_384
 
 _REFINEMENTS = 2
-_CALIBRATION_VECTORS = 300
 _ROWS_PER_PRODUCT = 512
 
 
-def nearest_neighbours(vectors: DataFrame, size: int, recall: float = 0.95, block_rows: int = 10_000) -> DataFrame:
+def nearest_neighbours(
+    vectors: DataFrame,
+    size: int,
+    recall: float = 0.95,
+    margin: float = 0.02,
+    cell_rows: int = 128,
+    block_rows: int = 250_000,
+) -> DataFrame:
     """For each (id, features, weights) row, up to ``size`` rows of (id, neighbour, rank, similarity above 0).
 
-    ``features`` are 64-bit numbers. Similarities are exact, and with a ``recall`` of 1 so is the search.
+    ``features`` are 64-bit numbers. Similarities are exact, and with a ``recall`` of 1 so is the search. Otherwise the
+    recall is measured on enough vectors for two standard errors to stay within ``margin``.
     """
     vectors = checkpoint(vectors)
     # Identical vectors are interchangeable, so size + 1 of them answer any search as well as all would.
     members = checkpoint(top_per_group(vectors, ["features", "weights"], ["id"], size + 1, "twin").drop("twin"))
-    centroids = _train_centroids(members)
-    members = checkpoint(members.withColumn("cell", _nearest_cells(centroids, 1)[0]))
+    centroids = _train_centroids(members, math.isqrt(members.count() // cell_rows))
+    members = checkpoint(members.withColumn("region", _nearest_regions(centroids, 1)[0]))
 
-    def search(queries: DataFrame, depth: int) -> DataFrame:
-        routed = checkpoint(queries.withColumn("cells", _nearest_cells(centroids, depth)))
-        probes = routed.select(*vectors.columns, F.posexplode("cells").alias("depth", "cell"))
-        return _best_matches(probes, members, size, block_rows)
+    def search(queries: DataFrame, regions: int, cells: int) -> DataFrame:
+        routed = checkpoint(queries.withColumn("regions", _nearest_regions(centroids, regions)))
+        probes = routed.select(*vectors.columns, F.posexplode("regions").alias("region_no", "region"))
+        return _best_matches(probes, members, size, block_rows, lambda tile: _search_tile(tile, size, cell_rows, cells))
 
-    depth = len(centroids)
+    reach = len(centroids), sys.maxsize
     if recall < 1:
-        true_matches = search(_scattered(vectors, _CALIBRATION_VECTORS), depth)
-        depth = 1 + math.ceil(true_matches.agg(F.percentile("depth", recall)).first()[0] or 0)
-    return search(vectors, depth).select("id", "neighbour", "rank", "similarity")
+        true_matches = search(_scattered(vectors, math.ceil(4 * recall * (1 - recall) / margin**2)), *reach)
+        needed = true_matches.agg(*(F.percentile(name, (1 + recall) / 2) for name in ("region_no", "cell_no"))).first()
+        reach = (1 + math.ceil(number or 0) for number in needed)
+    return search(vectors, *reach).select("id", "neighbour", "rank", "similarity")
 
 
 def _scattered(vectors: DataFrame, count: int) -> DataFrame:
@@ -60,84 +71,116 @@ def _scattered(vectors: DataFrame, count: int) -> DataFrame:
     return vectors.where(luck * vectors.count() <= 2 * count + 50).orderBy(luck, "id").limit(count)
 
 
-def _train_centroids(vectors: DataFrame) -> np.ndarray:
-    cells = min(math.isqrt(vectors.count()), _MAX_CELLS)
-    if cells < 2:
+def _train_centroids(vectors: DataFrame, regions: int) -> np.ndarray:
+    if regions < 2:
         return np.ones((1, _AXES), np.float32)
-    seeds = _scattered(vectors, cells).toArrow()
+    seeds = _scattered(vectors, regions).toArrow()
     centroids = _hashed(seeds["features"].combine_chunks(), seeds["weights"].combine_chunks())
     for _ in range(_REFINEMENTS):
         sums = (
-            vectors.select(_nearest_cells(centroids, 1)[0].alias("cell"), "features", "weights")
-            .select("cell", F.inline(F.arrays_zip("features", "weights")))
-            .groupBy("cell", F.pmod("features", F.lit(_AXES)).alias("axis"))
+            vectors.select(_nearest_regions(centroids, 1)[0].alias("region"), "features", "weights")
+            .select("region", F.inline(F.arrays_zip("features", "weights")))
+            .groupBy("region", F.pmod("features", F.lit(_AXES)).alias("axis"))
             .agg(F.sum("weights").alias("weight"))
             .toArrow()
         )
         centroids = np.zeros_like(centroids)
-        centroids[sums["cell"].to_numpy(), sums["axis"].to_numpy()] = sums["weight"].to_numpy()
+        centroids[sums["region"].to_numpy(), sums["axis"].to_numpy()] = sums["weight"].to_numpy()
         centroids = centroids[centroids.any(axis=1)]
     return centroids
 
 
-def _nearest_cells(centroids: np.ndarray, count: int) -> Column:
-    directions = (centroids / np.linalg.norm(centroids, axis=1, keepdims=True)).T
-
+def _nearest_regions(centroids: np.ndarray, count: int) -> Column:
     @F.arrow_udf("array<int>")
     def nearest(features: pa.Array, weights: pa.Array) -> pa.Array:
-        points = _hashed(features, weights)
-        cells = np.empty((len(points), count), np.int32)
-        for rows in _chunks(len(points)):
-            cells[rows] = np.argsort(-points[rows] @ directions)[:, :count]
-        return pa.ListArray.from_arrays(np.arange(len(points) + 1) * count, cells.ravel())
+        regions = _closest(features, weights, centroids, count)
+        return pa.ListArray.from_arrays(np.arange(len(regions) + 1) * regions.shape[1], regions.ravel())
 
     return nearest("features", "weights")
 
 
-def _best_matches(probes: DataFrame, members: DataFrame, size: int, block_rows: int) -> DataFrame:
+def _best_matches(
+    probes: DataFrame, members: DataFrame, size: int, block_rows: int, search_tile: Callable[[pa.Table], pa.Table]
+) -> DataFrame:
     def block_counts(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias(name))
+        return rows.groupBy("region").agg(F.ceil(F.count("*") / block_rows).alias(name))
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
         return (
-            rows.join(F.broadcast(tiles), "cell")
+            rows.join(tiles, "region")
             .withColumn(own, F.pmod(F.xxhash64("id"), F.col(own)))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
         )
 
-    # One row per cell, so at most _MAX_CELLS rows are broadcast.
-    tiles = block_counts(probes, "probe_block").join(block_counts(members, "member_block"), "cell")
+    counts = block_counts(probes, "probe_block").join(block_counts(members, "member_block"), "region")
+    tiles = broadcast_if_small(checkpoint(counts))
     id_type = members.schema["id"].dataType.simpleString()
     matches = (
         tiled(probes, "probe_block", "member_block")
         .unionByName(tiled(members, "member_block", "probe_block"), allowMissingColumns=True)
-        .groupBy("cell", "probe_block", "member_block")
-        .applyInArrow(
-            lambda tile: _compare(tile, size), f"id {id_type}, neighbour {id_type}, similarity double, depth int"
-        )
+        .groupBy("region", "probe_block", "member_block")
+        .applyInArrow(search_tile, f"id {id_type}, neighbour {id_type}, similarity double, region_no int, cell_no long")
     )
-    return top_per_group(matches, ["id"], [F.desc("similarity"), "depth", "neighbour"], size, "rank")
+    return top_per_group(matches, ["id"], [F.desc("similarity"), "region_no", "cell_no", "neighbour"], size, "rank")
 
 
-def _compare(tile: pa.Table, size: int) -> pa.Table:
-    """The best members of a tile for each of its probes. Members are the rows without a depth."""
-    ids, features, weights, depths = (tile[name].combine_chunks() for name in ("id", "features", "weights", "depth"))
-    is_member = depths.is_null().to_numpy(zero_copy_only=False)
+def _search_tile(tile: pa.Table, size: int, cell_rows: int, cells: int) -> pa.Table:
+    """For each probe of a tile, the best members of its nearest ``cells``. Members are the rows without a region_no."""
+    tile = tile.sort_by("id")
+    ids, features, weights, region_nos = (
+        tile[name].combine_chunks() for name in ("id", "features", "weights", "region_no")
+    )
+    is_member = region_nos.is_null().to_numpy(zero_copy_only=False)
     probes, members = np.flatnonzero(~is_member), np.flatnonzero(is_member)
-    member_vectors = features.take(members), weights.take(members)
     identity = ids.dictionary_encode().indices.to_numpy()
-    kept, found = min(size, len(members)), []
-    for chunk in _chunks(len(probes)):
-        rows = probes[chunk]
-        axes = features.take(rows).flatten().unique()
-        similarity = _dense(features.take(rows), weights.take(rows), axes) @ _dense(*member_vectors, axes).T
-        similarity[identity[rows, None] == identity[members]] = 0
-        best = np.argpartition(-similarity, kept - 1)[:, :kept]
-        scores = np.take_along_axis(similarity, best, axis=1)
-        owners, neighbours = rows[np.nonzero(scores > 0)[0]], members[best[scores > 0]]
-        values = [ids.take(owners), ids.take(neighbours), np.minimum(scores[scores > 0], 1), depths.take(owners)]
-        found.append(pa.table(values, names=["id", "neighbour", "similarity", "depth"]))
-    return pa.concat_tables(found)
+
+    def vectors(rows: np.ndarray) -> tuple[pa.Array, pa.Array]:
+        return features.take(rows), weights.take(rows)
+
+    centroids = _cell_centroids(*vectors(members), math.ceil(len(members) / cell_rows))
+    homes, routes = _closest(*vectors(members), centroids, 1), _closest(*vectors(probes), centroids, cells)
+    scores, neighbours, cell_nos = (np.zeros((len(probes), size), kind) for kind in (float, int, int))
+    for inside, visits in zip(_by_cell(homes, len(centroids)), _by_cell(routes, len(centroids))):
+        for some_visits, some_inside in product(_chunks(len(visits)), _chunks(len(inside))):
+            (visitors, cell_no), rivals = np.divmod(visits[some_visits], routes.shape[1]), members[inside[some_inside]]
+            axes = features.take(rivals).flatten().unique()
+            similarity = _dense(*vectors(probes[visitors]), axes) @ _dense(*vectors(rivals), axes).T
+            similarity[identity[probes[visitors], None] == identity[rivals]] = 0
+            best = np.argpartition(-np.hstack([scores[visitors], similarity]), size - 1)[:, :size]
+            for so_far, new in ((scores, similarity), (neighbours, rivals), (cell_nos, cell_no[:, None])):
+                both = np.hstack([so_far[visitors], np.broadcast_to(new, similarity.shape)])
+                so_far[visitors] = np.take_along_axis(both, best, axis=1)
+    found = scores > 0
+    owners = probes[np.nonzero(found)[0]]
+    values = [ids.take(owners), ids.take(neighbours[found]), np.minimum(scores[found], 1), region_nos.take(owners)]
+    return pa.table([*values, cell_nos[found]], names=["id", "neighbour", "similarity", "region_no", "cell_no"])
+
+
+def _cell_centroids(features: pa.Array, weights: pa.Array, count: int) -> np.ndarray:
+    seeds = np.linspace(0, len(features) - 1, count).astype(int)
+    centroids = _hashed(features.take(seeds), weights.take(seeds))
+    for _ in range(_REFINEMENTS):
+        homes = _closest(features, weights, centroids, 1)[_owners(features), 0]
+        centroids = np.zeros_like(centroids)
+        np.add.at(centroids, (homes, features.flatten().to_numpy() % _AXES), weights.flatten().to_numpy())
+        centroids = centroids[centroids.any(axis=1)]
+    return centroids
+
+
+def _closest(features: pa.Array, weights: pa.Array, centroids: np.ndarray, count: int) -> np.ndarray:
+    """Up to ``count`` centroids for each vector, the nearest first."""
+    directions, count = (centroids / np.linalg.norm(centroids, axis=1, keepdims=True)).T, min(count, len(centroids))
+    closest = np.empty((len(features), count), np.int32)
+    for rows in _chunks(len(features)):
+        distances = -_hashed(features[rows], weights[rows]) @ directions
+        chosen = np.argpartition(distances, count - 1)[:, :count]
+        closest[rows] = np.take_along_axis(chosen, np.take_along_axis(distances, chosen, axis=1).argsort(), axis=1)
+    return closest
+
+
+def _by_cell(cells: np.ndarray, count: int) -> list[np.ndarray]:
+    """For each cell, the flat positions at which it is listed."""
+    return np.split(np.argsort(cells, axis=None, kind="stable"), np.cumsum(np.bincount(cells.ravel(), minlength=count)))
 
 
 def _dense(features: pa.Array, weights: pa.Array, axes: pa.Array) -> np.ndarray:
@@ -159,4 +202,4 @@ def _owners(lists: pa.Array) -> np.ndarray:
 
 
 def _chunks(length: int) -> list[slice]:
-    return [slice(start, start + _ROWS_PER_PRODUCT) for start in range(0, max(length, 1), _ROWS_PER_PRODUCT)]
+    return [slice(start, start + _ROWS_PER_PRODUCT) for start in range(0, length, _ROWS_PER_PRODUCT)]
