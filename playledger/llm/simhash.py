@@ -94,7 +94,8 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = 2, segments: int =
     arrival, departure = F.col("one.last_move"), F.col("other.first_move")
     halfway = (F.col("one.steps") - F.col("other.steps")).between(0, 1)
     in_order = (departure == 0) | (F.abs(arrival) < F.abs(departure)) | (arrival == -departure)
-    in_range = one.join(other, "cell").where((left < right) & halfway & in_order)
+    # Spark's size estimates miss that the walks multiply the rows, so it must not choose a broadcast.
+    in_range = one.join(other.hint("merge"), "cell").where((left < right) & halfway & in_order)
     verified = in_range.where(F.bit_count(left.bitwiseXOR(right)) <= max_distance)
     return verified.select(left.alias("node"), right.alias("other"))
 
