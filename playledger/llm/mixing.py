@@ -144,7 +144,8 @@ def mix(
     first = F.col("block") * block_tokens - F.col("offset")
     spans = (
         _pack(sizes, block_tokens, lanes, seed)
-        .join(slots, ["source_no", "block"])
+        # Spark would take the slots for as small as the range they come from, and broadcast them.
+        .join(slots.hint("merge"), ["source_no", "block"])
         .withColumn("position", F.greatest(-first, F.lit(0)))
         .withColumns({"start": F.greatest(first, F.lit(0)), "end": F.least(first + F.col("length"), "size")})
         .where(F.col("start") < F.col("end"))
