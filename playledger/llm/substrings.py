@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.llm.arrays import SLICE_BYTES, changes, in_batches, leading_bytes, octets, ranges, scramble
@@ -33,6 +33,7 @@ _BLOCK_SCHEMA = pa.schema({"bucket": pa.int64(), "places": pa.binary(), "text":
 _PLACE_COLUMNS = ("doc_id", "start", "size", "key")
 _DEAL_BYTES = 24 << 20
 _MAX_RUN_WINDOWS = 256
+_ORIGIN_STEP = 1 << 31
 # Once the spans are stored, Spark may free the runs' disk space instead of waiting for a garbage collection.
 _RELEASE_SHUFFLE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -51,14 +52,14 @@ def remove_repeats(
     at a time, and one shuffle splits a bucket into at most ``fan_out``; neither changes the result.
 
     A null text is empty. Texts of any length are read whole. A row without an id neither loses nor causes the loss of
-    anything. Rows that share an id are one document: they don't cut each other, and all lose the same ranges. An empty
-    table gives an empty result. Other columns are kept, except those named like the two added.
+    anything. Rows that share an id, repeated or not, don't cut each other. An empty table gives an empty result. Other
+    columns are kept, except those named like the two added.
     """
     if threshold < 1 or bucket_windows < 1 or fan_out < 2:
         raise ValueError("threshold and bucket_windows must be positive, and fan_out at least 2")
-    texts = documents.select(doc_id().alias("doc_id"), utf8().alias("text")).where(F.col("doc_id").isNotNull())
+    total_bytes, origin = _measure(documents)
+    texts = documents.select(doc_id().alias("doc_id"), origin.alias("origin"), utf8().alias("text")).dropna()
     cores = documents.sparkSession.sparkContext.defaultParallelism
-    total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = max(4 * cores, math.ceil(total_bytes / bucket_windows))
     sorter = _Sorter(threshold, buckets, np.empty(0, np.int64))
     sorter = replace(sorter, crowded=_crowded_minimizers(texts, sorter, bucket_windows))
@@ -73,10 +74,12 @@ def remove_repeats(
         blocks = nearby.mapInArrow(partial(sorter.deal_again, stride=stride), _BLOCKS)
     gathered = blocks.repartition(max(cores, buckets // 16), "bucket").sortWithinPartitions("bucket")
     repeats = gathered.mapInArrow(sorter.sort_buckets, "doc_id long, start long, end long")
+    base = F.col("start") - F.col("start") % _ORIGIN_STEP
+    repeats = repeats.withColumns({"origin": base, "start": F.col("start") - base, "end": F.col("end") - base})
     with temporary_settings(documents.sparkSession, _RELEASE_SHUFFLE):
-        spans = materialize(merge_spans(repeats, "doc_id"))
+        spans = materialize(merge_spans(repeats, "doc_id", "origin"))
 
-    marked = match(documents, spans, "left", doc_id=doc_id())
+    marked = match(documents, spans, "left", doc_id=doc_id(), origin=origin)
     marked = marked.withColumn("spans", F.coalesce("spans", F.array()))
     return marked.withColumn("kept", F.arrow_udf(_without_spans, "binary")(utf8(), "spans"))
 
@@ -139,7 +142,7 @@ class _Sorter:
 
     def _runs(self, texts: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         parts = (
-            (row["doc_id"], start, row["text"][start : start + SLICE_BYTES + self.threshold - 1])
+            (row["doc_id"], row["origin"] + start, row["text"][start : start + SLICE_BYTES + self.threshold - 1])
             for row in _rows(texts)
             for start in range(0, len(row["text"]) - self.threshold + 1, SLICE_BYTES)
         )
@@ -231,6 +234,16 @@ class _Sorter:
         )
 
 
+def _measure(documents: DataFrame) -> tuple[int, Column]:
+    """The corpus's bytes, and where each text's positions start counting: at 0 unless different texts share an id."""
+    key = content_key("text")
+    per_id = documents.groupBy(doc_id().alias("doc_id")).agg(
+        F.sum(F.length(utf8())).alias("bytes"), (F.min(key) != F.max(key)).alias("is_shared")
+    )
+    total_bytes, any_shared = per_id.dropna().agg(F.sum("bytes"), F.bool_or("is_shared")).first()
+    return total_bytes or 0, F.pmod(key, F.lit(_ORIGIN_STEP)) * _ORIGIN_STEP if any_shared else F.lit(0)
+
+
 def _crowded_minimizers(texts: DataFrame, sorter: _Sorter, bucket_windows: int) -> np.ndarray:
     """The minimizers, ascending, whose distinct windows would fill half a bucket. Theirs are dealt out one by one."""
     census = texts.where(F.xxhash64("doc_id") % _CENSUS_STRIDE == 0)

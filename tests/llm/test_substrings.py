@@ -50,6 +50,7 @@ def test_odd_rows_and_the_boundary_of_fifty_bytes(spark):
         (1, passage),
         (1, passage),
         (2, f"[{passage.encode()[:50].decode()}]"),
+        (2, f"The same id, another text: {passage}"),
         (3, None),
         (4, ""),
         (None, passage),
