@@ -38,10 +38,10 @@ def find_contamination(
     """Per row of ``documents``: doc_id, text_key, n_words, spans, n_hit, items and contaminated.
 
     Words are runs of anything but ASCII punctuation, space and control characters, with A-Z lower-cased. A window is
-    ``window`` consecutive words of a ``benchmark`` item (item_id, text), or all of a shorter one. It occurs where as many
-    document words have at least the share ``containment`` of its shingles in the same places; 1 asks for the very words.
-    ``spans`` are the word ranges [start, end) that occurrences cover, ``n_hit`` is their length and ``items`` their
-    sorted item ids. A document is contaminated if it has hits and they are at least ``min_percent`` of its words.
+    ``window`` consecutive words of a ``benchmark`` item (item_id, text), or all of a shorter one. It occurs where as
+    many document words have at least the share ``containment`` of its shingles in the same places; 1 asks for the very
+    words. ``spans`` are the word ranges [start, end) that occurrences cover, ``n_hit`` is their length and ``items``
+    their sorted item ids. A document is contaminated if it has hits and they are at least ``min_percent`` of its words.
 
     Null and empty texts have no words, on either side, and long ones are read whole. Every row is judged by its own
     text, whether its id is null, repeated or not. A repeated item counts once; one without an id hits but isn't listed.

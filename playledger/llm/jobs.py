@@ -38,7 +38,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every 50 bytes that an earlier document also has, and report what each document loses and keeps."""
     return remove_repeats(read_corpus_table(spark, data_dir, "documents")).select(
         "doc_id",
-        F.length(utf8()).cast("long").alias("n_bytes"),
+        _n_bytes(),
         covered("spans").alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
@@ -75,7 +75,7 @@ def document_shards(spark: SparkSession, data_dir: str, output: str | None = Non
     """Write all documents as shards of at most 16 MiB of text, and list where each one is."""
     assigned = sharding.assign_shards(read_corpus_table(spark, data_dir, "documents"))
     stored = sharding.write_shards(assigned, f"{output or work_folder(spark)}/shards")
-    return stored.select("doc_id", F.length(utf8()).cast("long").alias("n_bytes"), "shard", "shard_prefix", "shard_bytes")
+    return stored.select("doc_id", _n_bytes(), "shard", "shard_prefix", "shard_bytes")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,5 +103,9 @@ def reply_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quotes.format_conversations(quotes.link_replies(read_corpus_table(spark, data_dir, "conversations")))
 
 
+def _n_bytes() -> Column:
+    return F.length(utf8()).cast("long").alias("n_bytes")
+
+
 def _held_out() -> Column:
     return is_held_out().alias("held_out")

@@ -72,7 +72,8 @@ class LanguageModel:
         """The language that wins most pairs, then has the best closest pair, and how surely it wins that one."""
         chances = np.ones((len(relatives), len(relatives), rows.count))
         for one, other in combinations(range(len(relatives)), 2):
-            chances[one, other] = logistic(_SHARPNESS * rows.margins(self.pair_weights[relatives[one], relatives[other]]))
+            margins = rows.margins(self.pair_weights[relatives[one], relatives[other]])
+            chances[one, other] = logistic(_SHARPNESS * margins)
             chances[other, one] = 1 - chances[one, other]
         closest = chances.min(axis=1)
         winner = ((chances > 0.5).sum(axis=1) + closest / 2).argmax(axis=0)
@@ -89,9 +90,9 @@ def train_languages(
     """Learn from ``text`` and ``lang``. Each SVM is fitted by a task of its own.
 
     Either side of an SVM has at most ``sample_rows`` distinct whole texts, shared evenly among its languages. Letter
-    n-grams are hashed to ``bits`` bits, which bounds the model. Rows with a null ``lang`` or without a letter, null texts
-    among them, are passed over. Repeated texts count once. No rows give a model that knows no language. Other columns
-    are ignored.
+    n-grams are hashed to ``bits`` bits, which bounds the model. Rows with a null ``lang`` or without a letter, null
+    texts among them, are passed over. Repeated texts count once. No rows give a model that knows no language. Other
+    columns are ignored.
     """
     usable = F.col("lang").isNotNull() & F.col("text").cast("string").rlike(r"\p{L}")
     examples = documents.where(usable).select(F.col("lang").cast("string").alias("label"), utf8().alias("text"))

@@ -2,12 +2,14 @@
 
 Each source's documents are laid end to end in a pseudorandom order and cut into blocks. Every output shard draws from a
 multinomial how many of its slots each source fills. A source's n-th slot takes the block that a keyed permutation gives
-for n, so no block comes again before all have come once. Only counts and indexes are shuffled until tokens are asked for.
+for n, so no block comes again before all have come once. Only counts and indexes are shuffled until tokens are asked
+for.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import cycle
 
 import numpy as np
@@ -73,7 +75,7 @@ class Mixture:
 
         A text that is taken only in part is cut down to those tokens, each with the white space that follows it.
         """
-        spans, size, copies, tokens = (free_name(self.documents, name) for name in ("spans", "size", "copies", "tokens"))
+        spans, size, copies, tokens = map(partial(free_name, self.documents), ("spans", "size", "copies", "tokens"))
         taken = merge_spans(self.spans.select(*_DOCUMENT, "epoch", "start", "end"), *_DOCUMENT, "epoch")
         epochs = taken.groupBy(*_DOCUMENT).agg(F.collect_list("spans").alias(spans))
         sizes = self.sizes.select(*_DOCUMENT, F.col("size").alias(size), F.col("copies").alias(copies))
@@ -107,9 +109,9 @@ def mix(
     """Draw ``budget`` times the corpus's tokens from ``documents`` (doc_id, text, source).
 
     ``weights`` maps sources to weights, or is a function that makes that map from the sorted sources; a source without
-    one isn't drawn. See ``share_out`` for the targets. Each is met to the token: a source's last block and last draw may
-    be short. Shards have about ``shard_blocks`` blocks. The same rows and ``seed`` give the same mix, however they are
-    partitioned. Sources are the few named corpora: like its weight, each one's size is held in the application.
+    one isn't drawn. See ``share_out`` for the targets. Each is met to the token: a source's last block and last draw
+    may be short. Shards have about ``shard_blocks`` blocks. The same rows and ``seed`` give the same mix, however they
+    are partitioned. Sources are the few named corpora: like its weight, each one's size is held in the application.
 
     A null source is a source of its own, sorted last. Null and blank texts have size 0 and are never taken. A long text
     spans many blocks. Rows equal in id, source and text count once; others are different documents, even with the same

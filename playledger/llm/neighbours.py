@@ -4,7 +4,8 @@ Vectors become binary codes through a learned rotation (iterative quantization;
 into m substrings, and each is indexed. Two codes within r bits agree within r/m bits in some substring, so probing that
 near in every table retrieves every code within the radius. Those are then ranked by their true distance.
 
-The index is split into shards and the queries into blocks, both of bounded size; a task searches one shard for one block.
+The index is split into shards and the queries into blocks, both of bounded size; a task searches one shard for one
+block.
 """
 
 import math

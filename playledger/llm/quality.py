@@ -63,7 +63,8 @@ def train_quality(
     scores lean to it. Other columns are ignored.
     """
     quality = F.col("quality").cast("int")
-    marks = materialize(labels.where(quality.isin(0, 1)).select(doc_id().alias("doc_id"), quality.alias("label")).distinct())
+    usable = labels.where(quality.isin(0, 1)).select(doc_id().alias("doc_id"), quality.alias("label"))
+    marks = materialize(usable.distinct())
     texts = documents.select(doc_id().alias("doc_id"), utf8().alias("text"))
     examples = texts.join(broadcast_if_small(marks, MAX_BROADCAST_KEYS), "doc_id").select("label", "text")
 
@@ -158,7 +159,7 @@ def _fit(batches: Iterable[pa.RecordBatch], counts: np.ndarray, bits: int, cost:
 
 
 def _calibrate(margins: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Platt's logistic curve under a unit Gaussian prior. The steps use a bound on the curvature, so none overshoots."""
+    """Platt's logistic curve under a unit Gaussian prior. A bound on the curvature keeps every step safe."""
     inputs = np.column_stack([margins, np.ones(len(margins))])
     step = np.linalg.inv(inputs.T @ inputs / 4 + np.eye(2))
     curve = _PRIOR_CURVE

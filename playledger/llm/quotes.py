@@ -43,9 +43,9 @@ def link_replies(messages: DataFrame) -> DataFrame:
     bridge a lost message. ``position`` counts from 0 along the conversation, which is named by the ``opening_turn``
     and ``opening_key`` of its first message.
 
-    Ties go to the later message. A null or empty text has an empty body, and long ones are read whole. A null ``conv_id``
-    is a scope of its own, and null turns come last. Repeated rows count once; different messages with one turn are
-    ordered by a hash. No messages give no rows, and other columns are ignored.
+    Ties go to the later message. A null or empty text has an empty body, and long ones are read whole. A null
+    ``conv_id`` is a scope of its own, and null turns come last. Repeated rows count once; different messages with one
+    turn are ordered by a hash. No messages give no rows, and other columns are ignored.
     """
     turn = F.col("turn").cast("long")
     message = F.struct(F.coalesce(turn, F.lit(_LAST_TURN)).alias("turn"), content_key("role", "text").alias("key"))
@@ -69,8 +69,8 @@ def link_replies(messages: DataFrame) -> DataFrame:
 def format_conversations(linked: DataFrame, part_messages: int = 256) -> DataFrame:
     """From ``link_replies`` to a row per conversation: its ``messages`` in reply order, and their chat ``text``.
 
-    A conversation of more than ``part_messages`` goes on in further rows, numbered in ``part``. ``answers_turn`` is what
-    the row's first message answers, if anything. In the text a null role reads ``unknown``.
+    A conversation of more than ``part_messages`` goes on in further rows, numbered in ``part``. ``answers_turn`` is
+    what the row's first message answers, if anything. In the text a null role reads ``unknown``.
     """
     entry = F.struct("position", "turn", "role", "body")
 
@@ -172,4 +172,5 @@ def _parse_all(texts: pa.Array, finely: bool) -> pa.Array:
         own = ("\n".join(map(itemgetter(1), run)) for level, run in groupby(lines, itemgetter(0)) if level == 0)
         bodies.append("\n\n".join(part.strip("\n") for part in own if part.strip()))
         passages.append(list(_passages(lines, finely)))
-    return pa.StructArray.from_arrays([pa.array(bodies, pa.string()), pa.array(passages, _PASSAGES)], ["body", "passages"])
+    fields = [pa.array(bodies, pa.string()), pa.array(passages, _PASSAGES)]
+    return pa.StructArray.from_arrays(fields, ["body", "passages"])

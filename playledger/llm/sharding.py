@@ -22,8 +22,9 @@ _DEEPER_BITS = 10
 def assign_shards(documents: DataFrame, max_bytes: int = SHARD_BYTES, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Add each row's ``shard``, the shard's hash ``shard_prefix`` as a string of bits, and its total ``shard_bytes``.
 
-    A row weighs the UTF-8 bytes of its text and is placed by a hash of ``keys``. The shard's number is its prefix behind
-    a leading 1, so shard n splits into 2n and 2n + 1. No shard exceeds ``max_bytes`` unless it is one longer text, alone.
+    A row weighs the UTF-8 bytes of its text and is placed by a hash of ``keys``. The shard's number is its prefix
+    behind a leading 1, so shard n splits into 2n and 2n + 1. No shard exceeds ``max_bytes`` unless it is one longer
+    text, alone.
 
     Null and empty texts weigh nothing, and a null key is a key like any other. Rows with one key, repeated rows among
     them, stay together if they fit and are otherwise hashed one by one; none is dropped. No documents give no rows.
@@ -70,7 +71,7 @@ def gather_shards(assigned: DataFrame) -> DataFrame:
 def write_shards(assigned: DataFrame, path: str) -> DataFrame:
     """Write the rows of ``assign_shards`` to a new folder, as one Parquet file per shard, and read them back."""
     gather_shards(assigned).write.partitionBy("shard").parquet(path)
-    return assigned.sparkSession.read.schema(assigned.schema).parquet(path).select(*assigned.columns)
+    return assigned.sparkSession.read.schema(assigned.schema).parquet(path).to(assigned.schema.toNullable())
 
 
 def _fits(max_bytes: int) -> Column:

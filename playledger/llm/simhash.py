@@ -41,7 +41,9 @@ def near_duplicates(
     """
     fingerprint = map_texts(partial(_fingerprints, shingle=shingle), "long").alias("fingerprint")
     signed = materialize(documents.select(doc_id().alias("doc_id"), content_key("text").alias("text_key"), fingerprint))
-    distinct = materialize(signed.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows")))
+    distinct = materialize(
+        signed.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows"))
+    )
     links = materialize(close_pairs(distinct, max_distance, segments))
     blocks = links.repartitionByRange(max(1, math.ceil(2 * links.count() / block_links)), "node")
     stars = blocks.mapInArrow(partial(_contract, limit=block_links), links.schema)

@@ -18,7 +18,9 @@ WITH octets AS (
     FROM (SELECT doc_id, regexp_extract_all(hex(encode(text)), '..') AS pairs FROM documents)
 ), windows AS (
     SELECT doc_id, place, digits[2 * place - 1 : 2 * place + 98] AS content
-    FROM (SELECT doc_id, encode(hex(encode(text))) AS digits, unnest(range(1, strlen(text) - 48)) AS place FROM documents)
+    FROM (
+        SELECT doc_id, encode(hex(encode(text))) AS digits, unnest(range(1, strlen(text) - 48)) AS place FROM documents
+    )
 ), repeats AS (
     SELECT doc_id, place FROM windows QUALIFY doc_id > min(doc_id) OVER (PARTITION BY content)
 ), judged AS (
@@ -54,7 +56,8 @@ windows AS (
     SELECT doc_id, item_id::VARCHAR AS item, unnest(range(place, place + size)) AS place
     FROM stretches JOIN windows USING (content)
 ), found AS (
-    SELECT doc_id, count(DISTINCT place) AS places, list_sort(list_distinct(list(item))) AS ids FROM hits GROUP BY doc_id
+    SELECT doc_id, count(DISTINCT place) AS places, list_sort(list_distinct(list(item))) AS ids
+    FROM hits GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, coalesce(places, 0) AS n_hit, coalesce(len(ids), 0) AS n_items,
        sha256(coalesce(array_to_string(ids, ','), '')) AS items_sha256,

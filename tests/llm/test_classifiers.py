@@ -68,7 +68,8 @@ def test_quality_of_odd_rows(spark):
 def test_languages_of_held_out_documents(spark, sample_dir):
     truth = dict(corpus_sql(sample_dir, "SELECT doc_id, lang FROM documents")[1])
     rows = document_languages(spark, sample_dir).collect()
-    assert len(rows) == len(truth) and all(row.held_out == is_held_out(row.doc_id) and 0 <= row.score <= 1 for row in rows)
+    assert len(rows) == len(truth)
+    assert all(row.held_out == is_held_out(row.doc_id) and 0 <= row.score <= 1 for row in rows)
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]) > 0.97
 
 

@@ -32,7 +32,8 @@ def brute_force(rows, items, window, shingle, containment):
 
 
 def outcome(result):
-    return Counter((row.doc_id, row.n_words, row.n_hit, tuple(row["items"]), row.contaminated) for row in result.collect())
+    rows = result.collect()
+    return Counter((row.doc_id, row.n_words, row.n_hit, tuple(row["items"]), row.contaminated) for row in rows)
 
 
 @pytest.mark.parametrize(("window", "shingle", "containment"), [(5, 3, 1.0), (9, 2, 0.75)])

@@ -16,7 +16,8 @@ DOCUMENTS = "doc_id long, text string, source string"
 def reshared(sizes, weights, budget):
     full = set()
     while True:
-        rest, weight = budget - 2 * sum(sizes[each] for each in full), sum(weights[each] for each in sizes.keys() - full)
+        rest = budget - 2 * sum(sizes[each] for each in full)
+        weight = sum(weights[each] for each in sizes.keys() - full)
         targets = {each: 2 * sizes[each] if each in full else rest * weights[each] / weight for each in sizes}
         if not (above := {each for each in sizes if targets[each] > 2 * sizes[each]}):
             return targets
@@ -44,7 +45,8 @@ def test_the_job_meets_every_target(spark, sample_dir):
         sizes[source] += rows[doc_id].size
         taken[source] += rows[doc_id].taken
     targets = reshared(sizes, dict(zip(sorted(sizes), [5, 2, 1] * len(sizes))), 1.5 * sizes.total())
-    assert all((row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source])) for row in rows.values())
+    for row in rows.values():
+        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
     assert taken == pytest.approx(targets, abs=0.501)
 
 
@@ -60,7 +62,8 @@ def test_blocks_rows_and_usage_tell_the_same_story(spark):
 
     usage = mixture.usage().collect()
     assert len(usage) == len(rows)
-    assert Counter(usage) == Counter(mix(table(spark, rows[::-1] + rows[:9], DOCUMENTS, 5), **settings).usage().collect())
+    reordered = table(spark, rows[::-1] + rows[:9], DOCUMENTS, 5)
+    assert Counter(usage) == Counter(mix(reordered, **settings).usage().collect())
     assert all(row.taken == {"a": 2 * row.size, "d": 0}.get(row.source, row.taken) <= 2 * row.size for row in usage)
 
     blocks = mixture.blocks().collect()
@@ -69,7 +72,8 @@ def test_blocks_rows_and_usage_tell_the_same_story(spark):
         lengths = [len(block.tokens) for block in blocks if block.source == source]
         assert sum(lengths) == round(target) and len(lengths) - lengths.count(16) <= 2
     per_shard = Counter(block.shard for block in blocks)
-    assert sorted(block[:2] for block in blocks) == [(n, slot) for n in sorted(per_shard) for slot in range(per_shard[n])]
+    slots = [(shard, slot) for shard in sorted(per_shard) for slot in range(per_shard[shard])]
+    assert sorted(block[:2] for block in blocks) == slots
     assert len(per_shard) > 16 and max(per_shard.values()) - min(per_shard.values()) <= 1
     assert len({sum(block.source == "a" for block in blocks if block.shard == shard) for shard in per_shard}) > 2
 

@@ -11,8 +11,10 @@ def test_a_thread_becomes_chains_without_quotes(spark):
     texts = [
         "How do I sort a very long list? It must be stable.",
         "An unrelated notice.",
-        "On Monday, Ann wrote:\r\n\r\n> HOW do I sort\r\n> a very long list?\r\n\r\nMerge it.\r\n```\r\n>>> merge()\r\n```",
-        "That worked.\n\nBo wrote:\n> Ann wrote:\n> > How do I sort a very long list? It must be stable.\n>\n> Merge it.",
+        "On Monday, Ann wrote:\r\n\r\n> HOW do I sort\r\n> a very long list?\r\n\r\n"
+        "Merge it.\r\n```\r\n>>> merge()\r\n```",
+        "That worked.\n\nBo wrote:\n> Ann wrote:\n"
+        "> > How do I sort a very long list? It must be stable.\n>\n> Merge it.",
         "> It must be stable\nWhy?\n> Never said by anyone.\nAnd when?",
         "> A lost message.\n>> That worked!\nGlad to hear.",
     ]
@@ -33,12 +35,14 @@ def test_a_thread_becomes_chains_without_quotes(spark):
 
 
 def test_odd_messages(spark):
+    # Messages made up for this test.
     long_text = prose(1, 100_000)
     rows = [(1, 0, None, None), (1, 1, "a", ""), (1, 2, "a", "> Later."), (1, 3, "a", "Later.\n> Later.")]
     rows += [(1, 4, "a", "Later."), (1, 4, "a", "Later."), (1, 4, "b", "Same turn."), (1, None, "b", "> later\nLast.")]
     rows += [(2, 9, "a", "> Later."), (None, 0, "a", long_text), (None, 1, "b", f"> {long_text}\nLong.")]
     linked = link_replies(cluttered(table(spark, rows, MESSAGES), "message", "body", "parent"))
-    assert Counter((row.conv_id, row.turn, row.body, row.parent_turn, row.position) for row in linked.collect()) == Counter(
+    found = linked.select("conv_id", "turn", "body", "parent_turn", "position").collect()
+    assert Counter(found) == Counter(
         [
             (1, 0, "", None, 0),
             (1, 1, "", None, 0),

@@ -30,7 +30,8 @@ def test_only_oversized_buckets_split(spark):
 
 
 def test_a_heavy_key_is_split_and_every_shard_is_one_file(spark, tmp_path):
-    rows = [(1, "copy " * 4)] * 30 + [(None, f"no id {n:03}") for n in range(30)] + [(2, None), (3, ""), (4, "x" * 10**6)]
+    rows = [(1, "copy " * 4)] * 30 + [(None, f"no id {n:03}") for n in range(30)]
+    rows += [(2, None), (3, ""), (4, "x" * 10**6)]
     documents = cluttered(table(spark, rows + [(5, "twice")] * 2), "shard", "bytes")
     stored = write_shards(assign_shards(documents, 100), f"{tmp_path}/shards")
     assert set(stored.columns) == {*documents.columns, "shard_prefix", "shard_bytes"}

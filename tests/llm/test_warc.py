@@ -60,6 +60,7 @@ def test_files_are_a_dictionary_frame_and_one_frame_per_record(spark, tmp_path):
 def test_damage_is_reported_and_reading_goes_on(spark, tmp_path, dictionary):
     compress = zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=True).compress
     good, noise = compress(record()), random.Random(1).randbytes(50_000)
+    digest = base64.b32encode(hashlib.sha1(b"hello").digest()).decode()
     # Records corrupted on purpose, each with the error it must give.
     frames = [
         (good, None),
@@ -72,7 +73,7 @@ def test_damage_is_reported_and_reading_goes_on(spark, tmp_path, dictionary):
         (compress(record(Content_Length=6)), "length"),
         (compress(record() + record()), "length"),
         (compress(record(WARC_Block_Digest="sha1:" + "A" * 32)), "digest"),
-        (compress(record(WARC_Block_Digest=f"sha1:{base64.b32encode(hashlib.sha1(b'hello').digest()).decode()}")), None),
+        (compress(record(WARC_Block_Digest=f"sha1:{digest}")), None),
         (good[:-1] + bytes([good[-1] ^ 1]), "frame"),
         (compress(record(noise + FRAME_MAGIC + noise[::-1], Note="folded\r\n  line")), None),
         (good[:-6], "frame"),
