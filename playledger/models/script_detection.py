@@ -69,10 +69,10 @@ def _signals(events: DataFrame) -> DataFrame:
         "three_actions": ["before.action", "action", "after.action"],
         "timed_step": ["before.action", "action", wait],
     }
-    in_play = (F.col("before.action") != LOGOUT) & ~F.col("action").isin(LOGIN, LOGOUT) & (F.col("after.action") != LOGIN)
+    spans_a_break = (F.col("before.action") == LOGOUT) | (F.col("after.action") == LOGIN)
     counts = (
         scan(actions, CHARACTER, EVENT_ORDER, {"before": previous(step), "after": following(step)}, distinct=True)
-        .where(in_play)
+        .where(~spans_a_break & ~F.col("action").isin(LOGIN, LOGOUT))
         .select("character_name", F.posexplode(F.array(*(F.xxhash64(*parts) for parts in patterns.values()))))
         .groupBy("character_name", "pos", "col")
         .count()

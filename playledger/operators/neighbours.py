@@ -1,10 +1,10 @@
 """Nearest neighbours by cosine among sparse, non-negative unit vectors.
 
-Spherical k-means sorts the vectors in two levels: Spark cuts them into regions, and the task that searches a region cuts
-it into cells of a fixed mean size. A vector is compared only with the nearest cells of its nearest regions. How many
-that takes is measured, not fixed: some vectors are first searched everywhere, and the search then goes as far as the
-wanted recall requires. A crowded region is tiled into blocks of bounded size, so no vector is left out and no task grows
-with the data. Tasks return only each vector's best matches, never the pairs they compared.
+Spherical k-means sorts the vectors in two levels: Spark cuts them into regions, and the task that searches a region
+cuts it into cells of a fixed mean size. A vector is compared only with the nearest cells of its nearest regions. How
+many that takes is measured, not fixed: some vectors are first searched everywhere, and the search then goes as far as
+the wanted recall requires. A crowded region is tiled into blocks of bounded size, so no vector is left out and no task
+grows with the data. Tasks return only each vector's best matches, never the pairs they compared.
 """
 
 import math

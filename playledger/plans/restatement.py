@@ -1,7 +1,6 @@
 """How the reported figures move when the rules change."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from playledger.functions.numbers import total
 from playledger.sources.tables import Tables, stack

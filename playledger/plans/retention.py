@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.clock import moment, parse_start
-from playledger.operators.joins import broadcast_if_small
+from playledger.operators.joins import broadcast_if_small, lookup
 from playledger.reports.dashboard import all_reports
 from playledger.reports.export import export, read_exports
 from playledger.rules import DEFAULT_RULES, Rules
@@ -22,8 +22,8 @@ _CORE_PRODUCTION = ("session_data", "session_zones", "session_dungeons", "sessio
 def expired_characters(staging: Tables, cutoff: datetime) -> DataFrame:
     """The names that have a readable start in some staging table, and none from the cutoff on in any."""
     start = parse_start(F.col("start_text")).alias("start")
-    starts = stack({name: staging[name].select("character_name", start) for name in STAGING if name in staging}, "table")
-    latest = starts.dropna().groupBy("character_name").agg(F.max("start").alias("start"))
+    starts = {name: staging[name].select("character_name", start) for name in STAGING if name in staging}
+    latest = stack(starts, "table").dropna().groupBy("character_name").agg(F.max("start").alias("start"))
     return latest.where(F.col("start") < moment(cutoff)).select("character_name")
 
 
@@ -36,15 +36,16 @@ def purge(layout: Layout, cutoff: datetime, rules: Rules = DEFAULT_RULES) -> lis
     """
     spark = layout.staging.spark
     expired = broadcast_if_small(materialize(expired_characters(layout.staging.read(), cutoff)))
-    stores = [layout.production, *layout.backups(), layout.quarantine, layout.session_log, layout.analytics]
-    for store in (*stores, layout.staging):
+    derived = (layout.production, *layout.backups(), layout.quarantine, layout.session_log, layout.analytics)
+    stores = (*derived, layout.staging)
+    for store in stores:
         personal = {name: rows for name, rows in store.read().items() if "character_name" in rows.columns}
         if personal and not expired.isEmpty():
-            kept = {name: rows.join(expired, "character_name", "anti").to(rows.schema) for name, rows in personal.items()}
+            kept = {name: lookup(rows, expired, ["character_name"], "left_anti") for name, rows in personal.items()}
             store.publish("purge_inactive_characters", kept)
     if production := layout.production.read():
         export(all_reports(production, rules), layout.exports)
-    superseded = [folder for store in (*stores, layout.staging, layout.exports) for folder in store.superseded_folders()]
+    superseded = [folder for store in (*stores, layout.exports) for folder in store.superseded_folders()]
     return [folder for folder in superseded if not files.remove_if_own(spark, folder)]
 
 

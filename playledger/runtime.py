@@ -67,7 +67,8 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: readers prune columns and partitions, and Spark knows the true size."""
     path = f"{work_folder(rows.sparkSession)}/rows"
     rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(*rows.columns) if partition_by else stored
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -81,7 +81,7 @@ class Database:
         return self._reader(spark).jdbc(self.url, result, *ranges)
 
     def _load(self, table: str, rows: DataFrame, count: int) -> None:
-        """A task that is lost right after its commit inserts its rows again, so a load is repeated until it is exact."""
+        """A task lost right after its commit inserts its rows again, so a load is repeated until it is exact."""
         writer = rows.write.options(**self.options, batchsize=BATCH_ROWS, numPartitions=self.max_connections)
         for _ in range(_LOAD_ATTEMPTS):
             writer.jdbc(self.url, table, mode="overwrite")

@@ -38,7 +38,7 @@ def read_encounters(spark: SparkSession, location: str) -> DataFrame:
 
 
 def open_encounters(recent: DataFrame, location: str, since: int) -> DataFrame:
-    """The encounters that would be added if no further event came, given the ``recent`` ones from an hour's start on."""
+    """The encounters to add if no further event came, given the ``recent`` events from an hour's start on."""
     spark = recent.sparkSession
     state = open_state(spark, location, "encounters").read()
     written = read_encounters(spark, location).select("character_name", epoch_seconds(F.col("ended_at")).alias("until"))
@@ -47,7 +47,8 @@ def open_encounters(recent: DataFrame, location: str, since: int) -> DataFrame:
         written = written.union(state["unfinished"].select("character_name", own_hours_end))
     reached = written.where(F.col("until") >= since).groupBy("character_name").agg(F.max("until").alias("until"))
     pieces = _pieces(recent).join(reached, "character_name", "left")
-    return _join_pieces(state, pieces.where(F.isnull("until") | (F.col("first_second") > F.col("until"))).drop("until"))[0]
+    unwritten = pieces.where(F.isnull("until") | (F.col("first_second") > F.col("until"))).drop("until")
+    return _join_pieces(state, unwritten)[0]
 
 
 def _pieces(events: DataFrame) -> DataFrame:

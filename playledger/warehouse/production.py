@@ -100,13 +100,14 @@ def reconciliation(staging: Tables, published: Tables) -> DataFrame:
     balance = F.expr("staged_rows - published_rows - quarantined_rows")
 
     def counts(table: str, source: str) -> DataFrame:
-        quarantined = published.get(_QUARANTINED + source, staging[source].limit(0))
-        sides = staging[source].select(*staged_key), published[table].select(*SESSION_KEY), quarantined.select(*staged_key)
+        quarantined = published.get(_QUARANTINED + source, staging[source].limit(0)).select(*staged_key)
+        sides = staging[source].select(*staged_key), published[table].select(*SESSION_KEY), quarantined
         return (
             stack(dict(zip(names, sides, strict=True)), "side")
             .groupBy(*SESSION_KEY)
             .agg(*(F.count_if(F.col("side") == name).alias(name) for name in names))
-            .withColumns({"missing_rows": F.greatest(balance, F.lit(0)), "surplus_rows": F.greatest(-balance, F.lit(0))})
+            .withColumn("missing_rows", F.greatest(balance, F.lit(0)))
+            .withColumn("surplus_rows", F.greatest(-balance, F.lit(0)))
             .agg(*(total(name).alias(name) for name in (*names, "missing_rows", "surplus_rows")))
         )
 

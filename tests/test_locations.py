@@ -1,6 +1,5 @@
 """Stages as separate commands on one location, restated rules and the erasure of inactive characters."""
 
-from dataclasses import replace
 from datetime import datetime
 
 import duckdb
@@ -10,7 +9,7 @@ from playledger import cli
 from playledger.plans import jobs, retention
 from playledger.reports.export import read_export
 from playledger.reports.jobs import zone_report
-from playledger.rules import COMBAT, DEFAULT_RULES, LOGIN, LOGOUT, MONEY, SPELLCAST, ZONE_CHANGE, Rules
+from playledger.rules import COMBAT, LOGIN, LOGOUT, MONEY, SPELLCAST, ZONE_CHANGE, Rules
 from playledger.schemas import STAGING
 from playledger.sources import files
 from playledger.sources.layout import Layout
@@ -22,7 +21,8 @@ from tests.support.tables import START, trace, write_tables
 
 
 def record(character, start=str(START), **changes):
-    maps = {"zoneDurations": {"Road": 100, "Vault": 500}, "spellCombatCount": {"Bolt": 1}, "spellProfessionCount": {"Ore": 1}}
+    spells = {"spellCombatCount": {"Bolt": 1}, "spellProfessionCount": {"Ore": 1}}
+    maps = {"zoneDurations": {"Road": 100, "Vault": 500}, **spells}
     return {"character": character, "date": start, "sessionDuration": 600, **maps, **changes}
 
 
@@ -32,7 +32,8 @@ def staged(folder, *records):
 
 def test_a_refresh_needs_no_profession_table_and_reports_take_a_character_and_rules(spark, tmp_path):
     tables = stage([record("A"), record("B")], ["Vault"])
-    folder, location = write_tables(tmp_path / "data", **tables | {"stg_dungeons": tables["stg_dungeons"][1:]}), str(tmp_path)
+    del tables["stg_dungeons"][0]
+    folder, location = write_tables(tmp_path / "data", **tables), str(tmp_path)
     (tmp_path / "data" / "stg_profession_spells.parquet").unlink()
     assert refresh_production(spark, folder, location).count() == 2
     for source in (folder, location):
@@ -66,8 +67,8 @@ def test_a_restatement_shows_every_changed_rule_and_keeps_the_old_reports(spark,
         *((1000, LOGIN), (1301, LOGOUT), (2000, LOGIN), (2300, LOGOUT)),
     )
     events += trace((0, LOGIN, {"zone_name": "Vault"}), (5, LOGOUT), character="Bo", first_seq=50)
-    lists = {"spell_catalog": [{"spell_id": 1, "spell_name": "Ore Sifting"}], "dungeon_list": [{"dungeon_name": "Vault"}]}
-    folder = write_tables(tmp_path / "data", game_events=events, **lists)
+    spells, dungeons = [{"spell_id": 1, "spell_name": "Ore Sifting"}], [{"dungeon_name": "Vault"}]
+    folder = write_tables(tmp_path / "data", game_events=events, spell_catalog=spells, dungeon_list=dungeons)
     assert sorted(jobs.rule_change_restatement(spark, folder, str(tmp_path)).collect()) == [
         ("Ada", 1, 2, 2.5, 0.0, 0, 1, 1, 2, 420, 481),
         ("Bo", 0, 0, 0.0, 0.0, 0, 0, 0, 0, 0, 0),
@@ -78,7 +79,7 @@ def test_a_restatement_shows_every_changed_rule_and_keeps_the_old_reports(spark,
 
 def test_rules_on_the_command_line():
     text = '{"min_zone_seconds": 60, "combat_spells": ["Hex"], "gold_valid_after": "2025-11-12"}'
-    expected = replace(DEFAULT_RULES, min_zone_seconds=60, combat_spells=("Hex",), gold_valid_after=datetime(2025, 11, 12))
+    expected = Rules(min_zone_seconds=60, combat_spells=("Hex",), gold_valid_after=datetime(2025, 11, 12))
     assert cli.build_parser().parse_args(["events_to_reports", "data", "--rules", text]).rules == expected
     for wrong in ('{"unknown": 1}', '{"combat_spells": "Hex"}'):
         with pytest.raises(SystemExit):
@@ -99,11 +100,12 @@ def test_a_stopped_purge_ends_without_a_trace_of_the_expired(spark, tmp_path, mo
     with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
         patch.setattr(VersionedTables, "publish", stop_at_the_backup)
         jobs.purge_inactive_characters(spark, folder, str(location))
-    found = {name: tuple(rest) for name, *rest in jobs.purge_inactive_characters(spark, folder, str(location)).collect()}
+    counts = jobs.purge_inactive_characters(spark, folder, str(location)).collect()
+    found = {name: tuple(rest) for name, *rest in counts}
     assert len(found) == 19
     assert found["stg_sessions"] == found["Sessions"] == (6, 4, 3, 2)
     assert (found["session_data"], found["session_report"]) == ((3, 3, 1, 1), (3, 2, 2, 1))
-    names = duckdb.sql(f"SELECT DISTINCT character_name FROM read_parquet('{location}/**/*.parquet', union_by_name=true)")
+    names = duckdb.read_parquet(f"{location}/**/*.parquet", union_by_name=True).select("character_name")
     assert set(names.fetchall()) == {("Stays",), ("Undated",), (None,)}
     assert not any("Gone" in path.read_text() for path in location.rglob("*.csv"))
 

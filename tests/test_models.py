@@ -63,7 +63,8 @@ def test_full_recall_is_exact_with_twins_loners_and_tiled_cells(spark, tmp_path)
     rows = [dict(zip(("character_name", "zone_name", "duration_seconds"), row, strict=True)) for row in times]
     folder = write_tables(tmp_path, stg_zones=rows)
     profiles = similarity.zone_profiles(read_table(spark, folder, "stg_zones"))
-    assert neighbour_recall(folder, nearest_neighbours(profiles, 5, recall=1, cell_rows=4, block_rows=12).collect()) == 1
+    found = nearest_neighbours(profiles, 5, recall=1, cell_rows=4, block_rows=12)
+    assert neighbour_recall(folder, found.collect()) == 1
 
 
 def test_play_styles(spark, data_dir, has_signal):

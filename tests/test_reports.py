@@ -143,7 +143,8 @@ def test_an_export_stopped_at_any_rename_matches_its_manifest(spark, tmp_path, m
     with pytest.raises(OSError, match="power cut"):
         export({"first": spark.range(9), "second": spark.range(9)}, exports, "night 1")
     entries = manifest_entries(exports)
-    assert [(entries[name].exported_rows, read_export(exports, name).count()) for name in sorted(entries)] == [(2, 2), (3, 3)]
+    for name, rows in (("first", 2), ("second", 3)):
+        assert entries[name].exported_rows == read_export(exports, name).count() == rows
 
 
 def test_published_tables_can_be_queried_under_other_rules(spark, messy_dir, tmp_path):

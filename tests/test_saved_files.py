@@ -118,7 +118,8 @@ def test_megabyte_files_are_read_to_the_end(spark):
 
 def test_keys_of_any_length_are_read(spark):
     quoted, bare = '["' + 'é\\"' * 30_000 + '"]', "k" * 60_000
-    text = f'{{{{{bare} = {{{quoted} = 1}}, character = "{bare}", zoneDurations = {{{quoted} = 1, a = 2, {bare} = 3, {quoted} = 4}}}}}}'
+    text = '{{BARE = {QUOTED = 1}, character = "BARE", zoneDurations = {QUOTED = 1, a = 2, BARE = 3, QUOTED = 4}}}'
+    text = text.replace("BARE", bare).replace("QUOTED", quoted)
     (record,) = records_of(decode(uploads(spark, [text]))).collect()
     assert (record.character_name, record.zone_durations) == (bare, {'é"' * 30_000: 4, "a": 2, bare: 3})
 

@@ -85,7 +85,8 @@ def test_a_month_that_changes_at_the_same_count_is_replaced_and_others_stay(spar
     def merge(*sessions):
         names = ("character_name", "start_text", "session_duration")
         folder = write_tables(tmp_path / "data", stg_sessions=[dict(zip(names, row)) for row in sessions])
-        return sorted((row[0], row[1].month, *row[2:5]) for row in incremental_totals_merge(spark, folder, output).collect())
+        rows = incremental_totals_merge(spark, folder, output).collect()
+        return sorted((row[0], row[1].month, *row[2:5]) for row in rows)
 
     output, november, december = str(tmp_path), "2025-11-09 10:00:00", "2025-12-09 10:00:00"
     merge(("A", november, 600), ("B", november, 700), ("A", december, 1000))
@@ -93,7 +94,7 @@ def test_a_month_that_changes_at_the_same_count_is_replaced_and_others_stay(spar
     for _ in range(2):
         assert merge(("A", november, 800), ("C", november, 900)) == expected
     table = totals.open_totals(spark, f"{output}/lifetime_totals")
-    assert sorted((row.character_name, row.total_seconds) for row in table.read().collect()) == [("A", 1800), ("C", 900)]
+    assert sorted(table.read().select("character_name", "total_seconds").collect()) == [("A", 1800), ("C", 900)]
     assert [batch[:7] for batch in table.applied_batches()] == ["2025-11", "2025-12", "2025-11"]
 
 

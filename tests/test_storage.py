@@ -86,7 +86,8 @@ def test_small_batches_leave_the_bulk_of_a_keyed_table_alone(spark, tmp_path):
     table.merge("bulk", spark.range(100_000).select(F.col("id").alias("key"), F.xxhash64("id").alias("value")))
     (bulk,) = (tmp_path / "layer_0000").iterdir()
     for batch in range(8):
-        table.merge(str(batch), literal_table(spark, [(0, batch)], PAIRS), literal_table(spark, [(batch + 1, 0)], PAIRS))
+        upsert, delete = (literal_table(spark, [row], PAIRS) for row in ((0, batch), (batch + 1, None)))
+        table.merge(str(batch), upsert, delete)
     assert list((tmp_path / "layer_0000").iterdir()) == [bulk]
     assert len(list(tmp_path.glob("layer_*/*"))) <= 5
     assert table.read(matching=spark.range(9).toDF("key")).collect() == [(0, 7)]

@@ -92,7 +92,8 @@ def test_a_backlog_is_taken_in_bounded_batches_that_leave_bounded_state(spark, t
     for number, event in enumerate(events):
         feed.deliver(number, frame(spark, "game_events", [event]))
     with temporary_settings(spark, {BYTES_PER_BATCH_SETTING: "1"}):
-        assert [row.login_seq for row in jobs.stream_session_log(spark, folder, str(tmp_path), feed.folder).collect()] == [1]
+        logged = jobs.stream_session_log(spark, folder, str(tmp_path), feed.folder)
+    assert [row.login_seq for row in logged.collect()] == [1]
     location = tmp_path / "streams" / "session_log"
     assert len(list(location.glob("sessions/batch-*"))) == len(events)
     assert len(list(location.glob("open_sessions/tallies/*"))) == 2
