@@ -18,6 +18,8 @@ Grams = Callable[[Sequence[bytes]], Iterable[tuple[np.ndarray, np.ndarray]]]
 Row = tuple[np.ndarray, np.ndarray]
 
 _DRAW_RANGE = 1 << 40
+# Some scripts have no white space to cut at.
+_MAX_PIECE_BYTES = 2 * SLICE_BYTES
 
 
 @dataclass(frozen=True)
@@ -52,7 +54,12 @@ class SparseRows:
 def count_grams(texts: Sequence[bytes], grams: Grams, bits: int) -> SparseRows:
     """How often each whole text has each n-gram, hashed to ``bits`` bits. A long text is counted piece by piece."""
     keys, counts = np.empty(0, np.int64), np.empty(0)
-    parts = ((number, piece) for number, text in enumerate(texts) for piece in pieces(text))
+    parts = (
+        (number, piece[start : start + _MAX_PIECE_BYTES])
+        for number, text in enumerate(texts)
+        for piece in pieces(text)
+        for start in range(0, len(piece), _MAX_PIECE_BYTES)
+    )
     for batch in in_batches(parts, lambda part: len(part[1]), SLICE_BYTES):
         numbers, contents = zip(*batch)
         rows, shift = np.array(numbers) << bits, np.uint64(64 - bits)

@@ -84,7 +84,7 @@ def test_close_relatives_and_odd_rows(spark):
 
     unseen = [(0, prose(99, 60, parts).upper(), lang) for lang, parts in syllables.items()]
     unseen += [(None, text, "und") for text in (None, "", "12 ?! ½ _")]
-    unseen += [(1, "1 " * 300_000 + prose(98, 60, syllables["sv"]), "sv")]
+    unseen += [(1, "1 " * 300_000 + prose(98, 60, syllables["sv"]), "sv"), (2, "даноли" * 100_000, "xx")]
     documents = cluttered(table(spark, unseen, TAGGED), "score", "_guess")
     for row in identify_languages(documents, model).collect():
         assert row.lang_pred == row.lang and (row.score == 0 if row.lang == "und" else 0.5 < row.score <= 1)
