@@ -5,7 +5,7 @@ must hold one of the window's rarest few, its *prefix*. Only prefixes are joined
 rule out more candidates, and the rest are compared word by word.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
 
 import numpy as np
@@ -56,13 +56,13 @@ def find_contamination(
         .distinct()
         .mapInArrow(partial(_elements, shingle=shingle), "window binary, size int, width int, offset int, shingle long")
     )
-    widths = [row.width for row in elements.select("width").distinct().collect()]
+    reaches = dict(elements.groupBy("width").agg(F.max("size")).collect())
     texts = documents.select(doc_id().alias("doc_id"), content_key("text").alias("text_key"), utf8().alias("text"))
 
-    prefixes = materialize(_prefixes(elements, texts, widths, containment))
+    prefixes = materialize(_prefixes(elements, texts, list(reaches), containment))
     probes = materialize(
         texts.mapInArrow(
-            partial(_probes, sieve=_sieve(prefixes), widths=widths, reach=window),
+            partial(_probes, sieve=_sieve(prefixes), reaches=reaches),
             "doc_id long, text_key long, n_words long, shingle long, position long, lead long, context binary",
         )
     )
@@ -196,9 +196,12 @@ def _count_shingles(
 
 
 def _probes(
-    batches: Iterable[pa.RecordBatch], sieve: Broadcast, widths: Sequence[int], reach: int
+    batches: Iterable[pa.RecordBatch], sieve: Broadcast, reaches: Mapping[int, int]
 ) -> Iterator[pa.RecordBatch]:
-    """A row without a shingle per document, and one with the words around it per shingle that passes the sieve."""
+    """A row without a shingle per document, and one with the words around it per shingle that passes the sieve.
+
+    ``reaches`` has the longest window for each width of shingle, which is how far the words around one matter.
+    """
     names = [*_DOCUMENT, "n_words", "shingle", "position", "lead", "context"]
     for batch in batches:
         keys, binary = batch.select(_DOCUMENT), batch["text"].type
@@ -206,7 +209,7 @@ def _probes(
             words = _Words(texts)
             blanks = [pa.nulls(len(texts), kind) for kind in (pa.int64(), pa.int64(), pa.int64(), binary)]
             yield pa.record_batch([*keys.slice(first, len(texts)).columns, words.counts, *blanks], names)
-            for width in widths:
+            for width, reach in reaches.items():
                 places, hashes = words.sifted(width, sieve.value)
                 for done in range(0, len(places), _PROBES_PER_BATCH):
                     at, shingles = places[done : done + _PROBES_PER_BATCH], hashes[done : done + _PROBES_PER_BATCH]
