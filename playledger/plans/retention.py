@@ -30,9 +30,10 @@ def expired_characters(staging: Tables, cutoff: datetime) -> DataFrame:
 def purge(layout: Layout, cutoff: datetime, rules: Rules = DEFAULT_RULES) -> list[str]:
     """Erase expired characters from the location's sets of tables, quarantines included, and export again.
 
-    Each set changes in one step. Staging, which says who has expired, goes last, so a stopped purge can simply be
-    started again. Superseded copies are removed if this run wrote them. The library never removes what it found, so
-    the folders that earlier runs left are returned: the erasure is complete once the caller has deleted those too.
+    Streams and merged tables, which follow inputs of their own, aren't touched. Each set changes in one step. Staging,
+    which says who has expired, goes last, so a stopped purge can simply be started again. Superseded copies are removed
+    if this run wrote them. The library never removes what it found, so the folders that earlier runs left are returned:
+    the erasure is complete once the caller has deleted those too.
     """
     spark = layout.staging.spark
     expired = broadcast_if_small(materialize(expired_characters(layout.staging.read(), cutoff)))
