@@ -19,7 +19,7 @@ from playledger.sources.saved_files import read_uploads
 from playledger.sources.tables import literal_table, read_events, read_table
 from playledger.streaming import archive, encounters, punctuality, session_log, status, upload_totals, windows
 from playledger.streaming.feed import EventFeed, Feed, StreamJob, UploadFeed, follow
-from playledger.streaming.replay import latest_build, replay
+from playledger.streaming.replay import latest_build, replay, require_finished
 from playledger.streaming.sinks import append_to, read_appended, with_provisional
 
 logger = logging.getLogger(__name__)
@@ -90,8 +90,8 @@ def stream_combat_encounters(
     """Cut each character's combat log into encounters separated by pauses."""
     job = StreamJob(encounters.writers, needs_order=True)
     location = _drain(spark, data_dir, output, feed, "combat_encounters", job)
-    final, since = encounters.read_encounters(spark, location), punctuality.open_since(spark, location, DEFAULT_RULES)
-    if feed or since is None:
+    final = encounters.read_encounters(spark, location)
+    if feed or (since := punctuality.open_since(spark, location, DEFAULT_RULES)) is None:
         return final
     recent = punctuality.recent_events(read_events(spark, data_dir), since, DEFAULT_RULES)
     return with_provisional(final, encounters.open_encounters(recent, location, since), location)
@@ -110,7 +110,9 @@ def _drain(
     location = Layout(spark, output).path(f"streams/{name}")
     if feed is None:
         return replay(_HISTORIES[kind](spark, data_dir), kind, location, job)
-    return follow(kind(spark, feed), latest_build(spark, location), job)
+    build = latest_build(spark, location)
+    require_finished(spark, build)
+    return follow(kind(spark, feed), build, job)
 
 
 def _store_windows(

@@ -41,6 +41,13 @@ def latest_build(spark: SparkSession, location: str) -> str:
     return f"{location}/rebuild-{rebuilds}" if rebuilds else location
 
 
+def require_finished(spark: SparkSession, build: str) -> None:
+    """Raise ``RuntimeError`` if a replay was interrupted here, since a live feed would overtake its remaining rows."""
+    tickets, done = (files.matches(spark, f"{build}/_tickets/*.{kind}") for kind in ("json", "done"))
+    if len(tickets) > len(done):
+        raise RuntimeError(f"Finish the interrupted replay at {build} before following a feed.")
+
+
 def replay(table: DataFrame, kind: type[Feed], location: str, job: StreamJob) -> str:
     """Deliver the rows that the job hasn't had yet, in order of arrival, and return where its results lie.
 

@@ -55,6 +55,8 @@ def test_a_batch_that_dies_halfway_is_replayed_once(spark, messy_dir, tmp_path,
     with temporary_settings(spark, {ROWS_PER_DELIVERY_SETTING: "1000"}):
         with pytest.raises(Exception, match="power cut"):
             job(spark, messy_dir, str(tmp_path))
+        with pytest.raises(RuntimeError, match="interrupted replay"):
+            job(spark, messy_dir, str(tmp_path), f"{tmp_path}/feed")
         result = job(spark, messy_dir, str(tmp_path))
     assert_same_rows(result.collect(), sql_rows(messy_dir, getattr(sql, job.__name__.upper())))
 
