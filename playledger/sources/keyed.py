@@ -12,7 +12,7 @@ from playledger.sources.versioned import SUCCESS, Transaction, VersionedTables
 _LAYER, _DELETED = "_layer", "_deleted"
 
 # Up to so many values of the first key are handed to the Parquet reader, which then skips the pages without them.
-_MAX_PUSHED_KEYS = 1000
+_MAX_PUSHED_KEYS = 200
 
 
 class KeyedTable:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.functions.numbers import total
+from playledger.functions.numbers import narrow, total, wide
 from playledger.schemas import STAGING
 from playledger.sources.tables import Tables, literal_table, stack
 from playledger.sources.versioned import VersionedTables
@@ -46,7 +46,7 @@ def control_totals(staging: Tables) -> DataFrame:
             total("copies").alias("row_count"),
             F.count("*").alias("distinct_rows"),
             F.count_distinct("character_name").alias("character_count"),
-            total(F.col(CONTROL_COLUMNS[table]) * F.col("copies")).alias("measure_sum"),
+            narrow(total(wide(CONTROL_COLUMNS[table]) * F.col("copies"))).alias("measure_sum"),
         )
 
     return stack({dataset: totals(table) for table, dataset in DATASETS.items()}, "dataset")

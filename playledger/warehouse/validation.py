@@ -68,6 +68,6 @@ def inconsistencies(staging: Tables, dungeons: DataFrame) -> DataFrame:
     return (
         stack({table: both_sides(table) for table in CHILD_TABLES if table in staging}, "table_name")
         .groupBy("table_name", *STAGED_KEY, "entry_name")
-        .agg(F.sum("parent_total").alias("parent_total"), F.sum("child_total").alias("child_total"))
+        .agg(F.try_sum("parent_total").alias("parent_total"), F.try_sum("child_total").alias("child_total"))
         .where(~F.col("parent_total").eqNullSafe(F.col("child_total")))
     )
