@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.llm.arrays import SLICE_BYTES, changes, in_batches, leading_bytes, octets, ranges, scramble
-from playledger.llm.frames import doc_id, match, merge_spans, utf8
+from playledger.llm.frames import content_key, doc_id, match, merge_spans, utf8
 from playledger.runtime import materialize, temporary_settings
 
 # Runs travel in compressed blocks. A block without text lists spans that are already known to be repeats.
@@ -32,6 +32,8 @@ _BLOCKS = "bucket long, places binary, text binary"
 _BLOCK_SCHEMA = pa.schema({"bucket": pa.int64(), "places": pa.binary(), "text": pa.binary()})
 _PLACE_COLUMNS = ("doc_id", "start", "size", "key")
 _DEAL_BYTES = 24 << 20
+_BUCKETS_PER_TASK = 16
+_MAX_SORT_TASKS = 200_000
 _MAX_RUN_WINDOWS = 256
 _ORIGIN_STEP = 1 << 31
 # Once the spans are stored, Spark may free the runs' disk space instead of waiting for a garbage collection.
@@ -72,7 +74,8 @@ def remove_repeats(
         stride //= fan_out
         nearby = blocks.hint("rebalance", "bucket").sortWithinPartitions("bucket")
         blocks = nearby.mapInArrow(partial(sorter.deal_again, stride=stride), _BLOCKS)
-    gathered = blocks.repartition(max(cores, buckets // 16), "bucket").sortWithinPartitions("bucket")
+    tasks = max(cores, min(buckets // _BUCKETS_PER_TASK, _MAX_SORT_TASKS))
+    gathered = blocks.repartition(tasks, "bucket").sortWithinPartitions("bucket")
     repeats = gathered.mapInArrow(sorter.sort_buckets, "doc_id long, start long, end long")
     base = F.col("start") - F.col("start") % _ORIGIN_STEP
     repeats = repeats.withColumns({"origin": base, "start": F.col("start") - base, "end": F.col("end") - base})
