@@ -1,7 +1,7 @@
 """Learning from moderators' verdicts which trial characters are played by scripts."""
 
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,9 +26,9 @@ def latest_verdicts(reviews: DataFrame) -> DataFrame:
 def detect_scripts(events: DataFrame, reviews: DataFrame, trees: int = 60, seed: int = 7) -> DataFrame:
     """Per character: its steps, its verdict if any, whether it is ``held_out`` of training, and a ``script_score``.
 
-    A random forest learns from how predictable the reviewed characters' waits and actions are. A quarter of the
-    characters, chosen by name, is held out, so that the scores can be checked. With verdicts of only one kind, or none,
-    everyone gets the same score.
+    A random forest learns the share of scripts among reviewed characters with similarly predictable waits and actions.
+    A quarter of the characters, chosen by name, is held out, so that the scores can be checked. With verdicts of only
+    one kind, or none, everyone gets the same score.
     """
     characters = checkpoint(
         _signals(events)
@@ -41,8 +41,8 @@ def detect_scripts(events: DataFrame, reviews: DataFrame, trees: int = 60, seed:
     examples, scripts = training.agg(F.count("*"), total("label")).first()
     score = F.lit((scripts + 1) / (examples + 2))
     if 0 < scripts < examples:
-        forest = RandomForestClassifier(numTrees=trees, maxDepth=7, minInstancesPerNode=3, seed=seed)
-        characters, score = forest.fit(training).transform(characters), vector_to_array(F.col("probability"))[1]
+        forest = RandomForestRegressor(numTrees=trees, maxDepth=7, minInstancesPerNode=3, seed=seed)
+        characters, score = forest.fit(training).transform(characters), F.col("prediction")
     return characters.select("character_name", "step_count", "judged_scripted", "held_out", score.alias("script_score"))
 
 
