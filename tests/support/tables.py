@@ -2,6 +2,7 @@
 
 import math
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -58,8 +59,8 @@ def trace(*steps, character="Ada", first_seq=1):
 def run_sql(data_dir, query):
     """The column names and rows of a DuckDB query over a data folder."""
     with duckdb.connect() as connection:
-        for name in INPUTS:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         result = connection.sql(query)
         return result.columns, result.fetchall()
 
