@@ -2,7 +2,6 @@
 
 import random
 
-import duckdb
 import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -26,12 +25,3 @@ def cluttered(rows, *more):
 def prose(seed, words, syllables=("ka", "lo", "mi", "ne", "ru", "sa", "ti", "vo", "zé")):
     pick = random.Random(seed)
     return " ".join("".join(pick.choices(syllables, k=pick.randint(1, 4))) for _ in range(words))
-
-
-def corpus_sql(data_dir, query):
-    """The column names and rows of a DuckDB query over a folder's corpus tables."""
-    with duckdb.connect() as connection:
-        for name in ("documents", "pages", "benchmark", "labels", "embeddings"):
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-        result = connection.sql(query)
-        return result.columns, result.fetchall()

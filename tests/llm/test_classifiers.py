@@ -7,7 +7,8 @@ from playledger.llm.jobs import document_languages, quality_scores
 from playledger.llm.language import identify_languages, train_languages
 from playledger.llm.linear import fit_svm, sample_per_label
 from playledger.llm.quality import log_count_ratios, score_quality, train_quality
-from tests.llm.support import cluttered, corpus_sql, prose, table
+from tests.llm.support import cluttered, prose, table
+from tests.support.tables import sql_rows
 
 LABELS = "doc_id long, quality int"
 TAGGED = "doc_id long, text string, lang string"
@@ -41,7 +42,7 @@ def test_the_sample_is_bounded_per_label_and_counts_copies_once(spark):
 
 
 def test_quality_on_held_out_documents(spark, large_dir):
-    labels = dict(corpus_sql(large_dir, "SELECT doc_id, quality FROM documents LEFT JOIN labels USING (doc_id)")[1])
+    labels = dict(sql_rows(large_dir, "SELECT doc_id, quality FROM documents LEFT JOIN labels USING (doc_id)"))
     rows = quality_scores(spark, large_dir).collect()
     assert len(rows) == len(labels)
     assert all(row.held_out == is_held_out(row.doc_id) and row.predicted == (1 >= row.score >= 0.7) for row in rows)
@@ -66,7 +67,7 @@ def test_quality_of_odd_rows(spark):
 
 
 def test_languages_of_held_out_documents(spark, sample_dir):
-    truth = dict(corpus_sql(sample_dir, "SELECT doc_id, lang FROM documents")[1])
+    truth = dict(sql_rows(sample_dir, "SELECT doc_id, lang FROM documents"))
     rows = document_languages(spark, sample_dir).collect()
     assert len(rows) == len(truth)
     assert all(row.held_out == is_held_out(row.doc_id) and 0 <= row.score <= 1 for row in rows)

@@ -3,8 +3,7 @@ import pytest
 from playledger.catalog import jobs_of
 from playledger.cli import build_parser
 from playledger.llm import jobs, sql
-from tests.llm.support import corpus_sql
-from tests.support.tables import assert_same_rows
+from tests.support.tables import assert_same_rows, run_sql
 
 
 @pytest.mark.parametrize(
@@ -17,7 +16,7 @@ from tests.support.tables import assert_same_rows
     ids=["archive_pages", "repeated_passages", "benchmark_overlap"],
 )
 def test_job_equals_its_sql(spark, sample_dir, job, statement):
-    columns, expected = corpus_sql(sample_dir, statement)
+    columns, expected = run_sql(sample_dir, statement)
     assert_same_rows(job(spark, sample_dir).select(*columns).collect(), expected)
 
 

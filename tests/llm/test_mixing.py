@@ -8,7 +8,8 @@ from hypothesis import strategies as st
 
 from playledger.llm.jobs import source_mix
 from playledger.llm.mixing import mix, permute, repeating, share_out
-from tests.llm.support import cluttered, corpus_sql, table
+from tests.llm.support import cluttered, table
+from tests.support.tables import sql_rows
 
 DOCUMENTS = "doc_id long, text string, source string"
 
@@ -37,7 +38,7 @@ def test_targets_equal_resharing_step_by_step(sizes):
 
 
 def test_the_job_meets_every_target(spark, sample_dir):
-    documents = corpus_sql(sample_dir, "SELECT doc_id, text, source FROM documents")[1]
+    documents = sql_rows(sample_dir, "SELECT doc_id, text, source FROM documents")
     sizes, taken = Counter(), Counter()
     rows = {row.doc_id: row for row in source_mix(spark, sample_dir).collect()}
     for doc_id, text, source in documents:

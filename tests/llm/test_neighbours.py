@@ -5,8 +5,8 @@ import pytest
 
 from playledger.llm.jobs import nearest_embeddings
 from playledger.llm.neighbours import SubstringTables, build_index, search
-from tests.llm.support import cluttered, corpus_sql, table
-from tests.support.tables import assert_same_rows
+from tests.llm.support import cluttered, table
+from tests.support.tables import assert_same_rows, sql_rows
 
 EMBEDDINGS = "vec_id long, embedding array<double>"
 
@@ -29,7 +29,7 @@ def test_probing_retrieves_every_code_within_the_radius(count):
 
 
 def test_the_job_reaches_its_recall(spark, large_dir):
-    rows = corpus_sql(large_dir, "SELECT vec_id, embedding FROM embeddings")[1]
+    rows = sql_rows(large_dir, "SELECT vec_id, embedding FROM embeddings")
     expected = {(row[0], row[2]) for row in brute_force(rows, [row for row in rows if row[0] % 100 == 0], 10)}
     found, vectors = nearest_embeddings(spark, large_dir).collect(), dict(rows)
     assert len(found) == len(expected)

@@ -7,7 +7,8 @@ import xxhash
 
 from playledger.llm.jobs import near_duplicate_groups
 from playledger.llm.simhash import close_pairs, drop_near_duplicates, near_duplicates
-from tests.llm.support import cluttered, corpus_sql, prose, table
+from tests.llm.support import cluttered, prose, table
+from tests.support.tables import sql_rows
 
 
 def fingerprint(text):
@@ -40,7 +41,7 @@ def test_the_grid_finds_each_close_pair_once(spark, distance, segments):
 
 
 def test_the_job_equals_comparing_all_pairs(spark, sample_dir):
-    rows = corpus_sql(sample_dir, "SELECT doc_id, text FROM documents")[1]
+    rows = sql_rows(sample_dir, "SELECT doc_id, text FROM documents")
     expected = [(doc_id, f"{bits:016x}", least) for doc_id, bits, least in brute_force(rows)]
     assert sorted(map(tuple, near_duplicate_groups(spark, sample_dir).collect())) == sorted(expected)
 
