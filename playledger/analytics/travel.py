@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playledger.functions.chat import item_name
 from playledger.functions.clock import from_epoch, per_hour
 from playledger.functions.events import event_second, is_event, is_own_drop
-from playledger.functions.numbers import one_if
+from playledger.functions.numbers import narrow, one_if, total
 from playledger.operators.graph import cheapest_routes
 from playledger.operators.ranking import MEDIAN, exact_quantiles, top_per_group
 from playledger.operators.timeline import previous, scan, sum_before
@@ -72,7 +72,7 @@ def zone_yield(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         session_readings(events, measure)
         .where(zone != "")
         .groupBy(zone.alias("zone_name"))
-        .agg(*sum_amounts(measure))
+        .agg(*(narrow(total(amount)).alias(name) for name, amount in measure.amounts.items()))
         .select(
             "zone_name",
             F.col("stay_seconds").alias("total_seconds"),

@@ -30,13 +30,13 @@ def item_quantity(message: Column) -> Column:
 
 
 def items_looted(message: Column, character: Column) -> Column:
-    """How many items the message hands to the character, as a ``wide`` integer."""
+    """How many items the message hands to the character."""
     is_own = message.contains(OWN_LOOT) | message.contains(F.concat(character, F.lit(NAMED_LOOT)))
-    return F.when(is_own, wide(item_quantity(message))).otherwise(0)
+    return F.when(is_own, item_quantity(message)).otherwise(0)
 
 
 def items_crafted(message: Column, keywords: Sequence[str]) -> Column:
-    """The quantity crafted, counted once for each keyword in the item's name, as a ``wide`` integer."""
+    """The ``wide`` quantity crafted, counted once for each keyword in the item's name; null for other messages."""
     item = F.regexp_extract(message, _ITEM, 1)
     matches = sum((one_if(item.contains(keyword)) for keyword in keywords), F.lit(0))
-    return F.when(message.contains(OWN_CRAFT), wide(item_quantity(message)) * matches).otherwise(0)
+    return F.when(message.contains(OWN_CRAFT), wide(item_quantity(message)) * matches)

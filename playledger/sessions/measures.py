@@ -61,14 +61,14 @@ def money() -> Measure:
     """Rises and falls between known balances, in whole copper. A login starts afresh; a logout's balance is apart."""
     is_login, is_logout, copper = F.col("is_login"), F.col("is_logout"), F.col("copper")
     is_new_balance = ~is_login & ~is_logout & copper.isNotNull()
-    change = F.when(is_new_balance, wide(copper) - F.col("last_balance.copper"))
+    before = F.col("last_balance.copper")
     return Measure(
         is_event(MONEY),
         readings={"copper": F.when(is_event(LOGIN, MONEY, LOGOUT), F.col("money_copper"))},
         looks={"last_balance": previous(F.when(is_login | is_new_balance, F.struct("copper")))},
         amounts={
-            "copper_earned": F.greatest(change, F.lit(0)),
-            "copper_spent": F.greatest(-change, F.lit(0)),
+            "copper_earned": _from_zero(F.when(is_new_balance & (copper > before), wide(copper) - before)),
+            "copper_spent": _from_zero(F.when(is_new_balance & (copper < before), wide(before) - copper)),
             "login_copper": F.when(is_login, copper),
             "logout_copper": F.when(is_logout, copper),
             "tracked_copper": F.when(is_logout, F.col("last_balance.copper")),
@@ -82,10 +82,10 @@ def loot(rules: Rules) -> Measure:
     return Measure(
         is_event(LOOT),
         readings={
-            "looted": F.when(is_event(LOOT), chat.items_looted(message, F.col("character_name"))).otherwise(0),
-            "crafted": F.when(is_event(LOOT), chat.items_crafted(message, rules.craft_keywords)).otherwise(0),
+            "looted": F.when(is_event(LOOT), chat.items_looted(message, F.col("character_name"))),
+            "crafted": F.when(is_event(LOOT), chat.items_crafted(message, rules.craft_keywords)),
         },
-        amounts={"items_looted": F.col("looted"), "alchemy_creations": F.col("crafted")},
+        amounts={"items_looted": _from_zero(wide("looted")), "alchemy_creations": _from_zero(F.col("crafted"))},
     )
 
 
@@ -149,6 +149,11 @@ def with_catalog_names(events: DataFrame, catalog: DataFrame, rules: Rules) -> D
     return events.join(broadcast_if_small(names), "spell_id", "left")
 
 
+def _from_zero(amount: Column) -> Column:
+    """A ``wide`` amount that starts as 0 at the login. It stays null on unrelated events, where a 0 would cost time."""
+    return F.when(F.col("is_login"), 0).otherwise(amount)
+
+
 def _casts(kind: str, is_cast: Column, spell: Column, spells: Sequence[str]) -> Measure:
     number = f"{kind}_spell_no"
     return Measure(
