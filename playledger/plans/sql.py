@@ -1,7 +1,9 @@
-"""What the run from events returns, stated in plain DuckDB SQL over the input tables. The tests compare the two."""
+"""What the jobs on a whole location return, stated in plain DuckDB SQL over the input tables."""
 
+from playledger.reports import sql as reports
 from playledger.reports.sql import hours_and_minutes
 from playledger.sessions.sql import ZONE_DWELL
+from playledger.warehouse.sql import START, fit
 
 EVENTS_TO_REPORTS = f"""
 SELECT character_name, zone_name, sum(duration_seconds)::BIGINT AS zone_duration_seconds,
@@ -10,3 +12,33 @@ FROM ({ZONE_DWELL}) ANTI JOIN dungeon_list ON zone_name = dungeon_name
 WHERE duration_seconds > 180 AND length(character_name) <= 255 AND length(zone_name) <= 255
 GROUP BY ALL
 """
+
+# Each staging table with its names in a backup and in production.
+_COPIES = {
+    "stg_sessions": ("Sessions", "session_data"),
+    "stg_zones": ("ZoneDurations", "session_zones"),
+    "stg_dungeons": ("Dungeons", "session_dungeons"),
+    "stg_combat_spells": ("CombatSpells", "session_combat_spells"),
+    "stg_profession_spells": ("professionSpells", None),
+}
+_REPORTS = ("session_report", "spell_report", "zone_report", "dungeon_report", "totals_report")
+_DATASETS = {
+    **{name: table for table, (backup, _) in _COPIES.items() for name in (table, backup)},
+    **{production: fit(table) for table, (_, production) in _COPIES.items() if production},
+    **{name: f"({getattr(reports, name.upper())})" for name in _REPORTS},
+}
+_HEAD_COUNT = " UNION ALL ".join(
+    f"SELECT '{name}' AS dataset, count(*) AS held, count(DISTINCT character_name) AS names FROM {rows}"
+    for name, rows in _DATASETS.items()
+)
+
+PURGE_INACTIVE_CHARACTERS = f"""
+WITH expired AS (
+    SELECT character_name
+    FROM ({" UNION ALL ".join(f"SELECT character_name, start_text FROM {table}" for table in _COPIES)})
+    GROUP BY ALL HAVING max({START}) < TIMESTAMP '2025-11-01'
+), {", ".join(f"kept_{table} AS (FROM {table} ANTI JOIN expired USING (character_name))" for table in _COPIES)}
+SELECT dataset, b.held AS rows_before, a.held AS rows_after, b.names AS characters_before, a.names AS characters_after
+FROM ({_HEAD_COUNT}) b
+JOIN (WITH {", ".join(f"{table} AS (FROM kept_{table})" for table in _COPIES)} {_HEAD_COUNT}) a USING (dataset)
+"""
