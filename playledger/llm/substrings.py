@@ -31,7 +31,7 @@ from playledger.runtime import materialize, temporary_settings
 _BLOCKS = "bucket long, places binary, text binary"
 _BLOCK_SCHEMA = pa.schema({"bucket": pa.int64(), "places": pa.binary(), "text": pa.binary()})
 _PLACE_COLUMNS = ("doc_id", "start", "size", "key")
-_DEAL_BYTES = 24 << 20
+_DEAL_BYTES = 16 << 20
 _BUCKETS_PER_TASK = 16
 _MAX_SORT_TASKS = 200_000
 _MAX_RUN_WINDOWS = 256
@@ -141,6 +141,7 @@ class _Sorter:
                 else:
                     yield _spans(*(runs[name].to_numpy() for name in ("doc_id", "start", "size")))
             if pending:
+                pa.default_memory_pool().release_unused()
                 yield self._repeats(pa.concat_tables(pending))
 
     def _runs(self, texts: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -189,27 +190,28 @@ class _Sorter:
         return keys
 
     def _deal(self, tables: Iterable[pa.Table], stride: int) -> Iterator[pa.RecordBatch]:
-        """Pack runs into a block per ``stride`` buckets. Of equal runs, only the earliest document's travel on."""
-        compressor = zstandard.ZstdCompressor(level=3)
-        for batch in in_batches(tables, _table_bytes, _DEAL_BYTES):
-            runs = pa.concat_tables(batch)
-            distinct, copy_of, earliest = _distinct_runs(runs)
-            places = np.stack([runs[name].to_numpy() for name in _PLACE_COLUMNS])
-            ids, _, _, keys = places
-            keys %= self.buckets
-            digit = keys // stride
-            later = ids > earliest[copy_of]
-            blocks = []
-            if later.any():
-                anywhere = digit[len(digit) // 2]
-                blocks.append({"bucket": anywhere, "places": compressor.compress(_planes(places[:, later]))})
-            order = np.flatnonzero(~later)
-            order = order[np.argsort(digit[order], kind="stable")]
-            for members in np.split(order, np.flatnonzero(changes(digit[order]))[1:]):
-                where = compressor.compress(_planes(places[:, members]))
-                text = compressor.compress(_content(distinct.take(copy_of[members])))
-                blocks.append({"bucket": digit[members[0]], "places": where, "text": text})
-            yield pa.RecordBatch.from_pylist(blocks, _BLOCK_SCHEMA)
+        for blocks in map(partial(self._pack, stride=stride), in_batches(tables, _table_bytes, _DEAL_BYTES)):
+            pa.default_memory_pool().release_unused()
+            yield blocks
+
+    def _pack(self, tables: list[pa.Table], stride: int) -> pa.RecordBatch:
+        """Move runs into a block per ``stride`` buckets. Of equal runs, only the earliest document's travel on."""
+        places = np.concatenate([[runs[name].to_numpy() for name in _PLACE_COLUMNS] for runs in tables], axis=1)
+        distinct, copy_of, earliest = _distinct_runs(pa.concat_tables(tables))
+        tables.clear()
+        ids, _, _, keys = places
+        keys %= self.buckets
+        digit, later = keys // stride, ids > earliest[copy_of]
+        compress, blocks = zstandard.ZstdCompressor(level=3).compress, []
+        if later.any():
+            anywhere = digit[len(digit) // 2]
+            blocks.append({"bucket": anywhere, "places": compress(_planes(places[:, later]))})
+        order = np.flatnonzero(~later)
+        order = order[np.argsort(digit[order], kind="stable")]
+        for members in np.split(order, np.flatnonzero(changes(digit[order]))[1:]):
+            where, text = _planes(places[:, members]), _content(distinct.take(copy_of[members]))
+            blocks.append({"bucket": digit[members[0]], "places": compress(where), "text": compress(text)})
+        return pa.RecordBatch.from_pylist(blocks, _BLOCK_SCHEMA)
 
     def _repeats(self, runs: pa.Table) -> pa.RecordBatch:
         """The spans of one bucket's windows that also start in an earlier document."""
