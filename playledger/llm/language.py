@@ -126,7 +126,7 @@ def train_languages(
     fitted = (
         sample.join(broadcast_if_small(sides), "label")
         .where(F.col("rank") <= F.col("quota"))
-        .repartition(max(len(contests), 1), "contest")
+        .repartitionByRange(2 * len(contests) + 1, "contest")
         .groupBy("contest")
         .applyInArrow(fit, "contest int, weights array<float>")
         .toArrow()
