@@ -6,9 +6,11 @@ from pathlib import Path
 
 import pytest
 
+from playledger.operators.timeline import SLICE_ROWS_SETTING
 from playledger.reports import dashboard, jobs, named, sql
 from playledger.reports.export import export, manifest_entries, read_export
 from playledger.rules import Rules
+from playledger.runtime import temporary_settings
 from playledger.sources import files
 from playledger.sources.layout import Layout
 from playledger.sources.tables import read_staging
@@ -83,6 +85,15 @@ def test_a_named_report_is_the_full_report_for_one_character(spark, messy_dir, n
     assert_same_rows(one.collect(), [row for row in everyone if row[0] == "O'Neil"])
 
 
+def test_a_named_report_numbers_a_crowd_of_sessions_without_a_start(spark):
+    staged = stage([{"character": "?", "sessionDuration": 500 + n % 2} for n in range(200)], [])
+    production = production_tables({table: frame(spark, table, rows) for table, rows in staged.items()})
+    with temporary_settings(spark, {SLICE_ROWS_SETTING: "50"}):
+        named.register_reports(spark, production)
+    found = named.call_report(spark, "session_report", "?").select("adventure_day", "session_duration_seconds")
+    assert sorted(found.collect()) == [(n, 500 + (n > 100)) for n in range(1, 201)]
+
+
 def test_an_unknown_report_name_never_reaches_sql(spark):
     with pytest.raises(ValueError, match="Unknown report"):
         named.call_report(spark, "range(1) --")
