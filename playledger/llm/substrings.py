@@ -7,13 +7,16 @@ suffix is sorted; whether two are equal is always decided on their bytes.
 Shuffling each suffix with its window would move the corpus ``threshold`` times. The leading digit is therefore taken
 from the window's minimizer, the least hash among its short substrings (Roberts et al., 2004). Equal windows share it,
 and so do most neighbours, which travel together as one *run* of overlapping windows.
+
+A large corpus needs several shuffles to reach buckets that a task can sort, and each leaves a copy of its runs on disk.
+The buckets are therefore taken in as many *waves* as there are shuffles, which keeps the peak at one copy of all runs.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -36,7 +39,7 @@ _BUCKETS_PER_TASK = 16
 _MAX_SORT_TASKS = 200_000
 _MAX_RUN_WINDOWS = 256
 _ORIGIN_STEP = 1 << 31
-# Once the spans are stored, Spark may free the runs' disk space instead of waiting for a garbage collection.
+# Once a wave's spans are stored, Spark may free its runs' disk space instead of waiting for a garbage collection.
 _RELEASE_SHUFFLE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 # One document in so many is looked at to find the minimizers that would crowd a bucket. This only affects balance.
@@ -63,24 +66,16 @@ def remove_repeats(
     texts = documents.select(doc_id().alias("doc_id"), origin.alias("origin"), utf8().alias("text")).dropna()
     cores = documents.sparkSession.sparkContext.defaultParallelism
     buckets = max(4 * cores, math.ceil(total_bytes / bucket_windows))
-    sorter = _Sorter(threshold, buckets, np.empty(0, np.int64))
+    sorter = _Sorter(threshold, buckets, range(buckets), np.empty(0, np.int64))
     sorter = replace(sorter, crowded=_crowded_minimizers(texts, sorter, bucket_windows))
 
-    stride = 1
-    while stride * fan_out < buckets:
-        stride *= fan_out
-    blocks = texts.mapInArrow(partial(sorter.deal_texts, stride=stride), _BLOCKS)
-    while stride > 1:
-        stride //= fan_out
-        nearby = blocks.hint("rebalance", "bucket").sortWithinPartitions("bucket")
-        blocks = nearby.mapInArrow(partial(sorter.deal_again, stride=stride), _BLOCKS)
-    tasks = max(cores, min(buckets // _BUCKETS_PER_TASK, _MAX_SORT_TASKS))
-    gathered = blocks.repartition(tasks, "bucket").sortWithinPartitions("bucket")
-    repeats = gathered.mapInArrow(sorter.sort_buckets, "doc_id long, start long, end long")
-    base = F.col("start") - F.col("start") % _ORIGIN_STEP
-    repeats = repeats.withColumns({"origin": base, "start": F.col("start") - base, "end": F.col("end") - base})
-    with temporary_settings(documents.sparkSession, _RELEASE_SHUFFLE):
-        spans = materialize(merge_spans(repeats, "doc_id", "origin"))
+    waves, spans = len(_strides(buckets, fan_out)), None
+    for edges in pairwise(buckets * number // waves for number in range(waves + 1)):
+        repeats = _sort_wave(texts, replace(sorter, wave=range(*edges)), fan_out)
+        if spans is not None:
+            repeats = repeats.unionByName(spans.select("doc_id", "origin", F.inline("spans")))
+        with temporary_settings(documents.sparkSession, _RELEASE_SHUFFLE):
+            spans = materialize(merge_spans(repeats, "doc_id", "origin"))
 
     marked = match(documents, spans, "left", doc_id=doc_id(), origin=origin)
     marked = marked.withColumn("spans", F.coalesce("spans", F.array()))
@@ -111,10 +106,11 @@ def tied_suffixes(data: bytes, starts: np.ndarray, depth: int) -> tuple[np.ndarr
 
 @dataclass(frozen=True)
 class _Sorter:
-    """What the tasks do. A table of runs has the columns doc_id, start, size, key and text."""
+    """What the tasks do for the buckets of one ``wave``. A table of runs has doc_id, start, size, key and text."""
 
     threshold: int
     buckets: int
+    wave: range
     crowded: np.ndarray
 
     def count_windows(self, texts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,10 +148,11 @@ class _Sorter:
         )
         for batch in in_batches(parts, lambda part: len(part[2]), SLICE_BYTES):
             ids, offsets, contents = zip(*batch)
-            yield self._cut(np.array(ids), np.array(offsets), contents)
+            if len(runs := self._cut(np.array(ids), np.array(offsets), contents)):
+                yield runs
 
     def _cut(self, ids: np.ndarray, offsets: np.ndarray, texts: tuple[bytes, ...]) -> pa.Table:
-        """Cut texts into runs of neighbouring windows with one key."""
+        """Cut texts into runs of neighbouring windows with one key, and keep those of this wave."""
         data, sizes = b"".join(texts), np.array([len(text) for text in texts])
         begins = np.cumsum(sizes) - sizes
         stops = begins + sizes - self.threshold + 1
@@ -167,7 +164,8 @@ class _Sorter:
             opens[cuts[long_run] : cuts[long_run + 1] : _MAX_RUN_WINDOWS] = True
         cuts = np.flatnonzero(opens)
         owner = np.searchsorted(begins, cuts[:-1], "right") - 1
-        inside = cuts[:-1] < stops[owner]
+        bucket = keys[cuts[:-1]] % self.buckets
+        inside = (cuts[:-1] < stops[owner]) & (bucket >= self.wave.start) & (bucket < self.wave.stop)
         first, size, owner = cuts[:-1][inside], np.diff(cuts)[inside] + self.threshold - 1, owner[inside]
         content = pa.LargeListViewArray.from_arrays(first, size, np.frombuffer(data, np.uint8)).flatten().to_numpy()
         places = (ids[owner], offsets[owner] + first - begins[owner], size, keys[first])
@@ -239,6 +237,29 @@ class _Sorter:
         )
 
 
+def _strides(buckets: int, fan_out: int) -> list[int]:
+    """How many buckets still travel together after each shuffle, down to one."""
+    strides = [1]
+    while strides[0] * fan_out < buckets:
+        strides.insert(0, strides[0] * fan_out)
+    return strides
+
+
+def _sort_wave(texts: DataFrame, sorter: _Sorter, fan_out: int) -> DataFrame:
+    """The repeats (doc_id, origin, start, end) among the windows that fall into the sorter's wave."""
+    first, *further = _strides(len(sorter.wave), fan_out)
+    blocks = texts.mapInArrow(partial(sorter.deal_texts, stride=first), _BLOCKS)
+    for stride in further:
+        nearby = blocks.hint("rebalance", "bucket").sortWithinPartitions("bucket")
+        blocks = nearby.mapInArrow(partial(sorter.deal_again, stride=stride), _BLOCKS)
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, min(len(sorter.wave) // _BUCKETS_PER_TASK, _MAX_SORT_TASKS))
+    gathered = blocks.repartition(tasks, "bucket").sortWithinPartitions("bucket")
+    repeats = gathered.mapInArrow(sorter.sort_buckets, "doc_id long, start long, end long")
+    base = F.col("start") - F.col("start") % _ORIGIN_STEP
+    return repeats.withColumns({"origin": base, "start": F.col("start") - base, "end": F.col("end") - base})
+
+
 def _measure(documents: DataFrame) -> tuple[int, Column]:
     """The corpus's bytes, and where each text's positions start counting: at 0 unless different texts share an id."""
     key = content_key("text")

@@ -71,7 +71,7 @@ def test_odd_rows_and_the_boundary_of_fifty_bytes(spark):
 
 
 @pytest.mark.parametrize(("threshold", "fan_out"), [(1, 2048), (7, 4), (64, 16)])
-def test_many_passes_and_crowded_minimizers_change_nothing(spark, monkeypatch, threshold, fan_out):
+def test_many_passes_waves_and_crowded_minimizers_change_nothing(spark, monkeypatch, threshold, fan_out):
     monkeypatch.setattr(substrings, "_CENSUS_STRIDE", 1)
     pick = random.Random(threshold)
     phrases = [prose(seed, pick.randint(1, 15)) for seed in range(25)]
@@ -80,5 +80,10 @@ def test_many_passes_and_crowded_minimizers_change_nothing(spark, monkeypatch, t
     assert outcome(result) == Counter(brute_force(rows, threshold))
 
 
+def test_waves_without_any_window_keep_what_the_others_found(spark):
+    rows = [(1, "x" * 50), (2, "x" * 50), (3, "short")]
+    assert outcome(remove_repeats(table(spark, rows), fan_out=3)) == Counter(brute_force(rows, 50))
+
+
 def test_no_documents(spark):
     assert remove_repeats(table(spark, [])).collect() == []
