@@ -245,16 +245,26 @@ def _strides(buckets: int, fan_out: int) -> list[int]:
     return strides
 
 
-def _sort_wave(texts: DataFrame, sorter: _Sorter, fan_out: int) -> DataFrame:
-    """The repeats (doc_id, origin, start, end) among the windows that fall into the sorter's wave."""
+def _deal_wave(texts: DataFrame, sorter: _Sorter, fan_out: int) -> DataFrame:
+    """The runs of the sorter's wave in blocks of one bucket each.
+
+    Whether a run is settled early, and where its span then goes, depends on the runs around it. Every pass therefore
+    reads in a fixed order: a task repeated for a lost executor must not send a span to a bucket that is already done.
+    """
     first, *further = _strides(len(sorter.wave), fan_out)
-    blocks = texts.mapInArrow(partial(sorter.deal_texts, stride=first), _BLOCKS)
+    in_order = texts.sortWithinPartitions("doc_id", "origin")
+    blocks = in_order.mapInArrow(partial(sorter.deal_texts, stride=first), _BLOCKS)
     for stride in further:
-        nearby = blocks.hint("rebalance", "bucket").sortWithinPartitions("bucket")
+        nearby = blocks.hint("rebalance", "bucket").sortWithinPartitions("bucket", "places")
         blocks = nearby.mapInArrow(partial(sorter.deal_again, stride=stride), _BLOCKS)
+    return blocks
+
+
+def _sort_wave(texts: DataFrame, sorter: _Sorter, fan_out: int) -> DataFrame:
+    """The repeats (doc_id, origin, start, end) among the windows that fall into the sorter's wave."""
     cores = texts.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, min(len(sorter.wave) // _BUCKETS_PER_TASK, _MAX_SORT_TASKS))
-    gathered = blocks.repartition(tasks, "bucket").sortWithinPartitions("bucket")
+    gathered = _deal_wave(texts, sorter, fan_out).repartition(tasks, "bucket").sortWithinPartitions("bucket")
     repeats = gathered.mapInArrow(sorter.sort_buckets, "doc_id long, start long, end long")
     base = F.col("start") - F.col("start") % _ORIGIN_STEP
     return repeats.withColumns({"origin": base, "start": F.col("start") - base, "end": F.col("end") - base})

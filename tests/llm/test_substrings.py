@@ -3,6 +3,7 @@ from collections import Counter
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -85,5 +86,16 @@ def test_waves_without_any_window_keep_what_the_others_found(spark):
     assert outcome(remove_repeats(table(spark, rows), fan_out=3)) == Counter(brute_force(rows, 50))
 
 
+def test_a_task_that_gets_its_rows_in_another_order_deals_the_same_blocks(spark):
+    rows = [(n, 0, f"{prose(n % 3, 40)} {prose(n, 20)}".encode()) for n in range(30)]
+    sorter = substrings._Sorter(50, 16, range(16), np.empty(0, np.int64))
+
+    def blocks(ordered):
+        texts = pa.table(list(zip(*ordered)), ["doc_id", "origin", "text"])
+        return Counter(substrings._deal_wave(spark.createDataFrame(texts).coalesce(1), sorter, fan_out=4).collect())
+
+    assert blocks(rows) == blocks(rows[::-1])
+
+
 def test_no_documents(spark):
     assert remove_repeats(table(spark, [])).collect() == []
