@@ -2,16 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playledger.sources.tables import Tables, literal_table, stack
 from playledger.sources.versioned import SUCCESS, Transaction, VersionedTables
 
-_LAYER, _DELETED = "_layer", "_deleted"
+_LAYER, _DELETED, _BUCKET = "_layer", "_deleted", "_bucket"
 
-# Up to so many values of the first key are handed to the Parquet reader, which then skips the pages without them.
+# Stored rows carry their bucket, so existing tables depend on this number.
+_BUCKETS = 16_384
+
+# Up to so many values of another key than the first are handed to the Parquet reader, which skips pages without them.
 _MAX_PUSHED_KEYS = 200
 
 
@@ -19,7 +22,8 @@ class KeyedTable:
     """Each batch is stored as a layer of changed rows, so writing it costs what the batch holds, not the table.
 
     A key's newest layer wins. At ``max_layers`` the newest layers of similar size are compacted, so the bulk of a large
-    table is rewritten only once the changes have grown to match it. Keys are never null.
+    table is rewritten only once the changes have grown to match it. Layers are laid out in buckets by a hash of the
+    first key, and a lookup skips the row groups that hold none of its buckets. Keys are never null.
     """
 
     def __init__(
@@ -65,7 +69,20 @@ class KeyedTable:
             self._add_layer(transaction, changes)
 
     def _add_layer(self, transaction: Transaction, rows: DataFrame) -> None:
-        transaction.replace(f"layer_{len(transaction.tables):04d}", rows.sortWithinPartitions(*self._keys))
+        bucketed = rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
+        transaction.replace(f"layer_{len(transaction.tables):04d}", bucketed.sortWithinPartitions(_BUCKET, *self._keys))
+
+    def _bucket(self) -> Column:
+        first = self._schema[self._keys[0]]
+        return F.pmod(F.xxhash64(F.col(first.name).cast(first.dataType)), F.lit(_BUCKETS)).cast("int")
+
+    def _may_match(self, wanted: DataFrame) -> Column:
+        """A condition of bounded size that the Parquet reader can test, and that all rows with these keys meet."""
+        if self._keys[0] in wanted.columns:
+            buckets = wanted.agg(F.collect_set(self._bucket())).first()[0]
+            return F.expr(f"{_BUCKET} IN ({', '.join(map(str, buckets))})") if buckets else F.lit(False)
+        values = [row[0] for row in wanted.take(_MAX_PUSHED_KEYS + 1)]
+        return F.col(wanted.columns[0]).isin(set(values)) if len(values) <= _MAX_PUSHED_KEYS else F.lit(True)
 
     def _compact(self, transaction: Transaction) -> None:
         layers, older = self._store.read(), sorted(transaction.tables)
@@ -79,12 +96,9 @@ class KeyedTable:
     def _newest(self, layers: Tables, matching: DataFrame | None = None) -> DataFrame:
         rows = stack(layers, _LAYER)
         if matching is not None:
-            keys = [key for key in self._keys if key in matching.columns]
-            leading = [value for (value,) in matching.select(keys[0]).take(_MAX_PUSHED_KEYS + 1)]
-            if len(leading) <= _MAX_PUSHED_KEYS:
-                rows = rows.where(F.col(keys[0]).isin(set(leading)))
-            rows = rows.join(matching.select(*keys).distinct(), keys, "left_semi")
+            wanted = matching.select(*(key for key in self._keys if key in matching.columns))
+            rows = rows.where(self._may_match(wanted)).join(wanted.distinct(), wanted.columns, "left_semi")
         if len(layers) == 1:
-            return rows.drop(_LAYER)
+            return rows.drop(_LAYER, _BUCKET)
         values = F.struct(_DELETED, *(name for name in self._schema.names if name not in self._keys))
         return rows.groupBy(*self._keys).agg(F.max_by(values, _LAYER).alias("row")).select(*self._keys, "row.*")

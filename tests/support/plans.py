@@ -3,6 +3,8 @@
 import io
 from contextlib import redirect_stdout
 
+from playledger.runtime import temporary_settings
+
 
 def plan(rows, mode="simple"):
     with redirect_stdout(io.StringIO()) as text:
@@ -14,3 +16,13 @@ def final_plan(rows):
     """The plan that adaptive execution really ran."""
     rows.collect()
     return plan(rows).split("== Initial Plan ==")[0]
+
+
+def rows_scanned(rows):
+    """How many rows the Parquet reader hands on to compute these."""
+    with temporary_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        fresh = rows.select("*")
+        fresh.collect()
+    leaves = fresh._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName())
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from playledger.schemas import LONG, PRODUCTION, columns
+from playledger.runtime import temporary_settings
+from playledger.schemas import INT, LONG, PRODUCTION, columns
 from playledger.sources.jdbc import Database
 from playledger.sources.keyed import KeyedTable
 from playledger.sources.layout import Layout
@@ -14,6 +15,7 @@ from playledger.sources.tables import literal_table, read_staging
 from playledger.sources.versioned import VersionedTables
 from playledger.warehouse import backup, jobs, sql, totals
 from playledger.warehouse.production import quarantined_rows, refresh
+from tests.support.plans import rows_scanned
 from tests.support.tables import assert_same_rows, read_rows, sql_rows, write_tables
 
 PAIRS = columns(key=LONG, value=LONG)
@@ -93,6 +95,17 @@ def test_small_batches_leave_the_bulk_of_a_keyed_table_alone(spark, tmp_path):
     assert table.read(matching=spark.range(9).toDF("key")).collect() == [(0, 7)]
 
 
+def test_a_lookup_of_many_keys_reads_only_their_buckets(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        table.merge("bulk", spark.range(200_000).select(F.col("id").alias("key"), (-F.col("id")).alias("value")))
+    keys = [row.key for row in spark.read.parquet(str(min(tmp_path.rglob("*.parquet")))).collect()]
+    found = table.read(matching=literal_table(spark, list(zip(keys)), columns(key=INT)))
+    assert sorted(found.collect()) == sorted((key, -key) for key in keys)
+    assert rows_scanned(found) == len(keys) < 50_000
+    assert table.read(matching=literal_table(spark, [], PAIRS)).collect() == []
+
+
 def test_totals_take_only_the_months_they_lack(spark, messy_dir, tmp_path):
     early = [row for row in read_rows(messy_dir, "stg_sessions") if (row["start_text"] or "") < "2025-12"]
     output = str(tmp_path / "output")
