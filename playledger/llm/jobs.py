@@ -73,7 +73,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write all documents as shards of at most 16 MiB of text, and list where each one is."""
-    assigned = sharding.assign_shards(read_corpus_table(spark, data_dir, "documents"))
+    assigned = sharding.assign_shards(spark.read.parquet(f"{data_dir}/documents.parquet"))
     stored = sharding.write_shards(assigned, f"{output or work_folder(spark)}/shards")
     return stored.select("doc_id", _n_bytes(), "shard", "shard_prefix", "shard_bytes")
 
