@@ -8,7 +8,7 @@ a message's first reply continues its conversation, and each further reply start
 import re
 import unicodedata
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -51,8 +51,8 @@ def link_replies(messages: DataFrame) -> DataFrame:
     message = F.struct(F.coalesce(turn, F.lit(_LAST_TURN)).alias("turn"), content_key("role", "text").alias("key"))
     posts = messages.select("conv_id", message.alias("message"), F.col("role").cast("string"), "text")
     parsed = materialize(_parsed(posts, finely=False))
-    parents = _parents(posts, parsed)
-    placed = lookup(lookup(parsed, parents, _MESSAGE), _chains(parents), _MESSAGE)
+    parents = _parents(posts, _distinct_passages(parsed))
+    placed = _per_message(parsed.drop("passages"), parents, _chains(parents))
     opening = F.coalesce("above", "message")
     return placed.select(
         "conv_id",
@@ -91,7 +91,19 @@ def _turn(message: Column) -> Column:
 
 def _parsed(posts: DataFrame, finely: bool) -> DataFrame:
     parsed = map_texts(partial(_parse_all, finely=finely), _PARSED)
-    return posts.withColumn("parsed", parsed).select(*_MESSAGE, "role", "parsed.*").distinct()
+    return posts.withColumn("parsed", parsed).select(*_MESSAGE, "role", "parsed.*")
+
+
+def _distinct_passages(parsed: DataFrame) -> DataFrame:
+    """Each message's hashed passages, once however often its row is repeated. The bodies stay where they are."""
+    return materialize(parsed.select(*_MESSAGE, "passages").distinct())
+
+
+def _per_message(*tables: DataFrame) -> DataFrame:
+    """One row per message with the columns of all tables. A single shuffle both joins them and drops repeated rows."""
+    rows = reduce(lambda done, table: done.unionByName(table, allowMissingColumns=True), tables)
+    values = (F.first(name, ignorenulls=True).alias(name) for name in rows.columns if name not in _MESSAGE)
+    return rows.groupBy(*_MESSAGE).agg(*values)
 
 
 def _parents(posts: DataFrame, parsed: DataFrame) -> DataFrame:
@@ -105,7 +117,7 @@ def _parents(posts: DataFrame, parsed: DataFrame) -> DataFrame:
     if unsettled.isEmpty():
         return parents
     scopes = lookup(posts, broadcast_if_small(unsettled.select("conv_id").distinct()), ["conv_id"], "left_semi")
-    passages = materialize(_parsed(scopes, finely=True).select(*_MESSAGE, F.inline("passages")))
+    passages = _distinct_passages(_parsed(scopes, finely=True)).select(*_MESSAGE, F.inline("passages"))
     found = lookup(_most_quoted(passages), unsettled, _MESSAGE, "left_semi")
     return materialize(parents.union(found.select(*parents.columns)))
 
