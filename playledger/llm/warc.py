@@ -2,6 +2,7 @@
 
 An archive opens with a skippable frame that holds its compression dictionary, itself compressed or not. One frame per
 record follows. Tasks stream the files through Arrow's file systems, so an archive may be larger than their memory.
+A large archive is cut between frames, which its block headers reveal without decoding, and read by many tasks.
 """
 
 import base64
@@ -10,7 +11,7 @@ import io
 import math
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
 from typing import BinaryIO
@@ -34,6 +35,9 @@ from playledger.sources import files
 FRAME_MAGIC = b"\x28\xb5\x2f\xfd"
 DICTIONARY_MAGIC = b"\x5d\x2a\x4d\x18"
 _SKIPPABLE_MAGIC = re.compile(rb"[\x50-\x5f]\x2a\x4d\x18")
+_MAX_FRAME_HEADER_BYTES = 18
+_CHECKSUM_FLAG = 0b100
+_RUN_LENGTH_BLOCK = 1
 _VERSIONS = ("WARC/1.0", "WARC/1.1")
 _MANDATORY_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _FIELD = re.compile(r"([!#-'*+.0-9A-Z^-z|~-]+):(.*)")
@@ -53,7 +57,8 @@ RECORDS = pa.schema(
 
 _READ_BYTES = 1 << 13
 _BATCH_BYTES = 4 << 20
-_TASK_BYTES = 128 << 20
+# A dictionary or a record's header declares no length. One that unfolds beyond this counts as damaged.
+_MAX_UNDECLARED_BYTES = 128 << 20
 _DICTIONARY_BYTES = 110 << 10
 _DICTIONARY_SAMPLE_BYTES = 8 << 10
 
@@ -100,21 +105,24 @@ def write_archives(
     return materialize(records.mapInArrow(write, "file string, records long, bytes long"))
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, split_bytes: int = 128 << 20) -> DataFrame:
     """One row per record in the ``.warc.zst`` files at or below ``path``, with the columns of ``RECORDS``.
 
     ``offset`` is where the record's frame starts. ``headers`` has the record's fields under lower-case names, repeats
-    joined by commas. An HTTP block is split into ``http_head`` and ``payload``; any other block is all payload.
+    joined by commas. An HTTP block is split into ``http_head`` and ``payload``; any other block is all payload. A
+    task decodes about ``split_bytes`` of an archive, which doesn't change the result.
 
     A damaged record gives a row with only its place and an ``error``: ``frame``, ``version``, ``header``, ``length`` or
     ``digest``. Reading goes on at the next frame. An unusable dictionary gives one ``dictionary`` row for the file.
-    Empty files and folders give no rows.
+    A frame that outgrows its record's declared length is given up early. Empty files and folders give no rows.
     """
     reader = spark.read.format("binaryFile").options(pathGlobFilter="*.warc.zst", recursiveFileLookup=True)
     archives = reader.load(path).select(F.col("_metadata.file_path").alias("path"), "length")
     count, size = archives.agg(F.count("*"), F.sum("length")).first()
-    tasks = min(count, max(2 * spark.sparkContext.defaultParallelism, math.ceil((size or 0) / _TASK_BYTES)))
-    return archives.select("path").repartition(max(tasks, 1)).mapInArrow(_read_files, from_arrow_schema(RECORDS))
+    tasks = max(1, min(count, 2 * spark.sparkContext.defaultParallelism), math.ceil((size or 0) / split_bytes))
+    cut = partial(_split_files, split_bytes=split_bytes)
+    splits = archives.repartition(min(tasks, count or 1)).mapInArrow(cut, "path string, start long, stop long")
+    return splits.repartition(tasks).mapInArrow(_read_splits, from_arrow_schema(RECORDS))
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
@@ -181,31 +189,83 @@ def _write_file(
     yield pa.record_batch({"file": [f"{folder}/{name}"], "records": [count], "bytes": [size]})
 
 
-def _read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for path in (unquote(uri) for batch in batches for uri in batch["path"].to_pylist()):
-        file_system, located = _locate(path)
-        with io.BufferedReader(file_system.open_input_file(located), _BATCH_BYTES) as stream:
-            rows = ({"file": path, **record} for record in _records(stream))
+def _open(path: str) -> BinaryIO:
+    file_system, located = _locate(path)
+    return io.BufferedReader(file_system.open_input_file(located), _BATCH_BYTES)
+
+
+def _split_files(batches: Iterable[pa.RecordBatch], split_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Byte ranges [start, stop) that cover each archive and begin where a frame does."""
+    for archive in (row for batch in batches for row in batch.to_pylist()):
+        path, size, cuts = unquote(archive["path"]), archive["length"], [0]
+        if size > split_bytes:
+            with _open(path) as stream:
+                for offset in _frame_offsets(stream, size):
+                    if offset - cuts[-1] >= split_bytes:
+                        cuts.append(offset)
+        yield pa.record_batch({"path": [path] * len(cuts), "start": cuts, "stop": [*cuts[1:], size]})
+
+
+def _frame_offsets(stream: BinaryIO, size: int) -> Iterator[int]:
+    """Where a reader would find frames. A search for their magic number would also find those inside a payload."""
+    try:
+        decompressor, offset = _load_dictionary(stream, size)
+    except (_Damage, zstandard.ZstdError):
+        return
+    while offset < size:
+        yield offset
+        offset = _skip_frame(stream, offset, size) or _read_record(stream, offset, size, decompressor)[1]
+
+
+def _skip_frame(stream: BinaryIO, offset: int, size: int) -> int | None:
+    """Follow the block headers of the frame at ``offset`` to the next frame. None if they lead to anything else."""
+    stream.seek(offset)
+    header = stream.read(_MAX_FRAME_HEADER_BYTES)
+    if len(header) < _MAX_FRAME_HEADER_BYTES or not header.startswith(FRAME_MAGIC):
+        return None
+    end, is_last = offset + zstandard.frame_header_size(header), False
+    while not is_last and end < size:
+        stream.seek(end)
+        block = int.from_bytes(stream.read(3), "little")
+        is_last, kind, length = block & 1, block >> 1 & 3, block >> 3
+        end += 3 + (1 if kind == _RUN_LENGTH_BLOCK else length)
+    end += 4 if header[len(FRAME_MAGIC)] & _CHECKSUM_FLAG else 0
+    stream.seek(min(end, size))
+    return end if stream.read(len(FRAME_MAGIC)) == FRAME_MAGIC else None
+
+
+def _read_splits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for split in (row for batch in batches for row in batch.to_pylist()):
+        with _open(split["path"]) as stream:
+            rows = ({"file": split["path"], **record} for record in _records(stream, split["start"], split["stop"]))
             for batch in in_batches(rows, lambda row: len(row.get("payload", b"")) + 512, _BATCH_BYTES):
                 yield pa.RecordBatch.from_pylist(batch, RECORDS)
 
 
-def _records(stream: BinaryIO) -> Iterator[dict]:
+def _records(stream: BinaryIO, start: int, stop: int) -> Iterator[dict]:
     size = stream.seek(0, io.SEEK_END)
     try:
-        decompressor, offset = _load_dictionary(stream, size)
+        decompressor, first = _load_dictionary(stream, size)
     except (_Damage, zstandard.ZstdError):
         yield {"offset": 0, "error": "dictionary"}
         return
-    while offset < size:
-        end = None
-        try:
-            content, end = _frame(stream, offset, size, decompressor)
-            if content is not None:
-                yield {"offset": offset, **_parse(content)}
-        except _Damage as damage:
-            yield {"offset": offset, "error": str(damage)}
-        offset = end or _next_frame(stream, offset + 1, size)
+    offset = max(start, first)
+    while offset < stop:
+        record, offset = _read_record(stream, offset, size, decompressor)
+        if record:
+            yield record
+
+
+def _read_record(
+    stream: BinaryIO, offset: int, size: int, decompressor: zstandard.ZstdDecompressor
+) -> tuple[dict | None, int]:
+    """The row for the frame at ``offset``, or None if it is skippable, and where reading goes on."""
+    end = None
+    try:
+        content, end = _frame(stream, offset, size, decompressor, _declared_bytes)
+        return None if content is None else {"offset": offset, **_parse(content)}, end
+    except _Damage as damage:
+        return {"offset": offset, "error": str(damage)}, end or _next_frame(stream, offset + 1, size)
 
 
 def _load_dictionary(stream: BinaryIO, size: int) -> tuple[zstandard.ZstdDecompressor, int]:
@@ -219,7 +279,7 @@ def _load_dictionary(stream: BinaryIO, size: int) -> tuple[zstandard.ZstdDecompr
         raise _Damage("dictionary")
     dictionary = stream.read(end - 8)
     if dictionary.startswith(FRAME_MAGIC):
-        dictionary, _ = _frame(io.BytesIO(dictionary), 0, len(dictionary), plain)
+        dictionary, _ = _frame(io.BytesIO(dictionary), 0, len(dictionary), plain, lambda _: _MAX_UNDECLARED_BYTES)
     decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_FULLDICT))
     # The dictionary is checked on first use.
     decompressor.decompressobj()
@@ -227,9 +287,12 @@ def _load_dictionary(stream: BinaryIO, size: int) -> tuple[zstandard.ZstdDecompr
 
 
 def _frame(
-    stream: BinaryIO, offset: int, size: int, decompressor: zstandard.ZstdDecompressor
+    stream: BinaryIO, offset: int, size: int, decompressor: zstandard.ZstdDecompressor, limit_of: Callable[[bytes], int]
 ) -> tuple[bytes | None, int]:
-    """The content of the frame at ``offset``, or None if it is skippable, and where the frame ends."""
+    """The content of the frame at ``offset``, or None if it is skippable, and where the frame ends.
+
+    A small frame can unfold to any size. Once the content is large, ``limit_of`` tells from it how far it may grow.
+    """
     stream.seek(offset)
     chunk = stream.read(_READ_BYTES)
     if _SKIPPABLE_MAGIC.match(chunk):
@@ -237,18 +300,29 @@ def _frame(
         if end > size:
             raise _Damage("frame")
         return None, end
-    decoder, parts = decompressor.decompressobj(), []
+    decoder, parts, decoded, limit = decompressor.decompressobj(), [], 0, _BATCH_BYTES
     while chunk:
         try:
             parts.append(decoder.decompress(chunk))
         except zstandard.ZstdError as error:
             raise _Damage("frame") from error
+        decoded += len(parts[-1])
+        if decoded > limit and decoded > (limit := limit_of(b"".join(parts))):
+            raise _Damage("length")
         if decoder.eof:
             return b"".join(parts), stream.tell() - len(decoder.unused_data)
         chunk = stream.read(_READ_BYTES)
     raise _Damage("frame")
 
 
+def _declared_bytes(start: bytes) -> int:
+    """The size of the whole record that begins like this, by its own header."""
+    head, blank_line, _ = start.partition(_BLANK_LINE)
+    if not blank_line:
+        return _MAX_UNDECLARED_BYTES
+    return len(head) + int(_fields(head.decode(errors="replace"))["content-length"]) + 2 * len(_BLANK_LINE)
+
+
 def _next_frame(stream: BinaryIO, offset: int, size: int) -> int:
     for start in range(offset, size, _READ_BYTES):
         stream.seek(start)

@@ -4,6 +4,7 @@ import random
 
 import pytest
 import zstandard
+from pyspark.sql import functions as F
 
 from playledger.llm.jobs import archive_pages
 from playledger.llm.warc import DICTIONARY_MAGIC, FRAME_MAGIC, read_archives, write_archives
@@ -89,6 +90,30 @@ def test_damage_is_reported_and_reading_goes_on(spark, tmp_path, dictionary):
     assert [row.error for row in rows] == [error for _, error in frames] + [None, "dictionary", "dictionary", "frame"]
     assert (rows[0].offset, rows[0].payload) == (len(start), b"hello")
     assert rows[12].headers["note"] == "folded line"
+    assert read_archives(spark, str(tmp_path), split_bytes=2000).orderBy("file", "offset").collect() == rows
+
+
+@pytest.mark.parametrize("checksum", [True, False])
+def test_one_archive_is_read_by_many_tasks_and_cut_only_between_its_own_frames(spark, tmp_path, dictionary, checksum):
+    compress = zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=checksum).compress
+    noise = random.Random(2).randbytes
+    inner = compress(record(noise(3000)))
+    payloads = [noise(5000), noise(40_000) + inner + noise(40_000), bytes(400_000), b"", noise(140_000)] * 4
+    content = skippable(dictionary.as_bytes()) + b"".join(compress(record(payload)) for payload in payloads)
+    assert inner in content
+    (tmp_path / "large.warc.zst").write_bytes(content)
+    records = read_archives(spark, str(tmp_path), split_bytes=30_000)
+    rows = records.withColumn("task", F.spark_partition_id()).orderBy("offset").collect()
+    assert [row.payload for row in rows] == payloads
+    assert len({row.task for row in rows}) == 8
+
+
+def test_a_frame_is_given_up_once_it_outgrows_its_declared_length(spark, tmp_path):
+    # A frame made to unfold far beyond what it declares. Its end is cut off, so decoding all of it gives another error.
+    swollen = zstandard.compress(record(bytes(20 << 20) + random.Random(3).randbytes(300_000), Content_Length=5))[:-9]
+    (tmp_path / "a.warc.zst").write_bytes(zstandard.compress(record(bytes(20 << 20))) + swollen)
+    rows = read_archives(spark, str(tmp_path)).orderBy("offset").select(F.length("payload"), "error").collect()
+    assert rows == [(20 << 20, None), (None, "length")]
 
 
 def test_no_pages(spark, tmp_path):
