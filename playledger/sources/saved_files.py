@@ -51,7 +51,7 @@ PREVIEW_LENGTH = 100
 
 _CHARACTERS = r'(?:[^"\\]++|\\.)*+'
 _STRING = rf'"{_CHARACTERS}"'
-_SCALAR = rf"(?:{_STRING}|-?\d[\d.eE+-]*+|true|false|nil)"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _KEY = rf'(?:\[\s*+"({_CHARACTERS})"\s*+\]|([A-Za-z_]\w*+))\s*+'
 _OUTER_TABLE = r"(?s)\A[^{]*+(\{.*\})"
 
@@ -69,6 +69,13 @@ _SHORT_KEY = r'(?:\[\s*+"(?:[^"\\]{1,100}+|\\.){0,100}+"\s*+\]|[A-Za-z_]\w{0,100
 _LONG_KEY = rf'\G((?:[^"\[A-Za-z_]++|{_SHORT_KEY}|{_STRING})*+){_KEY}'
 _SPLIT_ENTRY = f'$1{_KEY_ENTRY}="$2$3",{_VALUE_ENTRY}'
 
+# It also refuses very long numbers, so such a number reaches it as a string that lacks the mark of real strings.
+_NUMBER_MARK = f"number_{uuid.uuid4().hex}"
+_SHORT_NUMBER = r"-?\d[\d.eE+-]{0,500}+"
+_MANY_DIGITS = r"[\d.eE+-]{500,}+"
+_LONG_NUMBER = rf'\G((?:[^"=]++|{_STRING}|=(?!\s*+{_MANY_DIGITS}))*+)=\s*+({_MANY_DIGITS})'
+_QUOTED_NUMBER = f'$1="{_NUMBER_MARK}$2"'
+
 _UNTYPED_FILE = columns(records=ArrayType(columns(**dict.fromkeys(SAVED_NAMES.values(), TEXT))), unreadable=TEXT)
 
 
@@ -115,7 +122,7 @@ def decode(uploads: DataFrame) -> DataFrame:
     return (
         spread(uploads)
         .withColumn("table", F.regexp_replace(F.regexp_extract(text, _OUTER_TABLE, 1), _BLANKED, "$1 "))
-        .withColumn("json", _to_json(_with_short_keys(table)))
+        .withColumn("json", _to_json(_with_short_tokens(table)))
         .withColumn("parsed", F.from_json("json", _UNTYPED_FILE, {"columnNameOfCorruptRecord": "unreadable"}))
         .withColumn("records", F.transform(parsed["records"], _typed_record))
         .withColumn("reason", reason)
@@ -130,15 +137,17 @@ def _replace_outside_strings(text: Column, first: str, rest: str, replacement: s
     return F.regexp_replace(text, skipped + first + rest, f"$1{replacement}")
 
 
-def _with_short_keys(table: Column) -> Column:
-    """The table if it holds only known tokens, else null. Only one with a long key is read more than once."""
-    split = F.regexp_replace(table, _LONG_KEY, _SPLIT_ENTRY)
-    return F.when(table.rlike(_known_tokens(_SHORT_KEY)), table).when(table.rlike(_known_tokens(_KEY)), split)
+def _with_short_tokens(table: Column) -> Column:
+    """The table if it holds only known tokens, else null. Only one with a long key or number is read more than once."""
+    split = F.regexp_replace(F.regexp_replace(table, _LONG_KEY, _SPLIT_ENTRY), _LONG_NUMBER, _QUOTED_NUMBER)
+    all_short = table.rlike(_known_tokens(_SHORT_KEY, _SHORT_NUMBER))
+    return F.when(all_short, table).when(table.rlike(_known_tokens(_KEY, _NUMBER)), split)
 
 
-def _known_tokens(key: str) -> str:
+def _known_tokens(key: str, number: str) -> str:
     """Only entries, braces and commas may occur. The JSON reader checks their nesting and the numbers and escapes."""
-    token = rf"[\s,}}]++|\{{(?!\s*+,)|{key}=\s*+(?:(?=\{{)|{_SCALAR}(?=\s*+[,}}]))"
+    scalar = rf"(?:{_STRING}|{number}|true|false|nil)"
+    token = rf"[\s,}}]++|\{{(?!\s*+,)|{key}=\s*+(?:(?=\{{)|{scalar}(?=\s*+[,}}]))"
     return rf"\A(?=(?s:.*)\}}\s*+\z)(?:{token})++\z"
 
 
@@ -156,7 +165,7 @@ def _map_entries(parsed: Column) -> Column:
 
 
 def _to_json(table: Column) -> Column:
-    text = F.regexp_replace(table, _ENTRY, _JSON_ENTRY)
+    text = F.replace(F.regexp_replace(table, _ENTRY, _JSON_ENTRY), F.lit(_STRING_MARK + _NUMBER_MARK))
     text = _replace_outside_strings(text, "n", "il", "null")
     text = _replace_outside_strings(text, ",", r"(?=\s*+\})", "")
     return F.regexp_replace(text, r"(?s)\A\{(.*)\}\s*+\z", '{"records":[$1]}')

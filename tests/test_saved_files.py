@@ -124,6 +124,22 @@ def test_keys_of_any_length_are_read(spark):
     assert (record.character_name, record.zone_durations) == (bare, {'é"' * 30_000: 4, "a": 2, bare: 3})
 
 
+def test_numbers_of_any_length_are_read(spark):
+    texts = [
+        '{{goldEarned = 1.5ZEROS, goldSpent = -25ZEROSe-3001, notes = {a = 7ZEROS}, character = "a = 1ZEROS"}}',
+        "{{kills = 1ZEROS}}",
+        "{{character = 1ZEROS}}",
+        "{{zoneDurations = {a = 1.ZEROS}}}",
+        "{{zoneDurations = 1ZEROS}}",
+        "{{goldEarned = ZEROS}}",
+        "{{goldEarned = 1.ZEROS.5}}",
+    ]
+    found = decode(uploads(spark, [text.replace("ZEROS", "0" * 3000) for text in texts])).orderBy("file_id").collect()
+    assert [row.reason for row in found] == [None, *["field_type"] * 4, "syntax", "syntax"]
+    (record,) = found[0].records
+    assert (record.gold_earned, record.gold_spent, record.character_name) == (1.5, -2.5, "a = 1" + "0" * 3000)
+
+
 def test_a_folder_of_files_stands_in_for_the_table(spark, tmp_path):
     texts = {"one": '{{character = "Ünï", zoneDurations = {Uldaman = 9, Meadow = 3}}}', "two": "{"}
     for account, text in texts.items():
