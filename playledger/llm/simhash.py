@@ -86,7 +86,8 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = 2, segments: int =
     """Each pair (node, other), node < other, of distinct fingerprints that differ in at most ``max_distance`` bits.
 
     Each side walks half the range on the grid, and the two are joined on the cell where they meet. Only the walks that
-    form the shortest path, in the order of the segments, count, so a pair is a candidate once.
+    form the shortest path, in the order of the segments, count, so a pair is a candidate once. Where each side takes
+    one step, both have the same plan and share one shuffle.
     """
     if segments not in (1, 2, 4, 8, 16, 32) or max_distance < 0:
         raise ValueError("segments must be a power of two up to 32, and max_distance not negative")
@@ -135,7 +136,7 @@ def _walks(fingerprints: DataFrame, radius: int, segments: int) -> DataFrame:
                 cell.bitwiseXOR(placed(before.bitwiseXOR(after), shift)).alias("cell"),
                 (F.col("steps") + (move != 0).cast("int")).alias("steps"),
                 (F.col("first_move") if taken else move).alias("first_move"),
-                F.when(move == 0, last_move).otherwise(move).alias("last_move"),
+                (F.when(move == 0, last_move).otherwise(move) if taken else move).alias("last_move"),
             )
         )
     return walks

@@ -7,7 +7,9 @@ import xxhash
 
 from playledger.llm.jobs import near_duplicate_groups
 from playledger.llm.simhash import close_pairs, drop_near_duplicates, near_duplicates
+from playledger.runtime import materialize
 from tests.llm.support import cluttered, prose, table
+from tests.support.plans import final_plan
 from tests.support.tables import sql_rows
 
 
@@ -40,6 +42,11 @@ def test_the_grid_finds_each_close_pair_once(spark, distance, segments):
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_both_sides_of_the_grid_join_share_one_shuffle(spark):
+    ran = final_plan(close_pairs(materialize(spark.range(100).toDF("fingerprint"))))
+    assert ran.count("ReusedExchange") == 1
+
+
 def test_the_job_equals_comparing_all_pairs(spark, sample_dir):
     rows = sql_rows(sample_dir, "SELECT doc_id, text FROM documents")
     expected = [(doc_id, f"{bits:016x}", least) for doc_id, bits, least in brute_force(rows)]
