@@ -1,6 +1,6 @@
 """Wall-clock times without a zone. Nothing here depends on the session's time zone."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,6 +33,11 @@ def epoch_seconds(time: Column) -> Column:
     return (time - moment(EPOCH)).cast("long")
 
 
+def epoch_microseconds(time: Column) -> Column:
+    """The exact microseconds since 1970-01-01 00:00:00 on the same wall clock."""
+    return quotient(time - moment(EPOCH), F.lit(timedelta(microseconds=1)))
+
+
 def from_epoch(seconds: Column) -> Column:
     """The inverse of ``epoch_seconds``."""
     return moment(EPOCH) + seconds * F.expr("INTERVAL 1 SECOND")

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.functions.clock import EPOCH, HOUR, epoch_seconds, moment, seconds_between
+from playledger.functions.clock import HOUR, epoch_microseconds, epoch_seconds
 from playledger.functions.numbers import floor_quotient
 from playledger.sources import files
 from playledger.streaming.feed import Feed, StreamJob, has_followed, run_available
@@ -102,7 +102,7 @@ class _Courier:
         self._location, self._job = location, job
         self._folder = f"{location}/_tickets"
         self._hour = floor_quotient(epoch_seconds(F.col(kind.arrival)), HOUR)
-        self._arrival = (seconds_between(moment(EPOCH), F.col(kind.arrival)) * 1_000_000).cast("long")
+        self._arrival = epoch_microseconds(F.col(kind.arrival))
         self._file_spans = None
 
     def tickets(self) -> list[list[_Line]]:
