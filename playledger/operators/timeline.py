@@ -7,8 +7,12 @@ order into slices and works in three steps:
 2. A window over each key's summaries, at most one per slice, finds what lies before and after every slice.
 3. Those findings join their slice as a first and a last padding row, so that a window over the slice alone
    gives exactly what a window over the whole key would.
+
+Sorted rows take many times the space of shuffled ones, by which Spark would size the tasks of both windows. So their
+number follows from the rows that step 1 counts: a larger input gets more tasks, not larger ones.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -18,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playledger.functions.clock import HOUR
-from playledger.functions.numbers import quotient
+from playledger.functions.numbers import quotient, total
 from playledger.operators.joins import broadcast_if_small, lookup
 from playledger.runtime import checkpoint
 
@@ -26,7 +30,11 @@ from playledger.runtime import checkpoint
 SLICE_SECONDS_SETTING = "spark.playledger.sliceSeconds"
 SLICE_ROWS_SETTING = "spark.playledger.sliceRows"
 
+# How many rows one task sorts on average, at most.
+TASK_ROWS_SETTING = "spark.playledger.taskRows"
+
 _DEFAULT_SLICE_ROWS = 100_000
+_DEFAULT_TASK_ROWS = 300_000
 _PARTS_PER_TASK = 8
 
 _SLICE, _PART, _SIDE, _ROWS, _COPY = "_slice", "_part", "_side", "_rows", "_copy"
@@ -122,14 +130,16 @@ def scan(
     sliced = rows.withColumns({_SLICE: hour, _PART: F.lit(0)})
     summaries = checkpoint(_summaries(sliced, keys, order, looks))
     is_crowded = F.col(_ROWS) > int(conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))
-    if crowded_rows := summaries.where(is_crowded).agg(F.sum(_ROWS)).first()[0]:
+    sizes = summaries.agg(F.count("*"), total(_ROWS), total(F.when(is_crowded, F.col(_ROWS))))
+    slice_count, row_count, crowded_rows = sizes.first()
+    if crowded_rows:
         crowded = broadcast_if_small(summaries.where(is_crowded).select(*keys, _SLICE))
         crowd = lookup(sliced, crowded, crowded.columns, "left_semi")
         parts = min(_PARTS_PER_TASK * int(conf.get("spark.sql.shuffle.partitions")), crowded_rows)
         ranged = _in_ranges(crowd.distinct() if distinct else crowd, keys, order, parts)
         sliced = lookup(sliced, crowded, crowded.columns, "left_anti").unionByName(ranged)
         summaries = summaries.where(~is_crowded).unionByName(_summaries(ranged, keys, order, looks))
-    return _look_around(sliced, summaries, keys, order, looks, distinct)
+    return _look_around(sliced, summaries, keys, order, looks, distinct, slice_count, row_count)
 
 
 def scan_in_slices(
@@ -143,7 +153,9 @@ def scan_in_slices(
 def scan_by_range(rows: DataFrame, keys: Sequence[str], order: Sequence[str], looks: Mapping[str, Look]) -> DataFrame:
     """``scan`` for rows that are few per hour or have no time. All slices are ranges, which costs a shuffle."""
     ranged = _in_ranges(rows.withColumn(_SLICE, F.lit(0)), keys, order)
-    return _look_around(ranged, _summaries(ranged, keys, order, looks), keys, order, looks)
+    summaries = checkpoint(_summaries(ranged, keys, order, looks))
+    slice_count, row_count = summaries.agg(F.count("*"), total(_ROWS)).first()
+    return _look_around(ranged, summaries, keys, order, looks, slice_count=slice_count, row_count=row_count)
 
 
 def _in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *count: int) -> DataFrame:
@@ -155,6 +167,16 @@ def _in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *coun
     return checkpoint(ranged.withColumn(_PART, F.spark_partition_id()))
 
 
+def _in_tasks(rows: DataFrame, count: int, keys: Sequence[str]) -> DataFrame:
+    """Deal about ``count`` rows by key to enough tasks, as many for each core. A window on them reuses the shuffle."""
+    spark = rows.sparkSession
+    tasks = count / int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS)))
+    if tasks <= 1 or not keys:
+        return rows
+    cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(cores * math.ceil(tasks / cores), *keys)
+
+
 def _summaries(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], looks: Mapping[str, Look]) -> DataFrame:
     findings = (look.summarise(F.col(name), F.struct(*order)).alias(name) for name, look in looks.items())
     return (
@@ -171,16 +193,20 @@ def _look_around(
     order: Sequence[str],
     looks: Mapping[str, Look],
     distinct: bool = False,
+    slice_count: int = 0,
+    row_count: int = 0,
 ) -> DataFrame:
+    sides = sorted({look.side for look in looks.values()})
     across = Window.partitionBy(*keys).orderBy(_SLICE, _PART)
     padding = (
-        summaries.drop(_ROWS)
+        _in_tasks(summaries.drop(_ROWS), slice_count, keys)
         .withColumns({name: look.over(name, across) for name, look in looks.items()})
-        .withColumn(_SIDE, F.explode(F.lit(sorted({look.side for look in looks.values()}))))
+        .withColumn(_SIDE, F.explode(F.lit(sides)))
         .withColumns({name: F.when(F.col(_SIDE) == look.side, F.col(name)) for name, look in looks.items()})
     )
     inside = sliced.withColumns({name: look.value for name, look in looks.items()} | {_SIDE: F.lit(_INSIDE)})
     padded = inside.unionByName(padding, allowMissingColumns=True)
+    padded = _in_tasks(padded, row_count + len(sides) * slice_count, [*keys, _SLICE, _PART])
 
     within = Window.partitionBy(*keys, _SLICE, _PART).orderBy(_SIDE, *order)
     if distinct:

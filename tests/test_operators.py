@@ -13,6 +13,7 @@ from playledger.operators.ranking import MEDIAN, exact_quantiles, top_per_group
 from playledger.operators.timeline import (
     SLICE_ROWS_SETTING,
     SLICE_SECONDS_SETTING,
+    TASK_ROWS_SETTING,
     following,
     min_before,
     previous,
@@ -75,6 +76,20 @@ def test_a_crowded_hour_is_spread_without_any_setting(spark):
     assert len(tasks) == 8 and max(size for _, size, _ in tasks) < 300_000 / 4
 
 
+@pytest.mark.parametrize("ordered_scan", [scan, scan_by_range])
+@pytest.mark.parametrize("rows_per_core", [2000, 8000])
+def test_more_rows_make_more_tasks_not_larger_ones(spark, ordered_scan, rows_per_core):
+    count = rows_per_core * spark.sparkContext.defaultParallelism
+    rows = spark.range(count).select(F.expr("id div 10").alias("key"), (F.col("id") % 10 * 1000).alias("second"))
+    with temporary_settings(spark, {TASK_ROWS_SETTING: "500"}):
+        numbered = ordered_scan(rows, ["key"], ["second"], {"earlier": sum_before(F.lit(1))})
+    tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("earlier") * 1000 == F.col("second")))
+    sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) == count
+    assert max(sizes) < 750
+    assert final_plan(numbered).count("Exchange hashpartitioning") == 2
+
+
 def test_range_slices_spread_rows_that_are_all_the_same(spark):
     rows = spark.range(200_000, numPartitions=64).select(F.lit("hot").alias("key"), F.lit(0).alias("second"))
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "32"}
