@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playledger.functions.clock import HOUR
@@ -105,6 +105,11 @@ def magnitude_slices(value: Column) -> Column:
     return (F.signum(number) * F.log1p(F.abs(number)) * 64).cast("long")
 
 
+def tasks_for(spark: SparkSession, count: int) -> int:
+    """How many tasks it takes to hold ``count`` rows."""
+    return math.ceil(count / int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS))))
+
+
 def scan(
     rows: DataFrame,
     keys: Sequence[str],
@@ -169,11 +174,10 @@ def _in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *coun
 
 def _in_tasks(rows: DataFrame, count: int, keys: Sequence[str]) -> DataFrame:
     """Deal about ``count`` rows by key to enough tasks, as many for each core. A window on them reuses the shuffle."""
-    spark = rows.sparkSession
-    tasks = count / int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS)))
+    tasks = tasks_for(rows.sparkSession, count)
     if tasks <= 1 or not keys:
         return rows
-    cores = spark.sparkContext.defaultParallelism
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores * math.ceil(tasks / cores), *keys)
 
 

@@ -100,3 +100,15 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def at_least_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Inside the block, ask for ``count`` partitions of files and shuffles, unless the session asks for more."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    usual = {
+        "spark.sql.files.minPartitionNum": spark.conf.get("spark.sql.files.minPartitionNum", cores),
+        "spark.sql.shuffle.partitions": spark.conf.get("spark.sql.shuffle.partitions"),
+    }
+    with temporary_settings(spark, {key: str(count) for key, value in usual.items() if int(value) < count}):
+        yield

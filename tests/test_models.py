@@ -10,9 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from playledger.analytics.sql import MOVES
-from playledger.models import churn, jobs, scripted, similarity, zones
+from playledger.models import churn, jobs, script_detection, scripted, similarity, zones
 from playledger.operators.neighbours import nearest_neighbours
+from playledger.operators.timeline import TASK_ROWS_SETTING
 from playledger.rules import COMBAT, LOGIN, LOOT, MONEY, QUEST, SPELLCAST, ZONE_CHANGE
+from playledger.runtime import temporary_settings
 from playledger.sources.tables import read_table
 from playledger.warehouse.played import read_played_sessions
 from playledger.warehouse.sql import PLAYED, START
@@ -209,3 +211,16 @@ def test_scripts_are_recognised_among_held_out_characters(spark, large_dir):
         for verdict in (True, False)
     )
     assert (scripts[:, None] > people).mean() >= 0.85
+
+
+@pytest.mark.parametrize("characters", [20, 40])
+def test_patterns_are_counted_in_as_many_tasks_as_the_events_need(spark, characters):
+    steps = [(7 * n, [COMBAT, LOOT][n % 2]) for n in range(50)]
+    events = [event for n in range(characters) for event in trace(*steps, character=f"trial {n}", first_seq=100 * n)]
+    tables = frame(spark, "game_events", events), frame(spark, "script_reviews", [])
+    with temporary_settings(spark, {TASK_ROWS_SETTING: "50", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        settings = spark.conf.getAll
+        found = script_detection.detect_scripts(*tables)
+        assert spark.conf.getAll == settings
+    assert found.rdd.getNumPartitions() == characters
+    assert [row.step_count for row in found.collect()] == [48] * characters
