Scan the events once for both join sides in stream_kill_loot_match

Symptom: stream_kill_loot_match read its whole input nine times.
Evidence: Kills and loot each had a scan of their own in the data batch, the closing batch and the provisional rows; 3,772,911 events took 34,771,935 rows read.
Fix: Pick out kills and loot in one scan and split them after the shuffle that dropping copies needs anyway, so Spark reuses it. The stream's state holds the same rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1751 -> 1549 s, shuffle 1.18 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 5.61 -> 3.16 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 12382 -> 8612 s, shuffle 7.71 -> 7.03 GB, spill 0.00 -> 0.00 GB, read 42.64 -> 21.63 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1678 -> 1688 s, shuffle 1.16 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 5.61 -> 3.16 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -59,28 +59,37 @@ def kill_loot_matches(events: DataFrame, max_lag_seconds: int = 10) -> DataFrame
 
     The join key includes the kill's minute, which spreads a busy character and keeps every search short.
     """
-    kill_at, loot_at = F.col("kill_at"), F.col("loot_at")
-    kills = each_once(events.where(is_own_kill())).select(
+    kill_at, loot_at, is_kill = F.col("kill_at"), F.col("loot_at"), F.col("is_kill")
+    # Both sides read one scan through the shuffle that ``each_once`` needs anyway. Without the observation Spark would
+    # push each side's filter below that shuffle, and scan the events once for each.
+    kills_and_loot = (
+        events.where(is_own_kill() | is_own_drop())
+        .select("seq", "character_name", INSTANT, is_own_kill().alias("is_kill"))
+        .repartition("seq", INSTANT)
+        .observe("kills_and_loot", F.count("*").alias("rows"))
+    )
+    kills = each_once(kills_and_loot.where(is_kill)).select(
         F.col("seq").alias("kill_seq"),
-        "character_name",
+        F.col("character_name").alias("killer"),
         F.col(INSTANT).alias("kill_at"),
         quotient(F.unix_seconds(INSTANT), MINUTE).alias("kill_minute"),
     )
     minutes = F.sequence(*(quotient(F.unix_seconds(INSTANT) - lag, MINUTE) for lag in (max_lag_seconds, 0)))
-    loot = each_once(events.where(is_own_drop())).select(
+    loot = each_once(kills_and_loot.where(~is_kill)).select(
         F.col("seq").alias("loot_seq"),
         F.col("character_name").alias("looter"),
         F.col(INSTANT).alias("loot_at"),
         F.explode(minutes).alias("loot_minute"),
     )
     matches = [
-        F.col("character_name") == F.col("looter"),
+        F.col("killer") == F.col("looter"),
         F.col("kill_minute") == F.col("loot_minute"),
         loot_at >= kill_at,
         loot_at <= kill_at + F.expr(f"INTERVAL {max_lag_seconds:d} SECONDS"),
     ]
     delay = F.unix_seconds(loot_at) - F.unix_seconds(kill_at)
     matched = kills.join(loot, matches, "left").withColumn(FIRST_SECOND, F.unix_seconds(kill_at))
+    matched = matched.withColumnRenamed("killer", "character_name")
     return matched.select("kill_seq", "loot_seq", "character_name", delay.alias("delay_seconds"), FIRST_SECOND)
 
 

@@ -6,20 +6,27 @@ import pyarrow.parquet as pq
 import pytest
 
 from playledger.catalog import jobs_of
-from playledger.rules import COMBAT, FALL_SAMPLE, LOGIN, LOGOUT, MONEY, QUEST, ZONE_CHANGE
+from playledger.rules import COMBAT, DEFAULT_RULES, FALL_SAMPLE, LOGIN, LOGOUT, LOOT, MONEY, QUEST, ZONE_CHANGE
 from playledger.runtime import temporary_settings
 from playledger.sessions.records import session_records
 from playledger.sessions.sql import ON_TIME, TRACKED
+from playledger.sources.tables import read_events
 from playledger.sources.versioned import VersionedTables
-from playledger.streaming import archive, jobs, session_log, sql, upload_totals
-from playledger.streaming.feed import BYTES_PER_BATCH_SETTING, EventFeed, UploadFeed, run_available
-from playledger.streaming.punctuality import set_aside_events
+from playledger.streaming import archive, jobs, session_log, sql, upload_totals, windows
+from playledger.streaming.feed import BYTES_PER_BATCH_SETTING, EventFeed, UploadFeed, run_available, start
+from playledger.streaming.punctuality import punctual_events, recent_events, set_aside_events
 from playledger.streaming.replay import ROWS_PER_DELIVERY_SETTING
+from playledger.streaming.sinks import append_to
 from tests.support import saved_text
+from tests.support.plans import rows_scanned
 from tests.support.tables import assert_same_rows, at, frame, read_rows, sql_rows, trace, write_tables
 
 DAY = 86_400
 
+# Made up for the tests.
+KILL = {"subevent": "PARTY_KILL", "source_guid": "me", "player_guid": "me"}
+DROP = {"message": "You receive loot: [Ore]."}
+
 
 def fail_once(monkeypatch, table, batch):
     """Make one batch stop just before it commits to one stored table."""
@@ -34,6 +41,13 @@ def fail_once(monkeypatch, table, batch):
     monkeypatch.setattr(VersionedTables, "transaction", failing)
 
 
+def rows_read(spark, writer):
+    """Let a query take what has arrived, and count how many rows of its feed it reads for that."""
+    (query,) = start(spark, [writer], availableNow=True)
+    query.awaitTermination()
+    return sum(progress.numInputRows for progress in query.recentProgress)
+
+
 @pytest.mark.parametrize(
     "job",
     [jobs.stream_activity_windows, jobs.stream_kill_bursts, jobs.stream_kill_loot_match, jobs.stream_combat_encounters],
@@ -107,6 +121,30 @@ def test_a_replay_stores_no_copy_of_its_table(spark, sample_dir, tmp_path):
     assert sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")) == characters
 
 
+def test_kills_and_loot_come_from_one_scan(spark, tmp_path):
+    events = trace((0, COMBAT, KILL), (5, LOOT, DROP), (60, COMBAT, KILL), (DAY, LOGIN))
+    feed, expected = EventFeed(spark, f"{tmp_path}/feed"), [(1, 2, "Ada", 5), (3, None, "Ada", None)]
+    feed.deliver(0, frame(spark, "game_events", events))
+    live = windows.kill_loot_matches(punctual_events(feed.stream(), DEFAULT_RULES)).drop(windows.FIRST_SECOND)
+    assert rows_read(spark, append_to(live, str(tmp_path), "matches")) == len(events)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/matches").collect(), expected)
+
+    table = read_events(spark, write_tables(tmp_path / "data", game_events=events))
+    assert rows_scanned(windows.kill_loot_matches(recent_events(table, 0, DEFAULT_RULES))) == len(events)
+
+
+def test_kills_and_loot_with_copies_and_gaps_in_final_and_provisional_rows(spark, tmp_path):
+    def fight(second, first_seq):
+        kills = [(second, COMBAT, KILL | gap) for gap in ({}, {"source_guid": None}, {"subevent": None})]
+        loot = [(second + 3, LOOT, payload) for payload in (DROP | KILL, {"message": None}, {"message": ""})]
+        nameless = trace(kills[0], loot[0], character=None, first_seq=first_seq + 6)
+        return trace(*kills, *loot, first_seq=first_seq) + nameless
+
+    folder = write_tables(tmp_path, game_events=(fight(59, 1) + fight(DAY + 59, 11)) * 2)
+    expected = [(1, 4, "Ada", 3), (7, None, None, None), (11, 14, "Ada", 3), (17, None, None, None)]
+    assert_same_rows(jobs.stream_kill_loot_match(spark, folder).collect(), expected)
+
+
 def test_encounters_across_hours_and_batches(spark, tmp_path):
     endless = range(0, 12 * 3600 + 1, 30)
     around_the_hour = {"joined": [3570, 3600], "also joined": [3599, 3629, 3659], "apart": [3569, 3600, 7199, 7230]}
