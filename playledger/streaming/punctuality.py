Set events aside in one pass in stream_activity_windows

Symptom: stream_activity_windows read its whole input six times.
Evidence: The side table's query computed each batch twice, once to write the late events and once to find the newest event time; 3,772,911 events took 22,722,379 rows read.
Fix: Note the newest event time during the write. Only a batch that is repeated after a stop, with its rows already written, looks it up separately. The kill burst, kill and loot, and combat encounter streams share this step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1491 -> 1384 s, shuffle 2.52 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 3.70 -> 2.90 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 13444 -> 9648 s, shuffle 14.97 -> 14.96 GB, spill 0.00 -> 0.00 GB, read 27.92 -> 21.45 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1303 -> 1264 s, shuffle 2.38 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 3.70 -> 2.90 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -1,6 +1,6 @@
 """Splitting the event stream into punctual events, which carry a watermark, and those set aside."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -9,6 +9,7 @@ from playledger.functions.clock import HOUR, from_epoch
 from playledger.functions.events import event_second, is_on_time
 from playledger.rules import Rules
 from playledger.schemas import GAME_EVENTS, TEXT, columns
+from playledger.sources import files
 from playledger.streaming.sinks import Progress, for_each_batch, read_batches, write_once
 
 # Watermarks need an instant, so the event's wall-clock time is read as UTC.
@@ -79,10 +80,14 @@ def set_aside_writer(feed: DataFrame, location: str, rules: Rules) -> DataStream
         progress = Progress(events.sparkSession, location)
         passed = (progress.before(batch) or {}).get("watermark")
         reason = set_aside_reason(rules, None if passed is None else passed + 1)
-        judged = events.select(*GAME_EVENTS.names, reason.alias("reason"))
-        write_once(judged.dropna(subset="reason"), f"{location}/{SET_ASIDE}/{batch}")
         reached = F.max(F.when(is_on_time(rules), event_second())) - _watermark_lag(rules)
-        progress.record(batch, {"watermark": events.agg(F.greatest(reached, F.lit(passed))).first()[0]})
+        seen, watermark = Observation(), F.greatest(reached, F.lit(passed)).alias("watermark")
+        judged = events.observe(seen, watermark).select(*GAME_EVENTS.names, reason.alias("reason"))
+        folder = f"{location}/{SET_ASIDE}/{batch}"
+        # The write notes the watermark on its way, unless an earlier attempt at this batch has left nothing to write.
+        is_written = files.exists(events.sparkSession, folder)
+        write_once(judged.dropna(subset="reason"), folder)
+        progress.record(batch, events.agg(watermark).first().asDict() if is_written else seen.get)
 
     return for_each_batch(feed, location, set_aside, SET_ASIDE)
 

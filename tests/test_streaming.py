@@ -14,9 +14,9 @@ from playledger.sources.tables import read_events
 from playledger.sources.versioned import VersionedTables
 from playledger.streaming import archive, jobs, session_log, sql, upload_totals, windows
 from playledger.streaming.feed import BYTES_PER_BATCH_SETTING, EventFeed, UploadFeed, run_available, start
-from playledger.streaming.punctuality import punctual_events, recent_events, set_aside_events
+from playledger.streaming.punctuality import OVERDUE, punctual_events, recent_events, set_aside_events, set_aside_writer
 from playledger.streaming.replay import ROWS_PER_DELIVERY_SETTING
-from playledger.streaming.sinks import append_to
+from playledger.streaming.sinks import Progress, append_to
 from tests.support import saved_text
 from tests.support.plans import rows_scanned
 from tests.support.tables import assert_same_rows, at, frame, read_rows, sql_rows, trace, write_tables
@@ -121,6 +121,37 @@ def test_a_replay_stores_no_copy_of_its_table(spark, sample_dir, tmp_path):
     assert sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")) == characters
 
 
+def test_setting_events_aside_reads_each_delivery_once(spark, tmp_path):
+    punctual, late = trace((0, QUEST), (DAY, QUEST))
+    feed, location = EventFeed(spark, f"{tmp_path}/feed"), str(tmp_path)
+    feed.deliver(0, frame(spark, "game_events", [punctual, late | {"received_at": at(9 * DAY)}]))
+    assert rows_read(spark, set_aside_writer(feed.stream(), location, DEFAULT_RULES)) == 2
+    assert [row.seq for row in set_aside_events(spark, location).collect()] == [2]
+
+
+def test_the_side_table_keeps_its_watermark_across_a_stop_and_odd_deliveries(spark, tmp_path, monkeypatch):
+    def deliver(number, rows):
+        feed.deliver(number, frame(spark, "game_events", rows))
+        run_available(spark, [set_aside_writer(feed.stream(), location, DEFAULT_RULES)])
+
+    def power_cut(*_):
+        monkeypatch.undo()
+        raise OSError("power cut")
+
+    feed, location = EventFeed(spark, f"{tmp_path}/feed"), str(tmp_path)
+    newest, closed, still_open = trace((DAY, QUEST), (DAY - 7201, QUEST), (DAY - 7200, QUEST))
+    deliver(0, [newest | {"event_time": None}, newest | {"received_at": None}])
+    assert Progress(spark, location).latest() == {"watermark": None}
+
+    monkeypatch.setattr(Progress, "record", power_cut)
+    with pytest.raises(Exception, match="power cut"):
+        deliver(1, [newest, newest])
+    deliver(2, [])
+    deliver(3, [closed, closed, still_open, closed | {"seq": None}])
+    assert [row.seq for row in set_aside_events(spark, location, (OVERDUE,)).collect()] == [2]
+    assert set_aside_events(spark, location).count() == 1
+
+
 def test_kills_and_loot_come_from_one_scan(spark, tmp_path):
     events = trace((0, COMBAT, KILL), (5, LOOT, DROP), (60, COMBAT, KILL), (DAY, LOGIN))
     feed, expected = EventFeed(spark, f"{tmp_path}/feed"), [(1, 2, "Ada", 5), (3, None, "Ada", None)]
